@@ -9,8 +9,6 @@ from datetime import UTC, date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from policylake.schemas import TIME
-
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
@@ -40,7 +38,7 @@ def utc_now() -> datetime:
 
 def at(moment: datetime) -> Column:
     """A timestamp literal."""
-    return F.lit(as_utc(moment).isoformat()).cast(TIME)
+    return F.expr(f"TIMESTAMP_NTZ '{as_utc(moment).isoformat()}'")
 
 
 def seconds(count: int) -> Column:

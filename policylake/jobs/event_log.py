@@ -17,8 +17,6 @@ from policylake.sources.tables import StoredTable, VersionedTable
 
 logger = logging.getLogger(__name__)
 
-_LINEAGE = {"dimension_version": "int", **MESSAGE_POSITION}
-
 
 @dataclass(frozen=True)
 class BackfillReport:
@@ -30,12 +28,15 @@ class BackfillReport:
     run_no: int | None
 
 
-def log_rows(events: DataFrame, users: DataFrame) -> DataFrame:
-    """Events as the log stores them. Where their origin is not known, its columns are null."""
-    rows = enrich_events(events, users)
-    known = rows.columns
-    return rows.withColumns(
-        {name: F.lit(None).cast(kind) for name, kind in _LINEAGE.items() if name not in known}
+def log_rows(events: DataFrame, users: DataFrame, users_load: int | None = None) -> DataFrame:
+    """Events as the log stores them: enriched, and with their message and users load if known."""
+    known = events.columns
+    unknown = {name: kind for name, kind in MESSAGE_POSITION.items() if name not in known}
+    return enrich_events(events, users).withColumns(
+        {
+            "dimension_version": F.lit(users_load).cast("int"),
+            **{name: F.lit(None).cast(kind) for name, kind in unknown.items()},
+        }
     )
 
 
@@ -69,17 +70,15 @@ def backfill(
 def events_by_origin(log: VersionedTable, run_no: int | None) -> DataFrame:
     """The current events and what a run did to each: 'added', 'replaced' or left it 'stored'."""
     by_run = F.col("run_no").eqNullSafe(F.lit(run_no))
-    origin = (
-        F.when(F.every(by_run), "added").when(F.some(by_run), "replaced").otherwise("stored")
-    )
+    origin = F.when(F.every(by_run), "added").when(F.some(by_run), "replaced").otherwise("stored")
     return log.merged(log.read(), origin=origin)
 
 
 def reenrich(log: VersionedTable, users: DataFrame, start: datetime, end: datetime) -> None:
-    """Give the events of a time range the attributes of these users. Other months stay as they are."""
+    """Give the events of a time range the attributes of these users. Other months stay alone."""
     first, last = month_number(start), month_number(end - timedelta(microseconds=1))
     months = [month for month in log.months() if first <= month <= last]
     stored = log.read_months(months)
     inside = within("event_time", start, end)
-    renewed = log_rows(stored.where(inside).drop(*USER_ATTRIBUTES, "dimension_version"), users)
+    renewed = log_rows(stored.where(inside).drop(*USER_ATTRIBUTES), users)
     log.replace_months(renewed.unionByName(stored.where(~inside)), months)

@@ -1,15 +1,17 @@
 """The first step of every load: decode once, set aside what is invalid, and count."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policylake.plans.csv_feeds import accepted_lines, decode_lines, refused_lines
 from policylake.plans.messages import accepted, refused
+from policylake.sources.broker import Offsets
 from policylake.sources.tables import StoredTable
+from policylake.storage import cached
 
 
 class MissingInput(LookupError):
@@ -23,37 +25,49 @@ class Screened:
     rows: DataFrame
     read: int
     refused: int
+    # For messages, the offset that follows the last one read in each partition.
+    next_offsets: Offsets = field(default_factory=dict)
 
     @property
     def accepted(self) -> int:
         return self.read - self.refused
 
 
+def require_feed(lines: DataFrame, feed: str) -> None:
+    """Fail unless the lines hold a file of this feed, even if only its header."""
+    if lines.where(F.col("feed") == feed).isEmpty():
+        raise MissingInput(f"there is no file of feed '{feed}'")
+
+
 @contextmanager
 def screened_messages(decoded: DataFrame, quarantine: StoredTable) -> Iterator[Screened]:
-    """Quarantine the invalid ones among decoded messages and provide the rest."""
-    yield from _screen(decoded, quarantine, accepted, refused)
+    """Quarantine the invalid ones among the decoded messages of a topic, and provide the rest."""
+    with cached(decoded):
+        partitions = (
+            decoded.groupBy("partition_id")
+            .agg(
+                F.count("*").alias("read"),
+                F.count("reason").alias("refused"),
+                F.max("msg_offset").alias("last_offset"),
+            )
+            .collect()
+        )
+        screened = Screened(
+            accepted(decoded),
+            read=sum(partition.read for partition in partitions),
+            refused=sum(partition.refused for partition in partitions),
+            next_offsets={each.partition_id: each.last_offset + 1 for each in partitions},
+        )
+        if screened.refused:
+            quarantine.append(refused(decoded))
+        yield screened
 
 
 @contextmanager
 def screened_lines(lines: DataFrame, feed: str, quarantine: StoredTable) -> Iterator[Screened]:
-    """Quarantine the invalid lines of a feed and provide the rest. Fails if it has no file."""
-    if lines.where(F.col("feed") == feed).isEmpty():
-        raise MissingInput(f"there is no file of feed '{feed}'")
-    yield from _screen(decode_lines(lines, feed), quarantine, accepted_lines, refused_lines)
-
-
-def _screen(
-    decoded: DataFrame,
-    quarantine: StoredTable,
-    valid: Callable[[DataFrame], DataFrame],
-    invalid: Callable[[DataFrame], DataFrame],
-) -> Iterator[Screened]:
-    decoded.persist()
-    try:
+    """Quarantine the invalid lines of a feed, and provide the rest."""
+    with cached(decode_lines(lines, feed)) as decoded:
         read, bad = decoded.agg(F.count("*"), F.count("reason")).first()
         if bad:
-            quarantine.append(invalid(decoded))
-        yield Screened(valid(decoded), read, bad)
-    finally:
-        decoded.unpersist()
+            quarantine.append(refused_lines(decoded))
+        yield Screened(accepted_lines(decoded), read, bad)

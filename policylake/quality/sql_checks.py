@@ -1,12 +1,13 @@
 """Checks whose measures are SQL queries that their author has written.
 
 Such a check declares `query_a`, and `query_b` too if it is an equality. A query runs in Spark SQL
-over the stored tables, or in the database that `source_a` or `source_b` names. The texts are code
-and run with the job's rights, so they must come from a trusted place.
+over the stored tables, where :now is the time of the run, or in the database that `source_a` or
+`source_b` names. The texts are code and run with the job's rights, so they must be trusted.
 """
 
 import re
 from collections.abc import Mapping
+from datetime import datetime
 from decimal import Decimal
 from functools import partial
 from typing import Any
@@ -14,6 +15,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from policylake.functions.times import at
 from policylake.quality.layer_checks import EQUALITY, VALUE_CHECK_TYPES, judge_values
 from policylake.session import concurrently, small_frame
 from policylake.sources.database import Database
@@ -29,22 +31,28 @@ def first_line(error: Exception) -> str:
     return f"{type(error).__name__}: {str(error).strip()}".splitlines()[0]
 
 
-def scalar_query(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+def scalar_query(
+    spark: SparkSession, sql: str, tables: Mapping[str, DataFrame], now: datetime
+) -> DataFrame:
     """A query over the named tables. It runs as a subquery, so a command is a syntax error."""
     named = {name: tables[name] for name in tables if re.search(rf"\b{name}\b", sql, re.IGNORECASE)}
     query = f"SELECT * FROM (\n{sql}\n)"
-    if not named:
-        return spark.sql(query)
-    bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in named)
-    return spark.sql(f"WITH {bindings} " + query.replace("{", "{{").replace("}", "}}"), **named)
+    if named:
+        bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in named)
+        query = f"WITH {bindings} " + query.replace("{", "{{").replace("}", "}}")
+    return spark.sql(query, {"now": at(now)}, **named)
 
 
 def check_queries(
-    checks: DataFrame, tables: Mapping[str, DataFrame], databases: Mapping[str, Database]
+    checks: DataFrame,
+    tables: Mapping[str, DataFrame],
+    databases: Mapping[str, Database],
+    now: datetime,
 ) -> DataFrame:
     """Run the checks that declare queries. Equal queries run once, different ones side by side.
 
-    No row or a null counts as 0. A query that fails makes only its own checks an error.
+    No row or a null counts as 0, except for the metric 'age', where it fails. A query that cannot
+    be run makes only its own checks an error.
     """
     spark = checks.sparkSession
     checks = (
@@ -55,8 +63,10 @@ def check_queries(
 
     def measure(source: str, sql: str) -> dict[str, Any]:
         try:
-            result = databases[source].query(sql) if source else scalar_query(spark, sql, tables)
-            outcome = {"value": _only_value(result)}
+            if source:
+                outcome = {"value": _only_value(databases[source].query(sql))}
+            else:
+                outcome = {"value": _only_value(scalar_query(spark, sql, tables, now))}
         except Exception as error:
             outcome = {"problem": first_line(error)}
         return {"source": source, "query": sql, **outcome}
@@ -70,16 +80,18 @@ def check_queries(
     )
     for side in "ab":
         own = readings.toDF(*(f"{name}_{side}" for name in readings.columns))
-        checks = checks.join(own, [f"source_{side}", f"query_{side}"], "left")
+        checks = checks.join(own, [f"source_{side}", f"query_{side}"], "left").withColumn(
+            f"value_{side}", F.expr(f"coalesce(value_{side}, if(metric = 'age', NULL, 0))")
+        )
     other_side = "if(query_b IS NULL, 'an equality needs two queries', problem_b)"
     problem = F.expr(f"coalesce(problem_a, if(check_type = '{EQUALITY}', {other_side}, NULL))")
     return judge_values(checks.withColumn("problem", problem))
 
 
-def _only_value(result: DataFrame) -> Decimal:
+def _only_value(result: DataFrame) -> Decimal | None:
     if len(result.columns) != 1:
         raise ValueError("the query must return one column")
     rows = result.toDF("value").select(F.col("value").cast(_MEASURE)).take(2)
     if len(rows) > 1:
         raise ValueError("the query must return at most one row")
-    return (rows and rows[0].value) or Decimal(0)
+    return rows[0].value if rows else None

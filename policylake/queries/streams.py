@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policylake.functions.times import within
-from policylake.jobs.users import refresh_users
+from policylake.plans.csv_feeds import exported_users
 from policylake.plans.orders import stack_products
 from policylake.plans.purchases import WIDE_PURCHASE
 from policylake.plans.revenue import ROLLUP
@@ -25,7 +25,6 @@ from policylake.schemas import (
     FINANCIAL_TOPIC,
     ORDER_HEAD,
     ORDER_KEY,
-    ORDER_TABLES,
     PRODUCT_DETAILS,
     PRODUCT_TABLES,
     PURCHASE_KEY,
@@ -101,7 +100,7 @@ def event_replay_recovery(
     runs = {"log_writer": (None, loss), "recovered_log_writer": (oldest_retained, None)}
     for reader, (start, end) in runs.items():
         messages = _event_stream(data).where(within("record_time", start, end))
-        run_service([start_event_log(messages, warehouse.current_users, warehouse, reader=reader)])
+        run_service([start_event_log(messages, warehouse.users.read, warehouse, reader=reader)])
     return warehouse.event_log.current().select(*EVENT, "event_hash", "run_no")
 
 
@@ -115,11 +114,11 @@ def dimension_refresh_stream(
     pieces = deliveries(_event_messages(data), inbox, [refresh])
     next(pieces)
     stream = start_event_log(
-        _event_stream(inbox), warehouse.current_users, warehouse, Pace("100 milliseconds")
+        _event_stream(inbox), warehouse.users.read, warehouse, Pace("100 milliseconds")
     )
     try:
         stream.processAllAvailable()
-        refresh_users(data["csv_lines"], warehouse.users, warehouse.refused_lines)
+        warehouse.users.replace(exported_users(data["csv_lines"]))
         next(pieces)
         stream.processAllAvailable()
     finally:

@@ -9,8 +9,9 @@ from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from typing import Literal, Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from policylake.functions.times import as_utc, from_epoch_micros, within
 from policylake.schemas import MESSAGE_KEY, MESSAGES, Columns, ddl
@@ -48,9 +49,9 @@ class MessageRange:
         inside = within("record_time", self.start_time, self.end_time)
         offset = F.col("msg_offset")
         if self.start_offsets:
-            inside &= F.coalesce(offset >= _partition_bound(self.start_offsets), F.lit(True))
+            inside &= F.coalesce(offset >= offset_for_partition(self.start_offsets), F.lit(True))
         if self.end_offsets:
-            inside &= F.coalesce(offset < _partition_bound(self.end_offsets), F.lit(True))
+            inside &= F.coalesce(offset < offset_for_partition(self.end_offsets), F.lit(True))
         return inside
 
 
@@ -77,6 +78,9 @@ class MessageLog(Protocol):
     def publish(self, messages: DataFrame) -> None:
         """Add messages to their topics and partitions, in offset order."""
 
+    def next_offsets(self, topic: str) -> Offsets:
+        """Where a publisher goes on numbering; at 0 in partitions that are not named."""
+
 
 @dataclass(frozen=True)
 class MessageArchive:
@@ -107,6 +111,12 @@ class MessageArchive:
             .parquet(self.location.path)
         )
 
+    def next_offsets(self, topic: str) -> Offsets:
+        if not self.location.names():
+            return {}
+        ends = self.read([topic]).groupBy("partition_id").agg(F.max("msg_offset") + 1)
+        return dict(ends.collect())
+
 
 @dataclass(frozen=True)
 class KafkaBroker:
@@ -122,19 +132,29 @@ class KafkaBroker:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def stream(self, topics: Sequence[str], intake: Intake = Intake()) -> DataFrame:
-        reader = self.spark.readStream.format("kafka")
-        return self._messages(reader.options(**self.stream_options(topics, intake)).load())
+        records = self.records(self.spark.readStream, self.stream_options(topics, intake))
+        return self._messages(records)
 
     def read(self, topics: Sequence[str], stretch: MessageRange = MessageRange()) -> DataFrame:
-        reader = self.spark.read.format("kafka").options(**self.range_options(topics, stretch))
+        records = self.records(self.spark.read, self.range_options(topics, stretch))
         # The broker turns a time into an offset, but send times are only nearly in order.
-        return self._messages(reader.load()).where(stretch.holds())
+        return self._messages(records).where(stretch.holds())
 
     def publish(self, messages: DataFrame) -> None:
         records = to_kafka_records(messages).replace(self._broker_names(), subset=["topic"])
         writer = records.write.format("kafka").option("kafka.bootstrap.servers", self.servers)
         writer.options(**self.options).save()
 
+    def next_offsets(self, topic: str) -> Offsets:
+        # The broker numbers messages itself; a publisher's offsets only give their order.
+        return {}
+
+    def records(
+        self, reader: DataFrameReader | DataStreamReader, options: Mapping[str, str]
+    ) -> DataFrame:
+        """Open the connector."""
+        return reader.format("kafka").options(**options).load()
+
     def stream_options(self, topics: Sequence[str], intake: Intake) -> dict[str, str]:
         """The connector's options for following topics."""
         start = intake.starting_offsets
@@ -229,7 +249,7 @@ def subscribed(messages: DataFrame, topics: Sequence[str], intake: Intake) -> Da
     return messages.where(wanted)
 
 
-def _partition_bound(offsets: Offsets) -> Column:
+def offset_for_partition(offsets: Offsets) -> Column:
     """The offset given for a message's partition; null if there is none or it is negative."""
     pairs = [f"{part:d}L, {offset:d}L" for part, offset in offsets.items() if offset >= 0]
     return F.expr(f"try_element_at(map({', '.join(pairs)}), partition_id)" if pairs else "NULL")

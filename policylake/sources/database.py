@@ -40,7 +40,7 @@ class Database:
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """An existing table. Its definition belongs to the database and is never changed from here."""
+    """A table that already exists in a database."""
 
     database: Database
     name: str
@@ -79,7 +79,10 @@ class DatabaseTable:
         self._write(rows, "append")
 
     def replace(self, rows: DataFrame) -> None:
-        """Empty the table and insert the rows, once all of them are computed."""
+        """Empty the table and insert the rows, once all of them are computed.
+
+        Spark truncates MySQL and PostgreSQL tables; where it knows no safe way, it recreates them.
+        """
         self._write(snapshot(rows), "overwrite")
 
     def _write(self, rows: DataFrame, mode: str) -> None:

@@ -1,7 +1,8 @@
 """A folder that holds the input tables as Parquet, each under <name>.parquet."""
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,21 +10,32 @@ from policylake.schemas import INPUT_TABLES, ORDER_TABLES, PRODUCT_TABLES, Colum
 from policylake.storage import Location
 
 
-class Dataset(Mapping[str, DataFrame]):
-    """The input tables by name. A table is opened only when it is asked for."""
+class LazyTables(Mapping[str, DataFrame]):
+    """Tables by name. Each is opened only when it is asked for, so others may well be missing."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
-        self.folder = Location(spark, folder)
+    def __init__(self, openers: Mapping[str, Callable[[], DataFrame]]) -> None:
+        self.openers = openers
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(ddl(INPUT_TABLES[name])).parquet(self.location(name).path)
+        return self.openers[name]()
 
     def __iter__(self) -> Iterator[str]:
-        return iter(INPUT_TABLES)
+        return iter(self.openers)
 
     def __len__(self) -> int:
-        return len(INPUT_TABLES)
+        return len(self.openers)
+
+
+class Dataset(LazyTables):
+    """The input tables of one folder, with their declared schemas."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__({name: partial(self._open, name) for name in INPUT_TABLES})
+        self.spark = spark
+        self.folder = Location(spark, folder)
+
+    def _open(self, name: str) -> DataFrame:
+        return self.spark.read.schema(ddl(INPUT_TABLES[name])).parquet(self.location(name).path)
 
     def location(self, name: str) -> Location:
         return self.folder / f"{name}.parquet"

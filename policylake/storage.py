@@ -4,6 +4,8 @@ import json
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -56,13 +58,13 @@ class Location:
     def save_state(self, state: dict[str, Any]) -> None:
         """Store a few values as JSON. A reader never sees a half-written file."""
         files, path = self._resolve()
-        draft = path.suffix(f".{uuid.uuid4().hex}.draft")
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        draft = hadoop.Path(path.getParent(), f"_draft-{uuid.uuid4().hex}")
         stream = files.create(draft, False)
         try:
             stream.write(bytearray(json.dumps(state).encode()))
         finally:
             stream.close()
-        hadoop = self.spark._jvm.org.apache.hadoop.fs
         options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
         options[0] = hadoop.Options.Rename.OVERWRITE
         context = hadoop.FileContext.getFileContext(files.getUri(), files.getConf())
@@ -100,3 +102,13 @@ def snapshot(rows: DataFrame) -> DataFrame:
     """Compute rows once into shared storage, where the loss of an executor cannot touch them."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for a block of several actions. Lost parts are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

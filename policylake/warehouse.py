@@ -1,11 +1,13 @@
 """The stored tables of the analytical side, all under one root folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from policylake import schemas
+from policylake.functions.times import as_utc, utc_now
 from policylake.plans.purchases import WIDE_PURCHASE
 from policylake.plans.revenue import ROLLUP, ROLLUP_KEY
+from policylake.session import small_frame
+from policylake.sources.broker import Offsets
 from policylake.sources.tables import ByMonth, StoredTable, TableSpec, VersionedTable
 from policylake.storage import Location, work_folder
 
@@ -84,9 +86,24 @@ class Warehouse:
         """Where one stream or feed saves how far it has come."""
         return self.root / "progress" / name
 
-    def current_users(self) -> DataFrame:
-        """The users as now loaded, with the number of that load as dimension_version."""
-        return self.users.read().withColumn("dimension_version", F.lit(self.users.run_no()))
+    def commit_offsets(self, reader: str, topic: str, offsets: Offsets) -> None:
+        """Note for the lag checks how far a reader has come. Spark commits nothing to a broker."""
+        note = self.root / "offsets" / reader
+        earlier = note.load_state().get("offsets", {})
+        reached = earlier | {str(partition): offset for partition, offset in offsets.items()}
+        note.save_state({"topic": topic, "offsets": reached, "at": utc_now().isoformat()})
+
+    def offset_commits(self) -> DataFrame:
+        """The last commit of each reader in each partition."""
+        folder = self.root / "offsets"
+        notes = {reader: (folder / reader).load_state() for reader in folder.names()}
+        commits = (
+            (reader, note["topic"], int(partition), offset, as_utc(note["at"]))
+            for reader, note in notes.items()
+            for partition, offset in note["offsets"].items()
+        )
+        columns = schemas.OFFSET_COMMITS
+        return small_frame(self.spark, (dict(zip(columns, row)) for row in commits), columns)
 
     def named_tables(self) -> dict[str, StoredTable]:
         """The main tables under the names by which SQL checks know them."""
