@@ -4,117 +4,151 @@ On its own from_json is too forgiving for a quarantine: it reads the number 7 as
 and ignores whatever follows the closing brace. Here each declared field becomes a *token* that
 keeps its JSON type: ':text' for a string, '' for null or absent, else the value as written.
 
-Producers nearly always send the declared fields in the declared order and without escapes. One
-regular expression both proves such a payload well-formed and cuts it into tokens, at a third of
-the cost of a JSON parse. Every other payload goes through from_json.
+Producers nearly always send valid fields in the declared order and without escapes. One regular
+expression both proves such a payload valid and cuts it into tokens. Only the other payloads go
+through from_json and are judged field by field.
 """
 
 import itertools
 import re
-from collections.abc import Callable
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import Literal
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from policylake.schemas import Columns
+from policylake.functions.text_fields import CLOCK_PATTERN, DATE_PATTERN
+from policylake.schemas import TIME
 
-_MARK = ":"
 _SEPARATOR = "\x01"
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "broken",
-}
+_STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'broken')"""
 
 _ANY_STRING = r'"((?:[^"\\]++|\\.)*+)"'
-_PLAIN_TEXT = r'[^"\\\x00-\x1f]*+'
-_INTEGER = r"-?(?:0|[1-9][0-9]*+)"
-_PLAIN_MEMBER = rf'"{_PLAIN_TEXT}": ?(?:"{_PLAIN_TEXT}"|{_INTEGER}|null|true|false)'
+_PLAIN_TEXT = r'[^"\\\x00-\x1f]*'
+_PLAIN_MEMBER = rf'"{_PLAIN_TEXT}": ?(?:"{_PLAIN_TEXT}"|0|-?[1-9]\d*|null|true|false)'
 _PLAIN_OBJECT = rf"\A\{{{_PLAIN_MEMBER}(?:, ?{_PLAIN_MEMBER})*+\}}\z"
-
-
-def with_tokens(messages: DataFrame, fields: Columns) -> DataFrame:
-    """Add `tokens`: one per field, or null if `payload` is not exactly one JSON object.
-
-    Fields of type string are expected as JSON strings, all others as integers. Of a repeated
-    field the last counts.
-    """
-    pattern, replacement = _usual_layout(fields)
-    members = ", ".join(f"`{_MARK}{name}`: string" for name in fields)
-    parsed = _from_object(
-        F.col("payload"),
-        f"struct<{members}, seal: string>",
-        lambda found: F.array(*(F.coalesce(found[_MARK + name], F.lit("")) for name in fields)),
-    )
-    cut = F.col("_cut")
-    return (
-        messages.withColumn("_cut", F.regexp_replace("payload", pattern, replacement))
-        .withColumn(
-            "tokens", F.when(cut != F.col("payload"), F.split(cut, _SEPARATOR)).otherwise(parsed)
+# The times that exist in every year, so all but those of 29 February.
+_SURE_DAY = r"(?!02-29|02-3|0[469]-31|11-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
+_SURE_TIME = rf"[12]\d\d\d-{_SURE_DAY}[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+
+_FAULT = rf"""CASE
+    WHEN token = '' THEN if(field.required, 'missing', NULL)
+    WHEN field.kind = 'text' THEN if(startswith(token, ':'), NULL, 'wrong_type')
+    WHEN field.kind = 'time' THEN if(token RLIKE r'\A:{DATE_PATTERN}[ T]{CLOCK_PATTERN}\z'
+        AND try_cast(substr(token, 2) AS {TIME}) IS NOT NULL, NULL, 'wrong_type')
+    WHEN try_cast(token AS bigint) IS NULL THEN 'wrong_type'
+    WHEN bigint(token) < field.least OR bigint(token) > field.greatest THEN 'out_of_range'
+    END"""
+
+
+@dataclass(frozen=True)
+class Field:
+    """A declared field of a message. A time is a string 'yyyy-MM-dd HH:mm:ss', or with a 'T'."""
+
+    name: str
+    kind: Literal["text", "time", "integer"]
+    required: bool = True
+    signed: bool = True
+    greatest: int = 2**63 - 1
+
+    def value(self, token: str) -> str:
+        """SQL for the value of a valid token."""
+        text = f"substr({token}, 2)"
+        typed = {"text": text, "time": f"cast({text} AS {TIME})", "integer": f"bigint({token})"}
+        return f"if({token} = '', NULL, {typed[self.kind]})"
+
+    def sure_pattern(self) -> str:
+        """Matches a colon and a value that is surely valid. The groups make up its token."""
+        if self.kind == "integer":
+            # A number is below the limit if it has fewer digits, or a lesser first digit.
+            first, places = int(str(self.greatest)[0]), len(str(self.greatest)) - 1
+            number = rf"[1-9]\d*(?<![{first}-9]\d{{{places}}})(?<!\d{{{places + 2}}})"
+            pattern = rf": ?({'-?' if self.signed else ''}{number}|0)"
+        else:
+            pattern = rf'(:) ?"({_SURE_TIME if self.kind == "time" else _PLAIN_TEXT})"'
+        return pattern if self.required else f"(?:{pattern}|: ?null)"
+
+    def as_struct(self) -> str:
+        """SQL for the rules that the field's token is judged by."""
+        return (
+            f"struct('{self.name}' AS name, '{self.kind}' AS kind, {self.required} AS required,"
+            f" {-(2**63) if self.signed else 0}L AS least, {self.greatest}L AS greatest)"
         )
-        .drop("_cut")
-    )
 
 
-def is_absent(position: int) -> str:
-    """SQL: whether the field at this position is null or not there."""
-    return f"tokens[{position}] = ''"
+def by_topic(expressions: Mapping[str, str]) -> str:
+    """SQL for the expression of the row's topic. A single one applies to all rows."""
+    if len(expressions) == 1:
+        return next(iter(expressions.values()))
+    branches = " ".join(f"WHEN '{topic}' THEN {sql}" for topic, sql in expressions.items())
+    return f"CASE topic {branches} END"
+
 
+def with_tokens(messages: DataFrame, layouts: Mapping[str, Sequence[Field]]) -> DataFrame:
+    """Read each `payload` by the fields declared for its topic. Of a repeated one the last counts.
 
-def as_string(position: int) -> str:
-    """SQL: the field's text if it is a JSON string, else null."""
-    return f"if(startswith(tokens[{position}], '{_MARK}'), substr(tokens[{position}], 2), NULL)"
+    A valid message gets one of its `tokens` per field. Any other gets a `reason` instead:
+    'not_object', or 'missing', 'wrong_type' or 'out_of_range' with the first bad `field_name`.
+    """
+    cut = by_topic({topic: _cut_if_usual(fields) for topic, fields in layouts.items()})
+    usual = _outcome(f"split(_cut, '{_SEPARATOR}')", "NULL", "NULL")
+    judged = by_topic({topic: _judged(fields) for topic, fields in layouts.items()})
+    # Spark pushes no filter below a generator, where it would read the payload a second time.
+    return messages.selectExpr("*", f"{cut} AS _cut").selectExpr(
+        "* EXCEPT (_cut)", f"inline(if(_cut != payload, array({usual}), {judged}))"
+    )
 
 
-def as_integer(position: int) -> str:
-    """SQL: the field's value if it is a number without fraction or exponent within 64 bits."""
-    return f"if({is_absent(position)}, NULL, try_cast(tokens[{position}] AS bigint))"
+def field_names() -> str:
+    """SQL for the distinct top-level names in `payload`; null if it is not exactly one object."""
+    parsed = _from_object("map<string, string>", "transform(map_keys(found), n -> substr(n, 2))")
+    plain = f"payload RLIKE r'{_PLAIN_OBJECT}'"
+    return f"array_distinct(if({plain}, json_object_keys(payload), {parsed}[0]))"
 
 
-def field_names(payload: Column) -> Column:
-    """The distinct top-level field names; null if the payload is not exactly one JSON object."""
-    parsed = _from_object(
-        payload,
-        "map<string, string>",
-        lambda found: F.transform(F.map_keys(found), lambda name: F.substr(name, F.lit(2))),
-    )
-    return F.array_distinct(
-        F.when(payload.rlike(_PLAIN_OBJECT), F.json_object_keys(payload)).otherwise(parsed)
-    )
+def _outcome(tokens: str, reason: str, field_name: str) -> str:
+    return f"named_struct('tokens', {tokens}, 'reason', {reason}, 'field_name', {field_name})"
 
 
-def _usual_layout(fields: Columns) -> tuple[str, str]:
-    """The pattern of a payload in the usual layout, and the replacement that lists its tokens."""
+def _cut_if_usual(fields: Sequence[Field]) -> str:
+    """SQL for the joined tokens of a valid payload in the usual layout; any other is unchanged."""
     group = itertools.count(1)
-    members, tokens = [], []
-    for name, kind in fields.items():
-        if kind == "string":
-            value = rf'(:) ?"({_PLAIN_TEXT})"'
-            tokens.append(f"${next(group)}${next(group)}")
-        else:
-            value = rf": ?({_INTEGER})"
-            tokens.append(f"${next(group)}")
-        members.append(rf'"{re.escape(name)}"(?:{value}|: ?null)')
-    declared = "|".join(map(re.escape, fields))
+    tokens = (
+        "".join(f"${next(group)}" for _ in range(re.compile(field.sure_pattern()).groups))
+        for field in fields
+    )
+    members = ", ?".join(f'"{field.name}"{field.sure_pattern()}' for field in fields)
+    declared = "|".join(field.name for field in fields)
     extras = rf'(?:, ?(?!"(?:{declared})"){_PLAIN_MEMBER})*+'
-    return rf"\A\{{{', ?'.join(members)}{extras}\}}\z", _SEPARATOR.join(tokens)
+    pattern = rf"\A\{{{members}{extras}\}}\z"
+    return f"regexp_replace(payload, r'{pattern}', '{_SEPARATOR.join(tokens)}')"
 
 
-def _from_object(payload: Column, kind: str, extract: Callable[[Column], Column]) -> Column:
-    """Parse the payload as one object of the given type and extract a value from it.
+def _judged(fields: Sequence[Field]) -> str:
+    """SQL for the outcome of any payload, as the only element of an array."""
+    members = ", ".join(f"`:{field.name}`: string" for field in fields)
+    picked = ", ".join(f"coalesce(found.`:{field.name}`, '')" for field in fields)
+    tokens = _from_object(f"struct<{members}, seal: string>", f"array({picked})")
+    rules = f"array({', '.join(field.as_struct() for field in fields)})"
+    verdict = _outcome("NULL", _FAULT, "field.name")
+    verdicts = f"zip_with(tokens, {rules}, (token, field) -> {verdict})"
+    first_fault = f"get(filter({verdicts}, verdict -> verdict.reason IS NOT NULL), 0)"
+    otherwise = _outcome("tokens", "if(tokens IS NULL, 'not_object', NULL)", "NULL")
+    return f"transform({tokens}, tokens -> coalesce({first_fault}, {otherwise}))"
 
-    Every string in the payload, field names too, is marked first. That tells strings from other
-    values, and it means that no payload can forge the unmarked seal placed behind it: the seal is
-    read as the second element only if the payload was one complete value and nothing more.
-    """
-    marked = F.regexp_replace(payload, _ANY_STRING, f'"{_MARK}$1"')
-    sealed = F.concat(F.lit('{"items":['), marked, F.lit(',{"seal":1}]}'))
-    parsed = F.from_json(sealed, f"items array<{kind}>, broken string", _STRICT)
 
-    def checked(result: Column) -> Column:
-        items = result["items"]
-        whole = result["broken"].isNull() & F.get(items, 1)["seal"].isNotNull()
-        return F.when(whole & F.get(items, 0).isNotNull(), extract(F.get(items, 0)))
+def _from_object(kind: str, value: str) -> str:
+    """SQL for a one-element array: a value of the object `found` in the payload, or else null.
 
-    # Passing the result through a lambda parses once, however often it is looked at.
-    return F.transform(F.array(parsed), checked)[0]
+    Every string in the payload, field names too, is marked with a colon first. That tells strings
+    from other values, and it means that no payload can forge the unmarked seal placed behind it:
+    the seal is read as the second item only if the payload was one complete value and no more.
+    """
+    marked = f"""regexp_replace(payload, r'{_ANY_STRING}', '":$1"')"""
+    sealed = f"""concat('{{"items":[', {marked}, ',{{"seal":1}}]}}')"""
+    parsed = f"from_json({sealed}, 'items array<{kind}>, broken string', {_STRICT})"
+    is_whole = "parsed.broken IS NULL AND get(parsed.items, 1)['seal'] IS NOT NULL"
+    # Passing a value through a lambda computes it once, however often it is looked at.
+    found = f"transform(array({parsed}), parsed -> if({is_whole}, get(parsed.items, 0), NULL))"
+    return f"transform({found}, found -> if(found IS NULL, NULL, {value}))"

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from policylake.schemas import TIME
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_CLOCK = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
+DATE_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+CLOCK_PATTERN = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 
 def csv_fields(line: Column) -> Column:
@@ -29,12 +29,12 @@ def parse_integer(text: Column) -> Column:
 
 def parse_date(text: Column) -> Column:
     """A real date written as yyyy-MM-dd, else null."""
-    return F.when(text.rlike(rf"\A{_DATE}\z"), text.try_cast("date"))
+    return F.when(text.rlike(rf"\A{DATE_PATTERN}\z"), text.try_cast("date"))
 
 
 def parse_time(text: Column, separators: str = " ") -> Column:
     """A real time written as yyyy-MM-dd, one of the separators and HH:mm:ss, else null."""
-    return F.when(text.rlike(rf"\A{_DATE}[{separators}]{_CLOCK}\z"), text.try_cast(TIME))
+    return F.when(text.rlike(rf"\A{DATE_PATTERN}[{separators}]{CLOCK_PATTERN}\z"), text.try_cast(TIME))
 
 
 def _unquoted(field: Column) -> Column:

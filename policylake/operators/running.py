@@ -1,11 +1,11 @@
 """Row numbers, running totals and previous values over groups of any size.
 
 A window sends a whole group to one task, and here one topic, partition or agency account can hold
-a third of all rows. So the sort order is cut into slices of about equal size. A window runs inside
-each slice, and a group that spans several slices carries one summary row from each to the next.
+a third of all rows. So large groups are cut, along their order, into slices of about equal size. A
+window runs inside each slice, and one summary row per slice carries its result to the later ones.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from policylake.session import shuffle_partitions
 from policylake.storage import snapshot
 
-MIN_SLICE_ROWS = 32_768
-MAX_SLICES = 16_384
-SLICES_PER_TASK = 4
-SAMPLES_PER_SLICE = 20
-
-_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+# Up to this many rows in all, no group is worth cutting.
+UNCUT_ROWS = 65_536
+MIN_SLICE_ROWS = 2_048
+SLICES_PER_TASK = 16
+# These two bound the sample and everything that is broadcast, however many rows there are.
+MAX_SLICES = 32_768
+SAMPLES_PER_SLICE = 16
 
 
 @dataclass(frozen=True)
@@ -81,24 +82,20 @@ def running(
     The order columns must tell the rows of a group apart. The rows are read more than once, so
     they are checkpointed first unless `stored` says that they come straight from storage.
     """
+    if not by:
+        return running(rows.withColumn("_all", F.lit(0)), ["_all"], order, **scans).drop("_all")
     rows = rows if stored else snapshot(rows)
-    group = [F.col(name) for name in by] or [F.lit(0)]
     count = rows.count()
-    slices = min(
-        count // MIN_SLICE_ROWS, SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SLICES
-    )
-    if slices < 2:
-        return _scanned(rows, group, order, scans)
-
-    placed = rows.withColumn(
-        "_place", F.struct(F.struct(*group).alias("grp"), F.struct(*order).alias("ord"))
-    )
-    sliced = _with_slices(placed, _cut_points(placed, count, slices), slices)
-    local = _scanned(sliced.drop("_place", "_is_cut"), [F.col("_slice"), *group], order, scans)
-    # Only a slice's first and last group can be cut, so this has at most 2 * MAX_SLICES rows.
-    carried = F.broadcast(_carried_values(sliced, scans))
-    same_piece = (F.col("_slice") == F.col("_into")) & (F.struct(*group) == F.col("_group"))
-    return local.join(carried, same_piece, "left").select(
+    if count <= UNCUT_ROWS:
+        return _scanned(rows.withColumn("_slice", F.lit(0)), by, order, scans).drop("_slice")
+
+    tasks = shuffle_partitions(rows.sparkSession)
+    slices = min(count // MIN_SLICE_ROWS, SLICES_PER_TASK * tasks, MAX_SLICES)
+    cuts = _cuts(rows.sample(SAMPLES_PER_SLICE * slices / count, seed=0), by, order)
+    sliced = _with_slices(rows, cuts, by, order, slices)
+    within = _scanned(sliced.select(*rows.columns, "_slice"), by, order, scans)
+    carried = _carried_values(sliced.where("_cuts IS NOT NULL"), by, scans)
+    return _attach(within, carried, [*by, "_slice"]).select(
         *rows.columns,
         *(
             scan.merge(F.col(f"_earlier_{name}"), F.col(name)).alias(name)
@@ -108,9 +105,9 @@ def running(
 
 
 def _scanned(
-    rows: DataFrame, group: Sequence[Column], order: Sequence[str], scans: dict[str, Scan]
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], scans: Mapping[str, Scan]
 ) -> DataFrame:
-    window = Window.partitionBy(*group).orderBy(*order)
+    window = Window.partitionBy(*by, "_slice").orderBy(*order)
     return rows.withColumns(
         {
             name: scan.fold(scan.value).over(
@@ -121,61 +118,50 @@ def _scanned(
     )
 
 
-def _cut_points(placed: DataFrame, count: int, slices: int) -> Column:
-    """A sorted array literal of places that cut the rows into slices of about equal size.
+def _cuts(sample: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """For each large group, the sorted places in its order at which a new slice begins.
 
-    The cuts come from a small sample, but only the balance depends on it: any cuts give the same
-    result. Being a literal, they are also the same for a task that has to run again.
+    Only the balance depends on the sample: any cuts give the same result. They are checkpointed so
+    that a task which has to run again finds the same ones.
     """
-    sample = placed.select("_place").sample(min(1.0, slices * SAMPLES_PER_SLICE / count), seed=0)
-    spaced = F.expr(
-        f"transform(sequence(1L, {slices - 1}), n -> sorted[n * size(sorted) div {slices}])"
-    )
-    (text,) = (
-        sample.agg(F.sort_array(F.collect_list("_place")).alias("sorted"))
-        .select(F.when(F.size("sorted") > 0, F.to_json(spaced, _EXACT_TIMES)).otherwise("[]"))
-        .first()
-    )
-    kind = f"array<{placed.schema['_place'].dataType.simpleString()}>"
-    return F.sort_array(F.from_json(F.lit(text), kind, _EXACT_TIMES))
-
-
-def _with_slices(placed: DataFrame, cuts: Column, slices: int) -> DataFrame:
-    """Find each row's slice by binary search, and whether a cut runs through its group."""
-    strides = F.array(*(F.lit(1 << bit) for bit in reversed(range(slices.bit_length()))))
-    cuts_passed = F.aggregate(
-        strides,
-        F.lit(0),
-        lambda passed, stride: F.when(
-            F.get(cuts, passed + stride - 1) <= F.col("_place"), passed + stride
-        ).otherwise(passed),
-    )
-    cut_before, cut_after = (
-        F.get(cuts, F.col("_slice") - back)["grp"] == F.col("_place.grp") for back in (1, 0)
+    spaced = f"filter(places, (place, n) -> n > 0 AND n % {SAMPLES_PER_SLICE} = 0) AS _cuts"
+    return snapshot(
+        sample.groupBy(*by)
+        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("places"))
+        .where(F.size("places") >= 2 * SAMPLES_PER_SLICE)
+        .selectExpr(*by, spaced)
     )
-    return placed.withColumn("_slice", cuts_passed).withColumn("_is_cut", cut_before | cut_after)
-
-
-def _carried_values(sliced: DataFrame, scans: dict[str, Scan]) -> DataFrame:
-    """For each piece of a cut group, the scans' results over the group's earlier slices."""
-    pieces = (
-        sliced.where("_is_cut")
-        .groupBy(F.col("_slice").alias("_into"), F.col("_place.grp").alias("_group"))
-        .agg(
-            *(
-                scan.summarise(scan.value, F.col("_place.ord")).alias(name)
-                for name, scan in scans.items()
-            )
-        )
-    )
-    earlier = (
-        Window.partitionBy("_group").orderBy("_into").rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _with_slices(
+    rows: DataFrame, cuts: DataFrame, by: Sequence[str], order: Sequence[str], slices: int
+) -> DataFrame:
+    """Number each row's slice by a binary search in its group's cuts; 0 in an uncut group."""
+    sliced = _attach(rows, cuts, by).withColumns({"_place": F.struct(*order), "_slice": F.lit(0)})
+    for bit in reversed(range(slices.bit_length())):
+        step = f"_slice + if(get(_cuts, _slice + {2**bit - 1}) <= _place, {2**bit}, 0)"
+        sliced = sliced.withColumn("_slice", F.expr(step))
+    return sliced
+
+
+def _carried_values(sliced: DataFrame, by: Sequence[str], scans: Mapping[str, Scan]) -> DataFrame:
+    """For each slice, the scans' results over the earlier slices of its group."""
+    summaries = sliced.groupBy(*by, "_slice").agg(
+        *(scan.summarise(scan.value, F.col("_place")).alias(name) for name, scan in scans.items())
     )
-    return pieces.select(
-        "_into",
-        "_group",
+    earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    return summaries.select(
+        *by,
+        "_slice",
         *(
             scan.fold(F.col(name)).over(earlier).alias(f"_earlier_{name}")
             for name, scan in scans.items()
         ),
     )
+
+
+def _attach(rows: DataFrame, few: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Left join a table with at most one entry per slice, so a bounded one. Null matches null."""
+    theirs = {name: f"_their_{name}" for name in on}
+    same_key = F.expr(" AND ".join(f"`{name}` <=> `{other}`" for name, other in theirs.items()))
+    return rows.join(F.broadcast(few.withColumnsRenamed(theirs)), same_key, "left")

@@ -4,42 +4,50 @@ Decoders keep every message. They add the typed fields and a `reason` that is nu
 message, so that one pass feeds both a table and its quarantine.
 """
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from policylake.functions.json_fields import as_integer, as_string, is_absent, with_tokens
-from policylake.functions.text_fields import parse_time
+from policylake.functions.json_fields import Field, by_topic, with_tokens
 from policylake.functions.times import MICROS, epoch_millis, from_epoch_micros, time_text
-from policylake.schemas import EVENT, EVENT_TOPIC, ORDER_TABLES, PURCHASE, TIME, Columns, widened
+from policylake.schemas import EVENT, EVENT_TOPIC, ORDER_TABLES, PURCHASE, TIME, widened
 
 ENVELOPE = ("topic", "partition_id", "msg_offset", "record_time")
-OPTIONAL_EVENT_FIELDS = ("channel", "premium_amount")
 
 # The greatest values that the mirrors' unsigned columns hold, by column or else by type.
 FIELD_LIMITS = {"vehicle_year": 65_535, "property_area_m2": 2_147_483_647}
 TYPE_LIMITS = {"int": 255, TIME: 4_294_967_295_999, "bigint": 2**63 - 1}
-SIGNED_FIELDS = ("user_id",)
+
+
+def _order_field(name: str, kind: str) -> Field:
+    """A column of an order table as its feed sends it: as text, or else as an integer."""
+    if kind == "string":
+        return Field(name, "text")
+    greatest = FIELD_LIMITS.get(name, TYPE_LIMITS[kind])
+    return Field(name, "integer", signed=name == "user_id", greatest=greatest)
+
+
+TOPIC_FIELDS = {
+    EVENT_TOPIC: [
+        Field("event_time", "time"),
+        Field("user_id", "integer"),
+        Field("session_id", "text"),
+        Field("event_type", "text"),
+        Field("channel", "text", required=False),
+        Field("premium_amount", "integer", required=False),
+    ],
+    **{
+        topic: [_order_field(name, kind) for name, kind in columns.items()]
+        for topic, columns in ORDER_TABLES.items()
+    },
+}
 
 
 def decode_events(messages: DataFrame) -> DataFrame:
     """Decode event messages. The reason is 'not_object' or the name of the first bad field."""
-    fields = {**EVENT, "event_time": "string"}
-    values = {
-        name: F.expr(as_string(position) if kind == "string" else as_integer(position))
-        for position, (name, kind) in enumerate(fields.items())
-    }
-    values["event_time"] = parse_time(values["event_time"], separators=" T")
-    cases = ["WHEN tokens IS NULL THEN 'not_object'"]
-    for position, name in enumerate(fields):
-        excused = is_absent(position) if name in OPTIONAL_EVENT_FIELDS else "false"
-        cases.append(f"WHEN {name} IS NULL AND NOT {excused} THEN '{name}'")
-    judged = (
-        with_tokens(messages, fields)
-        .withColumns(values)
-        .withColumn("reason", F.expr(f"CASE {' '.join(cases)} END"))
-        .withColumn("field_name", F.expr("nullif(reason, 'not_object')"))
-    )
-    return _decoded(judged, EVENT)
+    tokens = with_tokens(messages, {EVENT_TOPIC: TOPIC_FIELDS[EVENT_TOPIC]})
+    return _decoded(tokens, _values(EVENT_TOPIC), reason="coalesce(field_name, reason)")
 
 
 def decode_orders(messages: DataFrame, topic: str) -> DataFrame:
@@ -48,29 +56,13 @@ def decode_orders(messages: DataFrame, topic: str) -> DataFrame:
     The reason is 'not_object', or 'missing', 'wrong_type' or 'out_of_range' for the first bad
     field, which `field_name` names. No number is ever wrapped or clamped.
     """
-    fields = ORDER_TABLES[topic]
-    raw, typed = [], {}
-    cases = ["WHEN tokens IS NULL THEN array('not_object', NULL)"]
-    for position, (name, kind) in enumerate(fields.items()):
-        raw.append(f"{as_string(position) if kind == 'string' else as_integer(position)} AS {name}")
-        cases.append(f"WHEN {is_absent(position)} THEN array('missing', '{name}')")
-        cases.append(f"WHEN {name} IS NULL THEN array('wrong_type', '{name}')")
-        if kind != "string" and name not in SIGNED_FIELDS:
-            limit = FIELD_LIMITS.get(name, TYPE_LIMITS[kind])
-            cases.append(f"WHEN {name} < 0 OR {name} > {limit} THEN array('out_of_range', '{name}')")
-    for name, kind in widened(fields).items():
-        if kind == TIME:
-            whole_seconds = F.expr(f"if(problem IS NULL, {name} div 1000, NULL)")
-            typed[name] = from_epoch_micros(whole_seconds * MICROS)
-        elif kind == "int":
-            typed[name] = F.expr(f"try_cast({name} AS int)")
-    judged = (
-        with_tokens(messages, fields)
-        .selectExpr("*", *raw)
-        .selectExpr("*", f"CASE {' '.join(cases)} END AS problem")
-        .withColumns({**typed, "reason": F.expr("problem[0]"), "field_name": F.expr("problem[1]")})
-    )
-    return _decoded(judged, fields)
+    values, times = _values(topic), {}
+    for name, kind in widened(ORDER_TABLES[topic]).items():
+        if kind == "int":
+            values[name] = f"int({values[name]})"
+        elif kind == TIME:
+            times[name] = from_epoch_micros(F.expr(f"{name} div 1000 * {MICROS}"))
+    return _decoded(with_tokens(messages, {topic: TOPIC_FIELDS[topic]}), values).withColumns(times)
 
 
 def decode(messages: DataFrame, topic: str) -> DataFrame:
@@ -79,6 +71,19 @@ def decode(messages: DataFrame, topic: str) -> DataFrame:
     return decode_events(own) if topic == EVENT_TOPIC else decode_orders(own, topic)
 
 
+def judge(messages: DataFrame, topics: Iterable[str], **columns: Mapping[str, str]) -> DataFrame:
+    """Pick out the messages of several topics and give each its reason, all in one pass.
+
+    Each further argument adds a column of its name, and says which field of each topic fills it.
+    """
+    layouts = {topic: TOPIC_FIELDS[topic] for topic in topics}
+    values = {
+        name: by_topic({topic: _values(topic)[fields[topic]] for topic in layouts})
+        for name, fields in columns.items()
+    }
+    return _decoded(with_tokens(messages.where(F.col("topic").isin(*layouts)), layouts), values)
+
+
 def accepted(decoded: DataFrame) -> DataFrame:
     """The valid ones among decoded messages, with their positions and fields."""
     return decoded.where("reason IS NULL").drop("topic", "reason", "field_name", "payload")
@@ -97,29 +102,38 @@ def valid_messages(messages: DataFrame, topic: str) -> DataFrame:
 def purchase_messages(messages: DataFrame) -> DataFrame:
     """The valid event messages of type purchase, repeats included."""
     # JSON can only spell the word in plain or with \u escapes, so most payloads need no decoding.
-    candidates = messages.where(F.col("payload").contains(PURCHASE) | F.col("payload").contains(r"\u"))
+    candidates = messages.where(rf"contains(payload, '{PURCHASE}') OR contains(payload, r'\u')")
     return valid_messages(candidates, EVENT_TOPIC).where(F.col("event_type") == PURCHASE)
 
 
 def event_payload() -> Column:
     """The message for a row with the columns of an event."""
-    fields = (time_text(name).alias(name) if kind == TIME else name for name, kind in EVENT.items())
-    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    return _payload(time_text(name).alias(name) if EVENT[name] == TIME else name for name in EVENT)
 
 
 def row_payload(rows: DataFrame) -> Column:
     """The change-feed message for a table's row: all its columns, times as epoch milliseconds."""
-    fields = (epoch_millis(name).alias(name) if kind == TIME else name for name, kind in rows.dtypes)
+    return _payload(
+        epoch_millis(name).alias(name) if kind == TIME else name for name, kind in rows.dtypes
+    )
+
+
+def _payload(fields: Iterable[Column | str]) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
-def _decoded(judged: DataFrame, fields: Columns) -> DataFrame:
-    """Finish decoding. Only refused messages keep their payload.
+def _values(topic: str) -> dict[str, str]:
+    """SQL for each field of a topic as it was sent; null in an invalid message."""
+    fields = enumerate(TOPIC_FIELDS[topic])
+    return {field.name: field.value(f"tokens[{position}]") for position, field in fields}
 
-    The values pass through a one-row generator. Spark cannot push a filter below that, where it
-    would decode the payload once more for each column that the filter looks at.
-    """
-    payload = "if(reason IS NULL, NULL, payload) AS payload"
-    return judged.selectExpr(
-        *ENVELOPE, f"inline(array(struct({', '.join(fields)}, reason, field_name, {payload})))"
+
+def _decoded(tokens: DataFrame, values: Mapping[str, str], reason: str = "reason") -> DataFrame:
+    """Finish decoding. Only refused messages keep their payload."""
+    return tokens.selectExpr(
+        *ENVELOPE,
+        *(f"{sql} AS {name}" for name, sql in values.items()),
+        f"{reason} AS reason",
+        "field_name",
+        "if(tokens IS NULL, payload, NULL) AS payload",
     )

@@ -76,8 +76,8 @@ def check_shapes(checks: DataFrame, messages: DataFrame) -> DataFrame:
         "forbid_extra IS TRUE AS forbid_extra",
     )
     wanted = checks.groupBy("topic").agg(F.max("sample_size").alias("sample_size"))
-    newest = newest_messages(messages, wanted).select(
-        *MESSAGE_KEY, "newest_no", field_names(F.col("payload")).alias("found")
+    newest = newest_messages(messages, wanted).selectExpr(
+        *MESSAGE_KEY, "newest_no", f"{field_names()} AS found"
     )
     is_bad = """found IS NULL OR size(array_except(required, found)) > 0
         OR (forbid_extra AND size(array_except(found, required)) > 0)"""

@@ -15,7 +15,7 @@ from policylake.jobs.event_files import (
 )
 from policylake.jobs.users import refresh_users
 from policylake.plans.csv_feeds import FEED_FIELDS, decode_lines, refused_lines
-from policylake.plans.messages import decode, refused
+from policylake.plans.messages import decode, judge, refused
 from policylake.plans.orders import stack
 from policylake.schemas import (
     EVENT,
@@ -110,7 +110,7 @@ def order_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine of order messages: each one that is broken or does not fit its mirror."""
     messages = Dataset(spark, data_dir)["topic_messages"]
     quarantine = Warehouse.temporary(spark).quarantine("orders")
-    quarantine.append(stack(refused(decode(messages, topic)) for topic in ORDER_TABLES))
+    quarantine.append(refused(judge(messages, ORDER_TABLES)))
     return quarantine.read().select(*MESSAGE_KEY, "reason", "field_name", "payload")
 
 

@@ -5,18 +5,17 @@ from pyspark.sql import functions as F
 
 from policylake.functions.json_fields import field_names
 from policylake.functions.money import total
-from policylake.functions.times import HOUR, day_of, floor_time, seconds, seconds_between
+from policylake.functions.times import HOUR, day_of, floor_div, floor_time, seconds, seconds_between
 from policylake.operators.joins import lookup
 from policylake.operators.running import previous, row_number, running, running_max
-from policylake.plans.messages import decode, purchase_messages, valid_messages
+from policylake.plans.messages import TOPIC_FIELDS, judge, purchase_messages, valid_messages
 from policylake.plans.offsets import PARTITION, READER
 from policylake.plans.orders import stack
 from policylake.plans.revenue import purchase_hour
-from policylake.schemas import EVENT, EVENT_TOPIC, MESSAGE_KEY, ORDER_TABLES
+from policylake.schemas import EVENT_TOPIC, MESSAGE_KEY, ORDER_TABLES
 from policylake.storage import snapshot
 
-TOPIC_FIELDS = {EVENT_TOPIC: EVENT, **ORDER_TABLES}
-
+OFFSETS_PER_WINDOW = 16_384
 BLOCK_MESSAGES = 1000
 BROKEN_PER_BLOCK = 1
 BATCH_SECONDS = 10
@@ -24,22 +23,31 @@ VALIDITY_SAMPLE = 5000
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
-    """The ranges of offsets that are missing between two messages of a partition."""
-    neighbours = running(
-        messages.select(*MESSAGE_KEY, "record_time"),
-        PARTITION,
-        ["msg_offset"],
-        stored=True,
-        offset_before=running_max(F.col("msg_offset"), includes_row=False),
-        time_before=previous(F.col("record_time")),
-    )
-    return neighbours.where("msg_offset > offset_before + 1").selectExpr(
-        *PARTITION,
-        "offset_before + 1 AS first_missing",
-        "msg_offset - 1 AS last_missing",
-        "msg_offset - offset_before - 1 AS missing_count",
-        "time_before",
-        "record_time AS time_after",
+    """The ranges of offsets that are missing between two messages of a partition.
+
+    Windows over a fixed span of offsets first drop every message that has both its neighbours.
+    """
+    span = floor_div("msg_offset", OFFSETS_PER_WINDOW)
+    nearby = Window.partitionBy(span, *PARTITION).orderBy("msg_offset")
+    offset = F.col("msg_offset")
+    edges = messages.select(
+        *MESSAGE_KEY,
+        "record_time",
+        offset.eqNullSafe(F.lag(offset).over(nearby) + 1).alias("has_lower"),
+        offset.eqNullSafe(F.lead(offset).over(nearby) - 1).alias("has_higher"),
+    ).where("NOT (has_lower AND has_higher)")
+    before = previous(F.struct("msg_offset", "record_time"))
+    return (
+        running(edges, PARTITION, ["msg_offset"], before=before)
+        .where("NOT has_lower AND msg_offset > before.msg_offset + 1")
+        .selectExpr(
+            *PARTITION,
+            "before.msg_offset + 1 AS first_missing",
+            "msg_offset - 1 AS last_missing",
+            "msg_offset - first_missing AS missing_count",
+            "before.record_time AS time_before",
+            "record_time AS time_after",
+        )
     )
 
 
@@ -133,10 +141,7 @@ def broken_message_blocks(
     messages: DataFrame, block_messages: int = BLOCK_MESSAGES, budget: int = BROKEN_PER_BLOCK
 ) -> DataFrame:
     """The order topics in blocks, and which a reader reaches that halts when over its budget."""
-    judged = stack(
-        decode(messages, topic).selectExpr(*MESSAGE_KEY, "reason IS NOT NULL AS is_broken")
-        for topic in ORDER_TABLES
-    )
+    judged = judge(messages, ORDER_TABLES).selectExpr(*MESSAGE_KEY, "isnotnull(reason) AS is_broken")
     blocks = (
         running(judged, PARTITION, ["msg_offset"], message_no=row_number())
         .groupBy(*PARTITION, F.expr(f"(message_no - 1) div {block_messages:d} + 1 AS block_no"))
@@ -162,7 +167,7 @@ def daily_fields(messages: DataFrame) -> DataFrame:
         messages.groupBy(
             "topic",
             day_of("record_time").alias("record_day"),
-            field_names(F.col("payload")).alias("names"),
+            F.expr(field_names()).alias("names"),
         ).count()
     ).where("names IS NOT NULL")
     objects = shapes.groupBy(*day).agg(F.sum("count").alias("objects"))
@@ -172,8 +177,9 @@ def daily_fields(messages: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("messages"))
     )
     declared = F.lit(False)
-    for topic, columns in TOPIC_FIELDS.items():
-        declared |= (F.col("topic") == topic) & F.col("field_name").isin(*columns)
+    for topic, known in TOPIC_FIELDS.items():
+        names = [field.name for field in known]
+        declared |= (F.col("topic") == topic) & F.col("field_name").isin(names)
     return lookup(fields, objects, day).select(
         *fields.columns,
         (F.col("messages") / F.col("objects")).alias("field_share"),
@@ -199,7 +205,7 @@ def estimate_invalid_shares(messages: DataFrame, sample_size: int = VALIDITY_SAM
         candidates, ["topic"], ["draw", "partition_id", "msg_offset"], draw_no=row_number()
     ).where(F.col("draw_no") <= sample_size)
     return (
-        stack(decode(sample, topic).select("topic", "reason") for topic in TOPIC_FIELDS)
+        judge(sample, TOPIC_FIELDS)
         .groupBy("topic")
         .agg(F.count("*").alias("sampled"), F.count("reason").alias("invalid"))
         .join(sizes, "topic")
