@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from policylake.deployment import Deployment, NotConfigured, read_settings
 from policylake.functions.times import as_utc, utc_now
-from policylake.jobs import event_files, event_log, mirror_repair, rollup, users
+from policylake.jobs import derived_orders, event_files, event_log, mirror_repair, rollup, users
 from policylake.plans.csv_feeds import EVENTS_FEED, USERS_FEED
 from policylake.plans.events import is_purchase
 from policylake.quality import history, schema_checks, suite
@@ -22,7 +22,6 @@ from policylake.session import build_session
 from policylake.sources.broker import Intake, MessageRange, Offsets, StartingOffsets
 from policylake.sources.csv_files import read_csv_lines
 from policylake.sources.tables import VersionedTable
-from policylake.storage import Location
 from policylake.streaming.convergence import PurchaseParts, load_purchases
 from policylake.streaming.critical_alerts import start_critical_alerts
 from policylake.streaming.rollup import LATENESS, WINDOW
@@ -51,15 +50,16 @@ def publish_events(site: Deployment, args: Arguments) -> None:
 
 
 def derive_orders(site: Deployment, args: Arguments) -> None:
-    """Derive five order tables from the purchases in event CSV files."""
+    """Replace the five order tables by orders derived from the purchases in event CSV files."""
     lines = read_csv_lines(site.spark, args.source, EVENTS_FEED)
-    tables = event_files.derived_order_tables(Location(site.spark, args.target))
-    _report(event_files.derive_orders(lines, tables, site.warehouse.refused_lines))
+    _report(derived_orders.derive_orders(lines, site.order_tables, site.warehouse.refused_lines))
 
 
-def publish_changes(site: Deployment, args: Arguments) -> None:
-    """Send the order tables' new rows to their topics."""
-    _report(site.publish_changes(args.recover))
+def publish_changes(site: Deployment, args: Arguments) -> int:
+    """Send the order tables' new rows to their topics. Exits with 1 if a table's ids restarted."""
+    report = site.publish_changes(args.recover)
+    _report(report)
+    return int(bool(report["restarted"]))
 
 
 def ingest(site: Deployment, args: Arguments) -> None:
@@ -94,8 +94,9 @@ def backfill(site: Deployment, args: Arguments) -> None:
     warehouse = site.warehouse
     log = VersionedTable(warehouse.root / args.target_table, EVENT_LOG)
     stretch = MessageRange(args.start_offsets, args.end_offsets, args.start_time, args.end_time)
+    quarantine = warehouse.quarantine("backfill")
     report = event_log.backfill(
-        site.messages, stretch, site.users(), log, warehouse.quarantine("backfill"), args.topic
+        site.messages, stretch, site.users(), log, quarantine, args.topic, args.event_times
     )
     if args.repair_rollup and report.rows_written:
         rollup.repair_rollup(log, report.run_no, warehouse.revenue_hourly)
@@ -195,7 +196,7 @@ def build_parser() -> argparse.ArgumentParser:
     command = add(publish_events, _source_option)
     command.add_argument("--topic", default=EVENT_TOPIC)
     command.add_argument("--partitions", type=int, default=event_files.EVENT_PARTITIONS)
-    add(derive_orders, _source_option).add_argument("target", help="the folder of the five tables")
+    add(derive_orders, _source_option)
     add(publish_changes).add_argument(
         "--recover", action="store_true", help="take the cursors from what the topics hold"
     )
@@ -210,6 +211,9 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--topic", default=EVENT_TOPIC)
     command.add_argument("--target-table", default="event_log")
     command.add_argument("--repair-rollup", action="store_true")
+    command.add_argument(
+        "--event-times", type=as_utc, nargs=2, metavar="TIME", help="only events of this period"
+    )
     for end, default in (("start", "earliest"), ("end", "latest")):
         either = command.add_mutually_exclusive_group()
         either.add_argument(

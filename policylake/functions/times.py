@@ -9,6 +9,9 @@ from datetime import UTC, date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# From the first time up to, but without, the second.
+TimeRange = tuple[datetime, datetime]
+
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policylake.functions.times import month_number, within
+from policylake.functions.times import TimeRange, month_number, within
 from policylake.jobs.intake import screened_messages
 from policylake.plans.events import current_events, enrich_events
 from policylake.plans.messages import decode_events
@@ -52,17 +52,19 @@ def backfill(
     log: VersionedTable,
     quarantine: StoredTable,
     topic: str = EVENT_TOPIC,
+    period: TimeRange | None = None,
 ) -> BackfillReport:
     """Replay a stretch of the event topic into the log, through the stream's own transformations.
 
     The rows form a new run, so they replace the stored versions of their events. A stretch without
-    valid messages leaves the log untouched.
+    valid messages leaves the log untouched. A stretch goes by when messages were sent; `period`
+    narrows it to the events that happened within a range of business time.
     """
     with screened_messages(decode_events(source.read([topic], stretch)), quarantine) as events:
-        if events.accepted:
-            log.load(log_rows(events.rows, users))
-    run_no = log.run_no() if events.accepted else None
-    report = BackfillReport(events.read, events.refused, events.accepted, run_no)
+        rows = events.rows.where(within("event_time", *period)) if period else events.rows
+        count = rows.count() if period else events.accepted
+        run_no = log.load(log_rows(rows, users)) if count else None
+    report = BackfillReport(events.read, events.refused, count, run_no)
     logger.info("backfill of %s into %s: %s", topic, log.location.path, report)
     return report
 

@@ -33,12 +33,6 @@ class Screened:
         return self.read - self.refused
 
 
-def require_feed(lines: DataFrame, feed: str) -> None:
-    """Fail unless the lines hold a file of this feed, even if only its header."""
-    if lines.where(F.col("feed") == feed).isEmpty():
-        raise MissingInput(f"there is no file of feed '{feed}'")
-
-
 @contextmanager
 def screened_messages(decoded: DataFrame, quarantine: StoredTable) -> Iterator[Screened]:
     """Quarantine the invalid ones among the decoded messages of a topic, and provide the rest."""
@@ -65,7 +59,12 @@ def screened_messages(decoded: DataFrame, quarantine: StoredTable) -> Iterator[S
 
 @contextmanager
 def screened_lines(lines: DataFrame, feed: str, quarantine: StoredTable) -> Iterator[Screened]:
-    """Quarantine the invalid lines of a feed, and provide the rest."""
+    """Quarantine the invalid lines of a feed, and provide the rest.
+
+    Fails unless there is a file of this feed, even if it has only a header.
+    """
+    if lines.where(F.col("feed") == feed).isEmpty():
+        raise MissingInput(f"there is no file of feed '{feed}'")
     with cached(decode_lines(lines, feed)) as decoded:
         read, bad = decoded.agg(F.count("*"), F.count("reason")).first()
         if bad:

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from policylake.session import shuffle_partitions
 from policylake.storage import snapshot
 
-SALTS = 32
-TILE_ROWS = 1024
+MAX_SALTS = 32
 
 
 def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -21,7 +20,7 @@ def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "le
     """
     if _can_split_skew(facts):
         return _shuffled_lookup(facts, table, on, how)
-    if _fits_broadcast(table):
+    if fits_broadcast(table):
         return facts.join(table, list(on), how)
     return _salted_lookup(facts, table, on, how)
 
@@ -31,33 +30,21 @@ def having_key(facts: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFram
     return lookup(facts, keys.select(*on).distinct(), on, "left_semi")
 
 
-def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """An inner join for keys with many rows on both sides, where the output dwarfs the input.
+def measured_keys(keys: DataFrame) -> DataFrame:
+    """Checkpoint the keys that a batch touches; broadcast them if they measure small enough.
 
-    A key's output is cut into tiles of about TILE_ROWS by TILE_ROWS that are spread over all
-    tasks. Adaptive execution cannot do this, since it only sees the size of the input.
+    Left to itself, Spark finds out how few they are only once it has begun to shuffle the history
+    that they are joined to.
     """
-    left, right = snapshot(left), snapshot(right)
-    grid = _tile_counts(left, on, "_rows").join(_tile_counts(right, on, "_columns"), list(on))
-    tile = [*on, "_row", "_column"]
+    keys = snapshot(keys)
+    (size,) = keys.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
+    return F.broadcast(keys) if size <= _broadcast_threshold(keys) else keys
 
-    def spread(side: DataFrame, own: str, other: str) -> DataFrame:
-        return (
-            lookup(side, grid, on, "inner")
-            .select(
-                *side.columns,
-                F.pmod(F.xxhash64(*side.columns), F.col(f"{own}s")).alias(own),
-                F.explode(F.expr(f"sequence(0L, {other}s - 1)")).alias(other),
-            )
-            .repartition(shuffle_partitions(side.sparkSession), *tile)
-        )
 
-    tiles = spread(left, "_row", "_column").join(spread(right, "_column", "_row"), tile)
-    return tiles.drop("_row", "_column")
-
-
-def _tile_counts(side: DataFrame, on: Sequence[str], name: str) -> DataFrame:
-    return side.groupBy(*on).agg(F.ceil(F.count("*") / TILE_ROWS).alias(name))
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's own size estimate is within its broadcast threshold."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= _broadcast_threshold(table)
 
 
 def _shuffled_lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -72,8 +59,9 @@ def _shuffled_lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how:
 
 
 def _salted_lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), F.lit(SALTS)))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salts = min(shuffle_partitions(facts.sparkSession), MAX_SALTS)
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), F.lit(salts)))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, ["_salt", *on], how).drop("_salt")
 
 
@@ -83,8 +71,5 @@ def _can_split_skew(facts: DataFrame) -> bool:
     return not facts.isStreaming and all(conf.get(name).lower() == "true" for name in switches)
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's own size estimate is within its broadcast threshold."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(size)) <= threshold
+def _broadcast_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

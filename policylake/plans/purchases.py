@@ -10,6 +10,7 @@ from policylake.operators.joins import lookup
 from policylake.plans.events import current_purchases, enrich_events
 from policylake.plans.orders import current_orders, stack_products
 from policylake.schemas import (
+    BLANKS,
     ENRICHED_EVENT,
     FINANCIAL_ORDER,
     ORDER_KEY,
@@ -98,13 +99,12 @@ def widen_purchases(
             for product, name, kind in _DETAILS
         ),
     )
-    blank = {"string": "''", "int": "0", "bigint": "0"}
     return lookup(matched, details, ORDER_KEY).selectExpr(
         *_FROM_EVENT,
         *_FROM_ORDER,
         "insurer",
         *(
-            f"coalesce({product}_{name}, {blank[kind]}) AS {product}_{name}"
+            f"coalesce({product}_{name}, {BLANKS[kind]}) AS {product}_{name}"
             for product, name, kind in _DETAILS
         ),
     )

@@ -7,12 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policylake.jobs.change_feed import FEED_HEADERS, ChangeFeed
-from policylake.jobs.event_files import (
-    EVENT_HEADERS,
-    derive_orders,
-    derived_order_tables,
-    publish_event_files,
-)
+from policylake.jobs.derived_orders import derive_orders, order_tables_in
+from policylake.jobs.event_files import EVENT_HEADERS, publish_event_files
 from policylake.jobs.users import refresh_users
 from policylake.plans.csv_feeds import FEED_FIELDS, decode_lines, refused_lines
 from policylake.plans.messages import decode, judge, refused
@@ -44,7 +40,7 @@ def users_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_file_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that the event files become, each with its line and what its payload says."""
     warehouse = Warehouse.temporary(spark)
-    topics = _topics(warehouse)
+    topics = warehouse.archive()
     publish_event_files(Dataset(spark, data_dir)["csv_lines"], topics, warehouse.refused_lines)
     event = F.from_json("payload", ddl(EVENT), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"})
     place = ("msg_key", "key_position", "partition_id", "msg_offset")
@@ -56,15 +52,16 @@ def event_file_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_from_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The financial table after an order has been derived from each purchase in the event files."""
     warehouse = Warehouse.temporary(spark)
-    tables = derived_order_tables(warehouse.root / "derived_orders")
+    tables = order_tables_in(warehouse.dataset("derived_orders"))
     derive_orders(Dataset(spark, data_dir)["csv_lines"], tables, warehouse.refused_lines)
-    return tables[FINANCIAL_TOPIC].read()
+    payment = ("payment_method", "payment_status", "installments_count", "created_at")
+    return tables[FINANCIAL_TOPIC].read().drop(*payment)
 
 
 def change_feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that the five order tables become when their feeds start without a cursor."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
-    topics = _topics(warehouse)
+    topics = warehouse.archive()
     feed = ChangeFeed(topics, warehouse.progress("change_feed"))
     run_service([start_change_feed({name: data.stream(name) for name in ORDER_TABLES}, feed)])
     row = F.from_json("payload", "user_id bigint, event_time bigint, created_at bigint")
@@ -78,7 +75,7 @@ def change_feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_feed_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resume the feeds behind what the topics hold: the rows now sent, and those skipped."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
-    topics, tables = _topics(warehouse), data.order_tables()
+    topics, tables = warehouse.archive(), data.order_tables()
     feed = ChangeFeed(topics, warehouse.progress("change_feed"))
     unsent = feed.unsent(tables, feed.recover(data["topic_messages"]))
     feed.restarted_tables(feed.greatest_ids(tables))
@@ -112,9 +109,3 @@ def order_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine = Warehouse.temporary(spark).quarantine("orders")
     quarantine.append(refused(judge(messages, ORDER_TABLES)))
     return quarantine.read().select(*MESSAGE_KEY, "reason", "field_name", "payload")
-
-
-def _topics(warehouse: Warehouse) -> MessageArchive:
-    folder = warehouse.root / "topics"
-    folder.make_folder()
-    return MessageArchive(folder)

@@ -3,11 +3,10 @@
 Each entry point runs its job into a temporary warehouse and answers from what was stored.
 """
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from policylake.functions.times import TimeRange
 from policylake.jobs import layouts
 from policylake.jobs.analyst_views import analyst_view, publish_analyst_views
 from policylake.jobs.event_log import backfill, events_by_origin, import_events, reenrich
@@ -18,7 +17,7 @@ from policylake.plans.csv_feeds import exported_users
 from policylake.plans.events import current_purchases, is_purchase
 from policylake.plans.offsets import committed_offsets
 from policylake.plans.orders import mirrored_orders
-from policylake.plans.purchases import WIDE_PURCHASE, ordered_purchases, wide_purchases
+from policylake.plans.purchases import WIDE_PURCHASE, Match, ordered_purchases, wide_purchases
 from policylake.plans.revenue import ROLLUP, ROLLUP_KEY, located_purchases
 from policylake.queries import dates
 from policylake.reports.ingestion import month_summaries
@@ -36,8 +35,6 @@ from policylake.sources.broker import MessageArchive, MessageRange
 from policylake.sources.dataset import Dataset
 from policylake.warehouse import Warehouse
 
-TimeRange = tuple[datetime, datetime]
-
 
 def backfill_by_record_time(
     spark: SparkSession, data_dir: str, sent: TimeRange = dates.OUTAGE
@@ -60,6 +57,16 @@ def backfill_by_offsets(
     return warehouse.event_log.current().select(*ENRICHED_EVENT)
 
 
+def backfill_by_event_time(
+    spark: SparkSession, data_dir: str, period: TimeRange = dates.OUTAGE
+) -> DataFrame:
+    """The whole event log after a period's events have been replayed, whenever they were sent."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    import_events(data["user_events"], data["users"], warehouse.event_log)
+    run_no = _backfill(data, warehouse, MessageRange(), period)
+    return events_by_origin(warehouse.event_log, run_no).select(*ENRICHED_EVENT, "origin")
+
+
 def event_log_reenrich(
     spark: SparkSession, data_dir: str, period: TimeRange = dates.REENRICHED_MONTH
 ) -> DataFrame:
@@ -132,6 +139,11 @@ def purchase_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_purchases(Dataset(spark, data_dir)).purchases.read().select(*WIDE_PURCHASE)
 
 
+def exact_purchase_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide table with only those purchases whose order carries their very time."""
+    return _with_purchases(Dataset(spark, data_dir), "event").purchases.read().select(*WIDE_PURCHASE)
+
+
 def analyst_purchase_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide purchase table as it is published to analysts, without its payment details."""
     warehouse = _with_purchases(Dataset(spark, data_dir))
@@ -178,17 +190,18 @@ def rollup_repair_after_backfill(
     )
 
 
-def _backfill(data: Dataset, warehouse: Warehouse, stretch: MessageRange) -> int | None:
-    archive = MessageArchive(data.location("topic_messages"))
-    quarantine = warehouse.quarantine("backfill")
-    return backfill(archive, stretch, data["users"], warehouse.event_log, quarantine).run_no
+def _backfill(
+    data: Dataset, warehouse: Warehouse, stretch: MessageRange, period: TimeRange | None = None
+) -> int | None:
+    log, quarantine = warehouse.event_log, warehouse.quarantine("backfill")
+    source = MessageArchive.of(data)
+    return backfill(source, stretch, data["users"], log, quarantine, period=period).run_no
 
 
-def _with_purchases(data: Dataset) -> Warehouse:
+def _with_purchases(data: Dataset, match: Match = "session") -> Warehouse:
     warehouse = Warehouse.temporary(data.spark)
-    warehouse.purchases.reload(
-        wide_purchases(data["user_events"], data["users"], data["financial_order"], data.products())
-    )
+    parts = (data["user_events"], data["users"], data["financial_order"], data.products())
+    warehouse.purchases.reload(wide_purchases(*parts, match))
     return warehouse
 
 

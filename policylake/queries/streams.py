@@ -70,7 +70,7 @@ def rollup_update_log_stream(
 ) -> DataFrame:
     """Every version that the rollup stream writes, by the delivery that caused it."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
-    inbox, rollup = _inbox(warehouse), warehouse.revenue_hourly
+    inbox, rollup = warehouse.dataset("inbox"), warehouse.revenue_hourly
     for number in deliveries(_event_messages(data), inbox, stops):
         if number > 1:
             rollup.begin_run()
@@ -83,9 +83,9 @@ def ingest_service_restart(
 ) -> DataFrame:
     """Hourly purchases in log and rollup after their service has been stopped and restarted."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
-    inbox = _inbox(warehouse)
+    inbox = warehouse.dataset("inbox")
     for _ in deliveries(_event_messages(data), inbox, [stop]):
-        Services(_archive(inbox), lambda: data["users"], warehouse).run_ingest()
+        Services(MessageArchive.of(inbox), lambda: data["users"], warehouse).run_ingest()
     return log_against_rollup(warehouse.event_log.current(), warehouse.revenue_hourly.current())
 
 
@@ -109,7 +109,7 @@ def dimension_refresh_stream(
 ) -> DataFrame:
     """The event log of a stream that kept running while the users were replaced under it."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
-    inbox = _inbox(warehouse)
+    inbox = warehouse.dataset("inbox")
     warehouse.users.replace(data["users"])
     pieces = deliveries(_event_messages(data), inbox, [refresh])
     next(pieces)
@@ -150,7 +150,7 @@ def purchase_convergence_stream(
 ) -> DataFrame:
     """The wide purchase table after events and order rows have come in as they once arrived."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
-    inbox = _inbox(warehouse)
+    inbox = warehouse.dataset("inbox")
     parts = PurchaseParts.in_dataset(inbox, lambda: data["users"])
     for _ in deliveries({"user_events": data["user_events"], **data.order_tables()}, inbox, stops):
         run_service([start_purchase_convergence(parts, warehouse)])
@@ -189,22 +189,14 @@ def critical_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return critical_alerts(warehouse).contents()
 
 
-def _archive(data: Dataset) -> MessageArchive:
-    return MessageArchive(data.location("topic_messages"))
-
-
 def _event_stream(data: Dataset) -> DataFrame:
-    return _archive(data).stream([EVENT_TOPIC])
+    return MessageArchive.of(data).stream([EVENT_TOPIC])
 
 
 def _event_messages(data: Dataset) -> dict[str, DataFrame]:
-    return {"topic_messages": _archive(data).read([EVENT_TOPIC])}
-
-
-def _inbox(warehouse: Warehouse) -> Dataset:
-    return Dataset(warehouse.spark, (warehouse.root / "inbox").path)
+    return {"topic_messages": MessageArchive.of(data).read([EVENT_TOPIC])}
 
 
 def _services(spark: SparkSession, data_dir: str) -> Services:
     data = Dataset(spark, data_dir)
-    return Services(_archive(data), lambda: data["users"], Warehouse.temporary(spark))
+    return Services(MessageArchive.of(data), lambda: data["users"], Warehouse.temporary(spark))

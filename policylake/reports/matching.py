@@ -10,33 +10,72 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policylake.functions.times import seconds_between
-from policylake.operators.joins import lookup, tiled_join
-from policylake.operators.running import row_number, running
+from policylake.operators.joins import lookup
+from policylake.operators.running import previous, row_number, running
 from policylake.plans.events import current_purchases, distinct_purchases, is_purchase
-from policylake.plans.orders import current_orders, stack_products
+from policylake.plans.orders import current_orders, stack, stack_products
 from policylake.plans.purchases import match_orders, ordered_purchases
 from policylake.schemas import ORDER_KEY, PURCHASE_KEY, SESSION_KEY
+from policylake.session import shuffle_partitions
+from policylake.storage import snapshot
 
+TILE_ROWS = 256
 
-def match_candidates(user_events: DataFrame, financial: DataFrame) -> DataFrame:
+
+def match_candidates(
+    user_events: DataFrame, financial: DataFrame, tile_rows: int = TILE_ROWS
+) -> DataFrame:
     """Every order of each purchase's session, ranked as the wide table prefers them.
 
-    The result is the fan-out itself, n * m rows for a session; it is computed in tiles.
+    The result is the fan-out itself, n * m rows for a session, and so can dwarf the input. Ranks
+    are therefore worked out before the join, and a session's pairs are made in tiles of bounded
+    size that spread over all tasks. No pair is ever shuffled.
     """
-    orders = current_orders(financial, *PURCHASE_KEY).withColumnRenamed("event_time", "order_time")
-    sizes = orders.groupBy(*SESSION_KEY).agg(F.count("*").alias("candidates"))
-    purchases = lookup(distinct_purchases(user_events), sizes, SESSION_KEY, "inner")
-    pairs = tiled_join(purchases, orders, SESSION_KEY).withColumn(
-        "other_time", F.col("order_time") != F.col("event_time")
+    orders = snapshot(
+        running(
+            current_orders(financial, *PURCHASE_KEY),
+            SESSION_KEY,
+            ["financial_id"],
+            order_no=row_number(),
+        )
     )
-    preference = ["other_time", "financial_id"]
-    return running(pairs, PURCHASE_KEY, preference, candidate_rank=row_number()).select(
-        *PURCHASE_KEY,
-        "financial_id",
-        *ORDER_KEY,
-        seconds_between("event_time", "order_time").alias("seconds_apart"),
-        "candidates",
-        "candidate_rank",
+    purchases = distinct_purchases(user_events)
+    sessions = snapshot(
+        stack([purchases, orders])
+        .groupBy(*SESSION_KEY)
+        .agg(
+            F.count("order_no").alias("candidates"),
+            F.ceil(F.count_if(F.isnull("order_no")) / tile_rows).alias("bands"),
+        )
+        .where("candidates > 0 AND bands > 0")
+    )
+    ranges = lookup(_rank_ranges(purchases, orders), sessions, SESSION_KEY, "inner").selectExpr(
+        "* EXCEPT (bands, last_no)",
+        "least(last_no, candidates) AS up_to",
+        "pmod(xxhash64(event_time), bands) AS band",
+    )
+    blocks = f"sequence(first_no div {tile_rows:d}, up_to div {tile_rows:d})"
+    left = ranges.where("first_no <= up_to").withColumn("block", F.explode(F.expr(blocks)))
+    right = lookup(orders, sessions, SESSION_KEY, "inner").selectExpr(
+        "* EXCEPT (event_time, candidates, bands)",
+        "event_time AS order_time",
+        f"order_no div {tile_rows:d} AS block",
+        "explode(sequence(0L, bands - 1)) AS band",
+    )
+    # A fixed number of tasks, since Spark would size them by their small input.
+    tile, tasks = [*SESSION_KEY, "band", "block"], shuffle_partitions(orders.sparkSession)
+    return (
+        left.repartition(tasks, *tile)
+        .join(right.repartition(tasks, *tile), tile)
+        .where("order_no BETWEEN first_no AND up_to")
+        .select(
+            *PURCHASE_KEY,
+            "financial_id",
+            *ORDER_KEY,
+            seconds_between("event_time", "order_time").alias("seconds_apart"),
+            "candidates",
+            F.expr("if(order_time = event_time, exact_no, order_no + ahead) AS candidate_rank"),
+        )
     )
 
 
@@ -117,3 +156,32 @@ def last_arrivals(
             F.max(wait).alias("max_wait_seconds"),
         )
     )
+
+
+def _rank_ranges(purchases: DataFrame, orders: DataFrame) -> DataFrame:
+    """Cut a session's order numbers, for each purchase, behind every order of its exact time.
+
+    That order ranks as `exact_no`. The others in the range fall back by the number of exact orders
+    that still lie `ahead`. A last, open range holds the orders that keep their number.
+    """
+    timed = running(
+        orders.select(*PURCHASE_KEY, "order_no"),
+        PURCHASE_KEY,
+        ["order_no"],
+        stored=True,
+        exact_no=row_number(),
+        exact_before=previous(F.col("order_no")),
+    )
+    totals = orders.groupBy(*PURCHASE_KEY).agg(
+        F.count("*").alias("exact_orders"), F.max("order_no").alias("last_exact")
+    )
+    purchases = purchases.join(totals, list(PURCHASE_KEY), "left")
+    closed = lookup(timed, purchases, PURCHASE_KEY, "inner").selectExpr(
+        *PURCHASE_KEY,
+        "coalesce(exact_before, 0) + 1 AS first_no",
+        "order_no AS last_no",
+        "exact_no",
+        "exact_orders - exact_no + 1 AS ahead",
+    )
+    rest = ("coalesce(last_exact, 0) + 1 AS first_no", "0L AS ahead")
+    return stack([closed, purchases.selectExpr(*PURCHASE_KEY, *rest)])

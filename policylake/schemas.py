@@ -6,6 +6,8 @@ Columns = Mapping[str, str]
 
 TIME = "timestamp_ntz"
 MONEY_TOTAL = "decimal(38,0)"
+# SQL for the value that stands in for an unknown product detail of each type.
+BLANKS = {"string": "''", "int": "0", "bigint": "0L"}
 
 EVENT_TOPIC = "user_events"
 FINANCIAL_TOPIC = "financial_order"
@@ -103,6 +105,11 @@ ORDER_TABLES = {
         for product, details in PRODUCT_DETAILS.items()
     },
 }
+# The unique, rising id of each order table.
+ORDER_ID_COLUMNS = {
+    FINANCIAL_TOPIC: "financial_id",
+    **dict.fromkeys(PRODUCT_TABLES.values(), "order_id"),
+}
 
 OFFSET_COMMITS = {
     "consumer_group": "string",

@@ -26,6 +26,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams checkpoint intermediate results in every batch and run for months.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Noting the Python call site of every column expression takes longer than a small batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

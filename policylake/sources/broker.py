@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from policylake.functions.times import as_utc, from_epoch_micros, within
 from policylake.schemas import MESSAGE_KEY, MESSAGES, Columns, ddl
-from policylake.sources.dataset import stream_files
+from policylake.sources.dataset import Dataset, stream_files
 from policylake.storage import Location
 
 Offsets = Mapping[int, int]
@@ -88,6 +88,11 @@ class MessageArchive:
 
     location: Location
 
+    @classmethod
+    def of(cls, data: Dataset) -> "MessageArchive":
+        """The recorded messages of a data folder."""
+        return cls(data.location("topic_messages"))
+
     def stream(self, topics: Sequence[str], intake: Intake = Intake()) -> DataFrame:
         return subscribed(stream_files(self.location, MESSAGES, intake.limit), topics, intake)
 
@@ -112,7 +117,7 @@ class MessageArchive:
         )
 
     def next_offsets(self, topic: str) -> Offsets:
-        if not self.location.names():
+        if self.location.any_name() is None:
             return {}
         ends = self.read([topic]).groupBy("partition_id").agg(F.max("msg_offset") + 1)
         return dict(ends.collect())

@@ -103,7 +103,7 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether anything has been stored."""
-        return bool(self.location.names())
+        return self.location.any_name() is not None
 
     def run_no(self) -> int:
         """How many loads, fresh streams and repairs have begun to write here."""
@@ -190,12 +190,12 @@ class StoredTable:
 
     def _replace_folders(self, rows: DataFrame, names: list[str]) -> None:
         """Overwrite folders. Spark stages the new files and swaps them in when all are written."""
-        before = {name: (self.location / name).names() for name in names}
+        old_files = {name: (self.location / name).any_name() for name in names}
         writer = self._writer(rows, bulk=True).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.location.path)
         # Spark passes over the folders for which there are no rows any more.
-        for name, files in before.items():
-            if files and (self.location / name).names() == files:
+        for name, old_file in old_files.items():
+            if old_file and (self.location / name / old_file).exists():
                 nothing = small_frame(self.spark, [], self.columns)
                 nothing.write.mode("overwrite").parquet((self.location / name).path)
 
@@ -249,9 +249,11 @@ class VersionedTable(StoredTable):
         """Append rows as new versions. A row whose `deleted` is true withdraws its key."""
         self.append(_stamped(rows, self.run_no(), batch_no))
 
-    def load(self, rows: DataFrame) -> None:
-        """Upsert rows in bulk, as a run of their own."""
-        self.append(_stamped(rows, self.begin_run()), bulk=True)
+    def load(self, rows: DataFrame) -> int:
+        """Upsert rows in bulk as a run of their own, and return its number."""
+        run_no = self.begin_run()
+        self.append(_stamped(rows, run_no), bulk=True)
+        return run_no
 
     def reload(self, rows: DataFrame) -> None:
         """Make these rows the whole table, as a run of their own."""

@@ -38,11 +38,11 @@ class Location:
 
     def names(self) -> list[str]:
         """The entries of the folder that Spark would read; none if the folder is missing."""
-        files, path = self._resolve()
-        if not files.exists(path):
-            return []
-        names = (status.getPath().getName() for status in files.listStatus(path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(self._entries())
+
+    def any_name(self) -> str | None:
+        """One of the names, without the cost of fetching them all."""
+        return next(self._entries(), None)
 
     def load_state(self) -> dict[str, Any]:
         """What save_state last wrote here, or nothing."""
@@ -70,6 +70,15 @@ class Location:
         context = hadoop.FileContext.getFileContext(files.getUri(), files.getConf())
         context.rename(draft, path, options)
 
+    def _entries(self) -> Iterator[str]:
+        files, path = self._resolve()
+        if files.exists(path):
+            listing = files.listStatusIterator(path)
+            while listing.hasNext():
+                name = listing.next().getPath().getName()
+                if not name.startswith(("_", ".")):
+                    yield name
+
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

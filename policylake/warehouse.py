@@ -7,7 +7,8 @@ from policylake.functions.times import as_utc, utc_now
 from policylake.plans.purchases import WIDE_PURCHASE
 from policylake.plans.revenue import ROLLUP, ROLLUP_KEY
 from policylake.session import small_frame
-from policylake.sources.broker import Offsets
+from policylake.sources.broker import MessageArchive, Offsets
+from policylake.sources.dataset import Dataset
 from policylake.sources.tables import ByMonth, StoredTable, TableSpec, VersionedTable
 from policylake.storage import Location, work_folder
 
@@ -78,6 +79,16 @@ class Warehouse:
         """A further table, declared by the job that owns it."""
         return StoredTable(self.root / name, spec)
 
+    def dataset(self, name: str) -> Dataset:
+        """A folder for input tables that jobs deliver or derive."""
+        return Dataset(self.spark, (self.root / name).path)
+
+    def archive(self) -> MessageArchive:
+        """A message log of the warehouse's own, for jobs that publish without a broker."""
+        folder = self.root / "topics"
+        folder.make_folder()
+        return MessageArchive(folder)
+
     def quarantine(self, name: str) -> StoredTable:
         """The messages that one reader has refused."""
         return self.table(f"refused_messages/{name}", REFUSED_MESSAGES)
