@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -55,6 +56,13 @@ def derive_orders(site: Deployment, args: Arguments) -> None:
     _report(derived_orders.derive_orders(lines, site.order_tables, site.warehouse.refused_lines))
 
 
+def first_load(site: Deployment, args: Arguments) -> None:
+    """Fill a new installation from the users export and the event files, through every stage."""
+    export = read_csv_lines(site.spark, args.users, USERS_FEED)
+    events = read_csv_lines(site.spark, args.events, EVENTS_FEED)
+    _report(site.fill_from_files(export.unionByName(events)))
+
+
 def publish_changes(site: Deployment, args: Arguments) -> int:
     """Send the order tables' new rows to their topics. Exits with 1 if a table's ids restarted."""
     report = site.publish_changes(args.recover)
@@ -153,7 +161,8 @@ def check(site: Deployment, args: Arguments) -> int:
         checks = checks.join(due, "check_name", "left_semi")
     outcomes = suite.run_checks(checks, site.subjects(), now)
     suite.record_results(outcomes, results)
-    return int(not outcomes.where("severity = 'critical' AND status IN ('fail', 'error')").isEmpty())
+    alarming = outcomes.where("severity = 'critical' AND status IN ('fail', 'error')")
+    return int(not alarming.isEmpty())
 
 
 def expire_results(site: Deployment, args: Arguments) -> None:
@@ -197,6 +206,9 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--topic", default=EVENT_TOPIC)
     command.add_argument("--partitions", type=int, default=event_files.EVENT_PARTITIONS)
     add(derive_orders, _source_option)
+    command = add(first_load)
+    command.add_argument("users", help="the users export")
+    command.add_argument("events", help="the event files")
     add(publish_changes).add_argument(
         "--recover", action="store_true", help="take the cursors from what the topics hold"
     )
@@ -218,7 +230,7 @@ def build_parser() -> argparse.ArgumentParser:
         either = command.add_mutually_exclusive_group()
         either.add_argument(
             f"--{end}-offsets",
-            type=lambda text, default=default: {} if text == default else _offsets(json.loads(text)),
+            type=partial(_range_offsets, default),
             help=f'{default}, or JSON such as {{"0": 120, "1": 95}}',
         )
         either.add_argument(f"--{end}-time", type=as_utc, help="a send time, not a business time")
@@ -301,6 +313,10 @@ def _offsets(by_partition: dict[str, int]) -> Offsets:
     return {int(partition): int(offset) for partition, offset in by_partition.items()}
 
 
+def _range_offsets(open_end: str, text: str) -> Offsets:
+    return {} if text == open_end else _offsets(json.loads(text))
+
+
 def _starting_offsets(text: str) -> StartingOffsets:
     if text in ("earliest", "latest"):
         return text

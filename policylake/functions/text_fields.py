@@ -32,9 +32,9 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{DATE_PATTERN}\z"), text.try_cast("date"))
 
 
-def parse_time(text: Column, separators: str = " ") -> Column:
-    """A real time written as yyyy-MM-dd, one of the separators and HH:mm:ss, else null."""
-    return F.when(text.rlike(rf"\A{DATE_PATTERN}[{separators}]{CLOCK_PATTERN}\z"), text.try_cast(TIME))
+def parse_time(text: Column) -> Column:
+    """A real time written as yyyy-MM-dd HH:mm:ss, else null."""
+    return F.when(text.rlike(rf"\A{DATE_PATTERN} {CLOCK_PATTERN}\z"), text.try_cast(TIME))
 
 
 def _unquoted(field: Column) -> Column:

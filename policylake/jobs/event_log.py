@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from policylake.functions.times import TimeRange, month_number, within
 from policylake.jobs.intake import screened_messages
+from policylake.operators.versions import latest_by_key
 from policylake.plans.events import current_events, enrich_events
 from policylake.plans.messages import decode_events
 from policylake.schemas import EVENT_TOPIC, MESSAGE_POSITION, USER_ATTRIBUTES
@@ -73,7 +74,7 @@ def events_by_origin(log: VersionedTable, run_no: int | None) -> DataFrame:
     """The current events and what a run did to each: 'added', 'replaced' or left it 'stored'."""
     by_run = F.col("run_no").eqNullSafe(F.lit(run_no))
     origin = F.when(F.every(by_run), "added").when(F.some(by_run), "replaced").otherwise("stored")
-    return log.merged(log.read(), origin=origin)
+    return latest_by_key(log.read(), log.spec.key, log.rank, origin=origin).where("NOT deleted")
 
 
 def reenrich(log: VersionedTable, users: DataFrame, start: datetime, end: datetime) -> None:

@@ -1,7 +1,6 @@
 """Bring the financial mirror in line with its source, which an insert-only feed cannot do."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from policylake.functions.times import floor_time
 from policylake.operators.versions import compare_by_key

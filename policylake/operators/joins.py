@@ -1,14 +1,16 @@
 """Joins in which no hot key ends up in a single task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from policylake.session import shuffle_partitions
 from policylake.storage import snapshot
 
-MAX_SALTS = 32
+# At most 500 keys can each hold this share of the rows, so salting adds at most 128,000 rows.
+HOT_SHARE = 0.002
+SALTS = 256
+MAX_LISTED_IDS = 1000
 
 
 def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -16,13 +18,37 @@ def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "le
 
     `how` is inner, left, left_semi or left_anti. Nothing is broadcast by hint: Spark broadcasts
     the table only when it finds it below its size threshold. Beyond that, adaptive execution
-    splits the partitions of hot keys; where it is off, as in stateful streams, keys are salted.
+    splits the partitions of hot keys; in a session without it they are salted.
+
+    Spark splits a skewed join only if both inputs come straight from a shuffle. A table that was
+    just aggregated by the key would keep its partitioning and so prevent that. With the key's hash
+    as a further join column it is shuffled anew.
+    """
+    if not _splits_skewed_joins(facts):
+        return salted_lookup(facts, table, on, how, typical=facts)
+    key = _key_hash(facts, on)
+    facts, table = (side.selectExpr("*", key) for side in (facts, table))
+    return facts.join(table, ["_key_hash", *on], how).drop("_key_hash")
+
+
+def salted_lookup(
+    facts: DataFrame, table: DataFrame, on: Sequence[str], how: str, typical: DataFrame
+) -> DataFrame:
+    """Like lookup, for plans without adaptive execution, such as those of stateful streams.
+
+    If the table is too large to broadcast, one pass over the `typical` rows finds the hot keys.
+    Their facts are spread over many tasks, and only their rows of the table are copied.
     """
-    if _can_split_skew(facts):
-        return _shuffled_lookup(facts, table, on, how)
     if fits_broadcast(table):
         return facts.join(table, list(on), how)
-    return _salted_lookup(facts, table, on, how)
+    key = _key_hash(facts, on)
+    (hot,) = typical.selectExpr(key).freqItems(["_key_hash"], HOT_SHARE).first()
+    salts = F.when(_is_among("_key_hash", hot), SALTS).otherwise(1)
+    salted = facts.selectExpr("*", key).withColumn("_salt", F.pmod(F.hash(*facts.columns), salts))
+    copies = table.selectExpr("*", key).withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
+    )
+    return salted.join(copies, ["_key_hash", "_salt", *on], how).drop("_key_hash", "_salt")
 
 
 def having_key(facts: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -41,34 +67,39 @@ def measured_keys(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if size <= _broadcast_threshold(keys) else keys
 
 
+def id_filter(keys: DataFrame, column: str) -> Column:
+    """A condition that all ids of the keys meet, and with which a Parquet scan can skip data.
+
+    A few ids are listed, which lets Bloom filters work. Any more are described by their range.
+    """
+    listed = keys.select(column).take(MAX_LISTED_IDS + 1)
+    if len(listed) > MAX_LISTED_IDS:
+        return F.col(column).between(*keys.agg(F.min(column), F.max(column)).first())
+    return _is_among(column, {value for (value,) in listed})
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's own size estimate is within its broadcast threshold."""
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(size)) <= _broadcast_threshold(table)
 
 
-def _shuffled_lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Join on the key and its hash.
-
-    Spark splits a skewed join only if both inputs come straight from a shuffle. A table that was
-    just aggregated by the key would keep its partitioning and so prevent that; with the hash as a
-    further join column it is shuffled anew.
-    """
-    facts, table = (side.withColumn("_key_hash", F.xxhash64(*on)) for side in (facts, table))
-    return facts.join(table, ["_key_hash", *on], how).drop("_key_hash")
+def _key_hash(facts: DataFrame, on: Sequence[str]) -> str:
+    """SQL for the column _key_hash. Equal keys hash alike even if their types differ in width."""
+    types = dict(facts.dtypes)
+    key = ", ".join(f"try_cast(`{name}` AS {types[name]})" for name in on)
+    return f"xxhash64({key}) AS _key_hash"
 
 
-def _salted_lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    salts = min(shuffle_partitions(facts.sparkSession), MAX_SALTS)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), F.lit(salts)))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(copies, ["_salt", *on], how).drop("_salt")
+def _is_among(column: str, numbers: Iterable[int]) -> Column:
+    """Like isin, which would make a call to the JVM for each number."""
+    listed = ", ".join(f"{number:d}L" for number in numbers)
+    return F.expr(f"`{column}` IN ({listed})" if listed else "false")
 
 
-def _can_split_skew(facts: DataFrame) -> bool:
-    conf = facts.sparkSession.conf
+def _splits_skewed_joins(rows: DataFrame) -> bool:
     switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
-    return not facts.isStreaming and all(conf.get(name).lower() == "true" for name in switches)
+    return all(rows.sparkSession.conf.get(name).lower() == "true" for name in switches)
 
 
 def _broadcast_threshold(rows: DataFrame) -> int:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -24,6 +24,16 @@ def earliest_by_key(rows: DataFrame, key: Sequence[str], version: Iterable[str])
     return _one_by_key(rows, key, list(version), F.min, {})
 
 
+def first_by_key(rows: DataFrame, key: Sequence[str], order: Iterable[Column]) -> DataFrame:
+    """Keep each key's first row in an order in which only copies tie.
+
+    This form suits tables whose readers choose their columns later, since Spark prunes the scan
+    through it. With the limit on the rank, each task again sends only one row per key.
+    """
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order, *key))
+    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+
+
 def compare_by_key(
     old: DataFrame, new: DataFrame, key: Sequence[str], nullable: Sequence[str] = ()
 ) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from policylake.functions.json_fields import field_names
-from policylake.functions.times import MINUTE, floor_time
-from policylake.operators.joins import lookup
+from policylake.functions.times import MINUTE, floor_time, within
+from policylake.operators.joins import lookup, measured_keys
 from policylake.operators.running import row_number, running
 from policylake.plans.offsets import READER, high_offsets, reader_positions
 from policylake.schemas import MESSAGE_KEY, MESSAGE_POSITION
@@ -45,19 +45,21 @@ def newest_messages(messages: DataFrame, wanted: DataFrame) -> DataFrame:
     """For (topic, sample_size) rows, that many of the topic's messages with their `newest_no`.
 
     Counts per minute show how far back each sample reaches, so only the payloads from there on are
-    sorted.
+    read and sorted.
     """
     minutes = messages.groupBy("topic", floor_time("record_time", MINUTE).alias("minute")).count()
     # One row per minute: the calendar bounds this window, not the traffic.
     from_newest = Window.partitionBy("topic").orderBy(F.desc("minute"))
-    tails = (
+    tails = measured_keys(
         minutes.join(wanted, "topic")
         .withColumn("from_here", F.sum("count").over(from_newest))
         .where("from_here - count < sample_size")
         .groupBy("topic", "sample_size")
         .agg(F.min("minute").alias("tail_start"), F.sum("count").alias("tail_size"))
     )
-    recent = lookup(messages, tails, ["topic"], "inner").where("record_time >= tail_start")
+    (oldest,) = tails.agg(F.min("tail_start")).first()
+    scanned = messages.where(within("record_time", oldest, None))
+    recent = lookup(scanned, tails, ["topic"], "inner").where("record_time >= tail_start")
     return (
         running(recent, ["topic"], list(MESSAGE_POSITION), oldest_no=row_number())
         .withColumn("newest_no", F.expr("tail_size - oldest_no + 1"))

@@ -22,7 +22,6 @@ from policylake.schemas import (
     ORDER_TABLES,
     ddl,
 )
-from policylake.sources.broker import MessageArchive
 from policylake.sources.dataset import Dataset
 from policylake.streaming.mirrors import start_change_feed
 from policylake.streaming.runtime import run_service

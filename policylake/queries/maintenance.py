@@ -141,7 +141,8 @@ def purchase_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_purchase_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide table with only those purchases whose order carries their very time."""
-    return _with_purchases(Dataset(spark, data_dir), "event").purchases.read().select(*WIDE_PURCHASE)
+    warehouse = _with_purchases(Dataset(spark, data_dir), match="event")
+    return warehouse.purchases.read().select(*WIDE_PURCHASE)
 
 
 def analyst_purchase_view(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,7 +78,8 @@ def ingest_delay_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_stalls(spark: SparkSession, data_dir: str, now: datetime = dates.AS_OF) -> DataFrame:
     """The stretches in which a stage was silent for longer than the freshness target."""
     data = Dataset(spark, data_dir)
-    return ingestion.stalls(data["user_events"], data["financial_order"], data["topic_messages"], now)
+    stages = (data["user_events"], data["financial_order"], data["topic_messages"])
+    return ingestion.stalls(*stages, now)
 
 
 def hourly_load_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from policylake.deployment import Deployment
 from policylake.functions.times import month_of
 from policylake.quality import history, layers
 from policylake.quality.broker_checks import check_lags, check_shapes
 from policylake.quality.layer_checks import EQUALITY, THRESHOLD, check_layers
 from policylake.quality.schema_checks import check_schemas, schema_pins
-from policylake.quality.suite import INPUT_CHECKS, Subjects, read_checks, record_results, run_checks
+from policylake.quality.suite import (
+    INPUT_CHECKS,
+    WAREHOUSE_CHECKS,
+    Subjects,
+    read_checks,
+    record_results,
+    run_checks,
+)
 from policylake.queries.dates import AS_OF
 from policylake.sources.dataset import Dataset
 from policylake.warehouse import Warehouse
@@ -49,6 +57,15 @@ def free_form_sql_checks(spark: SparkSession, data_dir: str, now: datetime = AS_
     return run_checks(read_checks(spark, INPUT_CHECKS), subjects, now).drop("duration_ms")
 
 
+def first_load_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse checks after a whole installation has been filled from the CSV files alone."""
+    site = Deployment.temporary(spark)
+    site.fill_from_files(Dataset(spark, data_dir)["csv_lines"])
+    # Tables that were written a moment ago are fresh in any case.
+    checks = read_checks(spark, WAREHOUSE_CHECKS).where(f"NOT ({_IS_FRESHNESS})")
+    return run_checks(checks, site.subjects(), AS_OF).drop("duration_ms", "ts")
+
+
 def check_equality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declared checks that two layers agree on rows or premium."""
     return _layer_checks(spark, data_dir, _IS_EQUALITY, AS_OF).select(

@@ -37,7 +37,7 @@ from policylake.streaming.convergence import PurchaseParts, start_purchase_conve
 from policylake.streaming.critical_alerts import critical_alerts, start_critical_alerts
 from policylake.streaming.event_log import start_event_log
 from policylake.streaming.order_pairs import order_pairs, start_order_pairing
-from policylake.streaming.rollup import start_deduplicated_rollup, start_revenue_rollup
+from policylake.streaming.rollup import start_deduplicated_rollup
 from policylake.streaming.runtime import Pace, run_service
 from policylake.streaming.services import Services
 from policylake.streaming.unpaid_alerts import UnpaidPurchaseAlerts
@@ -46,16 +46,16 @@ from policylake.warehouse import Warehouse
 
 def event_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched event log after the event topic has been streamed into it."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
-    run_service([start_event_log(_event_stream(data), lambda: data["users"], warehouse)])
-    return warehouse.event_log.current().select(*ENRICHED_EVENT)
+    services = _services(spark, data_dir)
+    services.run_event_log()
+    return services.warehouse.event_log.current().select(*ENRICHED_EVENT)
 
 
 def revenue_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly revenue rollup after every purchase message has been streamed into it."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
-    run_service([start_revenue_rollup(_event_stream(data), data["users"], warehouse)])
-    return warehouse.revenue_hourly.contents()
+    services = _services(spark, data_dir)
+    services.run_rollup()
+    return services.warehouse.revenue_hourly.contents()
 
 
 def rollup_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def rollup_update_log_stream(
     for number in deliveries(_event_messages(data), inbox, stops):
         if number > 1:
             rollup.begin_run()
-        run_service([start_revenue_rollup(_event_stream(inbox), data["users"], warehouse)])
+        Services(MessageArchive.of(inbox), lambda: data["users"], warehouse).run_rollup()
     return rollup.read().select(F.col("run_no").alias("delivery_no"), *ROLLUP)
 
 

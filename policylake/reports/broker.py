@@ -141,7 +141,8 @@ def broken_message_blocks(
     messages: DataFrame, block_messages: int = BLOCK_MESSAGES, budget: int = BROKEN_PER_BLOCK
 ) -> DataFrame:
     """The order topics in blocks, and which a reader reaches that halts when over its budget."""
-    judged = judge(messages, ORDER_TABLES).selectExpr(*MESSAGE_KEY, "isnotnull(reason) AS is_broken")
+    is_broken = F.col("reason").isNotNull().alias("is_broken")
+    judged = judge(messages, ORDER_TABLES).select(*MESSAGE_KEY, is_broken)
     blocks = (
         running(judged, PARTITION, ["msg_offset"], message_no=row_number())
         .groupBy(*PARTITION, F.expr(f"(message_no - 1) div {block_messages:d} + 1 AS block_no"))

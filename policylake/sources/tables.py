@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from policylake.functions.times import at, month_of, utc_now, within
-from policylake.operators.versions import earliest_by_key, latest_by_key
+from policylake.operators.versions import first_by_key
 from policylake.schemas import TIME, Columns, ddl
 from policylake.session import small_frame
 from policylake.sources.dataset import stream_files
@@ -152,8 +152,8 @@ class StoredTable:
 
     def merged(self, rows: DataFrame) -> DataFrame:
         """Reduce stored rows, which must include all versions of their keys, to current ones."""
-        pick = earliest_by_key if self.spec.keeps_first else latest_by_key
-        return pick(rows, self.spec.key, self.spec.version) if self.spec.key else rows
+        order = map(F.asc if self.spec.keeps_first else F.desc, self.spec.version)
+        return first_by_key(rows, self.spec.key, order) if self.spec.key else rows
 
     def current(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The table as its users see it: one row per key."""
@@ -237,8 +237,8 @@ class VersionedTable(StoredTable):
         self.columns.update(STAMPS)
         self.rank = ("run_no", *spec.version, "batch_no", "ingested_at")
 
-    def merged(self, rows: DataFrame, **summaries: Column) -> DataFrame:
-        newest = latest_by_key(rows, self.spec.key, self.rank, **summaries)
+    def merged(self, rows: DataFrame) -> DataFrame:
+        newest = first_by_key(rows, self.spec.key, map(F.desc, self.rank))
         return newest.where(~F.col("deleted")).drop("deleted")
 
     def contents(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:

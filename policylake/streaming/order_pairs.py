@@ -8,7 +8,7 @@ from policylake.functions.times import HOUR, MICROS, epoch_micros, floor_div, st
 from policylake.plans.events import is_purchase
 from policylake.schemas import FINANCIAL_ORDER, ORDER_KEY, PURCHASE_KEY, TIME
 from policylake.sources.tables import ByMonth, StoredTable, TableSpec
-from policylake.streaming.runtime import CATCH_UP, Pace, start_stream
+from policylake.streaming.runtime import CATCH_UP, STATE_ON_DISK, Pace, start_stream
 from policylake.warehouse import Warehouse
 
 PAIR_KEY = (*PURCHASE_KEY, "financial_id")
@@ -70,7 +70,7 @@ def start_order_pairing(
     meetings = purchases.join(orders, meet).select(
         *PAIR_KEY, *ORDER_KEY, F.greatest("ingested_at", "created_at").alias("matched_at")
     )
-    table = order_pairs(warehouse)
+    table, progress = order_pairs(warehouse), warehouse.progress("order_pairs")
     return start_stream(
-        meetings, lambda rows, batch_no: table.append(rows), warehouse.progress("order_pairs"), pace
+        meetings, lambda rows, batch_no: table.append(rows), progress, pace, settings=STATE_ON_DISK
     )

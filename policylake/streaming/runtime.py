@@ -1,7 +1,7 @@
 """Starting streams, and running several of them as one service."""
 
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import FIRST_COMPLETED, FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 
@@ -14,6 +14,14 @@ from policylake.storage import Location
 
 TRIGGER_INTERVAL = "10 seconds"
 
+# For streams whose state grows with the traffic. Spark's default store holds all of it in memory.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -37,6 +45,7 @@ def start_stream(
     progress: Location,
     pace: Pace,
     output_mode: str = "append",
+    settings: Mapping[str, str] = {},
 ) -> StreamingQuery:
     """Start a stream that hands each batch to a function, going on from its saved progress.
 
@@ -52,6 +61,7 @@ def start_stream(
         # A batch without data follows each move of the watermark. It releases state, and it makes
         # the next delivery meet the new limit of lateness rather than the one before.
         "spark.sql.streaming.noDataMicroBatches.enabled": True,
+        **settings,
     }
     name = progress.path.rpartition("/")[2]
     with session_settings(spark, settings):

@@ -48,9 +48,15 @@ REFUSED_LINES = TableSpec({**schemas.CSV_LINES, "reason": "string"}, key=tuple(s
 
 def mirror_spec(topic: str) -> TableSpec:
     """The mirror of an order table: its columns and the position of the message behind each row."""
-    key = schemas.ORDER_KEY if topic == schemas.FINANCIAL_TOPIC else ("order_id",)
-    columns = {**schemas.widened(schemas.ORDER_TABLES[topic]), **schemas.MESSAGE_POSITION}
-    return TableSpec(columns, key, version=tuple(schemas.MESSAGE_POSITION), sort_by=key)
+    is_financial = topic == schemas.FINANCIAL_TOPIC
+    key = schemas.ORDER_KEY if is_financial else ("order_id",)
+    return TableSpec(
+        {**schemas.widened(schemas.ORDER_TABLES[topic]), **schemas.MESSAGE_POSITION},
+        key=key,
+        version=tuple(schemas.MESSAGE_POSITION),
+        sort_by=key,
+        bloom_filter_on="user_id" if is_financial else None,
+    )
 
 
 class Warehouse:
@@ -75,6 +81,10 @@ class Warehouse:
         """An empty warehouse in shared storage that lasts as long as the application."""
         return cls(work_folder(spark))
 
+    def events(self) -> DataFrame:
+        """The log's current events with the columns of user_events, as the reports take them."""
+        return self.event_log.current().select(*schemas.USER_EVENTS)
+
     def table(self, name: str, spec: TableSpec) -> StoredTable:
         """A further table, declared by the job that owns it."""
         return StoredTable(self.root / name, spec)
