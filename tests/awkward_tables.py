@@ -10,7 +10,7 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 
 from policylake.queries import dates
-from policylake.schemas import INPUT_TABLES, ORDER_TABLES, TIME
+from policylake.schemas import EVENT, INPUT_TABLES, ORDER_TABLES, TIME
 from tests.support import add_rows, epoch_millis
 
 LANDMARKS = [
@@ -36,6 +36,9 @@ CHANNELS = ["web", "web", "Web", " web", "", None, "app", 'say "hi", go\\']
 CITIES = ["Oakmere", "oakmere", "Oakmere ", "", "NULL", 'Old "Quay", North', "Ünd"]
 AMOUNTS = [0, 1, 100, 100, 999, -150, 12_345_678, 2**53 + 1]
 PRODUCTS = ["third", "third", "body", "medical", "fire", "Body", "", "travel/x", "financial"]
+MESSAGE_KEYS = ["777", "10", "9", "", None]
+CHECK_NAMES = ["check_0"] * 3 + ["check_1", "check_2", "Check_2", "retired", ""]
+STATUSES = ["pass"] * 5 + ["fail", "fail", "error", "warn", "FAIL", "skipped"]
 
 # JSON values, as written, that are put in the place of a field's value.
 ODD_VALUES = [
@@ -115,8 +118,8 @@ class _Maker:
         }
 
     def version(self, event: dict) -> dict:
-        other = self.event()
-        return {**event, **{name: other[name] for name in self.pick([(), ("channel",), ("premium_amount",)])}}
+        other, changed = self.event(), self.pick([(), ("channel",), ("premium_amount",)])
+        return {**event, **{name: other[name] for name in changed}}
 
     def stored_events(self, events: list[dict]) -> list[dict]:
         rows = [
@@ -140,19 +143,26 @@ class _Maker:
             "int": [0, 1, 1, 30, 255, -1],
             "bigint": AMOUNTS,
         }
+
+        def value(name: str, kind: str):
+            return self.pick(pools.get(name) or pools[kind])
+
         columns, rows = ORDER_TABLES[table], []
         count = 300 if table == "financial_order" else 50
         for row_id in self.random.sample(range(count * 3 // 2), count):
             bought = self.time(self.pick([dates.OUTAGE[0], None]))
             row = {
-                name: self.time(bought) if kind == TIME else self.pick(pools.get(name) or pools[kind])
+                name: self.time(bought) if kind == TIME else value(name, kind)
                 for name, kind in columns.items()
             }
             rows.append({**row, next(iter(columns)): row_id, "event_time": bought})
         return rows
 
     def payload(self, fields: dict) -> str | None:
-        members = [[json.dumps(name), json.dumps(value, ensure_ascii=self.pick([True, False]))] for name, value in fields.items()]
+        members = [
+            [json.dumps(name), json.dumps(value, ensure_ascii=self.pick([True, False]))]
+            for name, value in fields.items()
+        ]
         damage, member = self.random.randrange(40), self.pick(members)
         if damage < 6:
             member[1] = self.pick(ODD_VALUES)
@@ -170,7 +180,8 @@ class _Maker:
         if damage == 12:
             return text[: self.random.randrange(len(text))]
         if damage == 13:
-            return self.pick([f" {text}\n", f"{text}}}", f"[{text}]", f'{text},{{"seal":1}}]}}', text[:-1] + ",}"])
+            forged = text + ',{"seal":1}]}'
+            return self.pick([f" {text}\n", text + "}", f"[{text}]", forged, text[:-1] + ",}"])
         return text
 
     def messages(self, events: list[dict], orders: dict[str, list[dict]]) -> list[dict]:
@@ -184,7 +195,8 @@ class _Maker:
                 version = self.pick([row, {**row, changed: self.pick(rows)[changed]}])
                 fields = json.loads(json.dumps(version, default=epoch_millis))
                 sent.append((topic, row["created_at"], fields))
-        sent = sorted(((self.time(near), topic, fields) for topic, near, fields in sent), key=lambda entry: self.time(entry[0]))
+        sent = [(self.time(near), topic, fields) for topic, near, fields in sent]
+        sent.sort(key=lambda entry: self.time(entry[0]))
         offsets, messages = {}, []
         for record_time, topic, fields in sent:
             partition = self.pick([0, 0, 1, 5])
@@ -196,17 +208,20 @@ class _Maker:
                     "partition_id": partition,
                     "msg_offset": offsets[topic, partition],
                     "record_time": record_time,
-                    "msg_key": self.pick(["777", "10", "9", "", None]) if topic == "user_events" else None,
+                    "msg_key": self.pick(MESSAGE_KEYS) if topic == "user_events" else None,
                     "payload": self.payload(fields),
                 }
             )
         return messages
 
     def csv_line(self, feed: str) -> str:
-        row = self.user(self.pick([*USER_IDS[8:], *range(50, 80)])) if feed == "users" else self.event()
+        exported_ids = [*USER_IDS[8:], *range(50, 80)]
+        row = self.user(self.pick(exported_ids)) if feed == "users" else self.event()
         texts = ["" if value is None else str(value).partition(".")[0] for value in row.values()]
         fields = [
-            '"' + text.replace('"', '""') + '"' if '"' in text or self.random.random() < 0.1 else text
+            '"' + text.replace('"', '""') + '"'
+            if '"' in text or self.random.random() < 0.1
+            else text
             for text in texts
         ]
         if self.random.random() < 0.4:
@@ -256,7 +271,7 @@ class _Maker:
             "consumer_group": ["standby_loader", "x", "nobody", "", None],
             "max_lag": [0, -1, 10**12, None],
             "sample_size": [0, -3, 1, 7, 200, 2**31 - 1, None],
-            "required_fields": [[], ["user_id", None, "user_id"], ["it's"], list(INPUT_TABLES["user_events"])[:6], None],
+            "required_fields": [[], ["user_id", None, "user_id"], ["it's"], list(EVENT), None],
             "forbid_extra": [True, False, None],
         }
         return [
@@ -267,10 +282,10 @@ class _Maker:
     def results(self) -> list[dict]:
         rows = [
             {
-                "check_name": self.pick(["check_0"] * 3 + ["check_1", "check_2", "Check_2", "retired", ""]),
+                "check_name": self.pick(CHECK_NAMES),
                 "check_type": "sql_nonzero",
                 "severity": self.pick(["critical", "critical", "Critical", "info"]),
-                "status": self.pick(["pass"] * 5 + ["fail", "fail", "error", "warn", "FAIL", "skipped"]),
+                "status": self.pick(STATUSES),
                 "check_value": self.pick([0.0, 1.5, -3.0, float("nan"), None]),
                 "expected": "",
                 "message": self.pick(["ok", "two\nlines"]),

@@ -4,17 +4,19 @@ import json
 import math
 import os
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Mapping
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from policylake.queries.sql import with_definitions
 from policylake.schemas import INPUT_TABLES
+from policylake.session import small_frame
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -112,6 +114,23 @@ def message(offset: int, payload: str | None, topic: str = "user_events", **valu
     return {**usual, "payload": payload, **values}
 
 
+def csv_file(feed: str, *texts: str, file_id: int = 1) -> list[dict]:
+    """The rows of csv_lines for a file with a header and these lines."""
+    return [
+        {"file_id": file_id, "line_no": line_no, "feed": feed, "line_text": text}
+        for line_no, text in enumerate(["header", *texts], start=1)
+    ]
+
+
+def user(user_id: int, city: str = "Oakmere") -> dict:
+    return {"user_id": user_id, "signup_date": date(2025, 1, 1), "city": city, "device_type": "pc"}
+
+
+def frame(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame:
+    """These rows of an input table, without any file."""
+    return small_frame(spark, rows, INPUT_TABLES[table])
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run a complete statement in DuckDB over the input tables of a folder."""
     with duckdb.connect() as database:
@@ -130,9 +149,10 @@ def sql_rows(folder: str, query: str) -> pa.Table:
 
 def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """Some or all columns of the rows, sorted with nulls first and fractions last in the key."""
+    rows = rows.select(list(columns)) if columns else rows
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    table = table.select(columns) if columns else table
-    keys = sorted(range(table.num_columns), key=lambda n: pa.types.is_floating(table.schema[n].type))
+    types = table.schema.types
+    keys = sorted(range(len(types)), key=lambda n: pa.types.is_floating(types[n]))
     values = zip(*(column.to_pylist() for column in table.columns))
     return sorted(values, key=lambda row: [_sortable(row[n]) for n in keys])
 
@@ -154,6 +174,12 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of their last stage produces."""
+    tasks = rows.selectExpr("spark_partition_id()", "hash(*)").toArrow().column(0)
+    return max(Counter(tasks.to_pylist()).values()) / len(tasks)
+
+
 def data_files(folder: Path | str) -> set[Path]:
     return set(Path(folder).rglob("part-*.parquet"))
 
