@@ -3,6 +3,7 @@
 import argparse
 import json
 import logging
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import timedelta
@@ -196,7 +197,7 @@ def build_parser() -> argparse.ArgumentParser:
     def add(run: Command, *shared: Callable) -> argparse.ArgumentParser:
         name = run.__name__.replace("_", "-")
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
+        command.set_defaults(run=run, every=None)
         for add_options in shared:
             add_options(command)
         return command
@@ -209,7 +210,7 @@ def build_parser() -> argparse.ArgumentParser:
     command = add(first_load)
     command.add_argument("users", help="the users export")
     command.add_argument("events", help="the event files")
-    add(publish_changes).add_argument(
+    add(publish_changes, _repeat_option).add_argument(
         "--recover", action="store_true", help="take the cursors from what the topics hold"
     )
 
@@ -246,7 +247,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("table")
     command.add_argument("--months", type=int, nargs="+", metavar="yyyyMM")
 
-    command = add(check, _now_option)
+    command = add(check, _now_option, _repeat_option)
     command.add_argument("--checks", type=Path, default=suite.WAREHOUSE_CHECKS, help="a TOML file")
     command.add_argument("--only-due", action="store_true", help="respect each check's interval")
     command.add_argument(
@@ -271,7 +272,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     paths = {"warehouse": args.warehouse, "data": args.data, "archive": args.archive}
     settings |= {name: path for name, path in paths.items() if path}
     try:
-        return args.run(Deployment(spark or build_session(), settings), args) or 0
+        site = Deployment(spark or build_session(), settings)
+        while args.every is not None:
+            args.run(site, args)
+            time.sleep(args.every)
+        return args.run(site, args) or 0
     except NotConfigured as problem:
         parser.error(str(problem))
 
@@ -284,6 +289,10 @@ def _now_option(command: argparse.ArgumentParser) -> None:
     command.add_argument("--now", type=as_utc, help="the time to take as the present")
 
 
+def _repeat_option(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--every", type=float, metavar="SECONDS", help="go on after such a pause")
+
+
 def _match_option(command: argparse.ArgumentParser) -> None:
     command.add_argument("--match", choices=("session", "event"), default="session")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policylake.operators.joins import lookup, measured_keys
+from policylake.operators.joins import TouchedKeys
 from policylake.operators.versions import changes_by_key
 from policylake.plans.events import is_purchase
 from policylake.plans.revenue import ROLLUP_GROUP, ROLLUP_KEY, hourly_revenue, purchase_hour
@@ -24,11 +24,11 @@ def refresh_hours(
     Only the months of those hours are opened, and only groups that differ are written; a group
     without purchases is withdrawn. Returns the changes, as changes_by_key describes them.
     """
-    hours = measured_keys(touched.select(purchase_hour()).distinct())
-    months = months_in(hours, "window_start")
+    hours = TouchedKeys(touched.select(purchase_hour()).distinct(), ["window_start"])
+    months = months_in(hours.rows, "window_start")
     versions = events.read_months(months).where(is_purchase()).select("*", purchase_hour())
-    purchases = events.merged(lookup(versions, hours, ["window_start"], "left_semi"))
-    stored = rollup.merged(lookup(rollup.read_months(months), hours, ["window_start"], "left_semi"))
+    purchases = events.merged(hours.find(versions))
+    stored = rollup.merged(hours.find(rollup.read_months(months)))
     changes = snapshot(changes_by_key(stored, hourly_revenue(purchases), ROLLUP_KEY, ROLLUP_GROUP))
     rollup.apply(changes, batch_no)
     return changes

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from policylake.operators.sizes import broadcast_limit, fits_broadcast
 from policylake.storage import snapshot
 
 # At most 500 keys can each hold this share of the rows, so salting adds at most 128,000 rows.
@@ -56,32 +57,35 @@ def having_key(facts: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFram
     return lookup(facts, keys.select(*on).distinct(), on, "left_semi")
 
 
-def measured_keys(keys: DataFrame) -> DataFrame:
-    """Checkpoint the keys that a batch touches; broadcast them if they measure small enough.
+class TouchedKeys:
+    """The few distinct keys that a batch touches, for finding their rows in a long history.
 
-    Left to itself, Spark finds out how few they are only once it has begun to shuffle the history
-    that they are joined to.
-    """
-    keys = snapshot(keys)
-    (size,) = keys.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
-    return F.broadcast(keys) if size <= _broadcast_threshold(keys) else keys
-
-
-def id_filter(keys: DataFrame, column: str) -> Column:
-    """A condition that all ids of the keys meet, and with which a Parquet scan can skip data.
+    They are checkpointed, measured, and broadcast if they prove small enough. Left to itself, Spark
+    would find out how few they are only once it had begun to shuffle the history.
 
-    A few ids are listed, which lets Bloom filters work. Any more are described by their range.
+    `ids` names an integer key column whose values also go into the scan, so that Parquet can skip
+    data: a few as a list, which lets Bloom filters work, and any more as their range.
     """
-    listed = keys.select(column).take(MAX_LISTED_IDS + 1)
-    if len(listed) > MAX_LISTED_IDS:
-        return F.col(column).between(*keys.agg(F.min(column), F.max(column)).first())
-    return _is_among(column, {value for (value,) in listed})
 
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's own size estimate is within its broadcast threshold."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= _broadcast_threshold(table)
+    def __init__(self, keys: DataFrame, on: Sequence[str], ids: str | None = None) -> None:
+        self.rows, self.on = snapshot(keys), on
+        ends = [f"min(`{ids}`)", f"max(`{ids}`)"] if ids else []
+        count, size, *id_range = self.rows.selectExpr(
+            "count(*)", "coalesce(sum(octet_length(to_json(struct(*)))), 0)", *ends
+        ).first()
+        self.is_small = size <= broadcast_limit(keys)
+        if ids is None:
+            self.scan_filter = F.lit(True)
+        elif count > MAX_LISTED_IDS:
+            self.scan_filter = F.col(ids).between(*id_range)
+        else:
+            listed = self.rows.select(ids).collect()
+            self.scan_filter = _is_among(ids, {value for (value,) in listed})
+
+    def find(self, history: DataFrame, how: str = "left_semi") -> DataFrame:
+        """The rows that have one of the keys; with how='inner', also the keys' other columns."""
+        keys = F.broadcast(self.rows) if self.is_small else self.rows
+        return lookup(history.where(self.scan_filter), keys, self.on, how)
 
 
 def _key_hash(facts: DataFrame, on: Sequence[str]) -> str:
@@ -100,7 +104,3 @@ def _is_among(column: str, numbers: Iterable[int]) -> Column:
 def _splits_skewed_joins(rows: DataFrame) -> bool:
     switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
     return all(rows.sparkSession.conf.get(name).lower() == "true" for name in switches)
-
-
-def _broadcast_threshold(rows: DataFrame) -> int:
-    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

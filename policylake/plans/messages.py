@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from policylake.functions.json_fields import Field, by_topic, with_tokens
 from policylake.functions.times import MICROS, epoch_millis, from_epoch_micros, time_text
+from policylake.operators.sizes import spread_if_small
 from policylake.schemas import EVENT, EVENT_TOPIC, ORDER_TABLES, PURCHASE, TIME, widened
 
 ENVELOPE = ("topic", "partition_id", "msg_offset", "record_time")
@@ -46,6 +47,7 @@ TOPIC_FIELDS = {
 
 def decode_events(messages: DataFrame) -> DataFrame:
     """Decode event messages. The reason is 'not_object' or the name of the first bad field."""
+    messages = spread_if_small(messages, "msg_offset")
     tokens = with_tokens(messages, {EVENT_TOPIC: TOPIC_FIELDS[EVENT_TOPIC]})
     return _decoded(tokens, _values(EVENT_TOPIC), reason="coalesce(field_name, reason)")
 

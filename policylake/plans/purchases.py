@@ -78,20 +78,18 @@ def ordered_purchases(purchases: DataFrame, financial: DataFrame, *columns: str)
 
 
 def widen_purchases(
-    purchases: DataFrame,
-    orders: DataFrame,
-    products: Mapping[str, DataFrame],
-    match: Match = "session",
+    purchases: DataFrame, orders: DataFrame, products: DataFrame, match: Match = "session"
 ) -> DataFrame:
-    """One wide row per enriched purchase; financial_id is null for a purchase without an order.
+    """Add to each purchase its order and its product's details; financial_id is null without one.
 
-    All inputs hold current rows only. Details of other products, or of a product row that has not
-    arrived, are '' or 0.
+    All inputs hold current rows only, and the products are stacked. Details of other products, or
+    of a product row that has not arrived, are '' or 0.
     """
-    matched = match_orders(
-        purchases.select(*_FROM_EVENT), orders.select(*PURCHASE_KEY, *_FROM_ORDER), match
-    ).selectExpr(*_FROM_EVENT, *(f"`order`.{name}" for name in _FROM_ORDER))
-    details = stack_products(products).selectExpr(
+    own = purchases.columns
+    matched = match_orders(purchases, orders.select(*PURCHASE_KEY, *_FROM_ORDER), match).selectExpr(
+        *own, *(f"`order`.{name}" for name in _FROM_ORDER)
+    )
+    details = products.selectExpr(
         *ORDER_KEY,
         "insurer",
         *(
@@ -100,7 +98,7 @@ def widen_purchases(
         ),
     )
     return lookup(matched, details, ORDER_KEY).selectExpr(
-        *_FROM_EVENT,
+        *own,
         *_FROM_ORDER,
         "insurer",
         *(
@@ -117,7 +115,11 @@ def wide_purchases(
     products: Mapping[str, DataFrame],
     match: Match = "session",
 ) -> DataFrame:
-    """The wide table from the unmerged event log and the operational order tables."""
-    purchases = enrich_events(current_purchases(user_events), users)
-    wide = widen_purchases(purchases, current_orders(financial), products, match)
-    return wide.where(F.col("financial_id").isNotNull())
+    """The wide table from the unmerged event log and the operational order tables.
+
+    Users come last, so that the first join finds the purchases already partitioned by their key.
+    """
+    wide = widen_purchases(
+        current_purchases(user_events), current_orders(financial), stack_products(products), match
+    )
+    return enrich_events(wide.where("financial_id IS NOT NULL"), users).select(*WIDE_PURCHASE)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from policylake.functions.json_fields import field_names
 from policylake.functions.times import MINUTE, floor_time, within
-from policylake.operators.joins import lookup, measured_keys
+from policylake.operators.joins import TouchedKeys
 from policylake.operators.running import row_number, running
 from policylake.plans.offsets import READER, high_offsets, reader_positions
 from policylake.schemas import MESSAGE_KEY, MESSAGE_POSITION
@@ -50,16 +50,17 @@ def newest_messages(messages: DataFrame, wanted: DataFrame) -> DataFrame:
     minutes = messages.groupBy("topic", floor_time("record_time", MINUTE).alias("minute")).count()
     # One row per minute: the calendar bounds this window, not the traffic.
     from_newest = Window.partitionBy("topic").orderBy(F.desc("minute"))
-    tails = measured_keys(
+    starts = (
         minutes.join(wanted, "topic")
         .withColumn("from_here", F.sum("count").over(from_newest))
         .where("from_here - count < sample_size")
         .groupBy("topic", "sample_size")
         .agg(F.min("minute").alias("tail_start"), F.sum("count").alias("tail_size"))
     )
-    (oldest,) = tails.agg(F.min("tail_start")).first()
+    tails = TouchedKeys(starts, ["topic"])
+    (oldest,) = tails.rows.agg(F.min("tail_start")).first()
     scanned = messages.where(within("record_time", oldest, None))
-    recent = lookup(scanned, tails, ["topic"], "inner").where("record_time >= tail_start")
+    recent = tails.find(scanned, "inner").where("record_time >= tail_start")
     return (
         running(recent, ["topic"], list(MESSAGE_POSITION), oldest_no=row_number())
         .withColumn("newest_no", F.expr("tail_size - oldest_no + 1"))

@@ -8,6 +8,7 @@ from policylake.functions.money import total
 from policylake.functions.times import HOUR, day_of, floor_div, floor_time, seconds, seconds_between
 from policylake.operators.joins import lookup
 from policylake.operators.running import previous, row_number, running, running_max
+from policylake.operators.sizes import spread_if_small
 from policylake.plans.messages import TOPIC_FIELDS, judge, purchase_messages, valid_messages
 from policylake.plans.offsets import PARTITION, READER
 from policylake.plans.orders import stack
@@ -164,13 +165,10 @@ def daily_fields(messages: DataFrame) -> DataFrame:
     """Which top-level fields each topic's objects had on each day, and in what share of them."""
     day = ["topic", "record_day"]
     # Counting whole field lists first leaves only a few rows per day to be exploded.
-    shapes = snapshot(
-        messages.groupBy(
-            "topic",
-            day_of("record_time").alias("record_day"),
-            F.expr(field_names()).alias("names"),
-        ).count()
-    ).where("names IS NOT NULL")
+    listed = spread_if_small(messages, "msg_offset").select(
+        "topic", day_of("record_time").alias("record_day"), F.expr(field_names()).alias("names")
+    )
+    shapes = snapshot(listed.groupBy(*day, "names").count()).where("names IS NOT NULL")
     objects = shapes.groupBy(*day).agg(F.sum("count").alias("objects"))
     fields = (
         shapes.select(*day, "count", F.explode("names").alias("field_name"))

@@ -98,6 +98,7 @@ class StoredTable:
         self.location = location
         self.spec = spec
         self.columns = dict(spec.columns)
+        self.rank = spec.version
         self._state = location / "_state.json"
         self._verified = False
 
@@ -150,10 +151,13 @@ class StoredTable:
         self.location.make_folder()
         return stream_files(self.location, self.columns)
 
+    def version_order(self) -> list[Column]:
+        """The order of a key's rows in which the first is the one that counts."""
+        return list(map(F.asc if self.spec.keeps_first else F.desc, self.rank))
+
     def merged(self, rows: DataFrame) -> DataFrame:
         """Reduce stored rows, which must include all versions of their keys, to current ones."""
-        order = map(F.asc if self.spec.keeps_first else F.desc, self.spec.version)
-        return first_by_key(rows, self.spec.key, order) if self.spec.key else rows
+        return first_by_key(rows, self.spec.key, self.version_order()) if self.spec.key else rows
 
     def current(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The table as its users see it: one row per key."""
@@ -238,8 +242,7 @@ class VersionedTable(StoredTable):
         self.rank = ("run_no", *spec.version, "batch_no", "ingested_at")
 
     def merged(self, rows: DataFrame) -> DataFrame:
-        newest = first_by_key(rows, self.spec.key, map(F.desc, self.rank))
-        return newest.where(~F.col("deleted")).drop("deleted")
+        return super().merged(rows).where("NOT deleted").drop("deleted")
 
     def contents(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The current rows without their stamps."""
@@ -286,6 +289,40 @@ class VersionedTable(StoredTable):
             self.replace_months(kept, months)
 
 
+class Dimension:
+    """A table that is replaced whole while streams go on reading it.
+
+    Each load gets a folder of its own and becomes the table only once it is complete, so no reader
+    ever meets half a load. Earlier folders stay for the readers that are still at work on them.
+    """
+
+    def __init__(self, location: Location, spec: TableSpec) -> None:
+        self.location = location
+        self.spec = spec
+        self._state = location / "_state.json"
+
+    def load_no(self) -> int:
+        """The number of the load that is the table now, from 1; 0 before the first."""
+        return self._state.load_state().get("load_no", 0)
+
+    def latest(self) -> StoredTable:
+        """The load that is the table now."""
+        return self._load(self.load_no())
+
+    def read(self) -> DataFrame:
+        """The rows of the latest load. They stay readable when another load follows."""
+        return self.latest().read()
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make these rows the whole table."""
+        load_no = self.load_no() + 1
+        self._load(load_no).replace(rows)
+        self._state.save_state({"load_no": load_no})
+
+    def _load(self, load_no: int) -> StoredTable:
+        return StoredTable(self.location / f"load={load_no}", self.spec)
+
+
 def _stamped(rows: DataFrame, run_no: int, batch_no: int = -1) -> DataFrame:
     """Add the stamps that the rows do not bring along. Batch -1 stands for a batch job."""
     stamps = {

@@ -9,7 +9,7 @@ from policylake.plans.revenue import ROLLUP, ROLLUP_KEY
 from policylake.session import small_frame
 from policylake.sources.broker import MessageArchive, Offsets
 from policylake.sources.dataset import Dataset
-from policylake.sources.tables import ByMonth, StoredTable, TableSpec, VersionedTable
+from policylake.sources.tables import ByMonth, Dimension, StoredTable, TableSpec, VersionedTable
 from policylake.storage import Location, work_folder
 
 EVENT_ORDER = ("event_time", "event_hash")
@@ -65,7 +65,7 @@ class Warehouse:
     def __init__(self, root: Location) -> None:
         self.spark = root.spark
         self.root = root
-        self.users = StoredTable(root / "users", USERS)
+        self.users = Dimension(root / "users", USERS)
         self.event_log = VersionedTable(root / "event_log", EVENT_LOG)
         self.revenue_hourly = VersionedTable(root / "revenue_hourly", REVENUE_HOURLY)
         self.purchases = VersionedTable(root / "purchases", PURCHASES)
@@ -129,7 +129,7 @@ class Warehouse:
     def named_tables(self) -> dict[str, StoredTable]:
         """The main tables under the names by which SQL checks know them."""
         return {
-            "users": self.users,
+            "users": self.users.latest(),
             "event_log": self.event_log,
             "revenue_hourly": self.revenue_hourly,
             "purchases": self.purchases,

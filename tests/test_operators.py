@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from policylake.operators.absorption import MAX_DIRECT_STATES, success_chances
 from policylake.operators.bloom import SEGMENT_WORDS, bloom_filters, probe_filters
 from policylake.operators.components import connected_components
-from policylake.operators.joins import MAX_LISTED_IDS, id_filter, lookup, measured_keys
+from policylake.operators.joins import MAX_LISTED_IDS, TouchedKeys, lookup
 from policylake.operators.running import (
     UNCUT_ROWS,
     previous,
@@ -18,6 +18,7 @@ from policylake.operators.running import (
     running_max,
     running_sum,
 )
+from policylake.operators.sizes import spread_if_small
 from policylake.operators.versions import (
     compare_by_key,
     earliest_by_key,
@@ -121,14 +122,23 @@ def test_lookup_equals_a_plain_join(spark, adaptive, how):
 def test_keys_are_broadcast_only_when_they_measure_small(spark):
     history = spark.range(100_000)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
-        assert "Broadcast" in final_plan(history.join(measured_keys(spark.range(10)), "id"))
-        assert "Broadcast" not in final_plan(history.join(measured_keys(spark.range(9000)), "id"))
+        assert "Broadcast" in final_plan(TouchedKeys(spark.range(10), ["id"]).find(history))
+        assert "Broadcast" not in final_plan(TouchedKeys(spark.range(9000), ["id"]).find(history))
 
 
 @pytest.mark.parametrize("count, passing", [(0, 0), (3, 3), (MAX_LISTED_IDS + 1, 2001)])
-def test_id_filter_lists_few_ids_and_bounds_many(spark, count, passing):
-    keys = spark.range(-4, 2 * count - 4, 2)
-    assert spark.range(-100, 5000).where(id_filter(keys, "id")).count() == passing
+def test_scans_get_a_list_of_few_ids_and_the_range_of_many(spark, count, passing):
+    keys = TouchedKeys(spark.range(-4, 2 * count - 4, 2), ["id"], ids="id")
+    history = spark.range(-100, 5000)
+    assert history.where(keys.scan_filter).count() == passing
+    assert keys.find(history).count() == count
+
+
+@pytest.mark.parametrize("count, tasks", [(1000, 1), (500_000, 7), (10**10, 1)])
+def test_only_inputs_of_middling_size_are_spread(spark, monkeypatch, count, tasks):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    rows = spark.range(0, count, numPartitions=1)
+    assert spread_if_small(rows, "id").rdd.getNumPartitions() == tasks
 
 
 def test_components_of_a_long_chain_a_hub_and_loose_links(spark):

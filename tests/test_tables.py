@@ -16,6 +16,7 @@ from policylake.schemas import TIME
 from policylake.session import small_frame
 from policylake.sources.tables import ByMonth, ColumnMismatch, TableSpec, VersionedTable
 from policylake.storage import shared_folder, snapshot, work_folder
+from policylake.warehouse import USERS
 from tests.support import data_files, event, final_plan, frame, moment, tuples, user
 
 NOTES = TableSpec(
@@ -78,10 +79,11 @@ def test_columns_are_matched_by_name_and_type(table, notes):
 
 
 def test_a_folder_with_other_data_is_not_overwritten(spark, warehouse):
-    spark.range(3).write.parquet(warehouse.users.location.path)
+    target = warehouse.table("customers", USERS)
+    spark.range(3).write.parquet(target.location.path)
     with pytest.raises(ColumnMismatch):
-        warehouse.users.replace(frame(spark, "users", [user(1)]))
-    assert warehouse.users.as_stored().count() == 3
+        target.replace(frame(spark, "users", [user(1)]))
+    assert target.as_stored().count() == 3
 
 
 def test_a_failed_replacement_leaves_the_old_rows(spark, warehouse, table, notes):
@@ -89,16 +91,25 @@ def test_a_failed_replacement_leaves_the_old_rows(spark, warehouse, table, notes
         return rows.repartition(2).withColumn(column, F.raise_error("no luck").cast("string"))
 
     users = frame(spark, "users", [user(1)])
-    warehouse.users.replace(users)
+    for target in (warehouse.users, warehouse.table("customers", USERS)):
+        target.replace(users)
+        with pytest.raises(Exception, match="no luck"):
+            target.replace(failing(users, "city"))
+        assert tuples(target.read()) == tuples(users)
     table.reload(notes((OCTOBER, "a", 1)))
-    with pytest.raises(Exception, match="no luck"):
-        warehouse.users.replace(failing(users, "city"))
     with pytest.raises(Exception, match="no luck"):
         table.reload(failing(notes((OCTOBER, "a", 2)), "name"))
-    assert tuples(warehouse.users.read()) == tuples(users)
     assert tuples(table.contents()) == [(OCTOBER, "a", 1)]
 
 
+def test_a_reader_of_the_users_is_not_disturbed_by_a_refresh(spark, warehouse):
+    warehouse.users.replace(frame(spark, "users", [user(1)]))
+    under_way = warehouse.users.read()
+    warehouse.users.replace(frame(spark, "users", [user(2)]))
+    assert tuples(under_way, "user_id") == [(1,)]
+    assert tuples(warehouse.users.read(), "user_id") == [(2,)] and warehouse.users.load_no() == 2
+
+
 def test_files_are_sorted_and_a_time_range_opens_only_its_months(spark, warehouse):
     times = [f"2025-{month:02}-{day:02} 00:00" for day in (30, 1, 15) for month in (9, 10, 11)]
     events = [event(time, user_id=user_id) for time in times for user_id in range(20)]
