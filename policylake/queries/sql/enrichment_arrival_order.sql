@@ -8,7 +8,7 @@ WITH first_arrivals AS (
   SELECT product_type, CASE WHEN product_at IS NULL THEN 'no_product'
       WHEN product_at > event_at AND product_at > order_at THEN 'product'
       WHEN order_at > event_at THEN 'financial' ELSE 'event' END AS last_side,
-    floor(epoch(greatest(event_at, order_at, product_at) - least(event_at, order_at, product_at)))::BIGINT AS wait
+    floor(0.000001 * epoch_us(greatest(event_at, order_at, product_at) - least(event_at, order_at, product_at)))::BIGINT AS wait
   FROM parts
 )
 SELECT product_type, last_side, count(*) AS purchases, avg(wait) AS avg_wait_seconds, max(wait) AS max_wait_seconds

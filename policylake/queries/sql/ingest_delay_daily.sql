@@ -4,7 +4,7 @@ WITH arrivals AS (
   UNION ALL SELECT topic, event_time, created_at FROM source_rows
 ), days AS (
   SELECT stage, event_time::DATE AS event_day, count(*) AS row_count,
-    list_sort(list(floor(epoch(arrived_at - event_time))::BIGINT)) AS delays
+    list_sort(list(floor(0.000001 * epoch_us(arrived_at - event_time))::BIGINT)) AS delays
   FROM arrivals GROUP BY ALL
 )
 SELECT stage, event_day, row_count, delays[(50 * row_count + 99) // 100] AS p50_seconds,

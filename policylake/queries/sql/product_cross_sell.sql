@@ -4,5 +4,5 @@ WITH starts AS (
 )
 SELECT a.product_type AS first_product, b.product_type AS next_product, count(*) AS user_count,
   max(a.starters) AS first_product_users, count(*) / max(a.starters) AS cross_sell_rate,
-  avg(floor(epoch(b.started_at - a.started_at))) AS avg_seconds_between
+  avg(floor(0.000001 * epoch_us(b.started_at - a.started_at))) AS avg_seconds_between
 FROM starts a JOIN starts b ON b.user_id = a.user_id AND b.started_at > a.started_at GROUP BY ALL

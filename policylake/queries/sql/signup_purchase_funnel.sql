@@ -13,7 +13,7 @@ WITH signups AS (
 )
 SELECT city, device_type, count(*) AS signed_up, count(quote_at) AS quoted,
   count(click_at) AS clicked, count(purchase_at) AS purchased,
-  avg(floor(epoch(purchase_at - signup_at))) AS avg_seconds_to_purchase
+  avg(floor(0.000001 * epoch_us(purchase_at - signup_at))) AS avg_seconds_to_purchase
 FROM signups
 LEFT JOIN quotes USING (user_id) LEFT JOIN clicks USING (user_id)
 LEFT JOIN purchases USING (user_id) LEFT JOIN users USING (user_id)

@@ -110,7 +110,8 @@ def work_folder(spark: SparkSession) -> Location:
 def snapshot(rows: DataFrame) -> DataFrame:
     """Compute rows once into shared storage, where the loss of an executor cannot touch them."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # As new columns: Spark can fail to join a checkpoint to the rows whose columns it shares.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 @contextmanager

@@ -9,9 +9,10 @@ from policylake.quality.history import expire_results
 from policylake.quality.suite import DECLARATION, Subjects, read_checks, record_results, run_checks
 from policylake.queries import quality
 from policylake.queries.dates import AS_OF
-from policylake.session import small_frame
+from policylake.session import session_settings, small_frame
 from tests.support import add_rows, data_files, financial, frame, moment, sql_rows, tuples
 
+RESULT_COLUMNS = ("check_name", "check_type", "severity", "status", "check_value")
 ALL_RESULTS = """
 SELECT check_name, check_type, coalesce(severity, 'info'), coalesce(status, 'error'), value
 FROM dq_checks LEFT JOIN (
@@ -42,13 +43,19 @@ def run(spark, inbox):
 @pytest.mark.parametrize("data", ["usual", "awkward", "empty"])
 def test_the_suite_gives_and_prints_each_checks_own_result(spark, folders, data, capsys):
     results = quality.quality_suite_run(spark, folders[data])
-    columns = ("check_name", "check_type", "severity", "status", "check_value")
-    assert tuples(results, *columns) == tuples(sql_rows(folders[data], ALL_RESULTS))
+    assert tuples(results, *RESULT_COLUMNS) == tuples(sql_rows(folders[data], ALL_RESULTS))
     printed = map(json.loads, capsys.readouterr().out.splitlines())
     assert sorted((line["check_name"],) for line in printed) == tuples(results, "check_name")
     assert results.drop("check_value").dropna().count() == results.count()
 
 
+def test_the_suite_needs_neither_broadcasts_nor_adaptive_execution(spark, folders):
+    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, plain):
+        results = tuples(quality.quality_suite_run(spark, folders["awkward"]), *RESULT_COLUMNS)
+    assert results == tuples(sql_rows(folders["awkward"], ALL_RESULTS))
+
+
 def test_results_say_what_was_expected(run):
     assert run(
         "expected",
