@@ -12,6 +12,7 @@ from policylake.storage import snapshot
 HOT_SHARE = 0.002
 SALTS = 256
 MAX_LISTED_IDS = 1000
+MAX_BROADCAST_IDS = 500_000
 
 
 def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -57,6 +58,13 @@ def having_key(facts: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFram
     return lookup(facts, keys.select(*on).distinct(), on, "left_semi")
 
 
+def narrow_to_batch(table: DataFrame, batch: DataFrame, ids: str, batch_rows: int) -> DataFrame:
+    """Spare a large table the shuffle of a join with a small batch: keep only the batch's ids."""
+    if batch_rows > MAX_BROADCAST_IDS or fits_broadcast(table):
+        return table
+    return table.join(F.broadcast(batch.select(ids)), ids, "left_semi")
+
+
 class TouchedKeys:
     """The few distinct keys that a batch touches, for finding their rows in a long history.
 
@@ -87,6 +95,10 @@ class TouchedKeys:
         keys = F.broadcast(self.rows) if self.is_small else self.rows
         return lookup(history.where(self.scan_filter), keys, self.on, how)
 
+    def narrow(self, history: DataFrame) -> DataFrame:
+        """At least the rows that find gives, as few as can be had without a shuffle."""
+        return self.find(history) if self.is_small else history.where(self.scan_filter)
+
 
 def _key_hash(facts: DataFrame, on: Sequence[str]) -> str:
     """SQL for the column _key_hash. Equal keys hash alike even if their types differ in width."""

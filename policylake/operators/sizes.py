@@ -1,6 +1,9 @@
-"""Decisions that depend on how large a DataFrame is, taken without running it."""
+"""How large a DataFrame is, and how to share its rows out evenly among tasks."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Spark gives a task at least this much of a file, which can be 100,000 compressed messages.
 LEAST_SPLIT_BYTES = 4 * 2**20
@@ -22,6 +25,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= broadcast_limit(rows)
 
 
+def in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Give each task one range of the order, even if most rows are equal in it.
+
+    Equal rows are told apart by the task that they come from. Unlike a random number, that is the
+    same when a task has to run again.
+    """
+    marked = rows.withColumn("_source", F.spark_partition_id())
+    return marked.repartitionByRange(*order, "_source").drop("_source")
+
+
 def spread_if_small(rows: DataFrame, by: str) -> DataFrame:
     """Before costly work on each row, share out an input whose few splits would leave cores idle.
 

@@ -87,7 +87,7 @@ def widen_purchases(
     """
     own = purchases.columns
     matched = match_orders(purchases, orders.select(*PURCHASE_KEY, *_FROM_ORDER), match).selectExpr(
-        *own, *(f"`order`.{name}" for name in _FROM_ORDER)
+        *own, *(f"`order`.{name}" for name in _FROM_ORDER), "`order`.event_time AS order_time"
     )
     details = products.selectExpr(
         *ORDER_KEY,
@@ -100,6 +100,7 @@ def widen_purchases(
     return lookup(matched, details, ORDER_KEY).selectExpr(
         *own,
         *_FROM_ORDER,
+        "order_time",
         "insurer",
         *(
             f"coalesce({product}_{name}, {BLANKS[kind]}) AS {product}_{name}"

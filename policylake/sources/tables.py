@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from policylake.functions.times import at, month_of, utc_now, within
+from policylake.operators.sizes import in_ranges
 from policylake.operators.versions import first_by_key
 from policylake.schemas import TIME, Columns, ddl
 from policylake.session import small_frame
@@ -211,8 +212,7 @@ class StoredTable:
             rows = rows.withColumn(folders.name, folders.of(F.col(folders.column)))
             order.insert(0, folders.name)
         if bulk and self.spec.sort_by:
-            # Ranges share a busy month out among many tasks; hashing the month would not.
-            rows = rows.repartitionByRange(*order)
+            rows = in_ranges(rows, order)
         writer = (rows.sortWithinPartitions(*order) if order else rows).write
         if self.spec.bloom_filter_on:
             writer = writer.options(**_bloom_filter_options(self.spec.bloom_filter_on))

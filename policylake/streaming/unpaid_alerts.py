@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from policylake.functions.times import HOUR, at, floor_time, seconds
-from policylake.operators.joins import lookup
+from policylake.operators.joins import lookup, narrow_to_batch
 from policylake.plans.events import is_purchase
 from policylake.plans.orders import stack
 from policylake.schemas import EVENT, PURCHASE_KEY, SESSION_KEY, TIME
@@ -83,8 +83,8 @@ class UnpaidPurchaseAlerts:
 
     def _raise_alerts(self, due: DataFrame) -> None:
         """Alert the due purchases that no financial row covers, unless that has been done."""
-        first, last = due.agg(F.min("deadline"), F.max("deadline")).first()
-        if first is None:
+        count, first, last = due.agg(F.count("*"), F.min("deadline"), F.max("deadline")).first()
+        if not count:
             return
         margin = timedelta(hours=3)
         start = first - margin if first - datetime.min > margin else None
@@ -93,7 +93,7 @@ class UnpaidPurchaseAlerts:
         # row can be, and of the hour after only the first.
         step = F.explode(F.array(*(seconds(HOUR * hours) for hours in (-1, 0, 1))))
         neighbours = (
-            self._payments.read(start, end)
+            narrow_to_batch(self._payments.read(start, end), due, "user_id", count)
             .withColumn("step", step)
             .groupBy(*SESSION_KEY, (F.col("hour") + F.col("step")).alias("purchase_hour"))
             .agg(

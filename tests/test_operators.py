@@ -18,7 +18,7 @@ from policylake.operators.running import (
     running_max,
     running_sum,
 )
-from policylake.operators.sizes import spread_if_small
+from policylake.operators.sizes import in_ranges, spread_if_small
 from policylake.operators.versions import (
     compare_by_key,
     earliest_by_key,
@@ -141,6 +141,12 @@ def test_only_inputs_of_middling_size_are_spread(spark, monkeypatch, count, task
     assert spread_if_small(rows, "id").rdd.getNumPartitions() == tasks
 
 
+def test_ranges_share_out_equal_rows(spark):
+    copies = spark.range(0, 80_000, 1, 16).selectExpr("'same' AS key")
+    with session_settings(spark, AS_IF_LARGE):
+        assert largest_task_share(in_ranges(copies, ["key"])) <= 0.25
+
+
 def test_components_of_a_long_chain_a_hub_and_loose_links(spark):
     chain = random.Random(0).sample(range(-1000, 1000), 300)
     groups = [chain, list(range(5000, 5400)), [2**63 - 1, -(2**63)]]

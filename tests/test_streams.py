@@ -172,6 +172,21 @@ def test_an_order_booked_elsewhere_withdraws_only_its_wide_row(inbox, warehouse)
     assert wide == [(2, 2, 0), (3, 9, 1)]
 
 
+def test_news_of_a_busy_session_rewrites_only_the_rows_that_it_can_change(inbox, warehouse):
+    parts = PurchaseParts.in_dataset(inbox, lambda: inbox["users"])
+    add_rows(inbox.folder.path, "user_events", [event(f"1{n}:00") for n in range(4)])
+
+    def deliver(*orders: dict) -> list[tuple]:
+        add_rows(inbox.folder.path, "financial_order", orders)
+        run_service([start_purchase_convergence(parts, warehouse)])
+        rows = tuples(warehouse.purchases.current(), "event_time", "financial_id", "batch_no")
+        return [row[1:] for row in rows]
+
+    assert deliver(financial(5, "10:00"), financial(9, "11:00")) == [(5, 0), (9, 0), (5, 0), (5, 0)]
+    assert deliver(financial(7, "12:00")) == [(5, 0), (9, 0), (7, 1), (5, 0)]
+    assert deliver(financial(2, "20:00")) == [(5, 0), (9, 0), (7, 1), (2, 2)]
+
+
 def test_pairing_resumes_and_releases_its_state(awkward, warehouse, assert_as_stated):
     inbox, held = warehouse.dataset("inbox"), []
     tables = {name: awkward[name] for name in ("user_events", "financial_order")}
