@@ -5,184 +5,24 @@ import json
 import logging
 import time
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
-from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from policylake import commands
 from policylake.deployment import Deployment, NotConfigured, read_settings
-from policylake.functions.times import as_utc, utc_now
-from policylake.jobs import derived_orders, event_files, event_log, mirror_repair, rollup, users
-from policylake.plans.csv_feeds import EVENTS_FEED, USERS_FEED
-from policylake.plans.events import is_purchase
-from policylake.quality import history, schema_checks, suite
+from policylake.functions.times import as_utc
+from policylake.jobs import event_files
+from policylake.quality import history, suite
 from policylake.queries.catalog import entry_points
-from policylake.schemas import EVENT_TOPIC, FINANCIAL_TOPIC
+from policylake.schemas import EVENT_TOPIC
 from policylake.session import build_session
-from policylake.sources.broker import Intake, MessageRange, Offsets, StartingOffsets
-from policylake.sources.csv_files import read_csv_lines
-from policylake.sources.tables import VersionedTable
-from policylake.streaming.convergence import PurchaseParts, load_purchases
-from policylake.streaming.critical_alerts import start_critical_alerts
+from policylake.sources.broker import Offsets, StartingOffsets
 from policylake.streaming.rollup import LATENESS, WINDOW
-from policylake.streaming.runtime import TRIGGER_INTERVAL, Pace, run_service
-from policylake.streaming.services import Services
-from policylake.warehouse import EVENT_LOG
+from policylake.streaming.runtime import TRIGGER_INTERVAL
 
-Arguments = argparse.Namespace
-Command = Callable[[Deployment, Arguments], int | None]
-
-
-def load_users(site: Deployment, args: Arguments) -> None:
-    """Replace the users by the valid lines of their CSV export."""
-    lines = read_csv_lines(site.spark, args.source, USERS_FEED)
-    _report(users.refresh_users(lines, site.users_table, site.warehouse.refused_lines))
-
-
-def publish_events(site: Deployment, args: Arguments) -> None:
-    """Send the valid lines of event CSV files as messages keyed by user."""
-    lines = read_csv_lines(site.spark, args.source, EVENTS_FEED)
-    _report(
-        event_files.publish_event_files(
-            lines, site.messages, site.warehouse.refused_lines, args.topic, args.partitions
-        )
-    )
-
-
-def derive_orders(site: Deployment, args: Arguments) -> None:
-    """Replace the five order tables by orders derived from the purchases in event CSV files."""
-    lines = read_csv_lines(site.spark, args.source, EVENTS_FEED)
-    _report(derived_orders.derive_orders(lines, site.order_tables, site.warehouse.refused_lines))
-
-
-def first_load(site: Deployment, args: Arguments) -> None:
-    """Fill a new installation from the users export and the event files, through every stage."""
-    export = read_csv_lines(site.spark, args.users, USERS_FEED)
-    events = read_csv_lines(site.spark, args.events, EVENTS_FEED)
-    _report(site.fill_from_files(export.unionByName(events)))
-
-
-def publish_changes(site: Deployment, args: Arguments) -> int:
-    """Send the order tables' new rows to their topics. Exits with 1 if a table's ids restarted."""
-    report = site.publish_changes(args.recover)
-    _report(report)
-    return int(bool(report["restarted"]))
-
-
-def ingest(site: Deployment, args: Arguments) -> None:
-    """Stream event messages into the event log and the revenue rollup."""
-    _services(site, args, window=args.window, lateness=args.lateness).run_ingest()
-
-
-def mirror(site: Deployment, args: Arguments) -> None:
-    """Stream the five order topics into their mirrors."""
-    _services(site, args).run_mirrors()
-
-
-def converge(site: Deployment, args: Arguments) -> None:
-    """Keep the wide purchase table up to date from event log and mirrors."""
-    site.services(pace=_pace(args), match=args.match).run_convergence()
-
-
-def stream_all(site: Deployment, args: Arguments) -> None:
-    """Run event log, rollup, mirrors and the wide purchase table as one service."""
-    options = {"window": args.window, "lateness": args.lateness, "match": args.match}
-    _services(site, args, **options).run_purchases(with_rollup=True)
-
-
-def alert(site: Deployment, args: Arguments) -> None:
-    """Stream check results into alerts on critical checks."""
-    warehouse, pace = site.warehouse, _pace(args)
-    run_service([start_critical_alerts(warehouse.check_results.tail(), warehouse, pace)], pace)
-
-
-def backfill(site: Deployment, args: Arguments) -> None:
-    """Replay a range of the event topic into an event log."""
-    warehouse = site.warehouse
-    log = VersionedTable(warehouse.root / args.target_table, EVENT_LOG)
-    stretch = MessageRange(args.start_offsets, args.end_offsets, args.start_time, args.end_time)
-    quarantine = warehouse.quarantine("backfill")
-    report = event_log.backfill(
-        site.messages, stretch, site.users(), log, quarantine, args.topic, args.event_times
-    )
-    if args.repair_rollup and report.rows_written:
-        rollup.repair_rollup(log, report.run_no, warehouse.revenue_hourly)
-    _report(asdict(report))
-
-
-def import_events(site: Deployment, args: Arguments) -> None:
-    """Load the data folder's stored events into the event log."""
-    event_log.import_events(site.data["user_events"], site.users(), site.warehouse.event_log)
-
-
-def reenrich(site: Deployment, args: Arguments) -> None:
-    """Give the logged events of a time range the present users' attributes."""
-    event_log.reenrich(site.warehouse.event_log, site.users(), args.start, args.end)
-
-
-def rebuild_purchases(site: Deployment, args: Arguments) -> None:
-    """Replace the wide purchase table by a load of all history."""
-    warehouse = site.warehouse
-    load_purchases(PurchaseParts.in_warehouse(warehouse), warehouse, args.match)
-
-
-def rebuild_rollup(site: Deployment, args: Arguments) -> None:
-    """Replace the revenue rollup by that of the event log."""
-    warehouse = site.warehouse
-    purchases = warehouse.event_log.current().where(is_purchase())
-    rollup.rebuild_rollup(purchases, warehouse.revenue_hourly)
-
-
-def repair_mirror(site: Deployment, args: Arguments) -> None:
-    """Merge the financial table's inserts, updates and deletes into its mirror."""
-    target = site.warehouse.mirrors[FINANCIAL_TOPIC]
-    actions = mirror_repair.repair_mirror(site.orders(FINANCIAL_TOPIC), target)
-    _report(dict(actions.groupBy("merge_action").count().collect()))
-
-
-def compact(site: Deployment, args: Arguments) -> None:
-    """Rewrite a versioned table without its superseded rows."""
-    table = site.warehouse.named_tables().get(args.table)
-    if not isinstance(table, VersionedTable):
-        raise NotConfigured(f"there is no versioned table named {args.table}")
-    table.compact(args.months)
-
-
-def check(site: Deployment, args: Arguments) -> int:
-    """Run the declared checks once. Exits with 1 if a critical one fails or errs."""
-    checks, results = suite.read_checks(site.spark, args.checks), site.warehouse.check_results
-    if args.bootstrap_schemas:
-        schema_checks.schema_pins(checks, site.subjects().stored)
-        return 0
-    now = args.now or utc_now()
-    if args.only_due:
-        due = history.due_checks(checks, results.read(), now).where("is_due")
-        checks = checks.join(due, "check_name", "left_semi")
-    outcomes = suite.run_checks(checks, site.subjects(), now)
-    suite.record_results(outcomes, results)
-    alarming = outcomes.where("severity = 'critical' AND status IN ('fail', 'error')")
-    return int(not alarming.isEmpty())
-
-
-def expire_results(site: Deployment, args: Arguments) -> None:
-    """Drop old check results."""
-    retention = timedelta(days=args.days)
-    history.expire_results(site.warehouse.check_results, args.now or utc_now(), retention)
-
-
-def query(site: Deployment, args: Arguments) -> None:
-    """Run a named query over the data folder, or list them all."""
-    if args.name is None:
-        for name, function in entry_points().items():
-            print(f"{name}: {function.__doc__}")
-        return
-    result = entry_points()[args.name](site.spark, site.data.folder.path)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=False)
+Command = Callable[[Deployment, argparse.Namespace], int | None]
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -192,35 +32,37 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--warehouse", help="the folder of the stored tables")
     parser.add_argument("--data", help="a folder of input tables in Parquet")
     parser.add_argument("--archive", help="a folder of messages, in the place of a broker")
-    commands = parser.add_subparsers(required=True, metavar="command")
+    subparsers = parser.add_subparsers(required=True, metavar="command")
 
     def add(run: Command, *shared: Callable) -> argparse.ArgumentParser:
         name = run.__name__.replace("_", "-")
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run, every=None)
         for add_options in shared:
             add_options(command)
         return command
 
-    add(load_users, _source_option)
-    command = add(publish_events, _source_option)
+    add(commands.load_users, _source_option)
+    command = add(commands.publish_events, _source_option)
     command.add_argument("--topic", default=EVENT_TOPIC)
     command.add_argument("--partitions", type=int, default=event_files.EVENT_PARTITIONS)
-    add(derive_orders, _source_option)
-    command = add(first_load)
+    add(commands.derive_orders, _source_option)
+    command = add(commands.first_load)
     command.add_argument("users", help="the users export")
     command.add_argument("events", help="the event files")
-    add(publish_changes, _repeat_option).add_argument(
+    add(commands.publish_changes, _repeat_option).add_argument(
         "--recover", action="store_true", help="take the cursors from what the topics hold"
     )
 
-    add(ingest, _pace_options, _intake_options, _window_options)
-    add(mirror, _pace_options, _intake_options)
-    add(converge, _pace_options, _match_option)
-    add(stream_all, _pace_options, _intake_options, _window_options, _match_option)
-    add(alert, _pace_options)
+    add(commands.ingest, _pace_options, _intake_options, _window_options)
+    add(commands.mirror, _pace_options, _intake_options)
+    add(commands.converge, _pace_options, _match_option)
+    add(commands.stream_all, _pace_options, _intake_options, _window_options, _match_option)
+    add(commands.alert, _pace_options)
+    add(commands.alert_unpaid, _pace_options)
+    add(commands.pair_orders, _pace_options)
 
-    command = add(backfill)
+    command = add(commands.backfill)
     command.add_argument("--topic", default=EVENT_TOPIC)
     command.add_argument("--target-table", default="event_log")
     command.add_argument("--repair-rollup", action="store_true")
@@ -236,27 +78,29 @@ def build_parser() -> argparse.ArgumentParser:
         )
         either.add_argument(f"--{end}-time", type=as_utc, help="a send time, not a business time")
 
-    add(import_events)
-    command = add(reenrich)
+    add(commands.import_events)
+    command = add(commands.reenrich)
     command.add_argument("start", type=as_utc)
     command.add_argument("end", type=as_utc, help="excluded")
-    add(rebuild_purchases, _match_option)
-    add(rebuild_rollup)
-    add(repair_mirror)
-    command = add(compact)
+    add(commands.rebuild_purchases, _match_option)
+    add(commands.rebuild_rollup)
+    add(commands.repair_mirror)
+    command = add(commands.compact)
     command.add_argument("table")
     command.add_argument("--months", type=int, nargs="+", metavar="yyyyMM")
+    add(commands.lay_out)
+    add(commands.export_for_analysts).add_argument("target", help="a folder")
 
-    command = add(check, _now_option, _repeat_option)
+    command = add(commands.check, _now_option, _repeat_option)
     command.add_argument("--checks", type=Path, default=suite.WAREHOUSE_CHECKS, help="a TOML file")
     command.add_argument("--only-due", action="store_true", help="respect each check's interval")
     command.add_argument(
         "--bootstrap-schemas", action="store_true", help="only print the digests to pin"
     )
-    command = add(expire_results, _now_option)
+    command = add(commands.expire_results, _now_option)
     command.add_argument("--days", type=int, default=history.RETENTION.days)
 
-    command = add(query)
+    command = add(commands.query)
     command.add_argument("name", nargs="?", choices=list(entry_points()), metavar="name")
     command.add_argument("--output", help="a new folder for the whole result, as Parquet")
     return parser
@@ -330,16 +174,3 @@ def _starting_offsets(text: str) -> StartingOffsets:
     if text in ("earliest", "latest"):
         return text
     return {topic: _offsets(offsets) for topic, offsets in json.loads(text).items()}
-
-
-def _pace(args: Arguments) -> Pace:
-    return Pace(None if args.catch_up else args.interval, args.state_partitions)
-
-
-def _services(site: Deployment, args: Arguments, **options: str) -> Services:
-    intake = Intake(args.starting_offsets, args.intake_limit)
-    return site.services(pace=_pace(args), intake=intake, **options)
-
-
-def _report(counts: dict) -> None:
-    print(json.dumps(counts))

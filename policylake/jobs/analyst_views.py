@@ -1,16 +1,19 @@
 """What analysts may see: three tables, merged to their current rows and without payment details.
 
-The views decide what is published. Keeping analysts away from the files behind them is a matter
-of the storage's permissions.
+Views serve those who share a session with the warehouse. Where analysts must be kept away from the
+files behind the views, export the tables to a folder of their own and grant only that.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from policylake.plans.purchases import WIDE_PURCHASE
 from policylake.plans.revenue import ROLLUP
 from policylake.schemas import ENRICHED_EVENT
+from policylake.sources.tables import StoredTable
+from policylake.storage import Location
 from policylake.warehouse import Warehouse
 
 VIEW_PREFIX = "analyst_"
@@ -37,3 +40,12 @@ def publish_analyst_views(warehouse: Warehouse) -> list[str]:
     for table in ANALYST_COLUMNS:
         analyst_view(warehouse, table).createOrReplaceTempView(VIEW_PREFIX + table)
     return [VIEW_PREFIX + table for table in ANALYST_COLUMNS]
+
+
+def export_analyst_tables(warehouse: Warehouse, target: Location) -> None:
+    """Store the views as plain Parquet tables, each laid out like the table behind it."""
+    for table in ANALYST_COLUMNS:
+        rows = analyst_view(warehouse, table)
+        layout = warehouse.named_tables()[table].spec
+        spec = replace(layout, columns=dict(rows.dtypes), key=(), version=())
+        StoredTable(target / table, spec).replace(rows)

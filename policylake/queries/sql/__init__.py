@@ -2,6 +2,7 @@
 
 Each file is named after its entry point and reads the input tables by their names. It may also
 read the definitions in shared/ as if they were tables. The tests compare Spark's rows with these.
+Where a result is partly open, as that of a model or a sketch, a definition states the fixed part.
 """
 
 import re

@@ -1,5 +1,6 @@
 WITH positions AS (
-  SELECT partition_id, max(committed_offset) FILTER (consumer_group = 'standby_loader') AS start_offset,
+  SELECT partition_id, max(committed_offset) FILTER (consumer_group = 'standby_loader')
+    AS start_offset,
     max(committed_offset) FILTER (consumer_group = 'rollup_writer') AS end_offset
   FROM last_commits WHERE topic = 'user_events' AND committed_offset >= 0 GROUP BY ALL
 )

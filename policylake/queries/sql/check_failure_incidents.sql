@@ -5,5 +5,6 @@ WITH runs AS (
   FROM runs WINDOW in_order AS (PARTITION BY check_name ORDER BY ts)
 )
 SELECT check_name, min(ts) AS started_at, max(ts) AS last_bad_at, count(*) AS bad_runs,
-  last(next_ts ORDER BY ts) AS resolved_at, floor(0.000001 * epoch_us(resolved_at - started_at))::BIGINT AS open_seconds
+  last(next_ts ORDER BY ts) AS resolved_at,
+    floor(0.000001 * epoch_us(resolved_at - started_at))::BIGINT AS open_seconds
 FROM series WHERE bad GROUP BY check_name, series_no

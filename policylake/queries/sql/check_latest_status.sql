@@ -1,5 +1,6 @@
 WITH runs AS (
-  SELECT check_name, ts, CASE WHEN bool_or(status = 'error') THEN 'error' WHEN bool_or(status = 'fail') THEN 'fail'
+  SELECT check_name, ts, CASE WHEN bool_or(status = 'error') THEN 'error'
+    WHEN bool_or(status = 'fail') THEN 'fail'
     WHEN bool_or(status = 'warn') THEN 'warn' ELSE min(status) END AS outcome
   FROM dq_results GROUP BY ALL
 ), passed AS (

@@ -1,5 +1,6 @@
 WITH commits AS (
-  SELECT consumer_group, topic, partition_id, committed_at, greatest(max(committed_offset), 0) AS read_position
+  SELECT consumer_group, topic, partition_id, committed_at,
+    greatest(max(committed_offset), 0) AS read_position
   FROM offset_commits GROUP BY ALL
 ), measured AS (
   SELECT c.*, coalesce(max(msg_offset) + 1, 0) AS high_offset

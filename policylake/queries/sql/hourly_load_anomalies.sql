@@ -1,5 +1,6 @@
 WITH counts AS (
-  SELECT date_trunc('hour', ingested_at) AS counted_hour, count(*) AS n FROM user_events GROUP BY ALL
+  SELECT date_trunc('hour', ingested_at) AS counted_hour, count(*) AS n FROM user_events
+  GROUP BY ALL
 ), hours AS (
   SELECT DISTINCT counted_hour + to_days(unnest(range(8))::INTEGER) AS hour_start FROM counts
 ), weeks AS (

@@ -8,6 +8,7 @@ WITH arrivals AS (
   FROM arrivals GROUP BY ALL
 )
 SELECT stage, event_day, row_count, delays[(50 * row_count + 99) // 100] AS p50_seconds,
-  delays[(95 * row_count + 99) // 100] AS p95_seconds, delays[(99 * row_count + 99) // 100] AS p99_seconds,
+  delays[(95 * row_count + 99) // 100] AS p95_seconds,
+    delays[(99 * row_count + 99) // 100] AS p99_seconds,
   delays[row_count] AS max_seconds, len([delay FOR delay IN delays IF delay > 300]) AS over_target
 FROM days

@@ -7,5 +7,6 @@ WITH arrivals AS (
     OVER (PARTITION BY stage ORDER BY silent_from) AS silent_until
   FROM arrivals WHERE silent_from < '2025-11-09'
 )
-SELECT *, floor(0.000001 * epoch_us(silent_until - silent_from))::BIGINT AS silent_seconds, silent_until = '2025-11-09' AS ongoing
+SELECT *, floor(0.000001 * epoch_us(silent_until - silent_from))::BIGINT AS silent_seconds,
+  silent_until = '2025-11-09' AS ongoing
 FROM pauses WHERE epoch(silent_until - silent_from) > 300

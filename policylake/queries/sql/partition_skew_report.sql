@@ -1,5 +1,6 @@
 WITH partitions AS (
-  SELECT topic, partition_id, count(*) AS messages, coalesce(sum(strlen(payload)), 0)::BIGINT AS payload_bytes,
+  SELECT topic, partition_id, count(*) AS messages,
+    coalesce(sum(strlen(payload)), 0)::BIGINT AS payload_bytes,
     count(*) - count(msg_key) AS null_keys, count(DISTINCT msg_key) AS distinct_keys
   FROM topic_messages GROUP BY ALL
 ), heaviest AS (

@@ -1,4 +1,5 @@
-SELECT (year(event_time) * 100 + month(event_time))::INTEGER AS event_month, product_type, payment_method,
+SELECT (year(event_time) * 100 + month(event_time))::INTEGER AS event_month, product_type,
+  payment_method,
   count(*) AS order_count, count(*) FILTER (attempts > 1) AS retried_orders,
   sum(discount_amount)::BIGINT AS total_discount, sum(tax_amount)::BIGINT AS total_tax,
   sum(final_amount)::BIGINT AS total_billed,

@@ -1,5 +1,6 @@
 WITH starts AS (
-  SELECT user_id, product_type, min(event_time) AS started_at, count(*) OVER (PARTITION BY product_type) AS starters
+  SELECT user_id, product_type, min(event_time) AS started_at,
+    count(*) OVER (PARTITION BY product_type) AS starters
   FROM current_orders WHERE payment_status = 'paid' GROUP BY user_id, product_type
 )
 SELECT a.product_type AS first_product, b.product_type AS next_product, count(*) AS user_count,

@@ -6,7 +6,8 @@ SELECT product_type, order_id, user_id, session_id, event_time, s['insurer'] AS
   if(product_type = 'body', s['vehicle_make'], NULL) AS vehicle_make,
   if(product_type = 'body', s['vehicle_model'], NULL) AS vehicle_model,
   if(product_type = 'body', n['vehicle_year'], NULL)::INTEGER AS vehicle_year,
-  if(product_type = 'body', n['has_natural_disaster_cover'], NULL)::INTEGER AS has_natural_disaster_cover,
+  if(product_type = 'body', n['has_natural_disaster_cover'], NULL)::INTEGER
+    AS has_natural_disaster_cover,
   if(product_type = 'medical', s['plan_tier'], NULL) AS plan_tier,
   if(product_type = 'medical', n['num_insured'], NULL)::INTEGER AS num_insured,
   if(product_type = 'medical', n['has_dental'], NULL)::INTEGER AS has_dental,

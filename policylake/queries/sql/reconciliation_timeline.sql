@@ -13,7 +13,8 @@ WITH versions AS (
 ), in_mirror AS (
   SELECT checked_at, count(record_time) AS mirror_rows,
     coalesce(sum(premium_amount), 0)::DECIMAL(38, 0) AS mirror_premium
-  FROM slots LEFT JOIN versions ON record_time < checked_at AND replaced_at >= checked_at GROUP BY ALL
+  FROM slots LEFT JOIN versions ON record_time < checked_at AND replaced_at >= checked_at
+  GROUP BY ALL
 )
 SELECT checked_at, source_rows, mirror_rows, source_premium, mirror_premium,
   if(source_rows = mirror_rows AND source_premium = mirror_premium, 'pass', 'fail') AS status

@@ -1,7 +1,8 @@
 WITH states AS (
   SELECT false AS is_new, event_time, user_id, channel, premium_amount FROM current_purchases
   UNION ALL SELECT true, event_time, user_id, channel, premium_amount
-  FROM current_purchases ANTI JOIN replayed_events USING (event_time, user_id, session_id, event_type)
+  FROM current_purchases ANTI JOIN replayed_events
+    USING (event_time, user_id, session_id, event_type)
   UNION ALL SELECT true, event_time, user_id, channel, premium_amount
   FROM replayed_events WHERE event_type = 'purchase'
 ), totals AS (
@@ -12,6 +13,7 @@ WITH states AS (
   FROM states LEFT JOIN users USING (user_id) GROUP BY ALL
 )
 SELECT window_start, channel, city,
-  CASE WHEN old_count = 0 THEN 'insert' WHEN new_count = 0 THEN 'delete' ELSE 'update' END AS merge_action,
+  CASE WHEN old_count = 0 THEN 'insert' WHEN new_count = 0 THEN 'delete'
+    ELSE 'update' END AS merge_action,
   old_count, new_count, old_premium, new_premium
 FROM totals WHERE old_count <> new_count OR old_premium <> new_premium

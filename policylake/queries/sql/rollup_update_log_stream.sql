@@ -9,5 +9,6 @@ WITH delivered AS (
 )
 SELECT DISTINCT delivery_no, window_start, channel, city,
   (count(*) OVER so_far)::INTEGER AS purchase_count,
-  (sum(premium_amount) OVER so_far)::BIGINT AS total_premium, avg(premium_amount) OVER so_far AS avg_premium
+  (sum(premium_amount) OVER so_far)::BIGINT AS total_premium,
+    avg(premium_amount) OVER so_far AS avg_premium
 FROM accepted WINDOW so_far AS (PARTITION BY window_start, channel, city ORDER BY delivery_no)

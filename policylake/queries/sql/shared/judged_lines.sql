@@ -7,7 +7,8 @@ SELECT *, CASE
         OR try_cast(f[2] AS DATE) IS NULL THEN 'signup_date'
       WHEN length(f[3]) > 64 THEN 'city'
       WHEN length(f[4]) > 32 THEN 'device_type' END
-    WHEN NOT regexp_full_match(f[1], '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d') OR f[1] < '0001'
+    WHEN NOT regexp_full_match(f[1], '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d')
+      OR f[1] < '0001'
       OR try_cast(f[1] AS TIMESTAMP) IS NULL THEN 'event_time'
     WHEN n[2] IS NULL THEN 'user_id'
     WHEN n[6] IS NULL AND f[6] <> '' THEN 'premium_amount'

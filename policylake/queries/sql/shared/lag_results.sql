@@ -8,7 +8,8 @@ FROM (
   SELECT check_name, topic, consumer_group, max_lag, sum(next_offset) AS high,
     sum(greatest(committed_offset, 0)) AS done
   FROM dq_checks
-  LEFT JOIN (SELECT topic, partition_id, max(msg_offset) + 1 AS next_offset FROM topic_messages GROUP BY ALL)
+  LEFT JOIN (SELECT topic, partition_id, max(msg_offset) + 1 AS next_offset FROM topic_messages
+    GROUP BY ALL)
     USING (topic)
   LEFT JOIN last_commits USING (consumer_group, topic, partition_id)
   WHERE check_type = 'kafka_lag' GROUP BY ALL

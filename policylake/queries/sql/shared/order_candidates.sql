@@ -4,4 +4,5 @@ SELECT p.*, o.* EXCLUDE (user_id, session_id, event_time, premium_amount),
   count(*) OVER (PARTITION BY p.event_time, p.user_id, p.session_id) AS candidates,
   row_number() OVER (PARTITION BY p.event_time, p.user_id, p.session_id
     ORDER BY o.event_time <> p.event_time, financial_id) AS candidate_rank
-FROM current_purchases p JOIN current_orders o ON o.user_id = p.user_id AND o.session_id = p.session_id
+FROM current_purchases p JOIN current_orders o ON o.user_id = p.user_id
+  AND o.session_id = p.session_id

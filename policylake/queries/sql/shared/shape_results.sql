@@ -1,7 +1,9 @@
 -- The outcome of each check on the fields of a topic's newest messages.
 WITH ranked AS (
-  SELECT topic, partition_id, msg_offset, CASE WHEN json_valid(o.payload) THEN json_keys(o.payload) END AS found,
-    row_number() OVER (PARTITION BY topic ORDER BY m.record_time DESC, partition_id DESC, msg_offset DESC) AS no
+  SELECT topic, partition_id, msg_offset, CASE WHEN json_valid(o.payload)
+    THEN json_keys(o.payload) END AS found,
+    row_number() OVER (PARTITION BY topic ORDER BY m.record_time DESC, partition_id DESC,
+      msg_offset DESC) AS no
   FROM topic_messages m LEFT JOIN json_objects o USING (topic, partition_id, msg_offset)
 ), judged AS (
   SELECT check_name, c.topic, no, partition_id || ':' || msg_offset AS place,

@@ -1,4 +1,5 @@
-SELECT cohort_month, date_diff('month', cohort_month, event_time::DATE)::INTEGER AS months_since, cohort_size,
+SELECT cohort_month, date_diff('month', cohort_month, event_time::DATE)::INTEGER AS months_since,
+  cohort_size,
   count(DISTINCT user_id) AS buyers, count(*) AS purchases,
   coalesce(sum(premium_amount), 0)::BIGINT AS total_premium, buyers / cohort_size AS buyer_share
 FROM current_purchases JOIN (

@@ -142,9 +142,9 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
-def sql_rows(folder: str, query: str) -> pa.Table:
-    """Run a query that may read the shared definitions."""
-    return run_sql(folder, with_definitions(query))
+def sql_rows(folder: str, name: str) -> pa.Table:
+    """The rows of an input table, or of one of the shared SQL definitions."""
+    return run_sql(folder, with_definitions(f"SELECT * FROM {name}"))
 
 
 def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:

@@ -5,8 +5,9 @@ import json
 import pytest
 
 from policylake.cli import main
-from policylake.deployment import read_settings
+from policylake.deployment import Deployment, read_settings
 from policylake.queries.catalog import entry_points
+from policylake.streaming.unpaid_alerts import UnpaidPurchaseAlerts
 from tests.support import tuples
 
 # Made-up files. The last line of the events is broken on purpose.
@@ -69,7 +70,7 @@ def test_from_files_to_checks_and_alerts(spark, run, tmp_path, warehouse):
     assert warehouse.check_results.read().isEmpty()
 
 
-def test_repairs_leave_a_sound_installation_as_it_is(run, tmp_path, warehouse):
+def test_repairs_and_copies_of_a_sound_installation(spark, run, tmp_path, warehouse):
     run("first-load", tmp_path / "users.csv", tmp_path / "events.csv")
     purchases = tuples(warehouse.purchases.contents())
     report = json.loads(*run("backfill", "--start-offsets=earliest", "--repair-rollup"))
@@ -86,6 +87,15 @@ def test_repairs_leave_a_sound_installation_as_it_is(run, tmp_path, warehouse):
     assert rollup(warehouse) == ROLLUP
     assert tuples(warehouse.purchases.contents()) == purchases and len(purchases) == 3
 
+    run("lay-out")
+    run("export-for-analysts", tmp_path / "analysts")
+    run("alert-unpaid", "--catch-up")
+    run("pair-orders", "--catch-up", "--state-partitions=1")
+    exported = spark.read.parquet(str(tmp_path / "analysts" / "purchases"))
+    assert exported.count() == 3 and "payment_method" not in exported.columns
+    assert spark.read.parquet((warehouse.root / "events_by_user").path).count() == 4
+    assert UnpaidPurchaseAlerts(warehouse).alerts.read().isEmpty()
+
 
 def test_queries_are_listed_and_run_by_name(spark, run, folders, tmp_path):
     assert len(run("query")) == len(entry_points())
@@ -107,6 +117,20 @@ def test_impossible_requests_end_with_a_usage_error(run, folders, arguments):
         run(f"--data={folders['empty']}", *arguments)
 
 
+def test_a_command_can_go_on_until_it_is_interrupted(run, monkeypatch):
+    polls = []
+
+    def poll(site, recover):
+        polls.append(recover)
+        if len(polls) == 3:
+            raise KeyboardInterrupt
+        return {"restarted": ["fire_order"]}
+
+    monkeypatch.setattr(Deployment, "publish_changes", poll)
+    with pytest.raises(KeyboardInterrupt):
+        run("publish-changes", "--every=0")
+
+
 def test_settings_take_values_from_the_environment(tmp_path, monkeypatch):
     # The password is made up for the test.
     monkeypatch.setenv("SHOP_PASSWORD", "made-up")

@@ -18,6 +18,7 @@ from policylake.reports.journeys import active_users, user_sketches
 from policylake.reports.orders import premium_quantiles
 from tests.support import (
     add_rows,
+    data_folder,
     event,
     event_json,
     financial,
@@ -36,11 +37,15 @@ def area_under_curve(scores: pd.Series, labels: pd.Series) -> float:
     return (scores.rank()[labels].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
+def events_per_hour(folder: str) -> Counter:
+    times = tuples(sql_rows(folder, "current_events"), "event_time")
+    return Counter(time.replace(minute=0, second=0, microsecond=0) for (time,) in times)
+
+
 @each_folder
 def test_active_users_are_close_to_the_exact_counts(spark, folders, data):
-    visits = tuples(
-        sql_rows(folders[data], "SELECT event_time::DATE, channel, user_id FROM user_events")
-    )
+    stored = tuples(sql_rows(folders[data], "user_events"), "event_time", "channel", "user_id")
+    visits = [(time.date(), channel, user_id) for time, channel, user_id in stored]
     sizes = Counter((day, channel) for day, channel, _ in visits)
     result = tuples(business.approx_active_users(spark, folders[data]))
     assert Counter({(day, channel): rows for day, channel, rows, *_ in result}) == sizes
@@ -64,9 +69,7 @@ def test_user_sketches_stay_small_and_accurate_for_many_users(spark):
 
 @each_folder
 def test_premium_quantiles_are_premiums_of_the_right_rank(spark, folders, data):
-    query = """SELECT product_type, year(event_time) * 100 + month(event_time),
-        list(premium_amount ORDER BY premium_amount) FROM current_orders GROUP BY ALL"""
-    groups = tuples(sql_rows(folders[data], query))
+    groups = tuples(sql_rows(folders[data], "monthly_premiums"))
     result = tuples(business.approx_premium_quantiles(spark, folders[data]))
     for row, (*key, premiums) in zip(result, groups, strict=True):
         assert row[:5] == (*key, len(premiums), premiums[0], premiums[-1])
@@ -90,12 +93,8 @@ def test_premium_quantiles_keep_their_rank_error_in_a_large_group(spark):
 
 @each_folder
 def test_user_index_never_misses_and_seldom_errs(spark, folders, data):
-    query = """SELECT user_id, day, EXISTS (SELECT 1 FROM user_events e
-            WHERE e.user_id = probes.user_id AND e.event_time::DATE = day)
-        FROM (SELECT DISTINCT user_id FROM financial_order WHERE payment_status = 'failed') probes,
-            (SELECT DISTINCT event_time::DATE AS day FROM user_events)"""
     result = tuples(maintenance.user_skip_index(spark, folders[data]))
-    assert [row[:3] for row in result] == tuples(sql_rows(folders[data], query))
+    assert [row[:3] for row in result] == tuples(sql_rows(folders[data], "probed_user_days"))
     assert all(may_contain for *_, is_present, may_contain in result if is_present)
     absent = [may_contain for *_, is_present, may_contain in result if not is_present]
     assert sum(absent) <= 0.02 * len(absent) + 5
@@ -103,13 +102,9 @@ def test_user_index_never_misses_and_seldom_errs(spark, folders, data):
 
 @each_folder
 def test_a_sample_that_holds_every_message_gives_the_exact_share(spark, folders, data):
-    query = """SELECT topic, count(*), count(*), avg(bad::INT) FROM (
-        SELECT 'user_events' AS topic, reason IS NOT NULL AS bad FROM judged_events
-        UNION ALL SELECT topic, true FROM order_problems
-        UNION ALL SELECT topic, false FROM sent_orders) GROUP BY topic"""
     result = tuples(monitoring.sampled_payload_validity(spark, folders[data]))
-    for row, exact in zip(result, tuples(sql_rows(folders[data], query)), strict=True):
-        assert row == pytest.approx(exact)
+    exact = tuples(sql_rows(folders[data], "invalid_shares"))
+    assert result == [(topic, count, count, pytest.approx(share)) for topic, count, share in exact]
 
 
 def test_the_sample_is_uniform_and_repeatable(spark):
@@ -128,9 +123,10 @@ def test_the_sample_is_uniform_and_repeatable(spark):
 
 @each_folder
 def test_purchase_chances_equal_those_of_walking_the_sessions(spark, folders, data):
-    query = "SELECT user_id, session_id, event_time, event_type, channel FROM current_events"
+    columns = ("user_id", "session_id", "event_time", "event_type", "channel")
+    events = tuples(sql_rows(folders[data], "current_events"), *columns)
     sessions, moves = defaultdict(list), defaultdict(list)
-    for user_id, session_id, _, event_type, channel in tuples(sql_rows(folders[data], query)):
+    for user_id, session_id, _, event_type, channel in events:
         state = "bought" if event_type == "purchase" else (channel, event_type)
         sessions[user_id, session_id].append(state)
     for states in sessions.values():
@@ -152,24 +148,20 @@ def test_purchase_chances_equal_those_of_walking_the_sessions(spark, folders, da
 
 @each_folder
 def test_models_cover_every_held_out_row_with_usable_values(spark, folders, data):
-    folder, cutoff = folders[data], f"TIMESTAMP '{dates.TRAINING_END}'"
+    folder, cutoff = folders[data], dates.TRAINING_END
     scored = tuples(business.purchase_propensity_model(spark, folder))
-    sessions = f"""SELECT user_id, session_id, min(event_time), bool_or(event_type = 'purchase')
-        FROM user_events GROUP BY ALL HAVING min(event_time) >= {cutoff}"""
-    assert [row[:4] for row in scored] == tuples(sql_rows(folder, sessions))
+    sessions = tuples(sql_rows(folder, "session_outcomes"))
+    assert [row[:4] for row in scored] == [row[:4] for row in sessions if row[2] >= cutoff]
     assert all(0 <= row[4] <= 1 for row in scored)
 
     estimated = tuples(business.premium_estimate_model(spark, folder))
-    orders = f"""SELECT financial_id, product_type, premium_amount
-        FROM current_orders SEMI JOIN product_rows USING (order_id, product_type)
-        WHERE premium_amount > 0 AND event_time >= {cutoff}"""
-    assert [row[:3] for row in estimated] == tuples(sql_rows(folder, orders))
+    orders = tuples(sql_rows(folder, "priced_orders"))
+    assert [row[:3] for row in estimated] == [row[:3] for row in orders if row[3] >= cutoff]
     for *_, premium, predicted, ratio in estimated:
         assert 0 < predicted < math.inf and ratio == pytest.approx(premium / predicted)
 
     forecast = tuples(monitoring.hourly_load_forecast(spark, folder))
-    hours = "SELECT date_trunc('hour', event_time), count(*) FROM current_events GROUP BY ALL"
-    counts = dict(tuples(sql_rows(folder, hours)))
+    counts = events_per_hour(folder)
     week = [dates.FORECAST_START + timedelta(hours=hour) for hour in range(168)]
     assert [row[:2] for row in forecast] == [(hour, counts.get(hour, 0)) for hour in week]
     assert all(0 <= low <= expected <= high < math.inf for *_, expected, low, high in forecast)
@@ -229,3 +221,33 @@ def test_load_forecast_follows_hours_and_weekdays_despite_a_campaign(spark):
     assert (week.upper_bound - week.lower_bound).mean() < 2.5 * flat_error
     past = forecast_load(events.where("date(event_time) < '2025-11-02'"), datetime(2025, 11, 2))
     assert list(past.toPandas().forecast) == list(week.forecast)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_models_beat_simple_rules_on_the_shops_later_weeks(spark, scale):
+    folder, cutoff = data_folder(scale), dates.TRAINING_END
+    sessions = sql_rows(folder, "session_outcomes").to_pandas().fillna({"channel": "?"})
+    past = sessions[sessions.started_at < cutoff]
+    scored = business.purchase_propensity_model(spark, folder).toPandas().merge(sessions)
+    rates = scored.channel.map(past.groupby("channel").purchased.mean())
+    baseline = area_under_curve(rates.fillna(past.purchased.mean()), scored.purchased)
+    assert area_under_curve(scored.score, scored.purchased) > baseline
+    assert scored.score.mean() == pytest.approx(scored.purchased.mean(), abs=0.05)
+
+    orders = sql_rows(folder, "priced_orders").to_pandas()
+    past = orders[orders.event_time < cutoff]
+    later = business.premium_estimate_model(spark, folder).toPandas()
+    means = later.product_type.map(past.groupby("product_type").premium_amount.mean())
+    error = (later.premium_amount - later.predicted_premium).abs().mean()
+    assert error < 0.7 * (later.premium_amount - means).abs().mean()
+
+
+def test_load_forecast_beats_a_flat_line_on_the_shops_last_week(spark):
+    folder, start = data_folder("sf0.1"), dates.FORECAST_START
+    past = {hour: count for hour, count in events_per_hour(folder).items() if hour < start}
+    flat = sum(past.values()) / ((start - min(past)) / timedelta(hours=1))
+    week = monitoring.hourly_load_forecast(spark, folder).toPandas()
+    flat_error = (week.actual_events - flat).abs().mean()
+    assert (week.actual_events - week.forecast).abs().mean() < 0.7 * flat_error
+    assert week.actual_events.between(week.lower_bound, week.upper_bound).mean() >= 0.8
+    assert (week.upper_bound - week.lower_bound).mean() < 3 * flat_error

@@ -54,7 +54,7 @@ def test_loads_without_their_feed_fail_and_change_nothing(spark, warehouse):
 @pytest.mark.parametrize("data", ["usual", "awkward"])
 def test_published_events_keep_their_values_and_each_users_order(spark, folders, data):
     sent = loading.event_file_publish(spark, folders[data]).toArrow()
-    lines = sql_rows(folders[data], "SELECT * FROM filed_events")
+    lines = sql_rows(folders[data], "filed_events")
     assert_same_rows(sent.select(lines.column_names), lines)
     offsets, positions, homes = defaultdict(itertools.count), Counter(), {}
     order = [(name, "ascending") for name in ("event_time", "file_id", "line_no")]
@@ -80,10 +80,7 @@ def test_a_second_publication_goes_on_numbering(spark, warehouse):
 
 @pytest.mark.parametrize("data", ["usual", "awkward"])
 def test_derived_orders_copy_the_purchases_and_follow_the_pricing_rules(spark, folders, data):
-    query = """SELECT row_number() OVER (ORDER BY file_id, line_no) AS financial_id,
-        user_id, session_id, event_time, premium_amount, premium_amount * 9 // 100 AS tax_amount
-        FROM filed_events WHERE event_type = 'purchase'"""
-    expected = sql_rows(folders[data], query)
+    expected = sql_rows(folders[data], "numbered_purchase_lines")
     orders = loading.orders_from_purchases(spark, folders[data]).toArrow()
     assert_same_rows(orders.select(expected.column_names), expected)
     counts = Counter()
@@ -114,7 +111,7 @@ def test_derived_tables_are_sound_repeatable_and_in_the_product_mix(spark, wareh
 def test_change_feeds_send_every_row_once_by_rising_id(spark, folders, data):
     expected = []
     for topic, column in sorted(ORDER_ID_COLUMNS.items()):
-        table = sql_rows(folders[data], f"SELECT * FROM {topic} ORDER BY {column}")
+        table = sql_rows(folders[data], topic).sort_by(column)
         for offset, row in enumerate(map(json.loads, map(order_json, table.to_pylist()))):
             fields = (row["user_id"], row["event_time"], row["created_at"])
             expected.append((topic, row[column], offset, offset // 1000 + 1, row, *fields))

@@ -13,17 +13,6 @@ from policylake.session import session_settings, small_frame
 from tests.support import add_rows, data_files, financial, frame, moment, sql_rows, tuples
 
 RESULT_COLUMNS = ("check_name", "check_type", "severity", "status", "check_value")
-ALL_RESULTS = """
-SELECT check_name, check_type, coalesce(severity, 'info'), coalesce(status, 'error'), value
-FROM dq_checks LEFT JOIN (
-  SELECT check_name, status, check_value::DOUBLE AS value FROM equality_results
-  UNION ALL SELECT check_name, status, check_value FROM volume_results
-  UNION ALL SELECT check_name, status, check_value FROM freshness_results
-  UNION ALL SELECT check_name, status, check_value FROM lag_results
-  UNION ALL SELECT check_name, status, check_value FROM shape_results
-  UNION ALL SELECT check_name, status, NULL FROM schema_results
-) USING (check_name)
-"""
 
 
 @pytest.fixture
@@ -43,7 +32,7 @@ def run(spark, inbox):
 @pytest.mark.parametrize("data", ["usual", "awkward", "empty"])
 def test_the_suite_gives_and_prints_each_checks_own_result(spark, folders, data, capsys):
     results = quality.quality_suite_run(spark, folders[data])
-    assert tuples(results, *RESULT_COLUMNS) == tuples(sql_rows(folders[data], ALL_RESULTS))
+    assert tuples(results, *RESULT_COLUMNS) == tuples(sql_rows(folders[data], "check_outcomes"))
     printed = map(json.loads, capsys.readouterr().out.splitlines())
     assert sorted((line["check_name"],) for line in printed) == tuples(results, "check_name")
     assert results.drop("check_value").dropna().count() == results.count()
@@ -53,7 +42,7 @@ def test_the_suite_needs_neither_broadcasts_nor_adaptive_execution(spark, folder
     plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with session_settings(spark, plain):
         results = tuples(quality.quality_suite_run(spark, folders["awkward"]), *RESULT_COLUMNS)
-    assert results == tuples(sql_rows(folders["awkward"], ALL_RESULTS))
+    assert results == tuples(sql_rows(folders["awkward"], "check_outcomes"))
 
 
 def test_results_say_what_was_expected(run):
@@ -125,35 +114,20 @@ def test_sql_checks_are_exact_and_survive_bad_queries(inbox, run):
 
 
 @pytest.mark.parametrize("data", ["usual", "awkward"])
-def test_the_shipped_input_checks_measure_what_they_say(spark, folders, data):
-    measures = """SELECT
-        abs((SELECT sum(premium_amount) FROM current_orders)
-          - (SELECT sum(premium_amount) FROM current_purchases)) AS order_premium_matches_purchases,
-        abs(sum(final_amount - premium_amount - tax_amount + discount_amount))
-          AS billed_total_adds_up,
-        100 * count_if(payment_status = 'failed') / count(*) AS failed_payments_percent,
-        (SELECT 100 * count_if(event_time > ingested_at) / count(*) FROM user_events)
-          AS events_ahead_of_arrival_percent,
-        (SELECT count(*) - count(premium_amount) FROM user_events WHERE event_type = 'purchase')
-          AS purchases_without_amount,
-        (SELECT count_if(severity = 'critical') FROM dq_checks) AS critical_checks_are_declared
-        FROM financial_order"""
-    (expected,) = sql_rows(folders[data], measures).to_pylist()
-    results = quality.free_form_sql_checks(spark, folders[data])
-    values = dict(tuples(results, "check_name", "check_value"))
-    assert values == pytest.approx({name: float(value) for name, value in expected.items()})
-
-
-def test_acceptance_of_a_first_load_shows_what_the_mirror_refuses(spark, folders):
-    measures = """SELECT count(*), count(DISTINCT (event_time, user_id, session_id, event_type)),
-        count(*) FILTER (event_type = 'purchase' AND premium_amount < 0),
-        -sum(premium_amount) FILTER (event_type = 'purchase' AND premium_amount < 0)
-        FROM filed_events"""
-    names = ("event_topic_volume", "event_log_volume", "mirror_keeps_rows", "mirror_keeps_premium")
-    results = quality.first_load_acceptance(spark, folders["awkward"])
-    values = dict(tuples(results, "check_name", "check_value"))
-    assert [tuple(map(values.get, names))] == tuples(sql_rows(folders["awkward"], measures))
-    assert results.where("status IN ('error', 'warn')").isEmpty()
+@pytest.mark.parametrize(
+    "query, stated",
+    [
+        (quality.free_form_sql_checks, "input_check_values"),
+        (quality.first_load_acceptance, "first_load_values"),
+    ],
+)
+def test_the_shipped_checks_measure_what_they_say(spark, folders, data, query, stated):
+    (expected,) = sql_rows(folders[data], stated).to_pylist()
+    results = query(spark, folders[data])
+    values = dict(tuples(results.where("check_value IS NOT NULL"), "check_name", "check_value"))
+    wanted = {name: float(value) for name, value in expected.items()}
+    assert values == pytest.approx(wanted, rel=1e-15, abs=1e-8)
+    assert results.where("check_type NOT LIKE 'sql%' AND status != 'pass'").isEmpty()
 
 
 @pytest.mark.parametrize(
