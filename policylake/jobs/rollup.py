@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from policylake.functions.times import HOUR, at, seconds
 from policylake.operators.joins import TouchedKeys
 from policylake.operators.versions import changes_by_key
 from policylake.plans.events import is_purchase
@@ -27,6 +28,9 @@ def refresh_hours(
     hours = TouchedKeys(touched.select(purchase_hour()).distinct(), ["window_start"])
     months = months_in(hours.rows, "window_start")
     versions = events.read_months(months).where(is_purchase()).select("*", purchase_hour())
+    if months:
+        first, last = hours.rows.agg(F.min("window_start"), F.max("window_start")).first()
+        versions = versions.where(F.col("event_time").between(at(first), at(last) + seconds(HOUR)))
     purchases = events.merged(hours.find(versions))
     stored = rollup.merged(hours.find(rollup.read_months(months)))
     changes = snapshot(changes_by_key(stored, hourly_revenue(purchases), ROLLUP_KEY, ROLLUP_GROUP))

@@ -36,9 +36,9 @@ def judge_values(checks: DataFrame) -> DataFrame:
         ELSE check_value < min_value OR check_value > max_value
             OR (metric = 'age' AND coalesce(check_value < 0, true))
         END"""
-    seen = f"""if(check_type = '{EQUALITY}',
-        format_string('%s against %s', string(value_a), string(value_b)),
-        format_string('measured %s', coalesce(string(value_a), 'nothing')))"""
+    one, other = (rf"regexp_replace(string(value_{side}), r'\.0+$', '')" for side in "ab")
+    seen = f"""if(check_type = '{EQUALITY}', format_string('%s against %s', {one}, {other}),
+        format_string('measured %s', coalesce({one}, 'nothing')))"""
     valued = checks.withColumn("check_value", F.expr(f"if(problem IS NULL, {value}, NULL)"))
     return valued.withColumns(
         {

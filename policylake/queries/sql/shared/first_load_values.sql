@@ -11,6 +11,7 @@ WITH ordered AS (
   SELECT * FROM logged ANTI JOIN mirrored USING (user_id, session_id) WHERE event_type = 'purchase'
 )
 SELECT
+  0 AS event_message_fields,
   (SELECT count(*) FROM filed_events) AS event_topic_volume,
   (SELECT count(*) FROM logged) AS event_log_volume,
   (SELECT count(*) FROM ordered WHERE premium_amount < 0) AS mirror_keeps_rows,
