@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from policylake.functions.times import TimeRange, month_number, within
 from policylake.jobs.intake import screened_messages
+from policylake.operators.joins import salted_lookup, sampled
 from policylake.operators.versions import latest_by_key
-from policylake.plans.events import current_events, enrich_events
+from policylake.plans.events import current_events, event_hash
 from policylake.plans.messages import decode_events
 from policylake.schemas import EVENT_TOPIC, MESSAGE_POSITION, USER_ATTRIBUTES
 from policylake.sources.broker import MessageLog, MessageRange
@@ -29,12 +30,22 @@ class BackfillReport:
     run_no: int | None
 
 
-def log_rows(events: DataFrame, users: DataFrame, users_load: int | None = None) -> DataFrame:
-    """Events as the log stores them: enriched, and with their message and users load if known."""
+def log_rows(
+    events: DataFrame,
+    users: DataFrame,
+    users_load: int | None = None,
+    sample: DataFrame | None = None,
+) -> DataFrame:
+    """Events as the log stores them: enriched, and with their message and users load if known.
+
+    Streams, backfills and imports all go through here. The tasks of this join also hash and write
+    the rows, so hot users are salted outright; see salted_lookup for the `sample`.
+    """
     known = events.columns
     unknown = {name: kind for name, kind in MESSAGE_POSITION.items() if name not in known}
-    return enrich_events(events, users).withColumns(
+    return salted_lookup(events, users, ["user_id"], sample=sample).withColumns(
         {
+            "event_hash": event_hash(),
             "dimension_version": F.lit(users_load).cast("int"),
             **{name: F.lit(None).cast(kind) for name, kind in unknown.items()},
         }
@@ -43,7 +54,7 @@ def log_rows(events: DataFrame, users: DataFrame, users_load: int | None = None)
 
 def import_events(user_events: DataFrame, users: DataFrame, log: VersionedTable) -> None:
     """Load the current versions of stored events into the log, keeping their arrival times."""
-    log.load(log_rows(current_events(user_events), users))
+    log.load(log_rows(current_events(user_events), users, sample=sampled(user_events)))
 
 
 def backfill(

@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from policylake.operators.sizes import broadcast_limit, fits_broadcast
 from policylake.storage import snapshot
 
-# At most 500 keys can each hold this share of the rows, so salting adds at most 128,000 rows.
-HOT_SHARE = 0.002
+# The keys that occur most often in a sample of the facts are salted, which adds at most
+# SALTED_KEYS * SALTS rows to the table. All other keys are joined as they are.
+SAMPLED_SHARE = 0.01
+LEAST_SAMPLED_ROWS = 20
+SALTED_KEYS = 500
 SALTS = 256
+
 MAX_LISTED_IDS = 1000
 MAX_BROADCAST_IDS = 500_000
 
@@ -27,24 +31,36 @@ def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "le
     as a further join column it is shuffled anew.
     """
     if not _splits_skewed_joins(facts):
-        return salted_lookup(facts, table, on, how, typical=facts)
+        return salted_lookup(facts, table, on, how)
     key = _key_hash(facts, on)
     facts, table = (side.selectExpr("*", key) for side in (facts, table))
     return facts.join(table, ["_key_hash", *on], how).drop("_key_hash")
 
 
+def sampled(rows: DataFrame) -> DataFrame:
+    """Enough of the rows to tell which keys are hot."""
+    return rows.sample(SAMPLED_SHARE, seed=0)
+
+
 def salted_lookup(
-    facts: DataFrame, table: DataFrame, on: Sequence[str], how: str, typical: DataFrame
+    facts: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    sample: DataFrame | None = None,
 ) -> DataFrame:
-    """Like lookup, for plans without adaptive execution, such as those of stateful streams.
+    """Like lookup, but without relying on adaptive execution, which stateful streams lack.
 
-    If the table is too large to broadcast, one pass over the `typical` rows finds the hot keys.
-    Their facts are spread over many tasks, and only their rows of the table are copied.
+    If the table is too large to broadcast, the facts of hot keys are spread over many tasks, and
+    only those keys' rows of the table are copied. Finding them takes a pass over the facts. Where
+    that is costly or they are a stream, pass the `sampled` rows of something with the same keys.
     """
     if fits_broadcast(table):
         return facts.join(table, list(on), how)
     key = _key_hash(facts, on)
-    (hot,) = typical.selectExpr(key).freqItems(["_key_hash"], HOT_SHARE).first()
+    sample = sampled(facts) if sample is None else sample
+    counts = sample.groupBy(F.expr(key)).count().where(F.col("count") >= LEAST_SAMPLED_ROWS)
+    hot = [key_hash for key_hash, _ in counts.orderBy(F.desc("count")).take(SALTED_KEYS)]
     salts = F.when(_is_among("_key_hash", hot), SALTS).otherwise(1)
     salted = facts.selectExpr("*", key).withColumn("_salt", F.pmod(F.hash(*facts.columns), salts))
     copies = table.selectExpr("*", key).withColumn(

@@ -51,5 +51,5 @@ def with_user_attributes(rows: DataFrame, users: DataFrame, *attributes: str) ->
 
 
 def enrich_events(events: DataFrame, users: DataFrame) -> DataFrame:
-    """Add the fingerprint and the user's attributes. Streams and backfills both go through here."""
+    """Add the fingerprint and the user's attributes."""
     return with_user_attributes(events, users).withColumn("event_hash", event_hash())

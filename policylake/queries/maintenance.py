@@ -12,7 +12,7 @@ from policylake.jobs.analyst_views import analyst_view, publish_analyst_views
 from policylake.jobs.event_log import backfill, events_by_origin, import_events, reenrich
 from policylake.jobs.mirror_repair import repair_mirror
 from policylake.jobs.rollup import rebuild_rollup, repair_rollup
-from policylake.operators.joins import lookup
+from policylake.operators.joins import salted_lookup
 from policylake.plans.csv_feeds import exported_users
 from policylake.plans.events import current_purchases, is_purchase
 from policylake.plans.offsets import committed_offsets
@@ -76,7 +76,7 @@ def event_log_reenrich(
     reenrich(log, exported_users(data["csv_lines"]), *period)
     before = data["users"].withColumnsRenamed({name: f"old_{name}" for name in USER_ATTRIBUTES})
     same = " AND ".join(f"{name} <=> old_{name}" for name in USER_ATTRIBUTES)
-    return lookup(log.read(), before, ["user_id"]).selectExpr(
+    return salted_lookup(log.read(), before, ["user_id"]).selectExpr(
         *EVENT, *USER_ATTRIBUTES, f"NOT ({same}) AS changed"
     )
 
