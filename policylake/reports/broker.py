@@ -58,14 +58,12 @@ def lag_at_commits(commits: DataFrame, messages: DataFrame) -> DataFrame:
         F.greatest(F.max("committed_offset"), F.lit(0)).alias("read_position")
     )
     positions = running(moments, READER, ["committed_at"], before=previous(F.col("read_position")))
-    sent = messages.groupBy(*PARTITION, F.col("record_time").alias("committed_at")).agg(
-        F.max("msg_offset").alias("msg_offset")
-    )
+    sent = messages.select(*MESSAGE_KEY, F.col("record_time").alias("committed_at"))
     # Messages have no consumer group and so sort before the commits of the same instant.
     timeline = running(
         stack([positions, sent]),
         PARTITION,
-        ["committed_at", "consumer_group"],
+        ["committed_at", "consumer_group", "msg_offset"],
         last_offset=running_max(F.col("msg_offset")),
     )
     return timeline.where("consumer_group IS NOT NULL").selectExpr(
