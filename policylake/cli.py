@@ -65,7 +65,9 @@ def build_parser() -> argparse.ArgumentParser:
     command = add(commands.backfill)
     command.add_argument("--topic", default=EVENT_TOPIC)
     command.add_argument("--target-table", default="event_log")
-    command.add_argument("--repair-rollup", action="store_true")
+    either = command.add_mutually_exclusive_group()
+    either.add_argument("--beside-stream", action="store_true", help="while `ingest` is running")
+    either.add_argument("--repair-rollup", action="store_true", help="while `ingest` is stopped")
     command.add_argument(
         "--event-times", type=as_utc, nargs=2, metavar="TIME", help="only events of this period"
     )

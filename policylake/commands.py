@@ -118,9 +118,8 @@ def backfill(site: Deployment, args: Arguments) -> None:
     log = VersionedTable(warehouse.root / args.target_table, EVENT_LOG)
     stretch = MessageRange(args.start_offsets, args.end_offsets, args.start_time, args.end_time)
     quarantine = warehouse.quarantine("backfill")
-    report = event_log.backfill(
-        site.messages, stretch, site.users(), log, quarantine, args.topic, args.event_times
-    )
+    options = {"topic": args.topic, "period": args.event_times, "beside_stream": args.beside_stream}
+    report = event_log.backfill(site.messages, stretch, site.users(), log, quarantine, **options)
     if args.repair_rollup and report.rows_written:
         rollup.repair_rollup(log, report.run_no, warehouse.revenue_hourly)
     _report(asdict(report))

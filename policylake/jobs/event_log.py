@@ -65,17 +65,19 @@ def backfill(
     quarantine: StoredTable,
     topic: str = EVENT_TOPIC,
     period: TimeRange | None = None,
+    beside_stream: bool = False,
 ) -> BackfillReport:
     """Replay a stretch of the event topic into the log, through the stream's own transformations.
 
     The rows form a new run, so they replace the stored versions of their events. A stretch without
     valid messages leaves the log untouched. A stretch goes by when messages were sent; `period`
-    narrows it to the events that happened within a range of business time.
+    narrows it to the events that happened within a range of business time. Set `beside_stream` if
+    the log's stream is running, at the price of one pass for each month.
     """
     with screened_messages(decode_events(source.read([topic], stretch)), quarantine) as events:
         rows = events.rows.where(within("event_time", *period)) if period else events.rows
         count = rows.count() if period else events.accepted
-        run_no = log.load(log_rows(rows, users)) if count else None
+        run_no = log.load(log_rows(rows, users), beside_stream) if count else None
     report = BackfillReport(events.read, events.refused, count, run_no)
     logger.info("backfill of %s into %s: %s", topic, log.location.path, report)
     return report

@@ -24,7 +24,8 @@ def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "le
 
     `how` is inner, left, left_semi or left_anti. Nothing is broadcast by hint: Spark broadcasts
     the table only when it finds it below its size threshold. Beyond that, adaptive execution
-    splits the partitions of hot keys; in a session without it they are salted.
+    splits the partitions of hot keys; in a session without it they are salted. It goes by
+    compressed size, so facts that may be mostly copies of one row are better off in salted_lookup.
 
     Spark splits a skewed join only if both inputs come straight from a shuffle. A table that was
     just aggregated by the key would keep its partitioning and so prevent that. With the key's hash
@@ -62,7 +63,9 @@ def salted_lookup(
     counts = sample.groupBy(F.expr(key)).count().where(F.col("count") >= LEAST_SAMPLED_ROWS)
     hot = [key_hash for key_hash, _ in counts.orderBy(F.desc("count")).take(SALTED_KEYS)]
     salts = F.when(_is_among("_key_hash", hot), SALTS).otherwise(1)
-    salted = facts.selectExpr("*", key).withColumn("_salt", F.pmod(F.hash(*facts.columns), salts))
+    # The task's number tells copies apart. A random salt would change when a task runs again.
+    salt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), salts)
+    salted = facts.selectExpr("*", key).withColumn("_salt", salt)
     copies = table.selectExpr("*", key).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )

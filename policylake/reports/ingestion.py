@@ -17,7 +17,7 @@ from policylake.functions.times import (
     seconds,
     seconds_between,
 )
-from policylake.operators.joins import lookup
+from policylake.operators.joins import lookup, salted_lookup
 from policylake.operators.running import running, running_sum
 from policylake.operators.versions import changes_by_key
 from policylake.plans.csv_feeds import exported_users
@@ -60,7 +60,7 @@ def user_changes(users: DataFrame, lines: DataFrame) -> DataFrame:
 def unknown_users(user_events: DataFrame, users: DataFrame) -> DataFrame:
     """The users who have events but no row in the dimension, and what they have bought."""
     # Most users are known, so their events are dropped before any versions are merged.
-    strangers = lookup(user_events, users.select("user_id"), ["user_id"], "left_anti")
+    strangers = salted_lookup(user_events, users.select("user_id"), ["user_id"], "left_anti")
     return (
         current_events(strangers)
         .groupBy("user_id")

@@ -9,7 +9,7 @@ from policylake.functions.money import share, total
 from policylake.functions.times import day_of, seconds_between
 from policylake.operators.absorption import success_chances
 from policylake.operators.components import connected_components
-from policylake.operators.joins import lookup
+from policylake.operators.joins import lookup, salted_lookup
 from policylake.operators.running import previous, running
 from policylake.plans.events import current_events, is_purchase, with_user_attributes
 from policylake.plans.orders import stack
@@ -80,7 +80,7 @@ def account_groups(user_events: DataFrame) -> DataFrame:
         .agg(F.min("user_id").alias("least"), F.max("user_id").alias("greatest"))
         .where("least < greatest")
     )
-    links = lookup(visits, shared, ["session_id"], "inner").select("user_id", "least")
+    links = salted_lookup(visits, shared, ["session_id"], "inner").select("user_id", "least")
     linked = connected_components(links).toDF("user_id", "group_id")
     sizes = linked.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     members = (
@@ -110,7 +110,7 @@ def signup_funnel(user_events: DataFrame, users: DataFrame) -> DataFrame:
         reached = snapshot(reached)
         steps.append(reached.withColumn("step", F.lit(step)))
         reached = (
-            lookup(events_of(following), reached, ["user_id"], "inner")
+            salted_lookup(events_of(following), reached, ["user_id"], "inner")
             .where("event_time >= reached_at")
             .groupBy("user_id", "signup_at")
             .agg(F.min("event_time").alias("reached_at"))

@@ -3,11 +3,12 @@
 Streams and backfills deliver rows at least once. Instead of updating files in place they append,
 and readers keep the newest version of each key, which makes every write safe to repeat.
 
-A table takes one writer at a time, since Spark's file committer does not isolate two.
+Spark's file committer does not isolate two writers of one folder. So a table takes one at a time,
+except for a load that goes into the months' own folders beside a stream.
 """
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from typing import Protocol
 
@@ -168,6 +169,14 @@ class StoredTable:
         """Add rows. A bulk load is sorted across its files; other writes only within each."""
         self._writer(rows, bulk).mode("append").parquet(self.location.path)
 
+    def append_by_month(self, rows: DataFrame) -> None:
+        """Add rows in bulk with one job per month, clear of the files that a stream is staging."""
+        time = self.spec.folders.column
+        one_month = replace(self.spec, columns=self.columns, folders=None)
+        for month in months_in(rows, time):
+            folder = StoredTable(self.location / f"{ByMonth.name}={month}", one_month)
+            folder.append(rows.where(month_of(time) == month), bulk=True)
+
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table. The old ones stay until all new ones are computed."""
         run_no = self.run_no() + 1
@@ -252,10 +261,13 @@ class VersionedTable(StoredTable):
         """Append rows as new versions. A row whose `deleted` is true withdraws its key."""
         self.append(_stamped(rows, self.run_no(), batch_no))
 
-    def load(self, rows: DataFrame) -> int:
+    def load(self, rows: DataFrame, beside_stream: bool = False) -> int:
         """Upsert rows in bulk as a run of their own, and return its number."""
         run_no = self.begin_run()
-        self.append(_stamped(rows, run_no), bulk=True)
+        if beside_stream:
+            self.append_by_month(_stamped(rows, run_no))
+        else:
+            self.append(_stamped(rows, run_no), bulk=True)
         return run_no
 
     def reload(self, rows: DataFrame) -> None:

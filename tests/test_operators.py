@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from policylake.operators.absorption import MAX_DIRECT_STATES, success_chances
 from policylake.operators.bloom import SEGMENT_WORDS, bloom_filters, probe_filters
 from policylake.operators.components import connected_components
-from policylake.operators.joins import MAX_LISTED_IDS, TouchedKeys, lookup
+from policylake.operators.joins import MAX_LISTED_IDS, TouchedKeys, lookup, salted_lookup
 from policylake.operators.running import (
     UNCUT_ROWS,
     previous,
@@ -110,6 +110,12 @@ def test_lookup_splits_a_hot_key_even_against_an_aggregated_table(spark, adaptiv
         assert largest_task_share(lookup(facts, table, ["key"])) < 0.25
 
 
+def test_salting_splits_a_hot_key_whose_rows_are_all_copies(spark):
+    facts = spark.range(0, 200_000, 1, 64).selectExpr("if(id % 2 = 0, 0, id % 999) AS id")
+    with session_settings(spark, AS_IF_LARGE):
+        assert largest_task_share(salted_lookup(facts, spark.range(900), ["id"])) < 0.25
+
+
 @pytest.mark.parametrize("adaptive", ["true", "false"])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(spark, adaptive, how):

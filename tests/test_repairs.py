@@ -69,6 +69,18 @@ def test_a_stream_that_goes_on_after_a_backfill_is_not_outranked(inbox, services
     assert tuples(services.warehouse.event_log.current(), "premium_amount") == [(7,)]
 
 
+def test_a_backfill_beside_a_stream_spares_the_batch_being_written(inbox, warehouse, replay):
+    payloads = [event_json("2025-09-30 23:00"), event_json("10:00")]
+    add_rows(inbox.folder.path, "topic_messages", [message(*sent) for sent in enumerate(payloads)])
+    replay()
+    staged = Path(warehouse.event_log.location.path, "_temporary", "0", "task_of_the_stream")
+    staged.mkdir(parents=True)
+    replay(beside_stream=True)
+    assert staged.exists()
+    assert tuples(warehouse.event_log.current(), "run_no") == [(2,), (2,)]
+    assert warehouse.event_log.read_months([202509]).count() == 2
+
+
 def test_reenriching_rewrites_only_the_months_of_its_range(spark, warehouse):
     log = warehouse.event_log
     times = ("2025-09-30 23:59", "2025-10-01 00:00", "2025-10-20 00:00", "2025-11-01 00:00")
