@@ -17,17 +17,21 @@ from policylake.storage import snapshot
 CHUNK_EDGES = 1_000_000
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, link_count: int | None = None) -> DataFrame:
     """Given links as two bigint columns, return (node, root) with the least node of each component.
 
-    Roots themselves, and nodes that are only linked to themselves, get no row.
+    Roots themselves, and nodes that are only linked to themselves, get no row. If the number of
+    links is known, each task is given a full chunk of them, which saves passes.
     """
     one, other = (F.col(name) for name in links.columns)
     edges = links.where(one != other).select(
         F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
     )
     while True:
-        edges = snapshot(_contract_chunks(edges.distinct(), CHUNK_EDGES))
+        edges = edges.distinct()
+        if link_count is not None:
+            edges = edges.coalesce(link_count // CHUNK_EDGES + 1)
+        edges = snapshot(_contract_chunks(edges, CHUNK_EDGES))
         if _only_stars(edges):
             return edges
         edges = _small_star(_large_star(edges))

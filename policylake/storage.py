@@ -24,6 +24,11 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def uri(self) -> str:
+        """The path with its scheme, as libraries other than Spark need it."""
+        files, path = self._resolve()
+        return files.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         files, path = self._resolve()
         return files.exists(path)
@@ -56,13 +61,17 @@ class Location:
             stream.close()
 
     def save_state(self, state: dict[str, Any]) -> None:
-        """Store a few values as JSON. A reader never sees a half-written file."""
+        """Store a few values as JSON."""
+        self.save(json.dumps(state).encode())
+
+    def save(self, content: bytes) -> None:
+        """Write a small file. A reader never sees it half-written."""
         files, path = self._resolve()
         hadoop = self.spark._jvm.org.apache.hadoop.fs
         draft = hadoop.Path(path.getParent(), f"_draft-{uuid.uuid4().hex}")
         stream = files.create(draft, False)
         try:
-            stream.write(bytearray(json.dumps(state).encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
