@@ -111,7 +111,8 @@ class CaptureIndex:
         """The captures of a host and of all hosts under it, on any port."""
         host = url_key(domain).partition(")")[0]
         spans = [{"low": host + mark, "high": host + chr(ord(mark) + 1)} for mark in "),:"]
-        return self._find(small_frame(self.folder.spark, spans, {"low": "string", "high": "string"}))
+        columns = {"low": "string", "high": "string"}
+        return self._find(small_frame(self.folder.spark, spans, columns))
 
     def _find(self, spans: DataFrame) -> DataFrame:
         """The captures with low <= key < high."""
@@ -157,7 +158,7 @@ class Shard:
         self.block = block
 
     def between(self, low: str, high: str) -> Iterator[tuple]:
-        """The captures with low <= key < high. The block before the first such key may hold some."""
+        """The captures with low <= key < high. They may begin within the block before."""
         start = max(bisect_left(self.first_keys, low) - 1, 0)
         for number in range(start, bisect_left(self.first_keys, high)):
             lines = self.block(number)

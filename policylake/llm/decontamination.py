@@ -98,7 +98,7 @@ def _spans(words: Words, text: np.ndarray, first: np.ndarray, end: np.ndarray) -
 class Benchmark:
     """Test items, and the ways to keep them out of a corpus.
 
-    Null and empty texts have no words, as items and as documents. Repeated items count once. An
+    Null and empty texts have no words, as items and as documents. Items with one id count once. An
     item without an id hits words but is not listed. Every document row is judged by its whole text
     alone, so null ids, repeated rows and further columns make no difference. No items hit nothing,
     and no documents give no rows.
@@ -135,8 +135,9 @@ class Benchmark:
         hit = F.aggregate(
             "spans", F.expr("0L"), lambda total, span: total + span.end_word - span.first_word
         )
+        items = F.sort_array(F.array_distinct(F.array_compact("items")))
         return self._scan(texts, F.col("text")).select(
-            "doc_id", "n_words", hit.alias("n_hit"), F.sort_array("items").alias("items"), "spans"
+            "doc_id", "n_words", hit.alias("n_hit"), items.alias("items"), "spans"
         )
 
     def remove_documents(self, documents: DataFrame, text_col: str = "text") -> DataFrame:
@@ -155,10 +156,9 @@ class Benchmark:
             lambda start, end: F.substring(text.cast("binary"), start + 1, end - start),
         )
         cut = F.array_join(remains.cast("array<string>"), "\n")
-        clean = F.when(F.size(spans) > 0, cut).otherwise(text)
-        return self._scan(documents.select(whole_row()), text).select(
-            [(clean if name == text_col else F.col("row")[name]).alias(name) for name in documents.columns]
-        )
+        clean = F.col("row").withField(f"`{text_col}`", F.when(text.isNotNull(), cut))
+        found = self._scan(documents.select(whole_row()), text)
+        return found.select(clean.alias("row")).select("row.*")
 
     def _scan(self, rows: DataFrame, text: Column) -> DataFrame:
         rows = annotate(rows, text, self._window_set(0).scan, _FINDINGS)

@@ -29,8 +29,10 @@ LEAST_MARGIN = 0.05
 
 _EPOCHS = 5
 _PENALTY = 0.05
+_FEATURES = "features array<int>, values array<float>"
 _PREDICTION = "lang_pred string, score double, margin double"
-_LETTERS = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
+_SPACE = ord(" ")
+_LETTERS = bytes(byte if byte > 127 or chr(byte).isalpha() else _SPACE for byte in range(256))
 
 
 def ngram_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -39,10 +41,11 @@ def ngram_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     Texts are put in lower case, and each run of ASCII characters other than letters is one space.
     """
     data, offsets = joined_bytes(pc.utf8_lower(texts))
-    framed = np.insert(np.frombuffer(data.translate(_LETTERS), np.uint8), offsets.repeat(2), 32)[1:-1]
+    spaced = np.frombuffer(data.translate(_LETTERS), np.uint8)
+    framed = np.insert(spaced, offsets.repeat(2), _SPACE)[1:-1]
     offsets = offsets + 2 * np.arange(len(offsets))
     repeats = np.zeros(len(framed), bool)
-    repeats[1:] = (framed[1:] == 32) & (framed[:-1] == 32)
+    repeats[1:] = (framed[1:] == _SPACE) & (framed[:-1] == _SPACE)
     repeats[offsets[:-1]] = False
     sizes = np.diff(offsets - np.searchsorted(np.flatnonzero(repeats), offsets))
     letters = framed[~repeats].astype(np.uint32)
@@ -85,10 +88,8 @@ class LanguageModel:
 
     def decode(self, outputs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """From rows of the bits' outputs: the nearest codeword, a score and the margin."""
-        distances = np.stack(
-            [(np.exp(-outputs * word) * trust).sum(1) for word, trust in zip(self.code, self.trust)],
-            axis=1,
-        )
+        losses = (np.exp(-outputs * word) * trust for word, trust in zip(self.code, self.trust))
+        distances = np.stack([own.sum(axis=1) for own in losses], axis=1)
         ordered = np.sort(distances, axis=1)
         second = ordered[:, 1] if len(self.languages) > 1 else np.inf
         # The classifiers aim at outputs of 1, where a plain share of the closeness is still modest.
@@ -135,7 +136,7 @@ def fit_language_model(
     rates = [{"lang": lang, "rate": least + 1.25 * quota / count} for lang, count, least in census]
     rates = small_frame(labelled.sparkSession, rates, {"lang": "string", "rate": "double"})
     drawn = texts.join(F.broadcast(rates), "lang").where("draw <= rate").distinct()
-    drawn = annotate(drawn, F.col("text"), _feature_lists, "features array<int>, values array<float>")
+    drawn = annotate(drawn, F.col("text"), _feature_lists, _FEATURES)
     order = Window.partitionBy("lang").orderBy("draw")
     before = F.sum(F.size("features")).over(order) - F.size("features")
     fits = (F.row_number().over(order) <= quota) & (before < sample_features * share)

@@ -165,10 +165,10 @@ class Mixture:
         columns = {"dimension": "string", "level": "string"}
         columns |= dict.fromkeys(("available", "target", "expected"), "double")
         rows = []
-        for name, names, level, target in zip(self.marginals, self.names, self.levels, self.targets):
+        for name, own, level, target in zip(self.marginals, self.names, self.levels, self.targets):
             available = np.bincount(level, self.cell_tokens)
             expected = np.bincount(level, self.cell_tokens * self.probabilities)
-            rows += [(name, *values) for values in zip(names, available, target, expected)]
+            rows += [(name, *values) for values in zip(own, available, target, expected)]
         return small_frame(spark, (dict(zip(columns, row)) for row in rows), columns)
 
     def decisions(

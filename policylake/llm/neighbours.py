@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from policylake.llm.arrays import as_lists, ranges, run_bounds
@@ -95,10 +95,10 @@ class TreeIndex:
             }
             for cell, count in probes.groupBy("cell").count().collect()
         ]
+        layout = small_frame(self.spark, layout, {"cell": "int", "parts": "int", "lanes": "int"})
 
-        def in_tiles(rows: DataFrame, part: Column, lane: Column):
-            table = small_frame(self.spark, layout, dict.fromkeys(("cell", "parts", "lanes"), "int"))
-            tiled = rows.join(F.broadcast(table), "cell").withColumn("part", part)
+        def in_tiles(rows: DataFrame, part: Column, lane: Column) -> GroupedData:
+            tiled = rows.join(F.broadcast(layout), "cell").withColumn("part", part)
             return tiled.withColumn("lane", lane).groupBy("cell", "part", "lane")
 
         leaves = [{"leaf": leaf, "cell": cell} for leaf, cell in enumerate(cells.tolist())]
@@ -159,7 +159,8 @@ class TreeIndex:
             best = _best([], k)
             for batch in batches:
                 leaves = batch["leaf"].to_numpy()
-                best = _best([best, _nearest(*queries.value, *_matrix(batch, length), leaves, k)], k)
+                found = _nearest(*queries.value, *_matrix(batch, length), leaves, k)
+                best = _best([best, found], k)
             yield _columns(best)
 
         return _ranked(map_batches(self.rows, scan, _MATCHES), k)
@@ -199,7 +200,7 @@ def nearest_neighbours(
 
 
 def _sound(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    rows = rows.select(column(id_col).cast("bigint").alias("id"), column(vector_col).alias("vector"))
+    rows = rows.select(column(id_col).cast("bigint"), column(vector_col)).toDF("id", "vector")
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     # A null component makes the sum null, and Spark holds NaN to be greater than any number.
     return rows.where(F.col("id").isNotNull() & (F.abs(F.log(squares)) < math.inf))

@@ -25,7 +25,8 @@ windows AS (
         width,
         unnest(range(1, len(words) - width + 2)) AS place,
         unnest(list_transform(
-            range(1, len(words) - width + 2), n -> array_to_string(words[n : n + width - 1], ' ')
+            range(1, len(words) - width + 2),
+            lambda n: array_to_string(words[n : n + width - 1], ' ')
         )) AS phrase
     FROM split
     JOIN widths ON side = 'document' OR width = least(len(words), 10)

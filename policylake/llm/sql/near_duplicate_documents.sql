@@ -11,7 +11,7 @@ shingles AS (
     SELECT DISTINCT
         doc_id,
         unnest(list_transform(
-            range(1, greatest(len(words) - 3, 2)), n -> array_to_string(words[n : n + 4], ' ')
+            range(1, greatest(len(words) - 3, 2)), lambda n: array_to_string(words[n : n + 4], ' ')
         )) AS shingle
     FROM split
     WHERE len(words) > 0

@@ -86,7 +86,7 @@ def _block_among(count: Column) -> Column:
 
 
 def _crossing_tiles() -> Column:
-    """A member's tiles: one for each two blocks, unless both are settled. Open blocks come first."""
+    """A member's tiles: one for each two blocks, unless both are settled. Open ones come first."""
     settled, open_blocks = F.col("settled"), F.col("open_blocks")
     all_blocks = open_blocks + F.col("settled_blocks")
     own = F.when(settled, open_blocks + _block_among(F.col("settled_blocks"))).otherwise(
@@ -108,7 +108,7 @@ def _link_tiles(
         for (group, _), tile in groupby(as_tuples(batches), itemgetter(0, 1)):
             _, _, nodes, settled, payloads = zip(*tile)
             roots = connect(len(nodes), sum(settled), matcher(list(payloads))).tolist()
-            links += [(group, node, nodes[at]) for node, at in zip(nodes, roots) if node != nodes[at]]
+            links += [(group, nodes[n], nodes[root]) for n, root in enumerate(roots) if n != root]
             if len(links) >= CHUNK_ROWS:
                 yield list(zip(*links))
                 links = []
@@ -116,6 +116,6 @@ def _link_tiles(
             yield list(zip(*links))
 
     dealt = members.withColumn("tile", F.explode(tiles)).repartition("group", "tile")
-    ordered = dealt.sortWithinPartitions("group", "tile", leads.desc(), F.desc("centrality"), "node")
-    rows = ordered.select("group", "tile", "node", "settled", "payload")
+    order = ["group", "tile", leads.desc(), F.desc("centrality"), "node"]
+    rows = dealt.sortWithinPartitions(order).select("group", "tile", "node", "settled", "payload")
     return map_batches(rows, link, "group bigint, node bigint, root bigint")

@@ -37,10 +37,12 @@ _MARKER = re.compile(
     rf"|#{{1,6}} {_NAME}(?:: ?|$))"
 )
 _ROLE_OF = {alias: role for role, aliases in ALIASES.items() for alias in aliases}
-_SPEAKERS = (*ROLES, "first name", "second name", "further name")
+# Personal names take, in order of appearance, the seats of the two roles that no marker names.
+_SEATS = {"user": "first name", "assistant": "second name"}
+_NAMES = (*_SEATS.values(), "further name")
 
-# What is observed of a line. The first feature unites marker and layout, which depend on each other.
-_CUES = (*_SPEAKERS, "other form", "fenced", "no marker", "unmarked transcript")
+# What is observed of a line. Marker and layout depend on each other, so they are one feature.
+_CUES = (*ROLES, *_NAMES, "other form", "fenced", "no marker", "unmarked transcript")
 FEATURES = (
     tuple(product(_CUES, ("after gap", "after text"))),
     tuple(("line", size) for size in range(12)),
@@ -70,7 +72,7 @@ def observe(lines: Sequence[str]) -> list[Line]:
     """The observations of the lines that are not blank."""
     markers, fenced = _markers(lines)
     form = _usual_form(lines, markers)
-    names: dict[str, int] = {}
+    speakers = _speaker_cues([_speaker(own) for own in markers.values() if own.lastindex == form])
     observed = []
     for filled, numbers in groupby(range(len(lines)), lambda number: bool(lines[number].strip())):
         numbers = list(numbers) if filled else []
@@ -84,8 +86,7 @@ def observe(lines: Sequence[str]) -> list[Line]:
             elif marker is None or marker.lastindex != form:
                 cue = "other form" if marker else "no marker"
             else:
-                name, length = _speaker(marker), marker.end()
-                cue = _ROLE_OF.get(name) or _SPEAKERS[min(names.setdefault(name, len(names)), 2) - 3]
+                cue, length = speakers[_speaker(marker)], marker.end()
             values = (
                 (cue, "after gap" if number == numbers[0] else "after text"),
                 ("line", min(len(line).bit_length(), 11)),
@@ -100,6 +101,12 @@ def _speaker(marker: re.Match) -> str:
     return marker[marker.lastindex].lower()
 
 
+def _speaker_cues(speakers: list[str]) -> dict[str, str]:
+    roles = {speaker: _ROLE_OF.get(speaker) for speaker in speakers}
+    seats = (seat for role, seat in _SEATS.items() if role not in roles.values())
+    return {speaker: role or next(seats, "further name") for speaker, role in roles.items()}
+
+
 def _markers(lines: Sequence[str]) -> tuple[dict[int, re.Match], set[int]]:
     """What looks like a marker, by line, and the lines within closed code fences."""
     fences = [number for number, line in enumerate(lines) if line.count("```") % 2]
@@ -177,8 +184,8 @@ class RoleModel:
         openings = [(line, state) for line, state in zip(observed, states) if state % 2 == 0]
         ends = [line.number for line, _ in openings[1:]] + [len(lines)]
         return [
-            (ROLES[state // 2], "\n".join(lines[line.number : end])[line.marker_length :].strip("\n"))
-            for (line, state), end in zip(openings, ends)
+            (ROLES[state // 2], "\n".join(lines[start:end])[marker_length:].strip("\n"))
+            for ((start, _, marker_length), state), end in zip(openings, ends)
         ]
 
     def parse(self, transcripts: pa.Array) -> tuple[list, tuple, tuple]:
@@ -264,7 +271,7 @@ def _priors() -> tuple[np.ndarray, np.ndarray]:
         moves[state : state + 2, [state + 1, reply]] = 8
         expect(state, role, 5, 5)
         expect(state, "unmarked transcript", 2, 0.01)
-        for cue in _SPEAKERS[-3:]:
+        for cue in _NAMES:
             expect(state, cue, 0.1, 0.1)
         expect(state + 1, "no marker", 2, 8)
         expect(state + 1, "unmarked transcript", 0.2, 4)

@@ -105,7 +105,8 @@ def write_archives(
             number += 1
 
     # In a fixed order, so that every attempt at a task writes the same files.
-    return stored(map_batches(records.sortWithinPartitions("page_id", "url", "digest"), write, CAPTURE))
+    ordered = records.sortWithinPartitions("page_id", "url", "digest")
+    return stored(map_batches(ordered, write, CAPTURE))
 
 
 def read_records(folder: Location, captures: DataFrame) -> DataFrame:
