@@ -4,6 +4,8 @@ Each stage takes all that the one before it kept. All but the last return the co
 were given, further ones included. Each works on whole texts, and gives no rows for no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from policylake.llm.near_duplicates import drop_near_duplicates
 from policylake.llm.pieces import tokenizer_file
 from policylake.llm.queries import END_ID, TRAINING_TOKENIZER, read_table
 from policylake.llm.token_files import read_token_files, write_token_files
+from policylake.session import build_session
 from policylake.storage import Location, work_folder
 
 
@@ -31,7 +34,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least doc_id of each group that shares 80% of its five-word shingles.
 
-    Null is the greatest id. One of several repeated rows stays. Texts without words are in no group.
+    Null is the greatest id. One of repeated rows stays. Texts without words are in no group.
     """
     return drop_near_duplicates(docs, MinHash(threshold=0.8, shingle_words=5))
 
@@ -58,7 +61,7 @@ def encode(
 ) -> DataFrame:
     """Write the token files, to a work folder unless `output` names one, and list their documents.
 
-    A null or empty text is the end id alone. Null ids come first, and repeated rows are all written.
+    A null or empty text is the end id alone. Null ids come first. Repeated rows are all written.
     """
     folder = Location(spark, output) if output else work_folder(spark)
     write_token_files(docs, folder, tokenizer_file(TRAINING_TOKENIZER), END_ID)
@@ -75,9 +78,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to a folder's documents, each reading the Parquet that the last one wrote."""
+    """Apply the stages to a folder's documents, each reading the Parquet of the one before."""
     docs = read_table(spark, sf_dir, "documents")
     *filters, (_, write) = STAGES
     for _, stage in filters:
         docs = stored(stage(spark, docs, sf_dir))
     return stored(write(spark, docs, sf_dir, output))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token files")
+    args = parser.parse_args()
+    encoded = run(build_session("corpus-pipeline"), args.data, args.output)
+    encoded.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
