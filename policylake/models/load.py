@@ -1,84 +1,85 @@
 """The number of events to expect in each hour of the coming week, with bounds for load checks.
 
-Spark reduces the log to hourly counts over a fixed number of weeks. The model on those few numbers
-is a daily level with a trend, times a weekday factor, times the hour's share of its day. Level,
-trend and factors are medians, so a campaign or an outage does not move them.
+Spark reduces all history to one total per day and one per hour of the day. The model on those
+numbers is a daily level with a trend, times a weekday factor, times the hour's share of its day.
+Level, trend and factors are medians, so a campaign or an outage does not move them.
 """
 
 from datetime import datetime, timedelta
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from policylake.functions.times import HOUR, at, floor_div, seconds_between, within
-from policylake.schemas import EVENT_KEY, TIME
+from policylake.functions.times import HOUR, at, floor_div, seconds, seconds_between, within
+from policylake.schemas import EVENT_KEY
 from policylake.session import small_frame
+from policylake.storage import snapshot
 
-HISTORY_DAYS = 56
 FORECAST_DAYS = 7
 # The share of past hours that the bounds would have held, before the allowance for drift.
 COVERAGE = 0.88
 DRIFT_ALLOWANCE = 0.05
 
-FORECAST = {
-    "hour_start": TIME,
-    "actual_events": "bigint",
-    "forecast": "double",
-    "lower_bound": "double",
-    "upper_bound": "double",
-}
-
 
 def forecast_load(user_events: DataFrame, cutoff: datetime) -> DataFrame:
-    """Forecast the week from the cutoff on from the events before it, next to what then came."""
-    start = cutoff - timedelta(days=HISTORY_DAYS)
-    counts = hourly_counts(user_events, start, HISTORY_DAYS + FORECAST_DAYS)
-    forecast, margin = _fit(counts[:HISTORY_DAYS])
-    columns = (counts[HISTORY_DAYS:], forecast, np.maximum(forecast - margin, 0), forecast + margin)
-    rows = (
-        dict(zip(FORECAST, (cutoff + timedelta(hours=hour), *values)))
-        for hour, values in enumerate(zip(*(column.ravel().tolist() for column in columns)))
+    """Forecast the week from the cutoff on from all events before it, next to what then came."""
+    hours = snapshot(hourly_counts(user_events, cutoff))
+    compared = _expected(hours.where("day < 0")).join(hours, ["day", "hour"], "left").fillna(0)
+    expected, spread = F.col("expected"), F.sqrt(F.col("expected") + 1)
+    misses = F.abs(F.col("events") - expected) / spread
+    (usual_miss,) = compared.where("day < 0").agg(F.percentile(misses, COVERAGE)).first()
+    margin = (usual_miss or 0.0) * spread + DRIFT_ALLOWANCE * expected
+    return compared.where("day >= 0").select(
+        (at(cutoff) + seconds(HOUR) * F.expr("day * 24 + hour")).alias("hour_start"),
+        F.col("events").alias("actual_events"),
+        expected.alias("forecast"),
+        F.greatest(expected - margin, F.lit(0.0)).alias("lower_bound"),
+        (expected + margin).alias("upper_bound"),
     )
-    return small_frame(user_events.sparkSession, rows, FORECAST)
 
 
-def hourly_counts(user_events: DataFrame, start: datetime, days: int) -> np.ndarray:
-    """The number of distinct events in each hour, as `days` rows of 24."""
-    hours = (
-        user_events.where(within("event_time", start, start + timedelta(days=days)))
+def hourly_counts(user_events: DataFrame, cutoff: datetime) -> DataFrame:
+    """The distinct events by day and hour, counted from the cutoff, up to the forecast's end."""
+    hour_no = floor_div(seconds_between(at(cutoff), "event_time"), HOUR)
+    return (
+        user_events.where(within("event_time", None, cutoff + timedelta(days=FORECAST_DAYS)))
         .select(*EVENT_KEY)
         .distinct()
-        .groupBy(floor_div(seconds_between(at(start), "event_time"), HOUR))
-        .count()
+        .groupBy(floor_div(hour_no, 24).alias("day"), F.pmod(hour_no, F.lit(24)).alias("hour"))
+        .agg(F.count("*").alias("events"))
     )
-    counts = np.zeros(days * 24, dtype=np.int64)
-    for hour, count in hours.collect():
-        counts[hour] = count
-    return counts.reshape(days, 24)
 
 
-def _fit(history: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The forecast for the days that follow the history, and the margin around it."""
-    totals = history.sum(axis=1)
-    active = np.flatnonzero(totals)
-    if not len(active):
-        return np.zeros((FORECAST_DAYS, 24)), np.zeros((FORECAST_DAYS, 24))
-    levels = np.log(totals[active])
+def _expected(history: DataFrame) -> DataFrame:
+    """The model's value for each hour of the days that had events, and of the forecast's days."""
+    # The calendar bounds both, not the traffic.
+    totals = dict(sorted(history.groupBy("day").sum("events").collect()))
+    by_hour = dict(history.groupBy("hour").sum("events").collect())
+    shares = [by_hour.get(hour, 0) / max(sum(by_hour.values()), 1) for hour in range(24)]
+    days = np.array([*totals, *range(FORECAST_DAYS)])
+    levels = _daily_levels(totals, days) if totals else np.zeros(len(days))
+    rows = ({"day": day, "level": level} for day, level in zip(days.tolist(), levels.tolist()))
+    return (
+        small_frame(history.sparkSession, rows, {"day": "bigint", "level": "double"})
+        .select("*", F.posexplode(F.lit(shares)).alias("hour", "share"))
+        .selectExpr("day", "hour", "level * share AS expected")
+    )
+
 
-    # The trend compares only days that are whole weeks apart.
-    apart = active[:, None] - active
-    comparable = (apart > 0) & (apart % 7 == 0)
-    slopes = (levels[:, None] - levels)[comparable] / apart[comparable]
+def _daily_levels(totals: dict[int, int], days: np.ndarray) -> np.ndarray:
+    """The events to expect on these days, given the totals of the active ones in order."""
+    active, levels = np.array(list(totals)), np.log(list(totals.values()))
+    # For the trend, each day meets the one of its weekday that lies half the history later.
+    slopes = []
+    for weekday in range(7):
+        same = np.flatnonzero(active % 7 == weekday)
+        early, late = same[: len(same) // 2], same[(len(same) + 1) // 2 :]
+        slopes.extend((levels[late] - levels[early]) / (active[late] - active[early]))
     trend = np.median(slopes) if len(slopes) >= 7 else 0.0
     flat = levels - trend * active
     weekdays = np.array(
         [np.median(flat[same] if (same := active % 7 == day).any() else flat) for day in range(7)]
     )
-
-    days = np.arange(len(history) + FORECAST_DAYS)
-    hour_shares = history.sum(axis=0) / totals.sum()
-    expected = np.outer(np.exp(weekdays[days % 7] + trend * days), hour_shares)
-    spread = np.sqrt(expected + 1)
-    misses = np.abs(history[active] - expected[active]) / spread[active]
-    margin = np.quantile(misses, COVERAGE) * spread + DRIFT_ALLOWANCE * expected
-    return expected[len(history) :], margin[len(history) :]
+    # Across a long silence the trend must not carry the level far beyond all that was ever seen.
+    return np.exp(np.clip(weekdays[days % 7] + trend * days, levels.min() - 1, levels.max() + 1))

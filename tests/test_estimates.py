@@ -223,6 +223,20 @@ def test_load_forecast_follows_hours_and_weekdays_despite_a_campaign(spark):
     assert list(past.toPandas().forecast) == list(week.forecast)
 
 
+def test_load_forecast_learns_from_history_of_any_age(spark):
+    def forecast(per_hour: str):
+        events = spark.range(200 * 24).selectExpr(
+            "TIMESTAMP_NTZ '2025-11-02' - INTERVAL 1 HOUR * (id + 1) AS event_time",
+            f"posexplode(array_repeat('s', {per_hour})) AS (user_id, session_id)",
+            "'click' AS event_type",
+        )
+        return forecast_load(events, datetime(2025, 11, 2)).sort("hour_start").toPandas().forecast
+
+    assert list(forecast("if(id < 112 * 24, 0, 3)")) == pytest.approx([3] * 168)
+    evenings_of_old = forecast("if(id < 60 * 24, 2, if(id % 24 < 12, 4, 0))")
+    assert evenings_of_old[23] > 5 * evenings_of_old[0] > 0
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_models_beat_simple_rules_on_the_shops_later_weeks(spark, scale):
     folder, cutoff = data_folder(scale), dates.TRAINING_END
