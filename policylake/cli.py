@@ -18,8 +18,8 @@ from policylake.quality import history, suite
 from policylake.queries.catalog import entry_points
 from policylake.schemas import EVENT_TOPIC
 from policylake.session import build_session
-from policylake.sources.broker import Offsets, StartingOffsets
-from policylake.streaming.rollup import LATENESS, WINDOW
+from policylake.sources.broker import Intake, Offsets, StartingOffsets
+from policylake.streaming.rollup import LATENESS
 from policylake.streaming.runtime import TRIGGER_INTERVAL
 
 Command = Callable[[Deployment, argparse.Namespace], int | None]
@@ -56,8 +56,11 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(commands.ingest, _pace_options, _intake_options, _window_options)
     add(commands.mirror, _pace_options, _intake_options)
-    add(commands.converge, _pace_options, _match_option)
-    add(commands.stream_all, _pace_options, _intake_options, _window_options, _match_option)
+    add(commands.converge, _pace_options, _revision_options)
+    add(commands.stream_all, _pace_options, _intake_options, _window_options, _revision_options)
+    add(commands.work_off_backlog, _intake_options).add_argument(
+        "--batches", type=int, help="stop after so many"
+    )
     add(commands.alert, _pace_options)
     add(commands.alert_unpaid, _pace_options)
     add(commands.pair_orders, _pace_options)
@@ -90,7 +93,8 @@ def build_parser() -> argparse.ArgumentParser:
     command = add(commands.compact)
     command.add_argument("table")
     command.add_argument("--months", type=int, nargs="+", metavar="yyyyMM")
-    add(commands.lay_out)
+    add(commands.lay_out, _pace_options)
+    add(commands.copy_by_user)
     add(commands.export_for_analysts).add_argument("target", help="a folder")
 
     command = add(commands.check, _now_option, _repeat_option)
@@ -143,8 +147,13 @@ def _match_option(command: argparse.ArgumentParser) -> None:
     command.add_argument("--match", choices=("session", "event"), default="session")
 
 
+def _revision_options(command: argparse.ArgumentParser) -> None:
+    _match_option(command)
+    command.add_argument("--log-changes", action="store_true", help="also write purchase_changes")
+
+
 def _window_options(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--window", default=WINDOW)
+    command.add_argument("--window", help="fixed by the rollup's first rows; by default 1 hour")
     command.add_argument("--lateness", default=LATENESS)
 
 
@@ -161,7 +170,8 @@ def _intake_options(command: argparse.ArgumentParser) -> None:
         default="earliest",
         help='earliest, latest, or JSON such as {"user_events": {"0": 120}}',
     )
-    command.add_argument("--intake-limit", type=int, help="messages, or archive files, per batch")
+    command.add_argument("--intake-limit", type=int, default=Intake.limit, help="messages a batch")
+    command.add_argument("--file-limit", type=int, default=Intake.file_limit, help="of an archive")
 
 
 def _offsets(by_partition: dict[str, int]) -> Offsets:

@@ -26,9 +26,11 @@ from policylake.sources.broker import Intake, MessageRange
 from policylake.sources.csv_files import read_csv_lines
 from policylake.sources.tables import VersionedTable
 from policylake.storage import Location
-from policylake.streaming.convergence import PurchaseParts, load_purchases
+from policylake.streaming.backlog import Backlog
+from policylake.streaming.convergence import load_purchases
 from policylake.streaming.critical_alerts import start_critical_alerts
-from policylake.streaming.order_pairs import start_order_pairing
+from policylake.streaming.layouts import LayoutUpkeep
+from policylake.streaming.order_pairs import OrderPairing
 from policylake.streaming.runtime import Pace, run_service
 from policylake.streaming.services import Services
 from policylake.streaming.unpaid_alerts import UnpaidPurchaseAlerts
@@ -76,6 +78,12 @@ def ingest(site: Deployment, args: Arguments) -> None:
     _services(site, args, window=args.window, lateness=args.lateness).run_ingest()
 
 
+def work_off_backlog(site: Deployment, args: Arguments) -> None:
+    """Take the waiting event messages into the log in limited batches, and record the lag."""
+    intake = Intake(args.starting_offsets, args.intake_limit)
+    Backlog(site.messages, site.users, site.warehouse).work_off(intake, args.batches)
+
+
 def mirror(site: Deployment, args: Arguments) -> None:
     """Stream the five order topics into their mirrors."""
     _services(site, args).run_mirrors()
@@ -83,13 +91,14 @@ def mirror(site: Deployment, args: Arguments) -> None:
 
 def converge(site: Deployment, args: Arguments) -> None:
     """Keep the wide purchase table up to date from event log and mirrors."""
-    site.services(pace=_pace(args), match=args.match).run_convergence()
+    options = {"match": args.match, "log_changes": args.log_changes}
+    site.services(pace=_pace(args), **options).run_convergence()
 
 
 def stream_all(site: Deployment, args: Arguments) -> None:
     """Run event log, rollup, mirrors and the wide purchase table as one service."""
     options = {"window": args.window, "lateness": args.lateness, "match": args.match}
-    _services(site, args, **options).run_purchases(with_rollup=True)
+    _services(site, args, log_changes=args.log_changes, **options).run_purchases(with_rollup=True)
 
 
 def alert(site: Deployment, args: Arguments) -> None:
@@ -99,10 +108,11 @@ def alert(site: Deployment, args: Arguments) -> None:
 
 
 def pair_orders(site: Deployment, args: Arguments) -> None:
-    """Stream the pairs of purchases and financial rows that arrive within an hour of each other."""
+    """Stream the pairs of purchases and financial rows made within an hour of each other."""
     warehouse, pace = site.warehouse, _pace(args)
     events, financial = warehouse.event_log.tail(), warehouse.mirrors[FINANCIAL_TOPIC].tail()
-    run_service([start_order_pairing(events, financial, warehouse, pace)], pace)
+    # Not by arrival in the log, which is long after the order's creation when there is a backlog.
+    run_service([OrderPairing(warehouse).start(events, financial, pace, "event_time")], pace)
 
 
 def alert_unpaid(site: Deployment, args: Arguments) -> None:
@@ -137,8 +147,7 @@ def reenrich(site: Deployment, args: Arguments) -> None:
 
 def rebuild_purchases(site: Deployment, args: Arguments) -> None:
     """Replace the wide purchase table by a load of all history."""
-    warehouse = site.warehouse
-    load_purchases(PurchaseParts.in_warehouse(warehouse), warehouse, args.match)
+    load_purchases(site.warehouse, args.match)
 
 
 def rebuild_rollup(site: Deployment, args: Arguments) -> None:
@@ -164,12 +173,14 @@ def compact(site: Deployment, args: Arguments) -> None:
 
 
 def lay_out(site: Deployment, args: Arguments) -> None:
-    """Rebuild the copies by user and by product, and the indexes of event types and users."""
-    warehouse = site.warehouse
-    layouts.store_events_by_user(warehouse.events(), warehouse)
-    layouts.store_purchases_by_product(warehouse.purchases.contents(), warehouse)
-    layouts.index_event_types(warehouse.event_log.read(), warehouse)
-    layouts.index_users(warehouse.event_log.read(), warehouse)
+    """Keep the copy by product and the indexes of event types and users current."""
+    warehouse, pace = site.warehouse, _pace(args)
+    run_service([LayoutUpkeep(warehouse.event_log, warehouse).start(pace)], pace)
+
+
+def copy_by_user(site: Deployment, args: Arguments) -> None:
+    """Rebuild the copy of the events that is sorted by user."""
+    layouts.store_events_by_user(site.warehouse.events(), site.warehouse)
 
 
 def export_for_analysts(site: Deployment, args: Arguments) -> None:
@@ -217,7 +228,7 @@ def _pace(args: Arguments) -> Pace:
 
 
 def _services(site: Deployment, args: Arguments, **options: str) -> Services:
-    intake = Intake(args.starting_offsets, args.intake_limit)
+    intake = Intake(args.starting_offsets, args.intake_limit, args.file_limit)
     return site.services(pace=_pace(args), intake=intake, **options)
 
 

@@ -4,7 +4,8 @@ Spark's date_trunc, date_format and unix_micros pass through the session's time
 times that fall into a daylight-saving gap. Nothing in this module depends on that zone.
 """
 
-from datetime import UTC, date, datetime
+import re
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 MICROS = 1_000_000
 
+_UNITS = {"second": 1, "minute": MINUTE, "hour": HOUR, "day": DAY, "week": 7 * DAY}
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
 # Five 400-year calendar cycles: month, day and weekday stay the same.
@@ -39,6 +41,19 @@ def utc_now() -> datetime:
     return as_utc(datetime.now(UTC))
 
 
+def shifted(moment: datetime, by: timedelta) -> datetime:
+    """The moment so much later, but not beyond the ends of the calendar."""
+    return moment + min(max(by, datetime.min - moment), datetime.max - moment)
+
+
+def interval_seconds(text: str) -> int:
+    """The length of an interval such as '90 minutes' or '1 day'."""
+    parts = re.fullmatch(rf"([1-9]\d*) ({'|'.join(_UNITS)})s?", text.strip().lower())
+    if not parts:
+        raise ValueError(f"'{text}' is no whole number of {'s, '.join(_UNITS)}s")
+    return int(parts[1]) * _UNITS[parts[2]]
+
+
 def at(moment: datetime) -> Column:
     """A timestamp literal."""
     return F.expr(f"TIMESTAMP_NTZ '{as_utc(moment).isoformat()}'")
@@ -121,6 +136,12 @@ def stream_clock(time: Column | str) -> Column:
     return F.timestamp_micros(epoch_micros(time) + _CLOCK_LEAD_MICROS)
 
 
+def stream_window(clock: str, step_seconds: int) -> Column:
+    """Tumbling windows over a stream_clock that begin where floor_time puts them."""
+    step, lead = f"{step_seconds:d} seconds", _CLOCK_LEAD_MICROS // MICROS % step_seconds
+    return F.window(clock, step, step, f"{lead} seconds")
+
+
 def from_stream_clock(clock: Column | str) -> Column:
     """The inverse of stream_clock."""
     return from_epoch_micros(F.unix_micros(clock) - _CLOCK_LEAD_MICROS)

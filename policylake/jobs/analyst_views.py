@@ -35,11 +35,12 @@ def analyst_view(warehouse: Warehouse, table: str, columns: Sequence[str] = ())
     return warehouse.named_tables()[table].current().select(*(columns or ANALYST_COLUMNS[table]))
 
 
-def publish_analyst_views(warehouse: Warehouse) -> list[str]:
-    """Register the views in the session and return their names. Publish again to see new files."""
-    for table in ANALYST_COLUMNS:
-        analyst_view(warehouse, table).createOrReplaceTempView(VIEW_PREFIX + table)
-    return [VIEW_PREFIX + table for table in ANALYST_COLUMNS]
+def publish_analyst_views(warehouse: Warehouse, prefix: str = VIEW_PREFIX) -> list[str]:
+    """Register the views in the session and return their names. They follow their tables."""
+    for table, columns in ANALYST_COLUMNS.items():
+        rows = f"SELECT {', '.join(columns)} FROM ({warehouse.named_tables()[table].current_sql()})"
+        warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {prefix}{table} AS {rows}")
+    return [prefix + table for table in ANALYST_COLUMNS]
 
 
 def export_analyst_tables(warehouse: Warehouse, target: Location) -> None:

@@ -1,45 +1,113 @@
-"""Batch work on the revenue rollup: rebuilding it, and repairing just what has changed."""
+"""Batch work on the revenue rollup: rebuilding it, and repairing just what has changed.
+
+Both go by the window that is stored with the table. Both also note by how much the new totals
+differ from what the rollup's stream has counted, so that it goes on from them when it resumes.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policylake.functions.times import HOUR, at, seconds
 from policylake.operators.joins import TouchedKeys
 from policylake.operators.versions import changes_by_key
 from policylake.plans.events import is_purchase
-from policylake.plans.revenue import ROLLUP_GROUP, ROLLUP_KEY, hourly_revenue, purchase_hour
-from policylake.sources.tables import StoredTable, VersionedTable, months_in
+from policylake.plans.orders import stack
+from policylake.plans.revenue import (
+    ROLLUP_GROUP,
+    ROLLUP_KEY,
+    TALLY,
+    from_tallies,
+    hourly_revenue,
+    purchase_hour,
+    rollup_key,
+    tally_measures,
+)
+from policylake.sources.tables import StoredTable, VersionedTable
 from policylake.storage import snapshot
+from policylake.warehouse import RollupTable
+
+
+class TouchedWindows:
+    """The windows of a rollup in which some rows lie. Reads skip all other times."""
+
+    def __init__(self, touched: DataFrame, rollup: RollupTable) -> None:
+        self.rollup, self.seconds = rollup, rollup.window_seconds()
+        starts = touched.select(purchase_hour(self.seconds)).distinct()
+        self.keys = TouchedKeys(starts, ["window_start"])
+        # The calendar bounds these, not the traffic.
+        self.starts = [start for (start,) in self.keys.rows.collect()]
+
+    def among(self, events: DataFrame) -> DataFrame:
+        """The events that lie in the windows."""
+        return self.keys.find(events.select("*", purchase_hour(self.seconds)))
+
+    def purchase_versions(self, events: StoredTable) -> DataFrame:
+        return self.among(events.read_periods(self.starts, self.seconds).where(is_purchase()))
+
+    def stored_groups(self) -> DataFrame:
+        versions = self.rollup.read_periods(self.starts, self.seconds)
+        return self.rollup.merged(self.keys.find(versions))
 
 
-def rebuild_rollup(purchases: DataFrame, rollup: VersionedTable) -> None:
+def rebuild_rollup(purchases: DataFrame, rollup: RollupTable) -> None:
     """Replace the whole rollup by that of the given purchases, each counted once."""
-    rollup.reload(hourly_revenue(purchases))
+    seconds = rollup.window_seconds()
+    if rollup.is_streamed():
+        groups = _tallies(seconds, logged=purchases, counted=rollup.counted.read())
+        rollup.corrections.reload(_corrections(groups.where("logged != counted")))
+    rollup.reload(hourly_revenue(purchases, seconds))
 
 
 def refresh_hours(
-    touched: DataFrame, events: StoredTable, rollup: VersionedTable, batch_no: int = -1
+    touched: DataFrame, events: StoredTable, rollup: RollupTable, batch_no: int = -1
 ) -> DataFrame:
-    """Recompute the hours in which the touched rows lie from a table of events with cities.
+    """Recompute the windows in which the touched rows lie from a table of events with cities.
 
-    Only the months of those hours are opened, and only groups that differ are written; a group
-    without purchases is withdrawn. Returns the changes, as changes_by_key describes them.
+    Only groups that differ are written; a group without purchases is withdrawn. Returns the
+    changes, as changes_by_key describes them.
     """
-    hours = TouchedKeys(touched.select(purchase_hour()).distinct(), ["window_start"])
-    months = months_in(hours.rows, "window_start")
-    versions = events.read_months(months).where(is_purchase()).select("*", purchase_hour())
-    if months:
-        first, last = hours.rows.agg(F.min("window_start"), F.max("window_start")).first()
-        versions = versions.where(F.col("event_time").between(at(first), at(last) + seconds(HOUR)))
-    purchases = events.merged(hours.find(versions))
-    stored = rollup.merged(hours.find(rollup.read_months(months)))
-    changes = snapshot(changes_by_key(stored, hourly_revenue(purchases), ROLLUP_KEY, ROLLUP_GROUP))
+    windows = TouchedWindows(touched, rollup)
+    renewed = hourly_revenue(events.merged(windows.purchase_versions(events)), windows.seconds)
+    changes = snapshot(changes_by_key(windows.stored_groups(), renewed, ROLLUP_KEY, ROLLUP_GROUP))
     rollup.apply(changes, batch_no)
     return changes
 
 
-def repair_rollup(log: VersionedTable, run_no: int | None, rollup: VersionedTable) -> DataFrame:
-    """Correct the groups whose purchases a backfill run has added, changed or moved."""
-    replayed = log.read().where((F.col("run_no") == run_no) & is_purchase())
+def repair_rollup(log: VersionedTable, run_no: int | None, rollup: RollupTable) -> DataFrame:
+    """Reset to the log's totals the groups whose count or premium a backfill run has changed.
+
+    All other groups stay as they are. Returns the changes, as changes_by_key describes them.
+    """
+    windows = TouchedWindows(log.read().where((F.col("run_no") == run_no) & is_purchase()), rollup)
+    versions = windows.purchase_versions(log)
+    groups = _tallies(
+        windows.seconds,
+        before=log.merged(versions.where(F.col("run_no") < run_no)),
+        logged=log.merged(versions),
+        counted=windows.among(rollup.counted.read()),
+    )
+    groups = snapshot(
+        groups.where("logged.purchases != before.purchases OR logged.premium != before.premium")
+    )
+    stored = windows.stored_groups().select("*", rollup_key())
+    stored = stored.join(groups.select(rollup_key()), "rollup_key", "left_semi")
+    renewed = from_tallies(groups.select(*ROLLUP_KEY, "logged.*").where("purchases > 0"))
+    changes = snapshot(changes_by_key(stored, renewed, ROLLUP_KEY, ROLLUP_GROUP))
+    if rollup.is_streamed():
+        rollup.corrections.load(_corrections(groups))
     rollup.begin_run()
-    return refresh_hours(replayed, log, rollup)
+    rollup.apply(changes)
+    return changes
+
+
+def _tallies(window_seconds: int, **sides: DataFrame) -> DataFrame:
+    """For each group, the TALLY of each side's purchases as a struct of that name."""
+    needed = (purchase_hour(window_seconds), *ROLLUP_GROUP, "premium_amount")
+    purchases = stack(sides[name].select(*needed, F.lit(name).alias("side")) for name in sides)
+    return purchases.groupBy(*ROLLUP_KEY).agg(
+        *(F.struct(*tally_measures(F.col("side") == name)).alias(name) for name in sides)
+    )
+
+
+def _corrections(groups: DataFrame) -> DataFrame:
+    differences = (f"logged.{name} - counted.{name} AS {name}" for name in TALLY)
+    return groups.selectExpr(*ROLLUP_KEY, *differences)

@@ -1,62 +1,42 @@
 """The chance that a Markov chain ends in success, from counted moves between its states."""
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policylake.operators.joins import lookup
-from policylake.session import small_frame
 from policylake.storage import snapshot
 
-MAX_DIRECT_STATES = 500
-TOLERANCE = 1e-12
+TOLERANCE = 1e-15
 
 
 def success_chances(moves: DataFrame) -> DataFrame:
     """Return (state, chance), given (state, target, succeeds, moves) for each kind of move.
 
     A move with a null target ends the chain, in success or failure; every state must be able to
-    reach such a move. A few states are solved directly as a linear system, any more by iteration.
+    reach such a move. Each pass joins the table of steps to itself and so doubles how far a step
+    looks ahead, until none is left under way. A chain that lasts a million moves takes twenty.
     """
-    # Moves from a state to itself only delay the outcome.
+    steps = _as_shares(moves.withColumnRenamed("moves", "weight"))
+    while not steps.where(F.col("target").isNotNull() & (F.col("share") > TOLERANCE)).isEmpty():
+        following = steps.toDF("target", "next_target", "next_succeeds", "next_share")
+        steps = _as_shares(
+            steps.join(following, "target", "left").selectExpr(
+                "state",
+                "next_target AS target",
+                "coalesce(next_succeeds, succeeds) AS succeeds",
+                "share * coalesce(next_share, 1) AS weight",
+            )
+        )
+    return steps.groupBy("state").agg(F.expr("least(sum(if(succeeds, share, 0)), 1) AS chance"))
+
+
+def _as_shares(moves: DataFrame) -> DataFrame:
+    """One step for each state and outcome. Moves from a state to itself only delay the outcome."""
     leaving = moves.where(~F.col("target").eqNullSafe(F.col("state")))
-    totals = leaving.groupBy("state").agg(F.sum("moves").alias("total"))
-    steps = lookup(leaving, totals, ["state"]).select(
-        "state", "target", "succeeds", (F.col("moves") / F.col("total")).alias("share")
+    steps = snapshot(
+        leaving.groupBy("state", "target", "succeeds").agg(F.sum("weight").alias("weight"))
     )
-    return _solve(steps) if totals.count() <= MAX_DIRECT_STATES else _iterate(snapshot(steps))
-
-
-def _solve(steps: DataFrame) -> DataFrame:
-    """Solve (I - Q) x = r. With n states there are at most n * (n + 1) steps to fetch."""
-    rows = steps.collect()
-    index = {state: n for n, state in enumerate(dict.fromkeys(row.state for row in rows))}
-    onward, direct = np.zeros((len(index), len(index))), np.zeros(len(index))
-    for row in rows:
-        if row.target is not None:
-            onward[index[row.state], index[row.target]] = row.share
-        elif row.succeeds:
-            direct[index[row.state]] = row.share
-    hopeful = direct > 0
-    while not np.array_equal(hopeful, wider := hopeful | (onward @ hopeful > 0)):
-        hopeful = wider
-    chances = np.where(hopeful, np.linalg.solve(np.eye(len(index)) - onward, direct), 0.0)
-    return small_frame(
-        steps.sparkSession,
-        ({"state": state, "chance": min(chances[n], 1.0)} for state, n in index.items()),
-        {"state": dict(steps.dtypes)["state"], "chance": "double"},
+    totals = steps.groupBy("state").agg(F.sum("weight").alias("total"))
+    return lookup(steps, totals, ["state"]).selectExpr(
+        "state", "target", "succeeds", "weight / total AS share"
     )
-
-
-def _iterate(steps: DataFrame) -> DataFrame:
-    """Look one move further in each pass. The chance of being still under way bounds the error."""
-    outlook = steps.selectExpr("state", "0D AS chance", "1D AS under_way").distinct()
-    while not outlook.where(F.col("under_way") > TOLERANCE).isEmpty():
-        ahead = lookup(steps, outlook.withColumnRenamed("state", "target"), ["target"])
-        outlook = snapshot(
-            ahead.groupBy("state").agg(
-                F.expr("sum(share * coalesce(chance, double(succeeds))) AS chance"),
-                F.expr("sum(share * coalesce(under_way, 0)) AS under_way"),
-            )
-        )
-    return outlook.select("state", "chance")

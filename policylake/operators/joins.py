@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policylake.operators.sizes import broadcast_limit, fits_broadcast
+from policylake.session import shuffle_partitions
 from policylake.storage import snapshot
 
 # The keys that occur most often in a sample of the facts are salted, which adds at most
@@ -15,8 +16,8 @@ LEAST_SAMPLED_ROWS = 20
 SALTED_KEYS = 500
 SALTS = 256
 
-MAX_LISTED_IDS = 1000
 MAX_BROADCAST_IDS = 500_000
+TILE_ROWS = 1000
 
 
 def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -84,39 +85,47 @@ def narrow_to_batch(table: DataFrame, batch: DataFrame, ids: str, batch_rows: in
     return table.join(F.broadcast(batch.select(ids)), ids, "left_semi")
 
 
+def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides. Each side is read twice.
+
+    Such a key's rows are dealt into parts of about TILE_ROWS. Each two parts meet in a tile of
+    their own, so no task makes more than the square of that from one key.
+    """
+    keys = left.select(*on, F.lit(True).alias("_is_left")).union(right.select(*on, F.lit(False)))
+    parts = keys.groupBy(*on).agg(
+        F.ceil(F.count_if(F.col("_is_left")) / TILE_ROWS).alias("_lefts"),
+        F.ceil(F.count_if(~F.col("_is_left")) / TILE_ROWS).alias("_rights"),
+    )
+    parts = snapshot(parts.where("_lefts > 0 AND _rights > 0"))
+    tile = [*on, "_left", "_right"]
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        part = F.pmod(F.xxhash64(*rows.columns), F.col(f"{own}s")).alias(own)
+        partners = F.expr(f"explode(sequence(0L, {other}s - 1)) AS {other}")
+        placed = lookup(rows, parts, on, "inner").select(*rows.columns, part, partners)
+        # A fixed number of tasks, since Spark would size them by their small input.
+        return placed.repartition(shuffle_partitions(rows.sparkSession), *tile)
+
+    tiles = dealt(left, "_left", "_right").join(dealt(right, "_right", "_left"), tile)
+    return tiles.drop("_left", "_right")
+
+
 class TouchedKeys:
     """The few distinct keys that a batch touches, for finding their rows in a long history.
 
     They are checkpointed, measured, and broadcast if they prove small enough. Left to itself, Spark
     would find out how few they are only once it had begun to shuffle the history.
-
-    `ids` names an integer key column whose values also go into the scan, so that Parquet can skip
-    data: a few as a list, which lets Bloom filters work, and any more as their range.
     """
 
-    def __init__(self, keys: DataFrame, on: Sequence[str], ids: str | None = None) -> None:
+    def __init__(self, keys: DataFrame, on: Sequence[str]) -> None:
         self.rows, self.on = snapshot(keys), on
-        ends = [f"min(`{ids}`)", f"max(`{ids}`)"] if ids else []
-        count, size, *id_range = self.rows.selectExpr(
-            "count(*)", "coalesce(sum(octet_length(to_json(struct(*)))), 0)", *ends
-        ).first()
-        self.is_small = size <= broadcast_limit(keys)
-        if ids is None:
-            self.scan_filter = F.lit(True)
-        elif count > MAX_LISTED_IDS:
-            self.scan_filter = F.col(ids).between(*id_range)
-        else:
-            listed = self.rows.select(ids).collect()
-            self.scan_filter = _is_among(ids, {value for (value,) in listed})
-
-    def find(self, history: DataFrame, how: str = "left_semi") -> DataFrame:
-        """The rows that have one of the keys; with how='inner', also the keys' other columns."""
-        keys = F.broadcast(self.rows) if self.is_small else self.rows
-        return lookup(history.where(self.scan_filter), keys, self.on, how)
+        (size,) = self.rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()
+        self.is_small = (size or 0) <= broadcast_limit(keys)
 
-    def narrow(self, history: DataFrame) -> DataFrame:
-        """At least the rows that find gives, as few as can be had without a shuffle."""
-        return self.find(history) if self.is_small else history.where(self.scan_filter)
+    def find(self, history: DataFrame) -> DataFrame:
+        """The rows that have one of the keys."""
+        keys = F.broadcast(self.rows) if self.is_small else self.rows
+        return lookup(history, keys, self.on, "left_semi")
 
 
 def _key_hash(facts: DataFrame, on: Sequence[str]) -> str:

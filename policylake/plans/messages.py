@@ -101,10 +101,14 @@ def valid_messages(messages: DataFrame, topic: str) -> DataFrame:
     return accepted(decode(messages, topic))
 
 
+def may_be_purchase() -> Column:
+    """JSON can only spell the word in plain or with escapes, so most payloads need no decoding."""
+    return F.expr(rf"contains(payload, '{PURCHASE}') OR contains(payload, r'\u')")
+
+
 def purchase_messages(messages: DataFrame) -> DataFrame:
     """The valid event messages of type purchase, repeats included."""
-    # JSON can only spell the word in plain or with \u escapes, so most payloads need no decoding.
-    candidates = messages.where(rf"contains(payload, '{PURCHASE}') OR contains(payload, r'\u')")
+    candidates = messages.where(may_be_purchase())
     return valid_messages(candidates, EVENT_TOPIC).where(F.col("event_type") == PURCHASE)
 
 

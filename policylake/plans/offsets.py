@@ -15,10 +15,14 @@ def high_offsets(messages: DataFrame) -> DataFrame:
     return messages.groupBy(*PARTITION).agg((F.max("msg_offset") + 1).alias("high_offset"))
 
 
+def last_commits(commits: DataFrame) -> DataFrame:
+    """Each group's last commit in each partition."""
+    return latest_by_key(commits, READER, ["committed_at", "committed_offset"])
+
+
 def reader_positions(commits: DataFrame) -> DataFrame:
-    """Each group's last commit in each partition, unless that was null or negative."""
-    last = latest_by_key(commits, READER, ["committed_at", "committed_offset"])
-    return last.where(F.col("committed_offset") >= 0).select(*READER, "committed_offset")
+    """The offsets of the last commits, unless they are null or negative."""
+    return last_commits(commits).where("committed_offset >= 0").select(*READER, "committed_offset")
 
 
 def committed_offsets(commits: DataFrame, group: str, topic: str) -> Offsets:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from policylake.functions.money import share
+from policylake.functions.money import share, total
 from policylake.functions.times import HOUR, floor_time
 from policylake.plans.events import current_purchases, with_user_attributes
 from policylake.schemas import TIME
@@ -18,25 +18,51 @@ ROLLUP = {
 }
 ROLLUP_GROUP = ("channel", "city")
 ROLLUP_KEY = ("window_start", *ROLLUP_GROUP)
+# What a rollup row is made from, in a form that can be added and subtracted.
+TALLY = {"purchases": "bigint", "priced": "bigint", "premium": "bigint"}
 
 
 def premium_measures() -> list[Column]:
     """Sum and mean of the known premiums; null if none is known."""
-    total = F.sum("premium_amount")
+    premium = F.sum("premium_amount")
     return [
-        total.alias("total_premium"),
-        share(total, F.count("premium_amount")).alias("avg_premium"),
+        premium.alias("total_premium"),
+        share(premium, F.count("premium_amount")).alias("avg_premium"),
     ]
 
 
 def rollup_measures() -> list[Column]:
-    """The values of a rollup row, the same in batch and in a stream."""
+    """The values of a rollup row."""
     return [F.count("*").cast("int").alias("purchase_count"), *premium_measures()]
 
 
-def purchase_hour() -> Column:
-    """The rollup hour that a purchase belongs to."""
-    return floor_time("event_time", HOUR).alias("window_start")
+def tally_measures(where: Column) -> list[Column]:
+    """The TALLY of the purchases for which a condition holds."""
+    return [
+        F.count_if(where).alias("purchases"),
+        F.count_if(where & F.isnotnull("premium_amount")).alias("priced"),
+        total("premium_amount", where).alias("premium"),
+    ]
+
+
+def from_tallies(groups: DataFrame) -> DataFrame:
+    """The rollup rows of groups that have the columns of TALLY."""
+    return groups.select(
+        *ROLLUP_KEY,
+        F.col("purchases").cast("int").alias("purchase_count"),
+        F.when(F.col("priced") > 0, F.col("premium")).alias("total_premium"),
+        share("premium", "priced").alias("avg_premium"),
+    )
+
+
+def rollup_key() -> Column:
+    """A group as one value, so that in a join null channels and cities match."""
+    return F.struct(*ROLLUP_KEY).alias("rollup_key")
+
+
+def purchase_hour(window_seconds: int = HOUR) -> Column:
+    """The hour, or other window of the rollup, that a purchase belongs to."""
+    return floor_time("event_time", window_seconds).alias("window_start")
 
 
 def located_purchases(user_events: DataFrame, users: DataFrame) -> DataFrame:
@@ -44,6 +70,6 @@ def located_purchases(user_events: DataFrame, users: DataFrame) -> DataFrame:
     return with_user_attributes(current_purchases(user_events), users, "city")
 
 
-def hourly_revenue(purchases: DataFrame) -> DataFrame:
+def hourly_revenue(purchases: DataFrame, window_seconds: int = HOUR) -> DataFrame:
     """The rollup of purchases that have a city. Null channels and cities form groups."""
-    return purchases.groupBy(purchase_hour(), *ROLLUP_GROUP).agg(*rollup_measures())
+    return purchases.groupBy(purchase_hour(window_seconds), *ROLLUP_GROUP).agg(*rollup_measures())

@@ -1,25 +1,41 @@
 """Checks on the broker: how far readers are behind, and what the newest messages look like."""
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from policylake.functions.json_fields import field_names
-from policylake.functions.times import MINUTE, floor_time, within
-from policylake.operators.joins import TouchedKeys
+from policylake.functions.times import epoch_micros
 from policylake.operators.running import row_number, running
 from policylake.plans.offsets import READER, high_offsets, reader_positions
 from policylake.schemas import MESSAGE_KEY, MESSAGE_POSITION
+from policylake.storage import snapshot
 
 CONSUMER_LAG = "kafka_lag"
 MESSAGE_SHAPE = "kafka_message_shape"
 
 DEFAULT_SAMPLE_SIZE = 20
 EXAMPLES = 3
+MAX_RANKED_MESSAGES = 100_000
+
+# Gives at least so many of the last messages of each partition of each topic, as MessageLog.ends.
+TopicEnds = Callable[[Mapping[str, int]], DataFrame]
+
 
+def topic_needs(checks: DataFrame) -> dict[str, int]:
+    """The topics that the lag and shape checks name, and how many of their messages they need."""
+    sample = f"if(check_type = '{MESSAGE_SHAPE}', nvl(sample_size, {DEFAULT_SAMPLE_SIZE}), 1)"
+    named = checks.where(F.col("check_type").isin(CONSUMER_LAG, MESSAGE_SHAPE))
+    topics = named.where("topic IS NOT NULL").groupBy("topic")
+    return dict(topics.agg(F.expr(f"greatest(max({sample}), 1)")).collect())
 
-def check_lags(checks: DataFrame, messages: DataFrame, commits: DataFrame) -> DataFrame:
+
+def check_lags(checks: DataFrame, ends: TopicEnds, commits: DataFrame) -> DataFrame:
     """Run the lag checks. One without a consumer group just reports its topic's volume."""
-    checks = checks.where(F.col("check_type") == CONSUMER_LAG).selectExpr(
+    checks = checks.where(F.col("check_type") == CONSUMER_LAG)
+    messages = ends(topic_needs(checks))
+    checks = checks.selectExpr(
         "check_name", "topic", "nullif(consumer_group, '') AS consumer_group", "max_lag"
     )
     behind = F.col("high_offset") - F.coalesce("committed_offset", F.lit(0))
@@ -41,47 +57,37 @@ def check_lags(checks: DataFrame, messages: DataFrame, commits: DataFrame) -> Da
     )
 
 
-def newest_messages(messages: DataFrame, wanted: DataFrame) -> DataFrame:
-    """For (topic, sample_size) rows, that many of the topic's messages with their `newest_no`.
-
-    Counts per minute show how far back each sample reaches, so only the payloads from there on are
-    read and sorted.
-    """
-    minutes = messages.groupBy("topic", floor_time("record_time", MINUTE).alias("minute")).count()
-    # One row per minute: the calendar bounds this window, not the traffic.
-    from_newest = Window.partitionBy("topic").orderBy(F.desc("minute"))
-    starts = (
-        minutes.join(wanted, "topic")
-        .withColumn("from_here", F.sum("count").over(from_newest))
-        .where("from_here - count < sample_size")
-        .groupBy("topic", "sample_size")
-        .agg(F.min("minute").alias("tail_start"), F.sum("count").alias("tail_size"))
-    )
-    tails = TouchedKeys(starts, ["topic"])
-    (oldest,) = tails.rows.agg(F.min("tail_start")).first()
-    scanned = messages.where(within("record_time", oldest, None))
-    recent = tails.find(scanned, "inner").where("record_time >= tail_start")
-    return (
-        running(recent, ["topic"], list(MESSAGE_POSITION), oldest_no=row_number())
-        .withColumn("newest_no", F.expr("tail_size - oldest_no + 1"))
-        .where("newest_no <= sample_size")
-        .select(*messages.columns, "newest_no")
-    )
+def newest_messages(messages: DataFrame, counts: Mapping[str, int]) -> DataFrame:
+    """So many of each topic's newest messages, with their `newest_no`, from a single scan."""
+    largest = max(counts.values(), default=1)
+    if largest <= MAX_RANKED_MESSAGES:
+        # Up to this setting's rank, each task keeps only its own newest before the shuffle.
+        settings, name = messages.sparkSession.conf, "spark.sql.optimizer.windowGroupLimitThreshold"
+        settings.set(name, max(int(settings.get(name)), MAX_RANKED_MESSAGES))
+        newest_first = Window.partitionBy("topic").orderBy(*map(F.desc, MESSAGE_POSITION))
+        ranked = messages.withColumn("newest_no", F.row_number().over(newest_first))
+    else:
+        age = F.struct(-epoch_micros("record_time"), F.expr("~partition_id"), F.expr("~msg_offset"))
+        aged = messages.withColumn("age", age)
+        ranked = running(aged, ["topic"], ["age"], newest_no=row_number()).drop("age")
+    wanted = F.create_map(*(F.lit(value) for entry in counts.items() for value in entry))
+    ranked = ranked.where(F.col("newest_no") <= largest)
+    return ranked.where(F.col("newest_no") <= wanted.cast("map<string, int>")[F.col("topic")])
 
 
-def check_shapes(checks: DataFrame, messages: DataFrame) -> DataFrame:
+def check_shapes(checks: DataFrame, ends: TopicEnds) -> DataFrame:
     """Run the checks that a topic's newest messages have the right top-level fields."""
-    checks = checks.where(F.col("check_type") == MESSAGE_SHAPE).selectExpr(
+    checks = checks.where(F.col("check_type") == MESSAGE_SHAPE)
+    needs = topic_needs(checks)
+    checks = checks.selectExpr(
         "check_name",
         "topic",
         f"coalesce(sample_size, {DEFAULT_SAMPLE_SIZE}) AS sample_size",
         "array_compact(coalesce(required_fields, array())) AS required",
         "forbid_extra IS TRUE AS forbid_extra",
     )
-    wanted = checks.groupBy("topic").agg(F.max("sample_size").alias("sample_size"))
-    newest = newest_messages(messages, wanted).selectExpr(
-        *MESSAGE_KEY, "newest_no", f"{field_names()} AS found"
-    )
+    newest = newest_messages(ends(needs), needs)
+    newest = snapshot(newest.selectExpr(*MESSAGE_KEY, "newest_no", f"{field_names()} AS found"))
     is_bad = """found IS NULL OR size(array_except(required, found)) > 0
         OR (forbid_extra AND size(array_except(found, required)) > 0)"""
     samples = (

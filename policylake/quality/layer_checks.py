@@ -6,10 +6,11 @@ Each layer is measured once, however many checks name it.
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from policylake.functions.times import at, seconds_between
+from policylake.functions.times import at, seconds_between, utc_now
+from policylake.plans.orders import stack
 from policylake.quality.layers import LAYERS, layer_measures
 from policylake.schemas import MONEY_TOTAL, TIME
 from policylake.session import small_frame
@@ -20,7 +21,19 @@ THRESHOLD = "sql_threshold"
 NONZERO = "sql_nonzero"
 VALUE_CHECK_TYPES = (EQUALITY, THRESHOLD, NONZERO)
 
-_READINGS = {"layer": "string", "metric": "string", "value": MONEY_TOTAL, "newest_at": TIME}
+_METRICS = ("rows", "premium", "age")
+_READINGS = {
+    "layer": "string",
+    "metric": "string",
+    "value": MONEY_TOTAL,
+    "newest_at": TIME,
+    "fault": "string",
+}
+
+
+def first_line(error: Exception) -> str:
+    """An error as the message of a check result."""
+    return f"{type(error).__name__}: {str(error).strip()}".splitlines()[0]
 
 
 def judge_values(checks: DataFrame) -> DataFrame:
@@ -50,18 +63,28 @@ def judge_values(checks: DataFrame) -> DataFrame:
     )
 
 
-def check_layers(checks: DataFrame, tables: Mapping[str, DataFrame], now: datetime) -> DataFrame:
+def check_layers(
+    checks: DataFrame, tables: Mapping[str, DataFrame], now: datetime | None
+) -> DataFrame:
     """Run the checks that name a metric and one or two layers."""
     checks = checks.where(F.col("check_type").isin(*VALUE_CHECK_TYPES))
-    readings = _readings(checks, tables, now)
-    side_a = readings.selectExpr(
-        "layer AS layer_a", "metric", "value AS value_a", "newest_at", "true AS has_a"
+    named = F.explode(F.expr(f"array(layer_a, if(check_type = '{EQUALITY}', layer_b, NULL))"))
+    known = checks.select(named.alias("layer")).where(F.col("layer").isin(*LAYERS)).distinct()
+    layers = sorted(layer for (layer,) in known.collect())
+    readings = _readings(checks.sparkSession, layers, tables, now)
+    side_a, side_b = (
+        readings.selectExpr(
+            *(f"{name} AS {name}_{side}" for name in ("layer", "value", "fault")),
+            f"true AS has_{side}",
+            *shared,
+        )
+        for side, shared in (("a", ["metric", "newest_at"]), ("b", ["metric"]))
     )
-    side_b = readings.selectExpr("layer AS layer_b", "metric", "value AS value_b", "true AS has_b")
     problem = f"""CASE
         WHEN has_a IS NULL OR (check_type = '{EQUALITY}' AND has_b IS NULL)
             THEN 'unknown metric or layer'
         WHEN metric = 'age' AND check_type != '{THRESHOLD}' THEN 'an age can only have bounds'
+        ELSE coalesce(fault_a, if(check_type = '{EQUALITY}', fault_b, NULL))
         END"""
     return judge_values(
         checks.join(side_a, ["layer_a", "metric"], "left")
@@ -70,20 +93,26 @@ def check_layers(checks: DataFrame, tables: Mapping[str, DataFrame], now: dateti
     )
 
 
-def _readings(checks: DataFrame, tables: Mapping[str, DataFrame], now: datetime) -> DataFrame:
-    """Every metric of the layers that the checks name."""
-    named = F.explode(F.expr(f"array(layer_a, if(check_type = '{EQUALITY}', layer_b, NULL))"))
-    known = checks.select(named.alias("layer")).where(F.col("layer").isin(*LAYERS)).distinct()
-    layers = sorted(layer for (layer,) in known.collect())
+def _readings(
+    spark: SparkSession, layers: list[str], tables: Mapping[str, DataFrame], now: datetime | None
+) -> DataFrame:
+    """Every metric of the layers. If they fail together, each is measured alone or has a fault."""
     if not layers:
-        return small_frame(checks.sparkSession, [], _READINGS)
-    metrics = layer_measures(tables, layers).select(
-        F.col("layer_name").alias("layer"),
-        "newest_at",
-        F.col("row_count").alias("rows"),
-        F.col("premium_total").alias("premium"),
-        seconds_between("newest_at", at(now)).alias("age"),
-    )
-    return snapshot(
-        metrics.unpivot(["layer", "newest_at"], ["rows", "premium", "age"], "metric", "value")
-    )
+        return small_frame(spark, [], _READINGS)
+    try:
+        measures = layer_measures(tables, layers)
+        metrics = measures.select(
+            F.col("layer_name").alias("layer"),
+            "newest_at",
+            F.lit(None).cast("string").alias("fault"),
+            F.col("row_count").alias("rows"),
+            F.col("premium_total").alias("premium"),
+            seconds_between("newest_at", at(now or utc_now())).alias("age"),
+        )
+        readings = metrics.unpivot(["layer", "newest_at", "fault"], _METRICS, "metric", "value")
+        return snapshot(readings)
+    except Exception as error:
+        if len(layers) > 1:
+            return stack(_readings(spark, [layer], tables, now) for layer in layers)
+        failed = {"layer": layers[0], "fault": first_line(error)}
+        return small_frame(spark, ({**failed, "metric": metric} for metric in _METRICS), _READINGS)

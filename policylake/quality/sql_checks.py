@@ -15,8 +15,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from policylake.functions.times import at
-from policylake.quality.layer_checks import EQUALITY, VALUE_CHECK_TYPES, judge_values
+from policylake.functions.times import at, utc_now
+from policylake.quality.layer_checks import EQUALITY, VALUE_CHECK_TYPES, first_line, judge_values
 from policylake.session import concurrently, small_frame
 from policylake.sources.database import Database
 
@@ -26,13 +26,8 @@ SQL_COLUMNS = {"query_a": "string", "source_a": "string", "query_b": "string", "
 _MEASURE = "decimal(37,9)"
 
 
-def first_line(error: Exception) -> str:
-    """An error as the message of a check result."""
-    return f"{type(error).__name__}: {str(error).strip()}".splitlines()[0]
-
-
 def scalar_query(
-    spark: SparkSession, sql: str, tables: Mapping[str, DataFrame], now: datetime
+    spark: SparkSession, sql: str, tables: Mapping[str, DataFrame], now: datetime | None
 ) -> DataFrame:
     """A query over the named tables. It runs as a subquery, so a command is a syntax error."""
     named = {name: tables[name] for name in tables if re.search(rf"\b{name}\b", sql, re.IGNORECASE)}
@@ -40,14 +35,14 @@ def scalar_query(
     if named:
         bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in named)
         query = f"WITH {bindings} " + query.replace("{", "{{").replace("}", "}}")
-    return spark.sql(query, {"now": at(now)}, **named)
+    return spark.sql(query, {"now": at(now or utc_now())}, **named)
 
 
 def check_queries(
     checks: DataFrame,
     tables: Mapping[str, DataFrame],
     databases: Mapping[str, Database],
-    now: datetime,
+    now: datetime | None,
 ) -> DataFrame:
     """Run the checks that declare queries. Equal queries run once, different ones side by side.
 

@@ -1,6 +1,11 @@
 """The default times of the entry points that need any. Each can be passed in instead."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
+
+
+def _daily(first: datetime, days: int) -> tuple[datetime, ...]:
+    return tuple(first + timedelta(days=day) for day in range(days))
+
 
 # The moment at which checks and reports look at the data.
 AS_OF = datetime(2025, 11, 9)
@@ -17,6 +22,12 @@ CONVERGENCE_STOPS = (datetime(2025, 10, 8), datetime(2025, 10, 24))
 USERS_REFRESH = datetime(2025, 10, 24)
 PROGRESS_LOSS = datetime(2025, 11, 6)
 OLDEST_RETAINED = datetime(2025, 11, 2)
+DAILY_ROLLUP_STOPS = _daily(datetime(2025, 9, 21, 13, 30), 49)
+ROLLUP_USERS_REFRESH = datetime(2025, 10, 24, 13, 30)
+MISSED_MESSAGES = (datetime(2025, 10, 24, 13, 30), SERVICE_STOP)
+CHANGE_LOG_STOPS = _daily(datetime(2025, 10, 30), 10)
+LAYOUT_STOPS = (datetime(2025, 10, 24), datetime(2025, 11, 7), datetime(2025, 11, 8))
+WATCH_STOPS = _daily(datetime(2025, 11, 2), 7)
 
 # Models learn from what lies before these times and are applied to what follows.
 TRAINING_END = datetime(2025, 10, 28)

@@ -147,7 +147,10 @@ def exact_purchase_history_load(spark: SparkSession, data_dir: str) -> DataFrame
 
 def analyst_purchase_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide purchase table as it is published to analysts, without its payment details."""
-    warehouse = _with_purchases(Dataset(spark, data_dir))
+    data = Dataset(spark, data_dir)
+    warehouse = _with_purchases(data)
+    import_events(data["user_events"], data["users"], warehouse.event_log)
+    rebuild_rollup(warehouse.event_log.read().where(is_purchase()), warehouse.revenue_hourly)
     publish_analyst_views(warehouse)
     return analyst_view(warehouse, "purchases")
 

@@ -1,5 +1,6 @@
 """Reconciliation, the declared checks and the history of their results."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,11 @@ from policylake.quality.suite import (
     record_results,
     run_checks,
 )
-from policylake.queries.dates import AS_OF
+from policylake.queries.dates import AS_OF, WATCH_STOPS
+from policylake.sources.broker import MessageArchive
 from policylake.sources.dataset import Dataset
+from policylake.sources.deliveries import deliveries
+from policylake.streaming.topic_watch import TopicWatch
 from policylake.warehouse import Warehouse
 
 _IS_EQUALITY = f"check_type = '{EQUALITY}'"
@@ -61,9 +65,8 @@ def first_load_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse checks after a whole installation has been filled from the CSV files alone."""
     site = Deployment.temporary(spark)
     site.fill_from_files(Dataset(spark, data_dir)["csv_lines"])
-    # Tables that were written a moment ago are fresh in any case.
-    checks = read_checks(spark, WAREHOUSE_CHECKS).where(f"NOT ({_IS_FRESHNESS})")
-    return run_checks(checks, site.subjects(), AS_OF).drop("duration_ms", "ts")
+    checks = read_checks(spark, WAREHOUSE_CHECKS)
+    return run_checks(checks, site.subjects()).drop("duration_ms", "ts")
 
 
 def check_equality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,14 +107,26 @@ def schema_pin_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declared checks on a topic's volume and on how far a reader is behind."""
     data = Dataset(spark, data_dir)
-    lags = check_lags(data["dq_checks"], data["topic_messages"], data["offset_commits"])
+    lags = check_lags(data["dq_checks"], MessageArchive.of(data).ends, data["offset_commits"])
     return lags.drop("message")
 
 
 def check_message_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declared checks that a topic's newest messages have the fields they should."""
     data = Dataset(spark, data_dir)
-    return check_shapes(data["dq_checks"], data["topic_messages"]).drop("message")
+    return check_shapes(data["dq_checks"], MessageArchive.of(data).ends).drop("message")
+
+
+def topic_watch_stream(
+    spark: SparkSession, data_dir: str, stops: Sequence[datetime] = WATCH_STOPS
+) -> DataFrame:
+    """The results of the lag and shape checks after each delivery of messages and commits."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    inbox, watch = warehouse.dataset("inbox"), TopicWatch(data["dq_checks"], warehouse)
+    tables = {name: data[name] for name in ("topic_messages", "offset_commits")}
+    for _ in deliveries(tables, inbox, stops):
+        watch.run(MessageArchive.of(inbox), inbox.stream("offset_commits"))
+    return watch.results.current().withColumnRenamed("run_no", "delivery_no")
 
 
 def checks_due(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:

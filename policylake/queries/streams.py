@@ -4,19 +4,27 @@ Each entry point writes into a temporary warehouse and returns the final table.
 traffic into deliveries and really stop and restart their streams in between.
 """
 
+import math
+import uuid
+from bisect import bisect_right
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from policylake.functions.times import within
+from policylake.functions.times import TimeRange, within
+from policylake.jobs.analyst_views import publish_analyst_views
+from policylake.jobs.event_log import backfill
+from policylake.jobs.rollup import repair_rollup
 from policylake.plans.csv_feeds import exported_users
-from policylake.plans.orders import stack_products
+from policylake.plans.offsets import committed_offsets
+from policylake.plans.orders import stack, stack_products
 from policylake.plans.purchases import WIDE_PURCHASE
-from policylake.plans.revenue import ROLLUP
+from policylake.plans.revenue import ROLLUP, ROLLUP_KEY, rollup_key
 from policylake.queries import dates
-from policylake.reports.revenue import log_against_rollup
+from policylake.reports.revenue import daily_view_totals, log_against_rollup
 from policylake.schemas import (
     ENRICHED_EVENT,
     EVENT,
@@ -29,20 +37,36 @@ from policylake.schemas import (
     PRODUCT_TABLES,
     PURCHASE_KEY,
     USER_ATTRIBUTES,
+    USER_EVENTS,
 )
-from policylake.sources.broker import MessageArchive
+from policylake.sources.broker import Intake, MessageArchive, MessageLog, MessageRange
 from policylake.sources.dataset import Dataset
 from policylake.sources.deliveries import deliveries
-from policylake.streaming.convergence import PurchaseParts, start_purchase_convergence
+from policylake.sources.tables import ByMonth, StoredTable, TableSpec
+from policylake.storage import snapshot
+from policylake.streaming.backlog import Backlog
+from policylake.streaming.convergence import (
+    PurchaseParts,
+    purchase_changes,
+    start_purchase_convergence,
+)
 from policylake.streaming.critical_alerts import critical_alerts, start_critical_alerts
 from policylake.streaming.event_log import start_event_log
-from policylake.streaming.order_pairs import order_pairs, start_order_pairing
-from policylake.streaming.rollup import start_deduplicated_rollup
-from policylake.streaming.runtime import Pace, run_service
+from policylake.streaming.layouts import LayoutUpkeep
+from policylake.streaming.order_pairs import OrderPairing
+from policylake.streaming.rollup import (
+    start_deduplicated_rollup,
+    start_purchase_locator,
+    start_revenue_rollup,
+)
+from policylake.streaming.runtime import PROMPT, Pace, kept_running, run_service
 from policylake.streaming.services import Services
 from policylake.streaming.unpaid_alerts import UnpaidPurchaseAlerts
 from policylake.warehouse import Warehouse
 
+# A backlog too long for the usual limit is taken in about so many batches.
+BACKLOG_BATCHES = 20
+
 
 def event_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched event log after the event topic has been streamed into it."""
@@ -78,6 +102,82 @@ def rollup_update_log_stream(
     return rollup.read().select(F.col("run_no").alias("delivery_no"), *ROLLUP)
 
 
+def rollup_with_large_dimension(
+    spark: SparkSession,
+    data_dir: str,
+    stops: Sequence[datetime] = dates.DAILY_ROLLUP_STOPS,
+    refresh: datetime = dates.ROLLUP_USERS_REFRESH,
+) -> DataFrame:
+    """The rollup of a service that ran through many deliveries and a refresh of the users."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    inbox = warehouse.dataset("inbox")
+    warehouse.users.replace(data["users"])
+    inbox.location("topic_messages").make_folder()
+    streams = [
+        start_purchase_locator(_event_stream(inbox), warehouse.users.read, warehouse, PROMPT),
+        # The state is one row per open hour, channel and city, however many purchases there are.
+        start_revenue_rollup(warehouse, Pace(PROMPT.interval, state_partitions=2)),
+    ]
+    with kept_running(streams) as catch_up:
+        for number in deliveries(_event_messages(data), inbox, stops):
+            if number == bisect_right(stops, refresh) + 1:
+                warehouse.users.replace(exported_users(data["csv_lines"]))
+            catch_up()
+    return warehouse.revenue_hourly.contents()
+
+
+def outage_recovery_stream(
+    spark: SparkSession, data_dir: str, missed: TimeRange = dates.MISSED_MESSAGES
+) -> DataFrame:
+    """The rollup after a service has missed messages, been repaired from a backfill and resumed."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    source, inbox = MessageArchive.of(data), warehouse.dataset("inbox")
+    log, rollup = warehouse.event_log, warehouse.revenue_hourly
+    streamed = source.read([EVENT_TOPIC]).where(~within("record_time", *missed))
+    for number in deliveries({"topic_messages": streamed}, inbox, missed[:1]):
+        if number == 2:
+            stretch = MessageRange(start_time=missed[0], end_time=missed[1])
+            report = backfill(source, stretch, data["users"], log, warehouse.quarantine("backfill"))
+            repair_rollup(log, report.run_no, rollup)
+        Services(MessageArchive.of(inbox), lambda: data["users"], warehouse).run_ingest()
+    repaired = rollup.corrections.current().select(rollup_key(), F.lit(True).alias("repaired"))
+    groups = rollup.current().select("*", rollup_key()).join(repaired, "rollup_key", "left")
+    return groups.select(*ROLLUP_KEY, "purchase_count", "total_premium", "repaired").fillna(
+        {"total_premium": 0, "repaired": False}
+    )
+
+
+def backlog_catch_up_stream(
+    spark: SparkSession, data_dir: str, limit: int | None = None
+) -> DataFrame:
+    """Each event message with its batch and the lag after it, when a backlog is worked off."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    backlog = Backlog(MessageArchive.of(data), lambda: data["users"], warehouse)
+    intake = Intake(limit=limit or _backlog_limit(backlog.source.read([EVENT_TOPIC])))
+    backlog.work_off(intake, batches=1)
+    backlog.work_off(intake)
+    return backlog.record.current()
+
+
+def live_broker_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    group: str = "standby_loader",
+    source: MessageLog | None = None,
+) -> DataFrame:
+    """The event log from a backfill up to a stopped reader's offsets and a stream from there on."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    source, log = source or MessageArchive.of(data), warehouse.event_log
+    start = committed_offsets(data["offset_commits"], group, EVENT_TOPIC)
+    # From offset 0, although the first messages may have expired long ago.
+    earlier = MessageRange(dict.fromkeys(start, 0), start)
+    backfill(source, earlier, data["users"], log, warehouse.quarantine("backfill"))
+    limit = _backlog_limit(source.read([EVENT_TOPIC], MessageRange(start)))
+    Backlog(source, lambda: data["users"], warehouse).work_off(Intake({EVENT_TOPIC: start}, limit))
+    origin = "if(batch_no < 0, 'backfill', 'stream') AS origin"
+    return log.current().selectExpr(*ENRICHED_EVENT, origin)
+
+
 def ingest_service_restart(
     spark: SparkSession, data_dir: str, stop: datetime = dates.SERVICE_STOP
 ) -> DataFrame:
@@ -113,16 +213,12 @@ def dimension_refresh_stream(
     warehouse.users.replace(data["users"])
     pieces = deliveries(_event_messages(data), inbox, [refresh])
     next(pieces)
-    stream = start_event_log(
-        _event_stream(inbox), warehouse.users.read, warehouse, Pace("100 milliseconds")
-    )
-    try:
-        stream.processAllAvailable()
+    stream = start_event_log(_event_stream(inbox), warehouse.users.read, warehouse, PROMPT)
+    with kept_running([stream]) as catch_up:
+        catch_up()
         warehouse.users.replace(exported_users(data["csv_lines"]))
         next(pieces)
-        stream.processAllAvailable()
-    finally:
-        stream.stop()
+        catch_up()
     return warehouse.event_log.current().select(*EVENT, "dimension_version", *USER_ATTRIBUTES)
 
 
@@ -157,6 +253,58 @@ def purchase_convergence_stream(
     return warehouse.purchases.current().select(*WIDE_PURCHASE)
 
 
+def purchase_change_log_stream(
+    spark: SparkSession, data_dir: str, stops: Sequence[datetime] = dates.CHANGE_LOG_STOPS
+) -> DataFrame:
+    """The wide rows that each of many deliveries has added, revised or removed."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    inbox, changes = warehouse.dataset("inbox"), purchase_changes(warehouse)
+    parts = PurchaseParts.in_dataset(inbox, lambda: data["users"])
+    for _ in deliveries({"user_events": data["user_events"], **data.order_tables()}, inbox, stops):
+        changes.begin_run()
+        run_service([start_purchase_convergence(parts, warehouse, log_changes=True)])
+    event = (*PURCHASE_KEY, "change_kind", "channel", "premium_amount", "city")
+    order = (*ORDER_KEY, "financial_id", "final_amount", "payment_status", "insurer")
+    return changes.current().select(F.col("run_no").alias("delivery_no"), *event, *order)
+
+
+def analyst_views_stream(
+    spark: SparkSession, data_dir: str, stops: Sequence[datetime] = dates.ROLLUP_STOPS
+) -> DataFrame:
+    """What analysts read each day through views that were published before the first delivery."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    inbox, seen = warehouse.dataset("inbox"), []
+    services = Services(MessageArchive.of(inbox), lambda: data["users"], warehouse)
+    views = publish_analyst_views(warehouse, prefix=f"rehearsal_{uuid.uuid4().hex}_")
+    for number in deliveries({"topic_messages": data["topic_messages"]}, inbox, stops):
+        services.run_purchases(with_rollup=True)
+        totals = daily_view_totals(*map(spark.table, views))
+        seen.append(snapshot(totals.select(F.lit(number).alias("delivery_no"), "*")))
+    for view in views:
+        spark.catalog.dropTempView(view)
+    return stack(seen)
+
+
+def layout_upkeep_stream(
+    spark: SparkSession, data_dir: str, stops: Sequence[datetime] = dates.LAYOUT_STOPS
+) -> DataFrame:
+    """The periods of both indexes and of the product copy that each delivery has renewed."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    parts = PurchaseParts.in_dataset(warehouse.dataset("inbox"), warehouse.users.read)
+    by_time = TableSpec(USER_EVENTS, folders=ByMonth("event_time"), sort_by=("event_time",))
+    log = StoredTable(parts.events.location, by_time)
+    copied = (*PURCHASE_KEY, *ORDER_KEY, "channel", "premium_amount", "final_amount")
+    upkeep = LayoutUpkeep(log, warehouse, copied)
+    for period in pairwise([None, *stops, None]):
+        log.append(data["user_events"].where(within("ingested_at", *period)))
+        parts.financial.append(data["financial_order"].where(within("created_at", *period)))
+        upkeep.renewals.begin_run()
+        run_service([start_purchase_convergence(parts, warehouse)])
+        run_service([upkeep.start()])
+    measures = ("layout_name", "period_start", "row_count", "value_count", "premium_total")
+    return upkeep.renewals.current().select(F.col("run_no").alias("delivery_no"), *measures)
+
+
 def purchases_from_topics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main columns of the wide table after the whole chain has run over all six topics."""
     services = _services(spark, data_dir)
@@ -166,12 +314,18 @@ def purchases_from_topics_stream(spark: SparkSession, data_dir: str) -> DataFram
     return services.warehouse.purchases.current().select(*event, *order)
 
 
-def purchase_order_interval_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchase_order_interval_stream(
+    spark: SparkSession, data_dir: str, stop: datetime = dates.SERVICE_STOP
+) -> DataFrame:
     """The purchases and financial rows of one session that arrived within an hour of each other."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
-    events, financial = data.stream("user_events"), data.stream("financial_order")
-    run_service([start_order_pairing(events, financial, warehouse)])
-    return order_pairs(warehouse).current()
+    inbox, pairing = warehouse.dataset("inbox"), OrderPairing(warehouse)
+    tables = {name: data[name] for name in ("user_events", "financial_order")}
+    for number in deliveries(tables, inbox, [stop]):
+        if number == 2:
+            pairing.release(stop)
+        run_service([pairing.start(*map(inbox.stream, tables))])
+    return pairing.pairs.current()
 
 
 def unmatched_purchase_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +333,7 @@ def unmatched_purchase_alert_stream(spark: SparkSession, data_dir: str) -> DataF
     data, watch = Dataset(spark, data_dir), UnpaidPurchaseAlerts(Warehouse.temporary(spark))
     run_service([watch.start(data.stream("user_events"), data.stream("financial_order"))])
     watch.close()
-    return watch.alerts.read()
+    return watch.alerts.contents()
 
 
 def critical_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,7 +344,12 @@ def critical_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _event_stream(data: Dataset) -> DataFrame:
-    return MessageArchive.of(data).stream([EVENT_TOPIC])
+    """The event topic without a limit, so that each delivery is one batch."""
+    return MessageArchive.of(data).stream([EVENT_TOPIC], Intake(file_limit=None))
+
+
+def _backlog_limit(messages: DataFrame) -> int:
+    return max(Intake().limit, math.ceil(messages.count() / BACKLOG_BATCHES))
 
 
 def _event_messages(data: Dataset) -> dict[str, DataFrame]:

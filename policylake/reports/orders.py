@@ -15,7 +15,7 @@ from policylake.functions.money import (
     wide_total,
 )
 from policylake.functions.times import month_of, seconds_between
-from policylake.operators.joins import lookup
+from policylake.operators.joins import lookup, tiled_join
 from policylake.plans.events import current_purchases, with_user_attributes
 from policylake.plans.orders import current_orders, stack_products
 from policylake.plans.purchases import ordered_purchases
@@ -155,7 +155,7 @@ def cross_sales(financial: DataFrame) -> DataFrame:
 
     Orders are reduced to one row per user and product before products are set against each other.
     """
-    starts = (
+    starts = snapshot(
         current_orders(financial, "user_id", "event_time", "payment_status")
         .where(F.col("payment_status") == "paid")
         .groupBy("user_id", "product_type")
@@ -167,7 +167,7 @@ def cross_sales(financial: DataFrame) -> DataFrame:
         F.count("first_start").alias("first_product_users")
     )
     return (
-        first.join(following, "user_id")
+        tiled_join(first, following, ["user_id"])
         .where("next_start > first_start")
         .groupBy("first_product", "next_product")
         .agg(

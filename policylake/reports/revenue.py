@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from policylake.functions.money import share, total, wide_total
 from policylake.functions.times import HOUR, MICROS, day_of, epoch_micros, floor_div, month_of
 from policylake.plans.events import current_purchases, is_purchase, with_user_attributes
+from policylake.plans.orders import stack
 from policylake.plans.revenue import ROLLUP_GROUP, ROLLUP_KEY, located_purchases, purchase_hour
 from policylake.schemas import EVENT_VERSION
 
@@ -149,3 +150,24 @@ def top_buyers(user_events: DataFrame, users: DataFrame, count: int = TOP_BUYERS
             share("total_premium", "city_premium").alias("city_share"),
         )
     )
+
+
+def daily_view_totals(events: DataFrame, purchases: DataFrame, rollup: DataFrame) -> DataFrame:
+    """For each day, what the event log, the wide table and the rollup show of rows and revenue."""
+    bought, premium = is_purchase(), F.col("premium_amount")
+    views = {
+        "event_log": (events, "event_time", bought.cast("int"), F.when(bought, premium)),
+        "wide_purchases": (purchases, "event_time", F.lit(1), premium),
+        "rollup": (rollup, "window_start", F.col("purchase_count"), F.col("total_premium")),
+    }
+    columns = ("view_name", "event_day", "city", "purchases", "premium")
+    rows = stack(
+        view.select(F.lit(name), day_of(time), "city", *measures).toDF(*columns)
+        for name, (view, time, *measures) in views.items()
+    )
+    return rows.groupBy("view_name", "event_day").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("city").alias("cities"),
+        F.sum("purchases").alias("purchases"),
+        wide_total("premium").alias("purchase_premium"),
+    )

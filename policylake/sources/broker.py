@@ -4,7 +4,7 @@ Both hand out rows with the same columns, so every job runs unchanged on either.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from typing import Literal, Protocol
@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from policylake.functions.times import as_utc, from_epoch_micros, within
-from policylake.schemas import MESSAGE_KEY, MESSAGES, Columns, ddl
+from policylake.schemas import EVENT_TOPIC, MESSAGE_KEY, MESSAGES, ORDER_TABLES, Columns, ddl
+from policylake.session import shuffle_partitions, small_frame
 from policylake.sources.dataset import Dataset, stream_files
-from policylake.storage import Location
+from policylake.storage import Location, snapshot, work_folder
 
 Offsets = Mapping[int, int]
 StartingOffsets = Literal["earliest", "latest"] | Mapping[str, Offsets]
@@ -59,11 +60,16 @@ class MessageRange:
 class Intake:
     """Where a stream without saved progress starts, and how much it takes in per batch.
 
-    The limit counts messages on a broker, and files in an archive.
+    A broker goes by the limit on messages, an archive by that on files. Both only put off the rest.
     """
 
     starting_offsets: StartingOffsets = "earliest"
-    limit: int | None = None
+    limit: int = 5000
+    file_limit: int | None = 1000
+
+    def __post_init__(self) -> None:
+        if self.limit < 1:
+            raise ValueError("a batch must take at least one message")
 
 
 class MessageLog(Protocol):
@@ -75,8 +81,11 @@ class MessageLog(Protocol):
     def read(self, topics: Sequence[str], stretch: MessageRange = MessageRange()) -> DataFrame:
         """The messages of the topics that lie in the range."""
 
+    def ends(self, counts: Mapping[str, int]) -> DataFrame:
+        """For each topic, at least so many of the last messages of each of its partitions."""
+
     def publish(self, messages: DataFrame) -> None:
-        """Add messages to their topics and partitions, in offset order."""
+        """Add messages to their topics and partitions. Those of one key keep their offset order."""
 
     def next_offsets(self, topic: str) -> Offsets:
         """Where a publisher goes on numbering; at 0 in partitions that are not named."""
@@ -94,15 +103,22 @@ class MessageArchive:
         return cls(data.location("topic_messages"))
 
     def stream(self, topics: Sequence[str], intake: Intake = Intake()) -> DataFrame:
-        return subscribed(stream_files(self.location, MESSAGES, intake.limit), topics, intake)
+        return subscribed(stream_files(self.location, MESSAGES, intake.file_limit), topics, intake)
 
     def read(self, topics: Sequence[str], stretch: MessageRange = MessageRange()) -> DataFrame:
-        return self.read_all().where(F.col("topic").isin(*topics) & stretch.holds())
+        folders = [self.location]
+        if (self.location.any_name() or "").startswith("of_topic="):
+            others = {f"of_topic={topic}" for topic in (EVENT_TOPIC, *ORDER_TABLES)}
+            others -= {f"of_topic={topic}" for topic in topics}
+            folders = [self.location / name for name in self.location.names() if name not in others]
+        return self._scan(folders).where(F.col("topic").isin(*topics) & stretch.holds())
 
     def read_all(self, headers: Columns = {}) -> DataFrame:
         """Every message, with any further columns that its publisher has sent along."""
-        reader = self.location.spark.read.schema(ddl({**MESSAGES, **headers}))
-        return reader.option("recursiveFileLookup", True).parquet(self.location.path)
+        return self._scan([self.location], headers)
+
+    def ends(self, counts: Mapping[str, int]) -> DataFrame:
+        return self.read(list(counts))
 
     def publish(self, messages: DataFrame) -> None:
         # The folders repeat topic and partition, so that each file is complete by itself.
@@ -122,6 +138,10 @@ class MessageArchive:
         ends = self.read([topic]).groupBy("partition_id").agg(F.max("msg_offset") + 1)
         return dict(ends.collect())
 
+    def _scan(self, folders: Sequence[Location], headers: Columns = {}) -> DataFrame:
+        reader = self.location.spark.read.schema(ddl({**MESSAGES, **headers}))
+        return reader.option("recursiveFileLookup", True).parquet(*(each.path for each in folders))
+
 
 @dataclass(frozen=True)
 class KafkaBroker:
@@ -145,6 +165,28 @@ class KafkaBroker:
         # The broker turns a time into an offset, but send times are only nearly in order.
         return self._messages(records).where(stretch.holds())
 
+    def ends(self, counts: Mapping[str, int]) -> DataFrame:
+        tails = small_frame(self.spark, [], MESSAGES)
+        for topic, ends in self.end_offsets(list(counts)).items():
+            tails = tails.unionByName(self._tail(topic, ends, counts[topic]))
+        return tails
+
+    def end_offsets(self, topics: Sequence[str]) -> dict[str, Offsets]:
+        """Where all partitions end, as a stream reports that starts there and so reads nothing."""
+        if not topics:
+            return {}
+        records = self.records(self.spark.readStream, self.stream_options(topics, Intake("latest")))
+        writer = records.writeStream.option("checkpointLocation", work_folder(self.spark).path)
+        probe = writer.format("noop").trigger(availableNow=True).start()
+        probe.awaitTermination()
+        sources = json.loads(probe.lastProgress.json)["sources"] if probe.lastProgress else []
+        own_names = self._own_names()
+        return {
+            own_names.get(name, name): {int(partition): end for partition, end in ends.items()}
+            for source in sources
+            for name, ends in (source["endOffset"] or {}).items()
+        }
+
     def publish(self, messages: DataFrame) -> None:
         records = to_kafka_records(messages).replace(self._broker_names(), subset=["topic"])
         writer = records.write.format("kafka").option("kafka.bootstrap.servers", self.servers)
@@ -163,32 +205,49 @@ class KafkaBroker:
     def stream_options(self, topics: Sequence[str], intake: Intake) -> dict[str, str]:
         """The connector's options for following topics."""
         start = intake.starting_offsets
-        options = {"startingOffsets": start if isinstance(start, str) else self._offsets(start)}
-        if intake.limit is not None:
-            options["maxOffsetsPerTrigger"] = str(intake.limit)
+        if not isinstance(start, str):
+            start = self._offsets(start, self.end_offsets(topics), KAFKA_EARLIEST)
+        options = {"startingOffsets": start, "maxOffsetsPerTrigger": str(intake.limit)}
         return {**self._subscription(topics), **options, **self.options}
 
-    def range_options(self, topics: Sequence[str], stretch: MessageRange) -> dict[str, str]:
-        """The connector's options for reading a range.
-
-        Kafka wants an offset for every partition; give KAFKA_EARLIEST or KAFKA_LATEST for those
-        that are to stay open.
-        """
+    def range_options(
+        self,
+        topics: Sequence[str],
+        stretch: MessageRange,
+        partitions: Mapping[str, Collection[int]] | None = None,
+    ) -> dict[str, str]:
+        """The connector's options for reading a range. Partitions are asked for unless given."""
+        if partitions is None and (stretch.start_offsets or stretch.end_offsets):
+            partitions = self.end_offsets(topics)
         options = {"startingOffsetsByTimestampStrategy": "latest"}
         ends = (
-            ("starting", stretch.start_time, stretch.start_offsets, "earliest"),
-            ("ending", stretch.end_time, stretch.end_offsets, "latest"),
+            ("starting", stretch.start_time, stretch.start_offsets, "earliest", KAFKA_EARLIEST),
+            ("ending", stretch.end_time, stretch.end_offsets, "latest", KAFKA_LATEST),
         )
-        for end, time, offsets, default in ends:
+        for end, time, offsets, default, open_end in ends:
             if time is not None:
                 millis = (as_utc(time) - datetime(1970, 1, 1)) // timedelta(milliseconds=1)
                 options[f"{end}Timestamp"] = str(millis)
             elif offsets:
-                options[f"{end}Offsets"] = self._offsets(dict.fromkeys(topics, offsets))
+                given = dict.fromkeys(topics, offsets)
+                options[f"{end}Offsets"] = self._offsets(given, partitions, open_end)
             else:
                 options[f"{end}Offsets"] = default
         return {**self._subscription(topics), **options, **self.options}
 
+    def _tail(self, topic: str, ends: Offsets, count: int) -> DataFrame:
+        """Reach further back until gaps in the offsets no longer leave a partition short."""
+        reach = dict.fromkeys(ends, count)
+        while True:
+            starts = {partition: max(end - reach[partition], 0) for partition, end in ends.items()}
+            options = self.range_options([topic], MessageRange(starts, ends), {topic: ends})
+            tail = snapshot(self._messages(self.records(self.spark.read, options)))
+            found = dict(tail.groupBy("partition_id").count().collect())
+            short = [each for each in ends if starts[each] and found.get(each, 0) < count]
+            if not short:
+                return tail
+            reach |= {partition: 16 * reach[partition] for partition in short}
+
     def _subscription(self, topics: Sequence[str]) -> dict[str, str]:
         names = self._broker_names()
         return {
@@ -202,13 +261,23 @@ class KafkaBroker:
     def _broker_names(self) -> dict[str, str]:
         return {topic: prefix + topic for topic, prefix in self.topic_prefixes.items()}
 
-    def _offsets(self, by_topic: Mapping[str, Offsets]) -> str:
+    def _own_names(self) -> dict[str, str]:
+        return {name: topic for topic, name in self._broker_names().items()}
+
+    def _offsets(
+        self, given: Mapping[str, Offsets], partitions: Mapping[str, Collection[int]], open_end: int
+    ) -> str:
+        """Kafka wants an offset for exactly the partitions that there are."""
         names = self._broker_names()
-        return json.dumps({names.get(topic, topic): dict(by_topic[topic]) for topic in by_topic})
+        return json.dumps(
+            {
+                names.get(topic, topic): {n: given.get(topic, {}).get(n, open_end) for n in numbers}
+                for topic, numbers in partitions.items()
+            }
+        )
 
     def _messages(self, records: DataFrame) -> DataFrame:
-        own_names = {name: topic for topic, name in self._broker_names().items()}
-        return from_kafka_records(records).replace(own_names, subset=["topic"])
+        return from_kafka_records(records).replace(self._own_names(), subset=["topic"])
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -226,12 +295,13 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Messages as Spark's Kafka connector takes them.
 
-    The broker keeps order only per sender, so each of its partitions is written by one task and
-    the partition count sets the parallelism. No send time is passed on: stamped with the broker's
-    clock, old events do not expire on arrival.
+    The broker keeps order only per sender. So all tasks send, but each key's messages come from
+    one of them, as do a partition's messages without a key. No send time is passed on: stamped
+    with the broker's clock, old events do not expire on arrival.
     """
+    senders = shuffle_partitions(messages.sparkSession)
     return (
-        messages.repartition("topic", "partition_id")
+        messages.repartition(senders, "topic", "partition_id", "msg_key")
         .sortWithinPartitions(*MESSAGE_KEY)
         .select(
             "topic",

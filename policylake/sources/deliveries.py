@@ -1,13 +1,13 @@
 """Replaying recorded tables in deliveries, to rehearse stops, restarts and late arrivals."""
 
-import itertools
 from collections.abc import Iterator, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from policylake.functions.times import within
+from policylake.functions.times import at
 from policylake.schemas import ORDER_TABLES
 from policylake.session import concurrently
 from policylake.sources.dataset import Dataset
@@ -16,27 +16,33 @@ from policylake.sources.dataset import Dataset
 ARRIVAL_COLUMNS = {
     "topic_messages": "record_time",
     "user_events": "ingested_at",
+    "offset_commits": "committed_at",
     "dq_results": "ts",
     **dict.fromkeys(ORDER_TABLES, "created_at"),
 }
 
 
-def deliver(
-    tables: Mapping[str, DataFrame], inbox: Dataset, start: datetime | None, end: datetime | None
-) -> None:
-    """Copy the rows that arrived from start up to end, unchanged, into the inbox's tables."""
-
-    def copy(name: str) -> None:
-        arrived = tables[name].where(within(ARRIVAL_COLUMNS[name], start, end))
-        arrived.write.mode("append").parquet(inbox.location(name).path)
-
-    concurrently(inbox.spark, (partial(copy, name) for name in tables))
-
-
 def deliveries(
     tables: Mapping[str, DataFrame], inbox: Dataset, cuts: Sequence[datetime]
 ) -> Iterator[int]:
-    """Deliver the tables piece by piece, cut at these times; yield each piece's number from 1."""
-    for number, (start, end) in enumerate(itertools.pairwise([None, *cuts, None]), start=1):
-        deliver(tables, inbox, start, end)
+    """Deliver the tables piece by piece, cut at these times; yield each piece's number from 1.
+
+    Each table is read once. Its pieces then appear in the inbox as whole folders, so that even a
+    running stream takes each in one batch.
+    """
+    waiting = inbox.folder / "waiting"
+
+    def cut(name: str) -> None:
+        arrival = F.col(ARRIVAL_COLUMNS[name])
+        before = (F.when(arrival < at(time), number) for number, time in enumerate(cuts, start=1))
+        numbered = tables[name].withColumn("delivery", F.coalesce(*before, F.lit(len(cuts) + 1)))
+        numbered.write.partitionBy("delivery").parquet((waiting / name).path)
+        inbox.location(name).make_folder()
+
+    concurrently(inbox.spark, (partial(cut, name) for name in tables))
+    for number in range(1, len(cuts) + 2):
+        for name in tables:
+            piece = waiting / name / f"delivery={number}"
+            if piece.exists():
+                piece.move_to(inbox.location(name) / f"delivery={number}")
         yield number

@@ -10,12 +10,14 @@ except for a load that goes into the months' own folders beside a stream.
 from collections.abc import Collection
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
+from functools import reduce
+from operator import or_
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from policylake.functions.times import at, month_of, utc_now, within
+from policylake.functions.times import at, month_number, month_of, shifted, utc_now, within
 from policylake.operators.sizes import in_ranges
 from policylake.operators.versions import first_by_key
 from policylake.schemas import TIME, Columns, ddl
@@ -24,6 +26,7 @@ from policylake.sources.dataset import stream_files
 from policylake.storage import Location, snapshot
 
 STAMPS = {"run_no": "int", "batch_no": "bigint", "ingested_at": TIME, "deleted": "boolean"}
+MAX_SCANNED_RANGES = 64
 
 
 class ColumnMismatch(ValueError):
@@ -134,6 +137,25 @@ class StoredTable:
         """The rows of whole months, given as yyyyMM."""
         return self._scan(F.col(ByMonth.name).isin(list(months)))
 
+    def read_periods(self, starts: Collection[datetime], length_seconds: int) -> DataFrame:
+        """At least the rows of these periods, by the column that the table is split by.
+
+        Only their months are opened, and the periods go into the scan, so that sorted files are
+        skipped in between. Where they are many, the shortest gaps are read as well.
+        """
+        firsts, length = sorted(starts), timedelta(seconds=length_seconds)
+        lasts = [shifted(first, length - timedelta.resolution) for first in firsts]
+        gaps = sorted((firsts[n] - lasts[n - 1], n) for n in range(1, len(firsts)))
+        cuts = sorted(n for gap, n in gaps[1 - MAX_SCANNED_RANGES :] if gap > timedelta.resolution)
+        time = F.col(self.spec.folders.column)
+        ranges = (
+            time.between(at(firsts[start]), at(lasts[end - 1]))
+            & F.col(ByMonth.name).between(month_number(firsts[start]), month_number(lasts[end - 1]))
+            for start, end in zip([0, *cuts], [*cuts, len(firsts)])
+            if end
+        )
+        return self._scan(reduce(or_, ranges, F.lit(False)))
+
     def read_value(self, value: str) -> DataFrame:
         """The rows with one value of the column that the table is split by."""
         folders = self.spec.folders
@@ -153,13 +175,10 @@ class StoredTable:
         self.location.make_folder()
         return stream_files(self.location, self.columns)
 
-    def version_order(self) -> list[Column]:
-        """The order of a key's rows in which the first is the one that counts."""
-        return list(map(F.asc if self.spec.keeps_first else F.desc, self.rank))
-
     def merged(self, rows: DataFrame) -> DataFrame:
         """Reduce stored rows, which must include all versions of their keys, to current ones."""
-        return first_by_key(rows, self.spec.key, self.version_order()) if self.spec.key else rows
+        order = map(F.asc if self.spec.keeps_first else F.desc, self.rank)
+        return first_by_key(rows, self.spec.key, order) if self.spec.key else rows
 
     def current(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The table as its users see it: one row per key."""
@@ -200,7 +219,7 @@ class StoredTable:
         columns = {**self.columns, folders.name: folders.kind} if folders else self.columns
         rows = self.spark.read.schema(ddl(columns)).parquet(self.location.path)
         rows = rows if wanted is None else rows.where(wanted)
-        return rows.drop(folders.name) if folders else rows
+        return rows.selectExpr(*(f"`{name}`" for name in self.columns))
 
     def _replace_folders(self, rows: DataFrame, names: list[str]) -> None:
         """Overwrite folders. Spark stages the new files and swaps them in when all are written."""
@@ -253,6 +272,20 @@ class VersionedTable(StoredTable):
     def merged(self, rows: DataFrame) -> DataFrame:
         return super().merged(rows).where("NOT deleted").drop("deleted")
 
+    def current_sql(self) -> str:
+        """A query for the current rows that finds the table's files anew each time it is run.
+
+        A table without files is given an empty one, from which the query takes the columns.
+        """
+        if not self.exists():
+            folder = self.location / f"{self.spec.folders.name}=0"
+            small_frame(self.spark, [], self.columns).write.parquet(folder.path)
+        key, newest = ", ".join(self.spec.key), ", ".join(f"{name} DESC" for name in self.rank)
+        return f"""SELECT * FROM (
+            SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {newest}) AS place
+            FROM parquet.`{self.location.path.replace("`", "``")}`
+        ) WHERE place = 1 AND NOT deleted"""
+
     def contents(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The current rows without their stamps."""
         return self.current(start, end).drop(*STAMPS)
@@ -335,6 +368,25 @@ class Dimension:
         return StoredTable(self.location / f"load={load_no}", self.spec)
 
 
+class Relay:
+    """Rows on their way from one stream to the next. Each batch appears whole, and only once."""
+
+    def __init__(self, location: Location, columns: Columns) -> None:
+        self.location, self.columns = location, columns
+
+    def pass_on(self, rows: DataFrame, batch_no: int) -> None:
+        folder = self.location / f"batch={batch_no}"
+        if not folder.exists():
+            with folder.drafted() as draft:
+                by_name(rows, self.columns, self.location.path).write.parquet(draft.path)
+
+    def read(self) -> DataFrame:
+        return StoredTable(self.location, TableSpec(self.columns)).read()
+
+    def tail(self) -> DataFrame:
+        return StoredTable(self.location, TableSpec(self.columns)).tail()
+
+
 def _stamped(rows: DataFrame, run_no: int, batch_no: int = -1) -> DataFrame:
     """Add the stamps that the rows do not bring along. Batch -1 stands for a batch job."""
     stamps = {

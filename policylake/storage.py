@@ -41,6 +41,24 @@ class Location:
         files, path = self._resolve()
         files.mkdirs(path)
 
+    def move_to(self, target: "Location") -> None:
+        """Give a file or folder a name that is not yet taken."""
+        files, path = self._resolve()
+        if target.exists() or not files.rename(path, target._resolve()[1]):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
+    @contextmanager
+    def drafted(self) -> Iterator["Location"]:
+        """A hidden place to write to, which appears whole under this name after the block."""
+        draft = Location(self.spark, self.path.rpartition("/")[0]) / f"_draft-{uuid.uuid4().hex}"
+        yield draft
+        draft.move_to(self)
+
+    def remove(self) -> None:
+        """Delete a folder. This is only for those that the caller itself has made in this run."""
+        files, path = self._resolve()
+        files.delete(path, True)
+
     def names(self) -> list[str]:
         """The entries of the folder that Spark would read; none if the folder is missing."""
         return sorted(self._entries())

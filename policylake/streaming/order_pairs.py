@@ -1,14 +1,25 @@
-"""Pair purchases with the financial rows of their session as both arrive, with bounded state."""
+"""Pair purchases with the financial rows of their session as both arrive, in any order.
+
+A join with watermarks would drop late rows, and one row dated in the future would make all others
+late. So the stream itself holds no state. Rows wait in shared storage by time slot, and a batch
+opens only the slots within reach of its own rows: for rows that come on time, the latest two.
+"""
+
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from policylake.functions.times import HOUR, MICROS, epoch_micros, floor_div, stream_clock
+from policylake.functions.times import HOUR, MICROS, at, epoch_micros, floor_div, seconds
+from policylake.operators.joins import tiled_join
 from policylake.plans.events import is_purchase
-from policylake.schemas import FINANCIAL_ORDER, ORDER_KEY, PURCHASE_KEY, TIME
-from policylake.sources.tables import ByMonth, StoredTable, TableSpec
-from policylake.streaming.runtime import CATCH_UP, STATE_ON_DISK, Pace, start_stream
+from policylake.plans.orders import stack
+from policylake.schemas import FINANCIAL_ORDER, ORDER_KEY, PURCHASE_KEY, SESSION_KEY, TIME
+from policylake.sources.keyed_history import KeyedHistory
+from policylake.sources.tables import ByMonth, TableSpec
+from policylake.storage import snapshot
+from policylake.streaming.runtime import CATCH_UP, Pace, start_stream
 from policylake.warehouse import Warehouse
 
 PAIR_KEY = (*PURCHASE_KEY, "financial_id")
@@ -20,57 +31,61 @@ PAIRS = TableSpec(
     folders=ByMonth("event_time"),
     sort_by=PAIR_KEY,
 )
+_PLACE = (*SESSION_KEY, "slot")
 
 
-def order_pairs(warehouse: Warehouse) -> StoredTable:
-    """The pairs that have met, each with the time of its first meeting."""
-    return warehouse.table("order_pairs", PAIRS)
+class OrderPairing:
+    """The pairing stream with its tables. `pairs` has each pair with its earliest meeting."""
 
+    def __init__(self, warehouse: Warehouse, reach_seconds: int = HOUR) -> None:
+        self.pairs = warehouse.table("order_pairs", PAIRS)
+        self.reach_seconds = reach_seconds
+        self._progress = warehouse.progress(f"order_pairs_within_{reach_seconds:d}")
+        self.waiting = KeyedHistory(self._progress / "waiting", _PLACE, place=["slot"])
 
-def start_order_pairing(
-    user_events: DataFrame,
-    financial: DataFrame,
-    warehouse: Warehouse,
-    pace: Pace = CATCH_UP,
-    reach_seconds: int = HOUR,
-    disorder: str = "5 minutes",
-) -> StreamingQuery:
-    """Join purchases and financial rows of one session whose arrivals are within reach.
+    def start(
+        self,
+        user_events: DataFrame,
+        financial: DataFrame,
+        pace: Pace = CATCH_UP,
+        purchase_time: str = "ingested_at",
+    ) -> StreamingQuery:
+        """Join the rows of one session whose purchase_time and created_at are within reach."""
+        slots = F.array(*(self._slot(purchase_time, reaches) for reaches in (-1, 1)))
+        purchases = user_events.where(is_purchase()).select(
+            *PURCHASE_KEY, F.col(purchase_time).alias("time"), F.explode(slots).alias("slot")
+        )
+        orders = financial.select(
+            *SESSION_KEY,
+            "financial_id",
+            *ORDER_KEY,
+            F.col("created_at").alias("time"),
+            self._slot("created_at").alias("slot"),
+        )
+        return start_stream(stack([purchases, orders]), self._write_batch, self._progress, pace)
 
-    Both streams are timed by arrival, so they are in order but for `disorder`, and the join
-    releases a row once the other stream has passed its reach. Time slots in the join key spread a
-    busy session over the tasks and keep its far-apart rows from being compared.
-    """
+    def release(self, complete_until: datetime) -> None:
+        """Forget the rows that can meet no partner any more, once no earlier row is to come."""
+        self.waiting.retain(F.col("time") >= at(complete_until) - seconds(self.reach_seconds))
 
-    def slot(time: str, shift: int = 0) -> Column:
-        return floor_div(epoch_micros(time) + shift * MICROS, 2 * reach_seconds * MICROS)
+    def _slot(self, time: str, reaches: int = 0) -> Column:
+        reach = self.reach_seconds * MICROS
+        return floor_div(epoch_micros(time) + reaches * reach, 2 * reach)
 
-    slots = F.array(slot("ingested_at", -reach_seconds), slot("ingested_at", reach_seconds))
-    purchases = (
-        user_events.where(is_purchase())
-        .select(*PURCHASE_KEY, "ingested_at", stream_clock("ingested_at").alias("purchase_clock"))
-        .withWatermark("purchase_clock", disorder)
-        .dropDuplicates()
-        .withColumn("slot", F.explode(slots))
-    )
-    orders = financial.select(
-        F.col("user_id").alias("order_user"),
-        F.col("session_id").alias("order_session"),
-        slot("created_at").alias("order_slot"),
-        "financial_id",
-        *ORDER_KEY,
-        "created_at",
-        stream_clock("created_at").alias("order_clock"),
-    ).withWatermark("order_clock", disorder)
-    reach = f"INTERVAL {reach_seconds:d} SECONDS"
-    meet = F.expr(
-        "user_id = order_user AND session_id = order_session AND slot = order_slot"
-        f" AND order_clock >= purchase_clock - {reach} AND order_clock <= purchase_clock + {reach}"
-    )
-    meetings = purchases.join(orders, meet).select(
-        *PAIR_KEY, *ORDER_KEY, F.greatest("ingested_at", "created_at").alias("matched_at")
-    )
-    table, progress = order_pairs(warehouse), warehouse.progress("order_pairs")
-    return start_stream(
-        meetings, lambda rows, batch_no: table.append(rows), progress, pace, settings=STATE_ON_DISK
-    )
+    def _write_batch(self, news: DataFrame, batch_no: int) -> None:
+        news = snapshot(news.distinct().withColumn("revision", F.lit(batch_no).cast("bigint")))
+        known = self.waiting.recall(news, batch_no)
+        rows, is_new = snapshot(known.rows), f"revision = {batch_no:d}"
+        # New purchases meet all orders in lane 0, earlier ones only the new orders in lane 1.
+        purchases = rows.where("financial_id IS NULL").selectExpr(
+            *_PLACE, f"if({is_new}, 0, 1) AS lane", "event_time", "time AS purchase_time"
+        )
+        orders = rows.where("financial_id IS NOT NULL").selectExpr(
+            *_PLACE, f"explode(sequence(0, int({is_new}))) lane", "financial_id", *ORDER_KEY, "time"
+        )
+        self.pairs.append(
+            tiled_join(purchases, orders, [*_PLACE, "lane"])
+            .where(F.abs(F.col("time") - F.col("purchase_time")) <= seconds(self.reach_seconds))
+            .select(*PAIR_KEY, *ORDER_KEY, F.greatest("purchase_time", "time").alias("matched_at"))
+        )
+        self.waiting.add(news, batch_no, known.size)

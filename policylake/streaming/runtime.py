@@ -1,8 +1,9 @@
 """Starting streams, and running several of them as one service."""
 
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import FIRST_COMPLETED, FIRST_EXCEPTION, ThreadPoolExecutor, wait
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,14 +15,6 @@ from policylake.storage import Location
 
 TRIGGER_INTERVAL = "10 seconds"
 
-# For streams whose state grows with the traffic. Spark's default store holds all of it in memory.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -37,6 +30,7 @@ class Pace:
 
 
 CATCH_UP = Pace()
+PROMPT = Pace("20 milliseconds")
 
 
 def start_stream(
@@ -45,7 +39,6 @@ def start_stream(
     progress: Location,
     pace: Pace,
     output_mode: str = "append",
-    settings: Mapping[str, str] = {},
 ) -> StreamingQuery:
     """Start a stream that hands each batch to a function, going on from its saved progress.
 
@@ -61,7 +54,6 @@ def start_stream(
         # A batch without data follows each move of the watermark. It releases state, and it makes
         # the next delivery meet the new limit of lateness rather than the one before.
         "spark.sql.streaming.noDataMicroBatches.enabled": True,
-        **settings,
     }
     name = progress.path.rpartition("/")[2]
     with session_settings(spark, settings):
@@ -98,3 +90,19 @@ def run_service(streams: Iterable[StreamingQuery], pace: Pace = CATCH_UP) -> Non
                 stream.stop()
     for ending in endings:
         ending.result()
+
+
+@contextmanager
+def kept_running(streams: Iterable[StreamingQuery]) -> Iterator[Callable[[], None]]:
+    """Run streams for a block. It is given a function that waits until each in turn is idle."""
+    started = []
+
+    def catch_up() -> None:
+        for stream in started:
+            stream.processAllAvailable()
+
+    with ExitStack() as stops:
+        for stream in streams:
+            stops.callback(stream.stop)
+            started.append(stream)
+        yield catch_up

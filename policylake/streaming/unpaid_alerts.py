@@ -2,7 +2,8 @@
 
 A purchase can arrive weeks late and must still be judged, which rules out an outer join with a
 watermark. Instead the times that financial rows cover are kept in a table. A purchase is judged
-as soon as the financial stream has passed its deadline, and waits in another table until then.
+as soon as both streams have passed its deadline, and waits in another table until then. If a
+financial row that was created in time arrives later still, it withdraws the alert.
 """
 
 from datetime import datetime, timedelta
@@ -11,18 +12,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from policylake.functions.times import HOUR, at, floor_time, seconds
+from policylake.functions.times import HOUR, as_utc, at, floor_time, seconds, shifted
 from policylake.operators.joins import lookup, narrow_to_batch
 from policylake.plans.events import is_purchase
 from policylake.plans.orders import stack
 from policylake.schemas import EVENT, PURCHASE_KEY, SESSION_KEY, TIME
-from policylake.sources.tables import ByMonth, TableSpec
+from policylake.sources.tables import ByMonth, StoredTable, TableSpec, VersionedTable
 from policylake.storage import snapshot
-from policylake.streaming.runtime import CATCH_UP, Pace, start_stream
+from policylake.streaming.runtime import CATCH_UP, Pace, claim_table, start_stream
 from policylake.warehouse import Warehouse
 
 DEADLINES = TableSpec(
     {**{name: EVENT[name] for name in PURCHASE_KEY}, "deadline": TIME},
+    key=PURCHASE_KEY,
     folders=ByMonth("deadline"),
     sort_by=("deadline",),
 )
@@ -35,10 +37,10 @@ PAYMENT_HOURS = TableSpec(
 
 
 class UnpaidPurchaseAlerts:
-    """The alert stream with its tables. Financial rows must come in order of created_at."""
+    """The alert stream with its tables. The current alerts do not depend on the order of rows."""
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self.alerts = warehouse.table("unpaid_purchases/alerts", DEADLINES)
+        self.alerts = VersionedTable(warehouse.root / "unpaid_purchases" / "alerts", DEADLINES)
         self._waiting = warehouse.table("unpaid_purchases/waiting", DEADLINES)
         self._payments = warehouse.table("unpaid_purchases/payment_hours", PAYMENT_HOURS)
         self._state = warehouse.root / "unpaid_purchases" / "_horizon.json"
@@ -50,16 +52,16 @@ class UnpaidPurchaseAlerts:
         """Follow both streams and append an alert for each purchase that is found unpaid."""
         purchases = user_events.where(is_purchase()).select(*PURCHASE_KEY)
         arrivals = stack([purchases, financial.select(*SESSION_KEY, "created_at")])
+        claim_table(self.alerts, self._progress)
         return start_stream(arrivals, self._write_batch, self._progress, pace)
 
     def close(self) -> None:
         """Judge the purchases that still wait, once the streams have ended for good."""
-        self._raise_alerts(self._waiting.read(start=self._horizon()))
+        self._raise_alerts(self._waiting.read(start=self._clocks().get("horizon")))
 
-    def _horizon(self) -> datetime | None:
-        """The newest created_at so far. Deadlines before it are decided."""
-        saved = self._state.load_state().get("horizon")
-        return datetime.fromisoformat(saved) if saved else None
+    def _clocks(self) -> dict[str, datetime]:
+        """Where each stream stood in its last batch. Deadlines before the horizon are judged."""
+        return {name: as_utc(time) for name, time in self._state.load_state().items()}
 
     def _write_batch(self, arrivals: DataFrame, batch_no: int) -> None:
         arrivals = snapshot(
@@ -67,47 +69,62 @@ class UnpaidPurchaseAlerts:
                 F.min("created_at").alias("first"), F.max("created_at").alias("last")
             )
         )
-        self._payments.append(arrivals.where("event_time IS NULL").drop("event_time"))
+        payments = arrivals.where("event_time IS NULL").drop("event_time")
         purchases = arrivals.where("event_time IS NOT NULL").select(
             *PURCHASE_KEY, (F.col("event_time") + seconds(HOUR)).alias("deadline")
         )
-        before = self._horizon()
-        horizon = max(filter(None, [before, arrivals.agg(F.max("last")).first()[0]]), default=None)
-        if horizon is None:
-            self._waiting.append(purchases)
-            return
-        is_due = F.col("deadline") < at(horizon)
-        self._raise_alerts(purchases.where(is_due).unionByName(self._waiting.read(before, horizon)))
+        self._payments.append(payments)
+        if self.alerts.exists():
+            raised = self.alerts.merged(_around(self.alerts, payments, "hour"))
+            paid = _judged(raised.select(*DEADLINES.columns), payments).where("is_paid")
+            self.alerts.upsert(paid.withColumnRenamed("is_paid", "deleted"), batch_no)
+
+        # The slower stream sets the horizon, so a row dated in the future cannot move it.
+        newest = arrivals.selectExpr("max(event_time) purchases", "max(last) payments").first()
+        clocks = self._clocks() | {name: time for name, time in newest.asDict().items() if time}
+        before = clocks.get("horizon", datetime.min)
+        reached = min(clocks.get(name, datetime.min) for name in ("purchases", "payments"))
+        clocks["horizon"] = max(before, reached)
+        is_due = F.col("deadline") < at(clocks["horizon"])
+        due = purchases.where(is_due)
+        if reached > before:
+            due = due.unionByName(self._waiting.read(before, reached))
+        self._raise_alerts(due, batch_no)
         self._waiting.append(purchases.where(~is_due))
-        self._state.save_state({"horizon": horizon.isoformat()})
+        self._state.save_state({name: time.isoformat() for name, time in clocks.items()})
 
-    def _raise_alerts(self, due: DataFrame) -> None:
+    def _raise_alerts(self, due: DataFrame, batch_no: int = -1) -> None:
         """Alert the due purchases that no financial row covers, unless that has been done."""
-        count, first, last = due.agg(F.count("*"), F.min("deadline"), F.max("deadline")).first()
-        if not count:
-            return
-        margin = timedelta(hours=3)
-        start = first - margin if first - datetime.min > margin else None
-        end = last + margin if datetime.max - last > margin else None
-        # A row of the purchase's own hour is always near enough. Of the hour before only the last
-        # row can be, and of the hour after only the first.
-        step = F.explode(F.array(*(seconds(HOUR * hours) for hours in (-1, 0, 1))))
-        neighbours = (
-            narrow_to_batch(self._payments.read(start, end), due, "user_id", count)
-            .withColumn("step", step)
-            .groupBy(*SESSION_KEY, (F.col("hour") + F.col("step")).alias("purchase_hour"))
-            .agg(
-                F.max(F.when(F.col("step") >= seconds(0), F.col("last"))).alias("last_until"),
-                F.min(F.when(F.col("step") < seconds(0), F.col("first"))).alias("first_after"),
-            )
-        )
-        is_paid = (F.col("last_until") >= F.col("event_time") - seconds(HOUR)) | (
-            F.col("first_after") <= F.col("deadline")
-        )
-        placed = due.withColumn("purchase_hour", floor_time("event_time", HOUR))
-        unpaid = (
-            lookup(placed, neighbours, [*SESSION_KEY, "purchase_hour"])
-            .where(~is_paid.eqNullSafe(True))
-            .select(*DEADLINES.columns)
+        unpaid = _judged(due, _around(self._payments, due, "deadline")).where("NOT is_paid")
+        raised = _around(self.alerts, due, "deadline").select(*DEADLINES.columns)
+        self.alerts.upsert(unpaid.select(*DEADLINES.columns).subtract(raised), batch_no)
+
+
+def _around(table: StoredTable, rows: DataFrame, time: str) -> DataFrame:
+    """At least the table's rows of the same users within two hours of the rows' times."""
+    # The calendar bounds these, not the traffic.
+    hours = dict(rows.groupBy(floor_time(time, HOUR)).count().collect())
+    near = table.read_periods([shifted(hour, -timedelta(hours=2)) for hour in hours], 5 * HOUR)
+    return narrow_to_batch(near, rows, "user_id", sum(hours.values()))
+
+
+def _judged(purchases: DataFrame, payments: DataFrame) -> DataFrame:
+    """Add is_paid: whether one of the payments lies within an hour of the purchase."""
+    # A row of the purchase's own hour is always near enough. Of the hour before only the last row
+    # can be, and of the hour after only the first.
+    step = F.explode(F.array(*(seconds(HOUR * hours) for hours in (-1, 0, 1))))
+    neighbours = (
+        payments.withColumn("step", step)
+        .groupBy(*SESSION_KEY, (F.col("hour") + F.col("step")).alias("purchase_hour"))
+        .agg(
+            F.max(F.when(F.col("step") >= seconds(0), F.col("last"))).alias("last_until"),
+            F.min(F.when(F.col("step") < seconds(0), F.col("first"))).alias("first_after"),
         )
-        self.alerts.append(unpaid.subtract(self.alerts.read(start, end)))
+    )
+    is_paid = (F.col("last_until") >= F.col("event_time") - seconds(HOUR)) | (
+        F.col("first_after") <= F.col("deadline")
+    )
+    placed = purchases.withColumn("purchase_hour", floor_time("event_time", HOUR))
+    return lookup(placed, neighbours, [*SESSION_KEY, "purchase_hour"]).select(
+        *purchases.columns, is_paid.eqNullSafe(True).alias("is_paid")
+    )

@@ -3,13 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from policylake import schemas
-from policylake.functions.times import as_utc, utc_now
+from policylake.functions.times import HOUR, as_utc, interval_seconds, utc_now
 from policylake.plans.purchases import WIDE_PURCHASE
-from policylake.plans.revenue import ROLLUP, ROLLUP_KEY
+from policylake.plans.revenue import ROLLUP, ROLLUP_KEY, TALLY
 from policylake.session import small_frame
 from policylake.sources.broker import MessageArchive, Offsets
 from policylake.sources.dataset import Dataset
-from policylake.sources.tables import ByMonth, Dimension, StoredTable, TableSpec, VersionedTable
+from policylake.sources.tables import (
+    ByMonth,
+    Dimension,
+    Relay,
+    StoredTable,
+    TableSpec,
+    VersionedTable,
+)
 from policylake.storage import Location, work_folder
 
 EVENT_ORDER = ("event_time", "event_hash")
@@ -26,6 +33,11 @@ EVENT_LOG = TableSpec(
 REVENUE_HOURLY = TableSpec(
     ROLLUP, key=ROLLUP_KEY, folders=ByMonth("window_start"), sort_by=ROLLUP_KEY
 )
+ROLLUP_CORRECTIONS = TableSpec({**{name: ROLLUP[name] for name in ROLLUP_KEY}, **TALLY}, ROLLUP_KEY)
+COUNTED_PURCHASE = {
+    name: schemas.ENRICHED_EVENT[name]
+    for name in ("event_time", "channel", "city", "premium_amount")
+}
 PURCHASES = TableSpec(
     WIDE_PURCHASE, key=schemas.PURCHASE_KEY, folders=ByMonth("event_time"), sort_by=EVENT_ORDER
 )
@@ -59,6 +71,35 @@ def mirror_spec(topic: str) -> TableSpec:
     )
 
 
+class RollupTable(VersionedTable):
+    """The revenue rollup with its window, and with what its stream and its repairs share.
+
+    `counted` holds the purchases that were given to the stream. `corrections` says by how much the
+    repaired groups differ from these. Both belong to the stream's progress and are lost with it.
+    """
+
+    def __init__(self, location: Location, progress: Location) -> None:
+        super().__init__(location, REVENUE_HOURLY)
+        self.progress = progress
+        self.counted = Relay(progress / "counted", COUNTED_PURCHASE)
+        self.corrections = VersionedTable(progress / "corrections", ROLLUP_CORRECTIONS)
+        self._window = location / "_window.json"
+
+    def is_streamed(self) -> bool:
+        return self.progress.exists()
+
+    def window_seconds(self) -> int:
+        return self._window.load_state().get("seconds", HOUR)
+
+    def choose_window(self, window: str) -> None:
+        """Set the window, such as '1 day'. A table that has rows keeps the one it has."""
+        seconds = interval_seconds(window)
+        if seconds != self.window_seconds():
+            if self.exists() and not self.read().isEmpty():
+                raise ValueError(f"the rollup has windows of {self.window_seconds()} seconds")
+            self._window.save_state({"seconds": seconds})
+
+
 class Warehouse:
     """The tables that the jobs and streams maintain. Nothing is created until it is written."""
 
@@ -67,7 +108,7 @@ class Warehouse:
         self.root = root
         self.users = Dimension(root / "users", USERS)
         self.event_log = VersionedTable(root / "event_log", EVENT_LOG)
-        self.revenue_hourly = VersionedTable(root / "revenue_hourly", REVENUE_HOURLY)
+        self.revenue_hourly = RollupTable(root / "revenue_hourly", self.progress("rollup"))
         self.purchases = VersionedTable(root / "purchases", PURCHASES)
         self.mirrors = {
             topic: VersionedTable(root / f"{topic}_mirror", mirror_spec(topic))
@@ -109,11 +150,14 @@ class Warehouse:
 
     def commit_offsets(self, reader: str, topic: str, offsets: Offsets) -> None:
         """Note for the lag checks how far a reader has come. Spark commits nothing to a broker."""
-        note = self.root / "offsets" / reader
-        earlier = note.load_state().get("offsets", {})
-        reached = earlier | {str(partition): offset for partition, offset in offsets.items()}
+        note, reached = self.root / "offsets" / reader, self.committed_offsets(reader) | offsets
         note.save_state({"topic": topic, "offsets": reached, "at": utc_now().isoformat()})
 
+    def committed_offsets(self, reader: str) -> dict[int, int]:
+        """Where a reader goes on in each partition that it has read."""
+        noted = (self.root / "offsets" / reader).load_state().get("offsets", {})
+        return {int(partition): offset for partition, offset in noted.items()}
+
     def offset_commits(self) -> DataFrame:
         """The last commit of each reader in each partition."""
         folder = self.root / "offsets"

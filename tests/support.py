@@ -12,6 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from policylake.queries.sql import with_definitions
@@ -32,6 +33,8 @@ ARROW_TYPES = {
 
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -184,6 +187,12 @@ def data_files(folder: Path | str) -> set[Path]:
     return set(Path(folder).rglob("part-*.parquet"))
 
 
+def spoil(files: Iterable[Path]) -> None:
+    """Make files unreadable, so that a query passes only if it does not open them."""
+    for file in files:
+        file.write_bytes(b"damaged on purpose")
+
+
 def _sortable(value):
     return (0, 0) if value is None else (2, 0) if value != value else (1, value)
 

@@ -7,6 +7,8 @@ import pytest
 from policylake.cli import main
 from policylake.deployment import Deployment, read_settings
 from policylake.queries.catalog import entry_points
+from policylake.streaming.layouts import LayoutUpkeep
+from policylake.streaming.order_pairs import OrderPairing
 from policylake.streaming.unpaid_alerts import UnpaidPurchaseAlerts
 from tests.support import tuples
 
@@ -87,7 +89,8 @@ def test_repairs_and_copies_of_a_sound_installation(spark, run, tmp_path, wareho
     assert rollup(warehouse) == ROLLUP
     assert tuples(warehouse.purchases.contents()) == purchases and len(purchases) == 3
 
-    run("lay-out")
+    run("lay-out", "--catch-up")
+    run("copy-by-user")
     run("export-for-analysts", tmp_path / "analysts")
     run("alert-unpaid", "--catch-up")
     run("pair-orders", "--catch-up", "--state-partitions=1")
@@ -95,6 +98,11 @@ def test_repairs_and_copies_of_a_sound_installation(spark, run, tmp_path, wareho
     assert exported.count() == 3 and "payment_method" not in exported.columns
     assert spark.read.parquet((warehouse.root / "events_by_user").path).count() == 4
     assert UnpaidPurchaseAlerts(warehouse).alerts.read().isEmpty()
+    assert tuples(OrderPairing(warehouse).pairs.current(), "user_id") == [(1,)] * 4 + [(3,)]
+    assert tuples(LayoutUpkeep(warehouse.event_log, warehouse).product_copy.read()) == purchases
+
+    run("work-off-backlog", "--intake-limit=3", "--batches=1")
+    assert warehouse.event_log.read().count() == 4 + 3
 
 
 def test_queries_are_listed_and_run_by_name(spark, run, folders, tmp_path):

@@ -7,22 +7,40 @@ import json
 import uuid
 
 import pytest
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
+from policylake.quality.broker_checks import check_lags, check_shapes
 from policylake.schemas import FINANCIAL_ORDER, USERS
 from policylake.sources.broker import (
     Intake,
     KafkaBroker,
+    MessageArchive,
     MessageRange,
     from_kafka_records,
     to_kafka_records,
 )
 from policylake.sources.database import Database
 from policylake.sources.tables import ColumnMismatch
-from tests.support import final_plan, financial, frame, message, moment, tuples, user
+from tests.support import (
+    data_files,
+    final_plan,
+    financial,
+    frame,
+    largest_task_share,
+    message,
+    moment,
+    spoil,
+    tuples,
+    user,
+)
+
+ENDS = {"user_events": {0: 1000, 1: 2000, 2: 0}, "fire_order": {0: 2**34}}
 
 
 @pytest.fixture
-def broker(spark) -> KafkaBroker:
+def broker(spark, monkeypatch) -> KafkaBroker:
+    """A broker whose partitions are known without asking it."""
+    monkeypatch.setattr(KafkaBroker, "end_offsets", lambda _, topics: {t: ENDS[t] for t in topics})
     return KafkaBroker(spark, "broker.example:9092", topic_prefixes={"fire_order": "shop."})
 
 
@@ -41,10 +59,13 @@ def create_table(database: Database, name: str, rows):
 
 
 def test_a_subscription_limits_its_intake_and_tolerates_expired_messages(broker):
-    intake = Intake({"fire_order": {0: 2**33}}, limit=5000)
+    intake = Intake({"fire_order": {0: 2**33}})
     options = broker.stream_options(["user_events", "fire_order"], intake)
     assert options["subscribe"] == "user_events,shop.fire_order"
-    assert json.loads(options["startingOffsets"]) == {"shop.fire_order": {"0": 2**33}}
+    assert json.loads(options["startingOffsets"]) == {
+        "user_events": {"0": -2, "1": -2, "2": -2},
+        "shop.fire_order": {"0": 2**33},
+    }
     assert (options["maxOffsetsPerTrigger"], options["failOnDataLoss"]) == ("5000", "false")
 
 
@@ -52,11 +73,95 @@ def test_a_range_is_given_to_the_broker_by_utc_time_or_by_offsets(broker):
     stretch = MessageRange(start_time=moment("1970-01-01 02:00:01+02:00"), end_offsets={1: 7})
     options = broker.range_options(["user_events"], stretch)
     assert options["startingTimestamp"] == "1000" and "startingOffsets" not in options
-    assert json.loads(options["endingOffsets"]) == {"user_events": {"1": 7}}
+    assert json.loads(options["endingOffsets"]) == {"user_events": {"0": -1, "1": 7, "2": -1}}
+    options = broker.range_options(["user_events"], MessageRange({0: 5, 1: 6, 9: 7}))
+    assert json.loads(options["startingOffsets"]) == {"user_events": {"0": 5, "1": 6, "2": -2}}
     whole = broker.range_options(["user_events"], MessageRange())
     assert (whole["startingOffsets"], whole["endingOffsets"]) == ("earliest", "latest")
 
 
+def test_the_ends_of_partitions_come_from_a_streams_progress(spark, monkeypatch):
+    class IdleTopic(DataSource, DataSourceStreamReader):
+        """Reports offsets in the form that the Kafka connector does, and has nothing to read."""
+
+        def schema(self):
+            return "value binary"
+
+        def streamReader(self, schema):
+            return self
+
+        def latestOffset(self):
+            return {"shop.fire_order": {"0": 2**34, "1": 0}}
+
+        initialOffset = latestOffset
+
+        def partitions(self, start, end):
+            assert self.options["startingOffsets"] == "latest"
+            return [InputPartition(0)]
+
+        def read(self, partition):
+            return iter(())
+
+    spark.dataSource.register(IdleTopic)
+    monkeypatch.setattr(
+        KafkaBroker, "records", lambda _, reader, options: reader.load(None, "IdleTopic", **options)
+    )
+    broker = KafkaBroker(spark, "broker.example:9092", topic_prefixes={"fire_order": "shop."})
+    assert broker.end_offsets(["fire_order"]) == {"fire_order": {0: 2**34, 1: 0}}
+
+
+def test_checks_ask_a_broker_only_for_the_ends_of_their_topics(spark, broker, monkeypatch):
+    asked = []
+
+    def records(_, reader, options):
+        starts, ends = (json.loads(options[f"{end}Offsets"]) for end in ("starting", "ending"))
+        asked.append(starts.pop(options["subscribe"]))
+        # Partition 1 has a message only at every tenth offset.
+        places = [
+            (int(partition), offset)
+            for partition, end in ends["user_events"].items()
+            for offset in range(asked[-1][partition], end)
+            if partition != "1" or offset % 10 == 9
+        ]
+        return spark.createDataFrame(places, "partition int, offset long").selectExpr(
+            "*", "'user_events' topic", "timestamp(offset) timestamp", "'7' key", "'{}' value"
+        )
+
+    monkeypatch.setattr(KafkaBroker, "records", records)
+    declared = [
+        {"check_name": kind, "check_type": kind, "topic": "user_events", "sample_size": 3}
+        for kind in ("kafka_lag", "kafka_message_shape")
+    ]
+    checks = frame(spark, "dq_checks", ({**each, "required_fields": ["a"]} for each in declared))
+    lags = check_lags(checks, broker.ends, frame(spark, "offset_commits", []))
+    assert tuples(lags, "check_value") == [(3000,)]
+    assert tuples(check_shapes(checks, broker.ends), "examples") == [("1:1999,1:1989,1:1979",)]
+    assert [list(starts.values()) for starts in asked] == [
+        [999, 1999, 0],
+        [997, 1997, 0],
+        [997, 1952, 0],
+    ]
+
+
+def test_all_tasks_send_but_each_keys_messages_keep_their_order(spark):
+    sent = (message(n, str(n), msg_key=str(n % 60), partition_id=n % 3) for n in range(600, 0, -1))
+    records = to_kafka_records(frame(spark, "topic_messages", sent))
+    assert largest_task_share(records) < 0.3
+    rows = records.selectExpr("key", "int(value) AS number", "spark_partition_id() task").collect()
+    for key in {row.key for row in rows}:
+        numbers, tasks = zip(*(row[1:] for row in rows if row.key == key))
+        assert list(numbers) == sorted(numbers) and len(set(tasks)) == 1
+
+
+def test_an_archive_opens_only_the_folders_of_the_topics_asked_for(spark, warehouse):
+    archive = MessageArchive(warehouse.root / "topics")
+    sent = [message(0, "a"), message(0, "b", "fire_order")]
+    archive.publish(frame(spark, "topic_messages", sent))
+    spoil(data_files((archive.location / "of_topic=user_events").path))
+    assert tuples(archive.read(["fire_order"]), "payload") == [("b",)]
+    assert archive.read(["body_order"]).isEmpty()
+
+
 @pytest.mark.parametrize("end", ["start", "end"])
 def test_one_end_of_a_range_cannot_be_both_offsets_and_a_time(end):
     with pytest.raises(ValueError, match="either"):

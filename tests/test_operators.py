@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from policylake.operators.absorption import MAX_DIRECT_STATES, success_chances
+from policylake.operators import absorption, joins
+from policylake.operators.absorption import success_chances
 from policylake.operators.bloom import SEGMENT_WORDS, bloom_filters, probe_filters
 from policylake.operators.components import connected_components
-from policylake.operators.joins import MAX_LISTED_IDS, TouchedKeys, lookup, salted_lookup
+from policylake.operators.joins import TouchedKeys, lookup, salted_lookup, tiled_join
 from policylake.operators.running import (
     UNCUT_ROWS,
     previous,
@@ -132,12 +133,13 @@ def test_keys_are_broadcast_only_when_they_measure_small(spark):
         assert "Broadcast" not in final_plan(TouchedKeys(spark.range(9000), ["id"]).find(history))
 
 
-@pytest.mark.parametrize("count, passing", [(0, 0), (3, 3), (MAX_LISTED_IDS + 1, 2001)])
-def test_scans_get_a_list_of_few_ids_and_the_range_of_many(spark, count, passing):
-    keys = TouchedKeys(spark.range(-4, 2 * count - 4, 2), ["id"], ids="id")
-    history = spark.range(-100, 5000)
-    assert history.where(keys.scan_filter).count() == passing
-    assert keys.find(history).count() == count
+def test_a_key_with_many_rows_on_both_sides_is_joined_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TILE_ROWS", 20)
+    left = spark.range(300).selectExpr("greatest(id - 200, 0) AS key", "id AS one")
+    right = spark.range(100, 350).selectExpr("greatest(id - 250, 0) * 2 AS key", "id AS other")
+    pairs = tiled_join(left, right, ["key"])
+    assert tuples(pairs) == tuples(left.join(right, "key"))
+    assert largest_task_share(pairs) < 0.25
 
 
 @pytest.mark.parametrize("count, tasks", [(1000, 1), (500_000, 7), (10**10, 1)])
@@ -163,7 +165,7 @@ def test_components_of_a_long_chain_a_hub_and_loose_links(spark):
     assert roots == sorted((n, min(group)) for group in groups for n in group if n != min(group))
 
 
-@pytest.mark.parametrize("pairs", [2, MAX_DIRECT_STATES])
+@pytest.mark.parametrize("pairs", [2, 2500])
 def test_success_chances_of_states_that_lead_to_each_other(spark, pairs):
     moves = [(-1, None, False, 5)]
     for one in range(0, 2 * pairs, 2):
@@ -175,6 +177,18 @@ def test_success_chances_of_states_that_lead_to_each_other(spark, pairs):
     assert chances == pytest.approx({n: 0.01 ** (n % 2) * 0.99 / 0.9999 for n in range(2 * pairs)})
 
 
+@pytest.mark.parametrize("states", [5, 5000])
+def test_a_cycle_with_rare_exits_takes_few_passes(spark, monkeypatch, states):
+    passes, snapshot = [], absorption.snapshot
+    monkeypatch.setattr(absorption, "snapshot", lambda rows: passes.append(1) or snapshot(rows))
+    moves = [(n, (n - 1) % states, False, 99) for n in range(states)]
+    moves += [(n, None, n % 5 == 0, 1) for n in range(states)]
+    rows = spark.createDataFrame(moves, "state int, target int, succeeds boolean, moves long")
+    expected = {n: 0.01 * 0.99 ** (n % 5) / (1 - 0.99**5) for n in range(states)}
+    assert dict(tuples(success_chances(rows))) == pytest.approx(expected, rel=1e-11)
+    assert len(passes) <= 13
+
+
 def test_bloom_filters_hold_their_members_and_one_percent_of_the_rest(spark):
     members = spark.range(60_050).selectExpr("if(id < 60000, 'large', 'small') AS name", "id")
     filters = bloom_filters(members, "name", "id")

@@ -1,18 +1,49 @@
 """Running declared checks, and keeping their results."""
 
 import json
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
+from policylake.deployment import Deployment
+from policylake.functions.times import utc_now
+from policylake.jobs.event_log import import_events
+from policylake.quality import broker_checks, layer_checks
 from policylake.quality.history import expire_results
-from policylake.quality.suite import DECLARATION, Subjects, read_checks, record_results, run_checks
+from policylake.quality.suite import (
+    DECLARATION,
+    WAREHOUSE_CHECKS,
+    Subjects,
+    read_checks,
+    record_results,
+    run_checks,
+)
 from policylake.queries import quality
 from policylake.queries.dates import AS_OF
 from policylake.session import session_settings, small_frame
-from tests.support import add_rows, data_files, financial, frame, moment, sql_rows, tuples
+from policylake.sources.dataset import LazyTables
+from tests.support import (
+    add_rows,
+    csv_file,
+    data_files,
+    event,
+    final_plan,
+    financial,
+    frame,
+    moment,
+    sql_rows,
+    tuples,
+)
 
 RESULT_COLUMNS = ("check_name", "check_type", "severity", "status", "check_value")
+SMALL_VOLUMES = {"event_log_volume", "wide_table_volume"}
+
+
+def failing(results) -> set[str]:
+    statuses = dict(tuples(results, "check_name", "status"))
+    assert set(statuses.values()) <= {"pass", "fail"}
+    return {name for name, status in statuses.items() if status == "fail"}
 
 
 @pytest.fixture
@@ -124,10 +155,72 @@ def test_sql_checks_are_exact_and_survive_bad_queries(inbox, run):
 def test_the_shipped_checks_measure_what_they_say(spark, folders, data, query, stated):
     (expected,) = sql_rows(folders[data], stated).to_pylist()
     results = query(spark, folders[data])
-    values = dict(tuples(results.where("check_value IS NOT NULL"), "check_name", "check_value"))
+    measured = results.where("check_value IS NOT NULL AND check_name NOT LIKE '%_is_fresh'")
+    values = dict(tuples(measured, "check_name", "check_value"))
     wanted = {name: float(value) for name, value in expected.items()}
     assert values == pytest.approx(wanted, rel=1e-15, abs=1e-8)
     assert results.where("check_type NOT LIKE 'sql%' AND status != 'pass'").isEmpty()
+    if query is quality.first_load_acceptance:
+        differing = {name for name in wanted if wanted[name] and not name.endswith("_volume")}
+        assert results.count() == 16 and failing(results) == differing | SMALL_VOLUMES
+
+
+def test_clean_files_pass_all_checks_but_those_of_volume(spark, inbox):
+    bought = [f"2025-10-01 1{n}:00:00,{n % 2},s{n % 3},purchase,web,{100 * n}" for n in range(9)]
+    lines = csv_file("users", "1,2025-01-01,Oakmere,pc")
+    lines += csv_file("user_events", *bought, file_id=2)
+    add_rows(inbox.folder.path, "csv_lines", lines)
+    results = quality.first_load_acceptance(spark, inbox.folder.path)
+    assert results.count() == 16 and failing(results) == SMALL_VOLUMES
+
+
+def test_freshness_sees_a_long_silence_and_a_stamp_in_the_future(spark, inbox, warehouse):
+    site = Deployment(spark, {"warehouse": warehouse.root.path})
+    check = read_checks(spark, WAREHOUSE_CHECKS).where("check_name = 'event_log_is_fresh'")
+
+    def after_a_row(age: int) -> list[tuple]:
+        row = event("10:00", ingested_at=AS_OF - timedelta(seconds=age))
+        import_events(frame(spark, "user_events", [row]), inbox["users"], warehouse.event_log)
+        return tuples(run_checks(check, site.subjects(), AS_OF), "status", "check_value")
+
+    assert after_a_row(172_800) == [("fail", 172_800)]
+    assert after_a_row(60) == [("pass", 60)]
+    assert after_a_row(-86_400) == [("fail", -86_400)]
+
+
+def test_a_row_written_during_the_run_is_not_from_the_future(spark):
+    def written_just_now():
+        return frame(spark, "user_events", [event("10:00", ingested_at=utc_now())])
+
+    tables = LazyTables(dict.fromkeys(["event_log_versions", "user_events"], written_just_now))
+    layer = {"check_name": "log", "check_type": "sql_threshold", "metric": "age", "layer_a": "log"}
+    shipped = read_checks(spark, WAREHOUSE_CHECKS).where("check_name = 'event_log_is_fresh'")
+    checks = shipped.unionByName(small_frame(spark, [layer], DECLARATION))
+    assert tuples(run_checks(checks, Subjects(tables, {})), "status") == [("pass",)] * 2
+
+
+def test_a_broken_layer_does_not_have_the_others_measured_for_each_check(inbox, run, monkeypatch):
+    calls, measure = [], layer_checks.layer_measures
+    monkeypatch.setattr(layer_checks, "layer_measures", lambda *a: calls.append(a) or measure(*a))
+    checks = {
+        f"{layer}{n}": {"check_type": "sql_threshold", "metric": "rows", "layer_a": layer}
+        for layer in ("source", "log")
+        for n in range(5)
+    }
+    subjects = Subjects({"financial_order": inbox["financial_order"]}, stored={})
+    statuses = run("status", subjects=subjects, **checks)
+    assert statuses == {name: ("error" if "log" in name else "pass",) for name in checks}
+    assert len(calls) == 3
+
+
+def test_the_newest_messages_take_one_scan_and_may_be_any_number(spark, folders, monkeypatch):
+    messages = spark.read.parquet(f"{folders['usual']}/topic_messages.parquet")
+    counts = {"user_events": 1001, "fire_order": 2}
+    newest = broker_checks.newest_messages(messages, counts)
+    plan = final_plan(newest)
+    assert plan.count("FileScan") == 1 and "1001, Partial" in plan and newest.count() == 1003
+    monkeypatch.setattr(broker_checks, "MAX_RANKED_MESSAGES", 1000)
+    assert tuples(broker_checks.newest_messages(messages, counts)) == tuples(newest)
 
 
 @pytest.mark.parametrize(

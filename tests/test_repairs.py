@@ -110,6 +110,47 @@ def test_a_rollup_repair_writes_only_changed_groups(spark, inbox, warehouse, rep
     assert repair_rollup(log, replay().run_no, rollup).isEmpty()
 
 
+@pytest.mark.parametrize("window, start", [("1 hour", "10:00"), ("1 day", "00:00")])
+@pytest.mark.parametrize("how", ["repair", "rebuild"])
+def test_a_resumed_stream_adds_to_a_mended_window(inbox, warehouse, replay, window, start, how):
+    log, rollup = warehouse.event_log, warehouse.revenue_hourly
+    streamed = warehouse.dataset("streamed")
+    services = Services(MessageArchive.of(streamed), warehouse.users.read, warehouse, window=window)
+
+    def bought(target, offset: int, premium: int | None) -> None:
+        payload = event_json(f"10:0{offset}", channel=None, premium_amount=premium)
+        add_rows(target.folder.path, "topic_messages", [message(offset, payload)])
+
+    def mend(missed: int, premium: int | None) -> None:
+        bought(inbox, missed, premium)
+        run_no = replay().run_no
+        for _ in range(2):
+            if how == "repair":
+                repair_rollup(log, run_no, rollup)
+            else:
+                rebuild_rollup(log.current(), rollup)
+
+    bought(streamed, 0, 100)
+    services.run_ingest()
+    mend(1, None)
+    mend(2, 20)
+    assert tuples(rollup.contents()) == [(moment(start), None, None, 3, 120, 60)]
+    bought(streamed, 3, 3)
+    services.run_ingest()
+    assert tuples(rollup.contents()) == [(moment(start), None, None, 4, 123, 41)]
+    with pytest.raises(ValueError, match="windows of"):
+        rollup.choose_window("2 hours")
+
+
+def test_stream_and_batch_agree_on_windows_of_any_length(inbox, warehouse):
+    sent = [message(n, event_json(f"10:{7 * n:02}")) for n in range(8)]
+    add_rows(inbox.folder.path, "topic_messages", sent)
+    source = MessageArchive.of(inbox)
+    Services(source, lambda: inbox["users"], warehouse, window="11 minutes").run_ingest()
+    in_batch = hourly_revenue(warehouse.event_log.current(), 660)
+    assert tuples(warehouse.revenue_hourly.contents()) == tuples(in_batch)
+
+
 def test_a_repaired_mirror_equals_its_source_and_takes_later_messages(spark, inbox, services):
     topic = "financial_order"
     mirror = services.warehouse.mirrors[topic]

@@ -4,6 +4,7 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from policylake.queries.catalog import entry_points
 from policylake.queries.sql import stated_queries, statement
@@ -20,26 +21,50 @@ UNSCALABLE_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEva
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, folders):
-    """The plan and the rows of each selected case. Small jobs mostly wait, so four run at once."""
+def scalable_plans_only(spark):
+    """Fail every write, checkpoint and fetch whose plan has a step that does not scale."""
+
+    def guarded(action):
+        def run_if_scalable(subject, *arguments, **options):
+            rows = subject._df if isinstance(subject, DataFrameWriter) else subject
+            assert not UNSCALABLE_STEPS.findall(rows._jdf.queryExecution().sparkPlan().toString())
+            return action(subject, *arguments, **options)
+
+        return run_if_scalable
+
+    frame = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", guarded(DataFrameWriter.parquet))
+        for name in ("checkpoint", "collect", "toArrow"):
+            patch.setattr(frame, name, guarded(getattr(frame, name)))
+        yield
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, folders, scalable_plans_only):
+    """The rows of each selected case. Small jobs mostly wait, so six run at once."""
 
     def run(name: str, data: str):
-        result = entry_points()[name](spark, folders[data])
-        return result._jdf.queryExecution().executedPlan().toString(), result.toArrow()
+        return entry_points()[name](spark, folders[data]).toArrow()
 
     selected = [
         (item.callspec.params["name"], item.callspec.params["data"])
         for item in request.session.items
-        if item.module is request.module
+        if item.module is request.module and "outcomes" in item.fixturenames
     ]
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=6)
     yield {case: pool.submit(run, *case) for case in selected}
     pool.shutdown(cancel_futures=True)
 
 
+def test_the_guard_sees_plans_that_write(spark, scalable_plans_only, tmp_path):
+    pairs = spark.range(2).crossJoin(spark.range(2).toDF("other"))
+    with pytest.raises(AssertionError, match="BroadcastNestedLoopJoin"):
+        pairs.write.parquet(str(tmp_path / "pairs"))
+
+
 @pytest.mark.parametrize("name, data", CASES)
 def test_entry_point_equals_its_statement(outcomes, folders, name, data):
-    plan, rows = outcomes[name, data].result()
+    rows = outcomes[name, data].result()
     assert_same_rows(rows, run_sql(folders[data], statement(name)))
-    assert not UNSCALABLE_STEPS.search(plan)
     assert data != "awkward" or rows.num_rows > 0

@@ -2,26 +2,38 @@
 
 import itertools
 from datetime import datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from policylake.jobs import layouts
 from policylake.plans.purchases import WIDE_PURCHASE
+from policylake.quality.broker_checks import check_lags
+from policylake.queries import streams
 from policylake.queries.sql import statement
 from policylake.schemas import ENRICHED_EVENT, EVENT_TOPIC, FINANCIAL_ORDER
 from policylake.session import session_settings
+from policylake.sources import keyed_history
 from policylake.sources.broker import Intake, MessageArchive
 from policylake.sources.dataset import Dataset
 from policylake.sources.deliveries import deliveries
-from policylake.streaming.convergence import PurchaseParts, start_purchase_convergence
+from policylake.streaming.convergence import (
+    PurchaseParts,
+    purchase_changes,
+    start_purchase_convergence,
+)
 from policylake.streaming.critical_alerts import critical_alerts, start_critical_alerts
-from policylake.streaming.order_pairs import order_pairs, start_order_pairing
+from policylake.streaming.layouts import LayoutUpkeep
+from policylake.streaming.order_pairs import OrderPairing
 from policylake.streaming.rollup import (
-    located_purchase_stream,
     start_deduplicated_rollup,
+    start_purchase_locator,
     start_revenue_rollup,
 )
-from policylake.streaming.runtime import Pace, run_service, start_stream
+from policylake.streaming.runtime import PROMPT, Pace, kept_running, run_service, start_stream
 from policylake.streaming.services import Services
 from policylake.streaming.unpaid_alerts import UnpaidPurchaseAlerts
 from tests.support import (
@@ -30,12 +42,18 @@ from tests.support import (
     data_files,
     event,
     event_json,
+    final_plan,
     financial,
+    frame,
     message,
     moment,
+    order_json,
     run_sql,
+    spoil,
+    sql_rows,
     third_order,
     tuples,
+    user,
 )
 
 CUTS = [datetime(2025, 10, 15, 0, 0, 1), datetime(2025, 10, 24)]
@@ -70,7 +88,7 @@ def fail_once_after(monkeypatch, table, method: str) -> None:
 def test_the_whole_chain_does_not_depend_on_batches(awkward, warehouse, assert_as_stated):
     inbox = warehouse.dataset("inbox")
     source = MessageArchive.of(inbox)
-    services = Services(source, lambda: awkward["users"], warehouse, intake=Intake(limit=1))
+    services = Services(source, lambda: awkward["users"], warehouse, intake=Intake(file_limit=1))
     for _ in deliveries({"topic_messages": awkward["topic_messages"]}, inbox, CUTS[:1]):
         services.run_purchases()
     files = data_files(warehouse.root.path)
@@ -110,7 +128,7 @@ def test_a_batch_without_valid_messages_moves_on_but_writes_no_events(inbox, war
     Services(MessageArchive.of(inbox), warehouse.users.read, warehouse, intake=intake).run_ingest()
     assert not warehouse.event_log.exists() and not warehouse.revenue_hourly.exists()
     commits = tuples(warehouse.offset_commits().drop("committed_at"))
-    assert commits == [("log_writer", EVENT_TOPIC, 0, 8)]
+    assert commits == [(reader, EVENT_TOPIC, 0, 8) for reader in ("log_writer", "rollup_writer")]
 
 
 def test_the_rollup_drops_late_purchases_and_releases_closed_hours(inbox, warehouse):
@@ -118,8 +136,9 @@ def test_the_rollup_drops_late_purchases_and_releases_closed_hours(inbox, wareho
 
     def deliver(*payloads: str):
         add_rows(inbox.folder.path, "topic_messages", map(message, offsets, payloads))
-        purchases = located_purchase_stream(MessageArchive.of(inbox), inbox["users"], Intake())
-        stream = start_revenue_rollup(purchases, warehouse, Pace(state_partitions=2))
+        messages = MessageArchive.of(inbox).stream([EVENT_TOPIC])
+        run_service([start_purchase_locator(messages, warehouse.users.read, warehouse)])
+        stream = start_revenue_rollup(warehouse, Pace(state_partitions=2))
         run_service([stream])
         totals = tuples(warehouse.revenue_hourly.current(), "window_start", "total_premium")
         open_hours = stream.lastProgress.stateOperators[0].numRowsTotal
@@ -134,6 +153,50 @@ def test_the_rollup_drops_late_purchases_and_releases_closed_hours(inbox, wareho
     assert deliver(*late, bought("04:00", 7)) == ({0: 3, 4: 7, 5: 3}, 2)
 
 
+def test_the_rollup_follows_the_users_and_notes_its_lag(spark, inbox, warehouse, monkeypatch):
+    source, counted, plans = MessageArchive.of(inbox), warehouse.revenue_hourly.counted, []
+    pass_on = counted.pass_on
+
+    def note_plan(located, batch_no):
+        plans.append(final_plan(located))
+        pass_on(located, batch_no)
+
+    monkeypatch.setattr(counted, "pass_on", note_plan)
+    messages = source.stream([EVENT_TOPIC])
+    locator = start_purchase_locator(messages, warehouse.users.read, warehouse, PROMPT)
+    with (
+        session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        kept_running([locator, start_revenue_rollup(warehouse, PROMPT)]) as catch_up,
+    ):
+        for offset, city in ((0, "Old"), (10, "New")):
+            warehouse.users.replace(frame(spark, "users", [user(1, city), user(2)]))
+            sent = [message(offset, event_json("10:00")), message(offset + 1, "no purchase")]
+            with (inbox.location("topic_messages") / city).drafted() as draft:
+                frame(spark, "topic_messages", sent).write.parquet(draft.path)
+            catch_up()
+    rollup = warehouse.revenue_hourly.current()
+    assert tuples(rollup, "city", "purchase_count") == [("New", 1), ("Old", 1)]
+    assert len(plans) == 2 and all("LeftSemi, BuildRight" in plan for plan in plans)
+    check = {"check_type": "kafka_lag", "topic": EVENT_TOPIC, "consumer_group": "rollup_writer"}
+    lags = check_lags(frame(spark, "dq_checks", [check]), source.ends, warehouse.offset_commits())
+    assert tuples(lags, "status", "check_value") == [("pass", 0)]
+
+
+@pytest.mark.parametrize("data, limit", [("usual", 400), ("awkward", 900), ("empty", None)])
+def test_a_limit_only_puts_off_the_messages_of_a_backlog(spark, folders, data, limit):
+    record = tuples(streams.backlog_catch_up_stream(spark, folders[data], limit))
+    messages = sql_rows(folders[data], "judged_events")
+    judged = tuples(messages, "partition_id", "msg_offset", "reason")
+    outcomes = [(*place, "quarantined" if reason else "accepted") for *place, reason in judged]
+    assert [row[:3] for row in record] == outcomes
+    assert sorted(row[3] for row in record) == [n // limit + 1 for n in range(len(record))]
+    for _, own in itertools.groupby(record, lambda row: row[0]):
+        own = list(own)
+        reached = {batch_no: offset for _, offset, _, batch_no, _ in own}
+        assert [row[3] for row in own] == sorted(row[3] for row in own)
+        assert all(lag == own[-1][1] - reached[batch_no] for *_, batch_no, lag in own)
+
+
 def test_a_resent_purchase_counts_once_however_late(awkward, warehouse, assert_as_stated):
     inbox = warehouse.dataset("inbox")
     for _ in deliveries({"topic_messages": awkward["topic_messages"]}, inbox, CUTS):
@@ -187,15 +250,49 @@ def test_news_of_a_busy_session_rewrites_only_the_rows_that_it_can_change(inbox,
     assert deliver(financial(2, "20:00")) == [(5, 0), (9, 0), (7, 1), (2, 2)]
 
 
-def test_pairing_resumes_and_releases_its_state(awkward, warehouse, assert_as_stated):
-    inbox, held = warehouse.dataset("inbox"), []
+def test_a_batch_opens_no_history_but_the_buckets_of_its_keys(inbox, warehouse, monkeypatch):
+    monkeypatch.setattr(keyed_history, "BUCKET_ROWS", 40)
+    parts, buyers = PurchaseParts.in_dataset(inbox, lambda: inbox["users"]), range(200)
+    add_rows(inbox.folder.path, "user_events", [event("10:00", user_id=n) for n in buyers])
+    orders = [financial(5000 * n, "10:00", user_id=n) for n in buyers]
+    add_rows(inbox.folder.path, "financial_order", orders)
+    run_service([start_purchase_convergence(parts, warehouse)])
+
+    kept = data_files(warehouse.progress("purchase_reviser").path)
+    untouched = [file for file in kept if (35_000,) not in tuples(pq.read_table(file), "order_id")]
+    assert len(untouched) == len(kept) - 2 > 15
+    spoil(untouched)
+    for name in ("user_events", "financial_order"):
+        spoil(Path(inbox.location(name).path).iterdir())
+    add_rows(inbox.folder.path, "third_order", [third_order(35_000, "10:00", user_id=7)])
+    run_service([start_purchase_convergence(parts, warehouse)])
+    revised = warehouse.purchases.read().where("batch_no = 1")
+    assert tuples(revised, "user_id", "insurer") == [(7, "Example Mutual")]
+
+
+def test_a_repeated_batch_logs_its_changes_once(inbox, warehouse, monkeypatch):
+    parts = PurchaseParts.in_dataset(inbox, lambda: inbox["users"])
+    add_rows(inbox.folder.path, "user_events", [event("10:00", user_id=n) for n in (1, 2)])
+    for order in (financial(1, "10:00"), financial(2, "10:00", order_id=1, user_id=2)):
+        add_rows(inbox.folder.path, "financial_order", [order])
+        fail_once_after(monkeypatch, warehouse.purchases, "upsert")
+        with pytest.raises(StreamingQueryException, match="lost before the commit"):
+            run_service([start_purchase_convergence(parts, warehouse, log_changes=True)])
+        run_service([start_purchase_convergence(parts, warehouse, log_changes=True)])
+    changes = tuples(purchase_changes(warehouse).current(), "revision", "user_id", "change_kind")
+    assert changes == [(0, 1, "insert"), (1, 1, "delete"), (1, 2, "insert")]
+    assert tuples(warehouse.purchases.current(), "user_id", "financial_id") == [(2, 2)]
+
+
+def test_pairing_resumes_and_releases_its_rows(awkward, warehouse, assert_as_stated):
+    inbox, pairing = warehouse.dataset("inbox"), OrderPairing(warehouse)
     tables = {name: awkward[name] for name in ("user_events", "financial_order")}
-    for _ in deliveries(tables, inbox, CUTS):
-        stream = start_order_pairing(*map(inbox.stream, tables), warehouse, Pace(None, 2))
-        run_service([stream])
-        held.append([batch.stateOperators[0].numRowsTotal for batch in stream.recentProgress])
-    assert_as_stated(order_pairs(warehouse).current(), "purchase_order_interval_stream")
-    assert all(sizes[-1] < sizes[0] for sizes in held)
+    for _, until in zip(deliveries(tables, inbox, CUTS), [*CUTS, datetime(2026, 1, 1)]):
+        run_service([pairing.start(*map(inbox.stream, tables))])
+        held = pairing.waiting.size()
+        pairing.release(until)
+        assert pairing.waiting.size() < held
+    assert_as_stated(pairing.pairs.current(), "purchase_order_interval_stream")
 
 
 def test_unpaid_alerts_come_in_time_and_once(awkward, warehouse, assert_as_stated, monkeypatch):
@@ -213,6 +310,68 @@ def test_unpaid_alerts_come_in_time_and_once(awkward, warehouse, assert_as_state
     assert_as_stated(watch.alerts.read(), "unmatched_purchase_alert_stream")
 
 
+def test_pairs_and_alerts_do_not_depend_on_the_order_of_arrival(awkward, inbox, warehouse):
+    events, orders = (awkward[name].toArrow() for name in ("user_events", "financial_order"))
+    events, orders = events.to_pylist(), orders.sort_by("financial_id").to_pylist()
+    orders[1]["created_at"] = datetime(2031, 1, 1)
+    pairing, watch = OrderPairing(warehouse), UnpaidPurchaseAlerts(warehouse)
+    size = len(orders) // 3
+    for part in range(4):
+        add_rows(inbox.folder.path, "user_events", events[part::4])
+        add_rows(inbox.folder.path, "financial_order", orders[part * size : (part + 1) * size])
+        arrivals = [inbox.stream(name) for name in ("user_events", "financial_order")]
+        run_service([pairing.start(*arrivals), watch.start(*arrivals)])
+    watch.close()
+    for rows, name in (
+        (pairing.pairs.current(), "purchase_order_interval_stream"),
+        (watch.alerts.contents(), "unmatched_purchase_alert_stream"),
+    ):
+        assert_same_rows(rows, run_sql(inbox.folder.path, statement(name)))
+    assert not watch.alerts.read().where("deleted").isEmpty()
+
+
+def test_only_a_payment_made_in_time_withdraws_an_alert(inbox, warehouse):
+    watch = UnpaidPurchaseAlerts(warehouse)
+
+    def deliver(events: list[dict], orders: list[dict]) -> list[int]:
+        add_rows(inbox.folder.path, "user_events", events)
+        add_rows(inbox.folder.path, "financial_order", orders)
+        run_service([watch.start(inbox.stream("user_events"), inbox.stream("financial_order"))])
+        return [user_id for (user_id,) in tuples(watch.alerts.current(), "user_id")]
+
+    future = financial(1, "2031-01-01", user_id=9)
+    assert deliver([event("10:00", user_id=n) for n in (1, 2)], [future]) == []
+    assert deliver([event("11:01", user_id=3)], [financial(2, "11:01", user_id=3)]) == [1, 2]
+    assert deliver([], [financial(3, "10:59"), financial(4, "11:00:01", user_id=2)]) == [2]
+
+
+def test_layouts_are_renewed_only_where_rows_arrive(spark, inbox, warehouse):
+    log, offsets = warehouse.event_log, itertools.count()
+    upkeep = LayoutUpkeep(log, warehouse)
+    services = Services(MessageArchive.of(inbox), lambda: inbox["users"], warehouse)
+
+    def deliver(*times: str) -> None:
+        for time, n in zip(times, offsets):
+            order = message(n, order_json(financial(n, time, user_id=n)), "financial_order")
+            sent = [message(n, event_json(time, user_id=n)), order]
+            add_rows(inbox.folder.path, "topic_messages", sent)
+        services.run_purchases()
+        run_service([upkeep.start()])
+
+    deliver("2025-09-30 10:00", "10:00", "11:00")
+    copy = upkeep.product_copy
+    spoil(data_files(Path(log.location.path, "month=202509")))
+    spoil(data_files(Path(warehouse.purchases.location.path, "month=202509")))
+    september = data_files(Path(copy.location.path, "month=202509"))
+    deliver("11:30")
+    assert september < data_files(copy.location.path)
+    assert tuples(copy.read(), "user_id") == [(0,), (1,), (2,), (3,)]
+    assert tuples(upkeep.type_index.current(), "batch_no", "row_count") == [(0, 1), (0, 1), (1, 2)]
+    assert tuples(upkeep.user_index.current(), "batch_no") == [(0,), (1,)]
+    buyer = spark.range(3, 4).select(F.col("id").alias("user_id"))
+    assert tuples(layouts.events_of_users(log, upkeep.user_index, buyer), "user_id") == [(3,)]
+
+
 def test_critical_alerts_keep_their_state_across_restarts(awkward, warehouse, assert_as_stated):
     inbox = warehouse.dataset("inbox")
     for _ in deliveries({"dq_results": awkward["dq_results"]}, inbox, CUTS):

@@ -1,6 +1,7 @@
 """Stored tables: versions, layout, skipping of data, and shared storage."""
 
 import re
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,12 +13,15 @@ from pyspark.sql import functions as F
 from policylake.jobs import layouts
 from policylake.jobs.analyst_views import RESTRICTED_COLUMNS, analyst_view, publish_analyst_views
 from policylake.jobs.event_log import import_events
+from policylake.queries import maintenance
 from policylake.schemas import TIME
 from policylake.session import small_frame
+from policylake.sources import keyed_history
+from policylake.sources.keyed_history import KeyedHistory
 from policylake.sources.tables import ByMonth, ColumnMismatch, TableSpec, VersionedTable
 from policylake.storage import shared_folder, snapshot, work_folder
 from policylake.warehouse import USERS
-from tests.support import data_files, event, final_plan, frame, moment, tuples, user
+from tests.support import data_files, event, final_plan, frame, moment, spoil, tuples, user
 
 NOTES = TableSpec(
     {"time": TIME, "name": "string", "value": "int"},
@@ -41,12 +45,6 @@ def notes(spark):
     return build
 
 
-def spoil(files) -> None:
-    """Make files unreadable, so that a query passes only if it does not open them."""
-    for file in files:
-        file.write_bytes(b"damaged on purpose")
-
-
 def test_later_batches_and_runs_outrank_earlier_ones(table, notes):
     table.begin_run()
     table.upsert(notes((OCTOBER, None, 2), (OCTOBER, "b", 2)), batch_no=8)
@@ -133,6 +131,43 @@ def test_the_type_index_spares_months_without_that_type(spark, warehouse):
     assert tuples(layouts.events_of_type(stored, index, "signup"), "event_type") == [("signup",)]
 
 
+def test_the_type_index_spares_hours_without_that_type(spark, warehouse, monkeypatch):
+    rows = [event(f"{hour:02}:30", "signup" if hour in (3, 20) else "click") for hour in range(24)]
+    events = frame(spark, "user_events", rows)
+    stored = layouts.store_events_by_month(events, warehouse)
+    index = layouts.index_event_types(events, warehouse)
+    scans, read = [], stored.read_periods
+    monkeypatch.setattr(stored, "read_periods", lambda *a: scans.append(read(*a)) or scans[0])
+    assert layouts.events_of_type(stored, index, "signup").count() == scans[0].count() == 2
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(event_time" in final_plan(scans[0])
+
+
+def test_very_many_periods_are_all_read(table, notes):
+    hours = [OCTOBER + timedelta(hours=n) for n in range(900)]
+    table.load(notes(*((hour, "a", 1) for hour in hours)))
+    wanted = hours[:400:2] + hours[-1:]
+    read = {time for (time,) in tuples(table.read_periods(wanted, 3600), "time")}
+    assert set(wanted) < read < {*hours[:400], hours[-1]}
+    assert table.read_periods([], 3600).isEmpty()
+
+
+def test_a_keyed_history_finds_its_rows_across_merges_and_repeats(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(keyed_history, "BUCKET_ROWS", 25)
+    monkeypatch.setattr(keyed_history, "MERGED_RUNS", 3)
+    history = KeyedHistory(warehouse.root / "history", ["id"])
+    for batch_no in (0, 1, 2, 3, 3, 4, 5, 6, 7):
+        news = spark.range(10 * batch_no, 10 * batch_no + 20).withColumn("no", F.lit(batch_no))
+        known = history.recall(news, batch_no)
+        earlier = [(n, batch_no - 1) for n in range(10 * batch_no, 10 * batch_no + 10) if batch_no]
+        assert tuples(known.rows) == sorted(tuples(news) + earlier)
+        history.add(news, batch_no, known.size)
+    assert history.size() == 160 and len(history.location.names()) == 4
+    runs = history.location.names()
+    restarted = KeyedHistory(history.location, ["id"])
+    restarted.retain(F.col("id") >= 80)
+    assert restarted.size() == 10 and set(runs) < set(history.location.names())
+
+
 def test_a_read_of_one_product_opens_only_its_folder(spark, warehouse):
     products = ["fire", "", "Fire", "travel/x"]
     events = frame(spark, "user_events", [event("10:00", product) for product in products])
@@ -173,6 +208,18 @@ def test_analysts_get_three_views_and_no_payment_details(spark, warehouse):
             analyst_view(warehouse, "purchases", ["city", column])
 
 
+def test_all_analyst_views_hold_rows_and_show_later_ones(spark, folders, monkeypatch, warehouse):
+    monkeypatch.setattr(maintenance.Warehouse, "temporary", lambda spark: warehouse)
+    maintenance.analyst_purchase_view(spark, folders["usual"])
+    for name in ("event_log", "purchases", "revenue_hourly"):
+        table, before = warehouse.named_tables()[name], spark.table(f"analyst_{name}").count()
+        time = table.spec.folders.column
+        later = table.contents().limit(1).withColumn(time, F.expr("TIMESTAMP_NTZ '2030-01-01'"))
+        table.load(snapshot(later))
+        assert spark.table(f"analyst_{name}").count() == before + 1 > 1
+        assert tuples(spark.table(f"analyst_{name}")) == tuples(analyst_view(warehouse, name))
+
+
 def test_checkpoints_and_work_folders_go_where_the_session_says(spark):
     root = spark.conf.get("spark.checkpoint.dir")
     assert Path(work_folder(spark).path).parent == Path(root)
