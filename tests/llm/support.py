@@ -50,9 +50,8 @@ tricky_texts = strategies.lists(
 
 
 def prose(seed: int, words: int = 60, language: str = "north") -> str:
-    chance = random.Random(seed)
-    syllables = SYLLABLES[language]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    chance, own = random.Random(seed), SYLLABLES[language]
+    return " ".join("".join(chance.choices(own, k=chance.randint(1, 4))) for _ in range(words))
 
 
 def edited(text: str, seed: int, edits: int) -> str:

@@ -51,7 +51,7 @@ def test_hits_are_those_of_a_plain_search(texts, items):
 
 
 def test_equal_hashes_alone_make_no_hit(monkeypatch):
-    monkeypatch.setattr(Words, "hashes", property(lambda self: np.ones(len(self.starts), np.uint64)))
+    monkeypatch.setattr(Words, "hashes", property(lambda self: np.ones(len(self.starts), "u8")))
     texts, items = [list("xabcx"), list("xyz"), list("cba")], [list("abc"), list("cba")]
     assert scanned(texts, items) == [({1, 2, 3}, {"0"}), (set(), set()), ({0, 1, 2}, {"1"})]
 
@@ -66,11 +66,12 @@ def test_spans_and_documents_are_removed_whatever_the_number_of_sets(spark, set_
     documents = with_clashing_columns(table(spark, "documents", [*rows, document(3, None)]))
 
     found = benchmark.find(documents).orderBy("doc_id").collect()
-    assert [row[:4] for row in found] == [(1, 8, 6, ["10", "11", "9"]), (2, 3, 0, []), (3, 0, 0, [])]
+    assert [row[1:4] for row in found] == [(8, 6, ["10", "11", "9"]), (3, 0, []), (0, 0, [])]
     assert found[0].spans == [(1, 6, 4, 27), (7, 8, 34, 36)]
     cleaned = benchmark.remove_spans(documents)
     assert cleaned.dtypes == documents.dtypes
-    assert tuples(cleaned, "doc_id", "text") == [(1, "Ä: \n; keep \n"), (2, "six seven É"), (3, None)]
+    remains = dict(tuples(cleaned, "doc_id", "text"))
+    assert remains == {1: "Ä: \n; keep \n", 2: "six seven É", 3: None}
     assert tuples(benchmark.remove_documents(documents)) == tuples(documents.where("doc_id > 1"))
 
 

@@ -88,7 +88,8 @@ def test_many_languages_of_one_alphabet_are_told_apart(spark):
         return "".join(chance.choices(syllables, k=60))
 
     rows = table(spark, "documents", (document(n, text(n), lang=f"l{n % 12}") for n in range(480)))
-    held_out = identify_languages(rows.where("doc_id >= 240"), fit_language_model(rows.where("doc_id < 240")))
+    model = fit_language_model(rows.where("doc_id < 240"))
+    held_out = identify_languages(rows.where("doc_id >= 240"), model)
     assert tuples(held_out, "doc_id", "lang_pred") == [(n, f"l{n % 12}") for n in range(240, 480)]
 
 

@@ -82,7 +82,7 @@ def test_a_large_group_is_only_ever_seen_in_small_tiles(spark):
     # 900 equal values, a chain that leads away from them, and pairs that match nothing else.
     values = [0] * 900 + list(range(1, 101)) + [200 + 5 * (n // 2) for n in range(100)]
     members = spark.createDataFrame(list(enumerate(values)), "node long, value long").selectExpr(
-        "1L AS group", "node", "1 AS weight", "-value AS centrality", "binary(string(value)) payload"
+        "1L group", "node", "1 weight", "-value centrality", "binary(string(value)) payload"
     )
     links = tuples(spanning_links(members, matcher, block_weight=50))
     assert least_reachable(1100, links) == [0] * 1000 + [1000 + n // 2 * 2 for n in range(100)]

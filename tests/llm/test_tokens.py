@@ -130,7 +130,8 @@ def test_counting_needs_no_shuffle_and_takes_broken_text(spark):
 
 
 def test_files_hold_all_odd_rows_in_order(spark, tmp_path):
-    rows = odd_documents() + repeated_documents() + [document(n, prose(n)) for n in range(99, 40, -1)]
+    rows = odd_documents() + repeated_documents()
+    rows += [document(n, prose(n)) for n in range(99, 40, -1)]
     documents = with_clashing_columns(table(spark, "documents", rows))
     folder = Location(spark, str(tmp_path / "token files"))
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):

@@ -64,7 +64,11 @@ def test_markers_are_understood_without_any_labels(user, assistant):
 
 @pytest.mark.parametrize(
     "answer",
-    ["Like this:\n```\nUser: hello\n```\nDone.", "Yes.\nNote: not always.\nBye.", "So:\n### User\nx"],
+    [
+        "Like this:\n```\nUser: hello\n```\nDone.",
+        "Yes.\nNote: not always.\nBye.",
+        "So:\n### User\nx",
+    ],
 )
 def test_what_only_looks_like_a_marker_stays_in_its_turn(answer):
     transcript = f"System: Be brief.\nUser: How?\nUser: Well?\nAssistant: {answer}\nUser: Fine"
