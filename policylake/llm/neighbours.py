@@ -95,10 +95,11 @@ class TreeIndex:
             }
             for cell, count in probes.groupBy("cell").count().collect()
         ]
-        layout = small_frame(self.spark, layout, {"cell": "int", "parts": "int", "lanes": "int"})
 
         def in_tiles(rows: DataFrame, part: Column, lane: Column) -> GroupedData:
-            tiled = rows.join(F.broadcast(layout), "cell").withColumn("part", part)
+            # A table for each side, since the two sides of a cogroup must not share columns.
+            table = small_frame(self.spark, layout, {"cell": "int", "parts": "int", "lanes": "int"})
+            tiled = rows.join(F.broadcast(table), "cell").withColumn("part", part)
             return tiled.withColumn("lane", lane).groupBy("cell", "part", "lane")
 
         leaves = [{"leaf": leaf, "cell": cell} for leaf, cell in enumerate(cells.tolist())]
