@@ -3,6 +3,8 @@
 A ragged array is its values end to end, plus `bounds`: where each row starts, and the total.
 """
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -42,6 +44,17 @@ def run_bounds(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def distinct_rows(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of each row in order, and their bounds. The rows are sorted in place."""
+    for start, end in pairwise(bounds.tolist()):
+        values[start:end].sort()
+    is_new = np.ones(len(values) + 1, bool)
+    np.not_equal(values[1:], values[:-1], out=is_new[1:-1])
+    is_new[bounds] = True
+    kept = np.flatnonzero(is_new)
+    return values[kept[:-1]], np.searchsorted(kept, bounds)
+
+
 def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
 

@@ -15,6 +15,7 @@ from policylake.llm.arrays import (
     as_binaries,
     as_lists,
     bounds_of,
+    distinct_rows,
     row_sums,
     scramble,
 )
@@ -26,18 +27,6 @@ SKETCH = "n_shingles bigint, fingerprint binary, signature binary, bands array<b
 Matcher = Callable[[int, np.ndarray], np.ndarray]
 
 
-def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct shingles, as a ragged array of sorted 64-bit hashes."""
-    _, _, hashes, bounds = Words(texts, BETWEEN_BLANKS).windows(shingle_words)
-    for start, end in pairwise(bounds.tolist()):
-        hashes[start:end].sort()
-    is_new = np.ones(len(hashes) + 1, bool)
-    np.not_equal(hashes[1:], hashes[:-1], out=is_new[1:-1])
-    is_new[bounds] = True
-    kept = np.flatnonzero(is_new)
-    return hashes[kept[:-1]], np.searchsorted(kept, bounds)
-
-
 @dataclass(frozen=True)
 class MinHash:
     """What counts as a near duplicate, and the sketch that follows from that.
@@ -81,7 +70,8 @@ class MinHash:
 
     def sketch(self, texts: pa.Array) -> tuple[np.ndarray, list[bytes], pa.Array, pa.Array]:
         """The columns of SKETCH. Texts without words have an empty signature and no bands."""
-        shingles, bounds = shingle_sets(texts, self.shingle_words)
+        _, _, hashes, bounds = Words(texts, BETWEEN_BLANKS).windows(self.shingle_words)
+        shingles, bounds = distinct_rows(hashes, bounds)
         sizes = np.diff(bounds)
         fingerprints = [
             hashlib.sha256(shingles[start:end]).digest()[:16]
@@ -113,14 +103,16 @@ class MinHash:
         return lambda one, others: self.estimates(rows[one], rows[others]) >= self.least_estimate
 
     def confirmed(self, texts: list[bytes]) -> Matcher:
-        """Matches the members whose full sets reach the threshold, in exact arithmetic."""
-        hashes, bounds = shingle_sets(pa.array(texts, pa.large_binary()), self.shingle_words)
-        distinct, shingles = np.unique(hashes, return_inverse=True)
+        """Matches the members whose full sets reach the threshold. No hash plays a part."""
+        words = Words(pa.array(texts, pa.large_binary()), BETWEEN_BLANKS)
+        firsts, lengths, _, bounds = words.windows(self.shingle_words)
+        coded = words.phrases(firsts, lengths).dictionary_encode()
+        shingles, bounds = distinct_rows(coded.indices.to_numpy().astype(np.intp), bounds)
         sizes = np.diff(bounds)
         above, below = Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
 
         def matches(one: int, others: np.ndarray) -> np.ndarray:
-            is_own = np.zeros(len(distinct), np.int32)
+            is_own = np.zeros(len(coded.dictionary), np.int32)
             is_own[shingles[bounds[one] : bounds[one + 1]]] = 1
             shared = row_sums(is_own[shingles], bounds)[others].astype(np.int64)
             return below * shared >= above * (sizes[one] + sizes[others] - shared)
