@@ -1,6 +1,7 @@
 """What the corpus operators share on the Spark side."""
 
 import io
+import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
@@ -148,7 +149,7 @@ def supply_library(spark: SparkSession) -> None:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         _add_sources(archive, files("policylake"), "policylake")
-    target = work_folder(spark) / "policylake-sources.zip"
+    target = work_folder(spark) / f"policylake-{uuid.uuid4().hex}.zip"
     target.save(content.getvalue())
     spark.sparkContext.addPyFile(target.uri())
     _supplied_contexts.add(spark.sparkContext)
