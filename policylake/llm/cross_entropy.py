@@ -1,9 +1,9 @@
 """Scoring documents by how much better a target model predicts them than a background model.
 
 See Moore and Lewis, "Intelligent Selection of Language Model Training Data" (ACL 2010). Both are
-n-gram models of one order over one vocabulary, each order smoothed towards the next lower. The
-background is counted over the whole corpus and weighted down to the size of the target, so that
-smoothing acts alike on both. A document's own counts are left out when it is scored.
+n-gram models of one order, smoothed towards the lower orders, over one vocabulary: all tokens of
+the corpus. The background is counted over the whole corpus and weighted down to the size of the
+target, so that smoothing acts alike on both. A document is scored without its own counts.
 
 The n-gram counts are never pruned and never gathered in one place:
 
@@ -18,6 +18,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -38,10 +39,11 @@ from policylake.llm.frames import (
 )
 from policylake.llm.words import WORDS_AND_MARKS, Words
 
+# Frequent tokens get short ids, and their n-grams a key of these side by side. That only saves
+# bytes: every other token and n-gram goes by a 62-bit hash. No id is 0, so orders share no key.
 ID_BITS = 20
-# No id is 0, so n-grams of different orders never have the same key.
-BOUNDARY, UNKNOWN, FIRST_WORD = 1, 2, 3
-MAX_VOCABULARY = 2**ID_BITS - FIRST_WORD
+BOUNDARY, FIRST_WORD = 1, 2
+SHORT_IDS = 2**ID_BITS - FIRST_WORD
 CHUNK_BYTES = 3 * 2**20
 SHARD_NGRAMS = 2_000_000
 
@@ -55,9 +57,9 @@ _SCORE = (
 
 
 class Vocabulary:
-    """The hashes of the words that both models know, the most frequent first."""
+    """The number of distinct tokens, and the hashes of those with short ids, commonest first."""
 
-    def __init__(self, texts: DataFrame, least_count: int, size: int) -> None:
+    def __init__(self, texts: DataFrame) -> None:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             for batch in batches:
                 texts = batch["text"]
@@ -65,21 +67,22 @@ class Vocabulary:
                 yield np.unique(np.concatenate(hashes).view(np.int64), return_counts=True)
 
         counts = map_batches(texts.select("text"), count, "word bigint, count bigint")
-        totals = counts.groupBy("word").agg(F.sum("count").alias("count"))
-        totals = stored(totals.where(F.col("count") >= least_count))
-        # Narrowed by count first, or every task would send `size` words to the driver.
-        reached = 0
-        for least_count, words in sorted(totals.groupBy("count").count().collect(), reverse=True):
-            if (reached := reached + words) >= size:
-                break
-        frequent = totals.where(F.col("count") >= least_count).orderBy(F.desc("count"), "word")
-        self.words = frequent.limit(size).toArrow()["word"].to_numpy()
+        totals = counts.groupBy("word").agg(F.expr("smallint(-8 * log2(sum(count))) AS rarity"))
+        totals = stored(totals)
+        # There are at most 512 degrees of rarity.
+        degrees = dict(sorted(totals.groupBy("rarity").count().collect()))
+        reached = zip(degrees, accumulate(degrees.values()))
+        limit = max((rarity for rarity, words in reached if words <= SHORT_IDS), default=None)
+        frequent = totals.where(F.col("rarity") <= limit).toArrow()
+        self.size = sum(degrees.values()) + 1
+        self.words = frequent.sort_by("rarity")["word"].to_numpy()
 
     def encode(self, texts: pa.Array) -> np.ndarray:
         """The ids of all texts, each followed by BOUNDARY."""
         words = Words(texts, WORDS_AND_MARKS)
-        # An unknown word is found at -1, and so becomes UNKNOWN.
         ids = self._index.get_indexer(words.hashes.view(np.int64)) + FIRST_WORD
+        rare = np.flatnonzero(ids < FIRST_WORD)
+        ids[rare] = _long_ids(words.hashes[rare])
         return np.insert(ids, words.bounds[1:], BOUNDARY)
 
     @cached_property
@@ -87,6 +90,10 @@ class Vocabulary:
         return pd.Index(self.words)
 
 
+def _long_ids(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> 2 | 1 << 62).view(np.int64)
+
+
 class Chunk:
     """The n-grams of one row of the chunk table.
 
@@ -103,7 +110,10 @@ class Chunk:
         for length in range(1, order):
             earlier = np.roll(earlier, 1)
             earlier[self.bounds[:-1]] = BOUNDARY
+            rare = np.flatnonzero((earlier | keys[-1]) >> 62)
+            first, rest = (part[rare].view(np.uint64) for part in (earlier, keys[-1]))
             keys.append(earlier << ID_BITS * length | keys[-1])
+            keys[-1][rare] = _long_ids(scramble(scramble(first) + rest))
         numbers, keys = pd.factorize(np.concatenate(keys))
         shard = (scramble(keys.view(np.uint64)) % shards).astype(np.min_scalar_type(shards))
         by_key = np.argsort(keys)
@@ -160,8 +170,6 @@ def cross_entropy_difference(
     target_ids: DataFrame,
     order: int = 2,
     smoothing: float = 200.0,
-    least_count: int = 2,
-    vocabulary_size: int = MAX_VOCABULARY,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -171,25 +179,24 @@ def cross_entropy_difference(
     of the two mean losses in bits per token: the lower, the more the document is like the target.
 
     Tokens are runs of letters and digits, with A-Z in lower case, runs of other visible characters,
-    and the end of the text. The vocabulary holds the `vocabulary_size` most frequent ones that occur
-    `least_count` times in the corpus; all others are counted and scored as one unknown token.
-    `smoothing` is the number of observations that the lower order is worth in a context.
+    and the end of the text. `smoothing` is the number of observations that the lower order is worth
+    in a context.
 
     A null or empty text is its end token alone. A null id is never in the target. Repeated rows are
     each counted and scored, and repeated target ids count once. Without a target every score is 0.
     Other columns are ignored, and no rows give no rows.
     """
-    if not 1 <= order <= 3 or not 0 < vocabulary_size <= MAX_VOCABULARY or smoothing <= 0:
-        raise ValueError(f"need order 1 to 3, up to {MAX_VOCABULARY} words, and some smoothing")
+    if not 1 <= order <= 3 or smoothing <= 0:
+        raise ValueError("the order must be 1, 2 or 3, and the smoothing positive")
     doc_id = column(id_col).cast("bigint").alias("doc_id")
     texts = documents.select(doc_id, column(text_col).alias("text"))
-    vocabulary = Vocabulary(texts, least_count, vocabulary_size)
+    vocabulary = Vocabulary(texts)
     targets = target_ids.select(doc_id, F.lit(True).alias("in_target")).distinct()
     table = _chunk_table(join_narrow(texts, targets, "doc_id"), vocabulary)
 
     sums = table.select([F.sum(F.col("sizes")[place]) for place in range(4)]).first()
     target_documents, target_tokens, all_documents, all_tokens = (total or 0 for total in sums)
-    shared = (len(vocabulary.words) + 2, smoothing)
+    shared = (vocabulary.size, smoothing)
     target = Model(target_documents, target_tokens, 1.0, *shared)
     background = Model(all_documents, all_tokens, target_tokens / max(all_tokens, 1), *shared)
     shards = max(math.ceil(order * all_tokens / SHARD_NGRAMS), 1)

@@ -20,9 +20,8 @@ from tests.support import tuples
 
 
 def plain_scores(texts: list[str], target: set[int], order: int, smoothing: float) -> list[tuple]:
-    words = [re.findall(r"\w+|[^\w\s]+", text.lower()) for text in texts]
-    known = {word for word, count in Counter(sum(words, [])).items() if count > 1}
-    tokens = [[word if word in known else "<unk>" for word in own] + ["</s>"] for own in words]
+    tokens = [[*re.findall(r"\w+|[^\w\s]+", text.lower()), "</s>"] for text in texts]
+    vocabulary = set().union(*tokens)
     histories = [["</s>"] * order + own for own in tokens]
     grams = [
         [[tuple(own[at - n : at + 1]) for n in range(order)] for at in range(order, len(own))]
@@ -34,9 +33,9 @@ def plain_scores(texts: list[str], target: set[int], order: int, smoothing: floa
         contexts = Counter(gram[:-1] for gram in counts.elements())
         total = 0.0
         for place in grams[number]:
-            chance = 1 / (len(known) + 2)
+            chance = 1 / len(vocabulary)
             for gram in place:
-                prior = smoothing if len(gram) > 1 else (len(known) + 2) / 2
+                prior = smoothing if len(gram) > 1 else len(vocabulary) / 2
                 seen, context = weight * counts[gram], weight * contexts[gram[:-1]]
                 chance = (seen + prior * chance) / (context + prior)
             total -= math.log2(chance)
@@ -48,8 +47,9 @@ def plain_scores(texts: list[str], target: set[int], order: int, smoothing: floa
     return [(n, n in target, len(tokens[n]), a, b, a - b) for n, (a, b) in enumerate(losses)]
 
 
-@pytest.mark.parametrize("order", [1, 2, 3])
-def test_scores_across_many_chunks_and_shards_are_exact(spark, monkeypatch, order):
+@pytest.mark.parametrize("order, short_ids", [(1, 0), (2, 1000), (2, 20), (3, 20)])
+def test_scores_across_many_chunks_and_shards_are_exact(spark, monkeypatch, order, short_ids):
+    monkeypatch.setattr(cross_entropy, "SHORT_IDS", short_ids)
     monkeypatch.setattr(cross_entropy, "CHUNK_BYTES", 700)
     monkeypatch.setattr(cross_entropy, "SHARD_NGRAMS", 300)
     texts = [f"{prose(n, n)}, {prose(n % 4, 9, 'south')}!!" for n in range(40)] + ["", "Sk SK sk."]
@@ -62,7 +62,7 @@ def test_scores_across_many_chunks_and_shards_are_exact(spark, monkeypatch, orde
 def test_held_out_documents_like_the_target_score_lowest(spark):
     rows = [document(n, prose(n, 80, "south" if n < 100 else "north")) for n in range(300)]
     documents = table(spark, "documents", rows)
-    scores = cross_entropy_difference(documents, documents.where("doc_id < 50"), vocabulary_size=200)
+    scores = cross_entropy_difference(documents, documents.where("doc_id < 50"))
     ranked = scores.where("NOT in_target").orderBy("score").collect()
     assert {row.doc_id for row in ranked[:50]} == set(range(50, 100))
     assert ranked[49].score < 0 < ranked[50].score
