@@ -120,9 +120,9 @@ def rollup_with_large_dimension(
     ]
     with kept_running(streams) as catch_up:
         for number in deliveries(_event_messages(data), inbox, stops):
-            if number == bisect_right(stops, refresh) + 1:
-                warehouse.users.replace(exported_users(data["csv_lines"]))
             catch_up()
+            if number == bisect_right(stops, refresh):
+                warehouse.users.replace(exported_users(data["csv_lines"]))
     return warehouse.revenue_hourly.contents()
 
 

@@ -176,9 +176,11 @@ class KafkaBroker:
         if not topics:
             return {}
         records = self.records(self.spark.readStream, self.stream_options(topics, Intake("latest")))
-        writer = records.writeStream.option("checkpointLocation", work_folder(self.spark).path)
+        progress = work_folder(self.spark)
+        writer = records.writeStream.option("checkpointLocation", progress.path)
         probe = writer.format("noop").trigger(availableNow=True).start()
         probe.awaitTermination()
+        progress.remove()
         sources = json.loads(probe.lastProgress.json)["sources"] if probe.lastProgress else []
         own_names = self._own_names()
         return {

@@ -15,6 +15,14 @@ from policylake.storage import Location
 
 TRIGGER_INTERVAL = "10 seconds"
 
+# On a mounted disk, Spark's default way of saving progress starts several processes for each file.
+_PLAIN_RENAMES = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -30,7 +38,7 @@ class Pace:
 
 
 CATCH_UP = Pace()
-PROMPT = Pace("20 milliseconds")
+PROMPT = Pace("50 milliseconds")
 
 
 def start_stream(
@@ -54,6 +62,7 @@ def start_stream(
         # A batch without data follows each move of the watermark. It releases state, and it makes
         # the next delivery meet the new limit of lateness rather than the one before.
         "spark.sql.streaming.noDataMicroBatches.enabled": True,
+        **(_PLAIN_RENAMES if progress.uri().startswith("file:") else {}),
     }
     name = progress.path.rpartition("/")[2]
     with session_settings(spark, settings):
