@@ -196,7 +196,7 @@ class RoleModel:
 def fit_role_model(
     labelled: DataFrame, text_col: str = "transcript", openings_col: str = "openings"
 ) -> RoleModel:
-    """Count the model over all labelled transcripts. Only the bounded totals reach the driver.
+    """Count the model over all labelled transcripts. Only the bounded totals are collected.
 
     `openings_col` is an array of (line, role): the line, from 0, on which each turn opens. Turns of
     a null or unknown role, and null labels, teach nothing. Repeated rows count each time.
