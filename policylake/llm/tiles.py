@@ -21,6 +21,9 @@ from policylake.llm.frames import CHUNK_ROWS, as_tuples, map_batches, stored
 from policylake.llm.minhash import Matcher
 from policylake.operators.joins import lookup
 
+# The first pass is mostly about the pivot, so it can cut a large group so much finer.
+FINER = 16
+
 
 def spanning_links(
     members: DataFrame, matcher: Callable[[list[bytes]], Matcher], block_weight: int
@@ -34,10 +37,11 @@ def spanning_links(
     def blocks(weight: Column) -> Column:
         return F.ceil(F.sum(weight) / block_weight)
 
+    settled, weight = F.col("settled"), F.col("weight")
     groups = members.groupBy("group").agg(
-        blocks(F.col("weight")).alias("blocks"), F.max_by("node", "centrality").alias("pivot")
+        blocks(weight * FINER).alias("blocks"), F.max_by("node", "centrality").alias("pivot")
     )
-    large = stored(groups.where("blocks > 1"))
+    large = stored(groups.where(F.col("blocks") > FINER))
     is_pivot = F.col("node").eqNullSafe(F.col("pivot"))
     own_block = F.coalesce(_block_among(F.col("blocks")), F.lit(0))
     tiles = F.when(is_pivot, _up_to(F.col("blocks"))).otherwise(F.array(own_block))
@@ -48,7 +52,6 @@ def spanning_links(
 
     marked = lookup(lookup(members, large, ["group"], "inner"), first, ["group", "node"])
     marked = stored(marked.withColumn("settled", F.coalesce("root", "node") == F.col("pivot")))
-    settled, weight = F.col("settled"), F.col("weight")
     unfinished = marked.groupBy("group").agg(
         blocks(F.when(~settled, weight)).alias("open_blocks"),
         blocks(F.when(settled, weight)).alias("settled_blocks"),
