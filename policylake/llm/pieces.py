@@ -77,6 +77,23 @@ def allows_cuts(tokenizer: Tokenizer) -> bool:
     )
 
 
+def letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """How the model is given each Latin, Greek and Cyrillic letter, as a table for str.translate.
+
+    The table is empty unless a run of these letters is known to reach the model as one pre-token,
+    spelt letter by letter and without the blanks before it.
+    """
+    splitter = json.loads(tokenizer.to_str())["pre_tokenizer"] or {}
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    splits_words = splitter.get("pretokenizers", [splitter])[0] == _WORD_SPLIT
+    if not allows_cuts(tokenizer) or not splits_words or any(map(str.isalpha, added)):
+        return {}
+    normal = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+    letters = (code for code in range(0x500) if chr(code).isalpha())
+    spelt = {code: tokenizer.pre_tokenizer.pre_tokenize_str(normal(chr(code))) for code in letters}
+    return {code: parts[0][0] for code, parts in spelt.items() if len(parts) == 1}
+
+
 def distinct_pieces(texts: pa.Array, cut: bool) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct pieces, and each text as a ragged array of their numbers.
 

@@ -26,7 +26,14 @@ from policylake.llm import simple8b
 from policylake.llm.arrays import as_lists, bounds_of, ranges, row_sums
 from policylake.llm.binary_files import claim_folder, new_file, open_file, task_name
 from policylake.llm.frames import as_tuples, broadcast, chunks, column, map_batches, valid_text
-from policylake.llm.pieces import PieceCache, allows_cuts, distinct_pieces, load_tokenizer
+from policylake.llm.pieces import (
+    BLANKS,
+    PieceCache,
+    allows_cuts,
+    distinct_pieces,
+    letter_spellings,
+    load_tokenizer,
+)
 from policylake.operators.sizes import in_ranges
 from policylake.session import small_frame
 from policylake.storage import Location
@@ -44,7 +51,7 @@ class Encoder:
 
     def __init__(self, tokenizer_path: Path | str, end_id: int) -> None:
         self.tokenizer, self.end_id = load_tokenizer(tokenizer_path), end_id
-        self.cut = allows_cuts(self.tokenizer)
+        self.cut, self.spellings = allows_cuts(self.tokenizer), letter_spellings(self.tokenizer)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and how many each text has."""
@@ -56,12 +63,18 @@ class Encoder:
 
     @cached_property
     def _cache(self) -> PieceCache:
-        tokenizer = self.tokenizer
+        tokenizer, spellings = self.tokenizer, self.spellings
+        merge, letters = tokenizer.model.tokenize, frozenset(map(chr, spellings))
+
+        def ids_of(piece: str) -> list[int]:
+            # A plain word goes straight to the model, which saves two thirds of the time.
+            if (word := piece.lstrip(BLANKS)) and letters.issuperset(word):
+                return [token.id for token in merge(word.translate(spellings))]
+            return tokenizer.encode(piece, add_special_tokens=False).ids
 
         def tokenize(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-            encoding = tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-            sizes = np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(pieces))
-            return np.array(encoding.ids, np.uint32), sizes
+            ids = list(map(ids_of, pieces))
+            return np.fromiter(chain(*ids), np.uint32), np.fromiter(map(len, ids), np.intp)
 
         return PieceCache(tokenize)
 

@@ -96,6 +96,15 @@ def test_pieces_give_the_ids_and_counts_of_whole_texts(name, texts):
     assert counter.count(pa.array(texts))[0].tolist() == list(map(len, expected))
 
 
+def test_every_two_letters_that_go_straight_to_the_model_give_the_librarys_ids():
+    _, encoder, _ = loaded(TRAINING_TOKENIZER)
+    letters = list(map(chr, encoder.spellings))
+    assert len(letters) > 900 and "İ" not in letters and not loaded(COUNTING_TOKENIZER)[1].spellings
+    text = " ".join(first.join(["", *letters[at:], ""]) for at, first in enumerate(letters))
+    ids, _ = encoder.encode(pa.array([text]))
+    assert ids[:-1].tolist() == library_ids(TRAINING_TOKENIZER, text)
+
+
 def test_a_listed_string_that_the_merges_miss_is_no_whole_token(tmp_path):
     vocabulary = {token: number for number, token in enumerate(["a", "b", "c", "ab", "bc", "abc"])}
     tokenizer = Tokenizer(models.BPE(vocabulary, [("b", "c"), ("a", "b"), ("ab", "c")]))
