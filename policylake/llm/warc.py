@@ -27,12 +27,13 @@ from policylake.llm.frames import (
     stored,
     valid_text,
 )
+from policylake.session import shuffle_partitions
 from policylake.storage import Location
 
 LEAST_REVISIT_BYTES = 100
 FILE_BYTES = 2**30
 FILE_RECORDS = 200_000
-READ_TASK_BYTES = 2**20
+STRETCH_BYTES = 2**20
 COMPRESSION_LEVEL = 4
 NO_URL = "about:blank"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -131,7 +132,9 @@ def read_records(folder: Location, captures: DataFrame) -> DataFrame:
             yield list(zip(*records))
 
     places = captures.select("file", "offset", "length")
-    stretches = places.repartition("file", F.expr(f"offset DIV {READ_TASK_BYTES}"))
+    # A fixed number of tasks, since Spark would size them by their small input.
+    tasks = shuffle_partitions(folder.spark)
+    stretches = places.repartition(tasks, "file", F.expr(f"offset DIV {STRETCH_BYTES}"))
     return map_batches(stretches.sortWithinPartitions("file", "offset"), read, RECORD)
 
 
