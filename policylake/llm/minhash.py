@@ -16,7 +16,8 @@ from policylake.llm.arrays import (
     as_lists,
     bounds_of,
     distinct_rows,
-    row_sums,
+    owners,
+    ranges,
     scramble,
 )
 from policylake.llm.words import BETWEEN_BLANKS, Words
@@ -108,13 +109,11 @@ class MinHash:
         firsts, lengths, _, bounds = words.windows(self.shingle_words)
         coded = words.phrases(firsts, lengths).dictionary_encode()
         shingles, bounds = distinct_rows(coded.indices.to_numpy().astype(np.intp), bounds)
-        sizes = np.diff(bounds)
+        sizes, shared_with = np.diff(bounds), _intersections(shingles, bounds)
         above, below = Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
 
         def matches(one: int, others: np.ndarray) -> np.ndarray:
-            is_own = np.zeros(len(coded.dictionary), np.int32)
-            is_own[shingles[bounds[one] : bounds[one + 1]]] = 1
-            shared = row_sums(is_own[shingles], bounds)[others].astype(np.int64)
+            shared = shared_with(one, others)
             return below * shared >= above * (sizes[one] + sizes[others] - shared)
 
         return matches
@@ -132,3 +131,27 @@ class MinHash:
             np.minimum.reduceat(np.multiply(values, factor, out=permuted), starts, out=least)
         # A product's low bits depend on the shingle's low bits alone, so they are mixed anew.
         return scramble(np.ascontiguousarray(minima.T) + seeds)
+
+
+def _intersections(
+    values: np.ndarray, bounds: np.ndarray
+) -> Callable[[int, np.ndarray], np.ndarray]:
+    """For sets of small numbers, a function that counts what one shares with each of some others.
+
+    Values that over one in 32 sets hold are compared as bits, the others through lists of holders.
+    """
+    sets, holder, counts = len(bounds) - 1, owners(bounds), np.bincount(values)
+    is_common = counts > max(sets // 32, 1)
+    as_bit = is_common[values]
+    bits = np.zeros((sets, -(-is_common.sum() // 64) * 64), bool)
+    bits[holder[as_bit], np.cumsum(is_common)[values[as_bit]] - 1] = True
+    bits = np.packbits(bits, axis=1).view(np.uint64)
+    counts[is_common] = 0
+    holders, starts = holder[~as_bit][np.argsort(values[~as_bit])], bounds_of(counts)
+
+    def shared_with(one: int, others: np.ndarray) -> np.ndarray:
+        own = values[bounds[one] : bounds[one + 1]]
+        rare = np.bincount(holders[ranges(starts[own], counts[own])], minlength=sets)
+        return rare[others] + np.bitwise_count(bits[others] & bits[one]).sum(1, np.int64)
+
+    return shared_with

@@ -64,6 +64,16 @@ def test_estimates_are_corrected_for_collisions(bits, shared):
     assert set(estimates >= minhash.least_estimate) == {shared == 17}
 
 
+@pytest.mark.parametrize("count", [1, 2, 200])
+def test_confirmed_matches_are_those_of_plain_sets(count):
+    texts = [prose(n, 1 + n % 25) for n in range(count)]
+    matches = MinHash(0.2, shingle_words=1).confirmed([text.encode() for text in texts])
+    sets = [set(text.split()) for text in texts]
+    for one, own in enumerate(sets):
+        expected = [5 * len(own & other) >= len(own | other) for other in sets]
+        assert matches(one, np.arange(count)).tolist() == expected
+
+
 @given(st.sets(st.tuples(st.integers(0, 11), st.integers(0, 11))), st.integers(0, 4))
 def test_a_tile_is_connected_as_by_all_its_pairs(links, settled):
     def matches(one, others):
