@@ -28,6 +28,7 @@ Arrays = Sequence[pa.Array | np.ndarray | Sequence]
 # Tasks work on so much text at a time, or on one text if that is longer.
 CHUNK_BYTES = 2**20
 CHUNK_ROWS = 4096
+BATCH_BYTES = 8 * 2**20
 MAX_BROADCAST_ROWS = 1_000_000
 
 _supplied_contexts = weakref.WeakSet()
@@ -99,7 +100,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[Arrays]], schema: str
 ) -> DataFrame:
     """Like mapInArrow, for a function that yields its columns as arrays of any kind."""
-    supply_library(rows.sparkSession)
+    prepare_executors(rows.sparkSession)
     conform = batch_maker(schema)
     return rows.mapInArrow(lambda batches: map(conform, function(batches)), schema)
 
@@ -138,12 +139,15 @@ def as_tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 
 def broadcast(spark: SparkSession, value: T) -> Broadcast[T]:
     """Broadcast a value of bounded size that may be built from this library's classes."""
-    supply_library(spark)
+    prepare_executors(spark)
     return spark.sparkContext.broadcast(value)
 
 
-def supply_library(spark: SparkSession) -> None:
-    """Send this library's code to the executors, once per application."""
+def prepare_executors(spark: SparkSession) -> None:
+    """Send them this library's code once, and keep batches small unless the session sizes them."""
+    batch_bytes = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(batch_bytes, None) is None:
+        spark.conf.set(batch_bytes, BATCH_BYTES)
     if spark.sparkContext in _supplied_contexts:
         return
     content = io.BytesIO()
