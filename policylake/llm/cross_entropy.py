@@ -44,8 +44,8 @@ from policylake.llm.words import WORDS_AND_MARKS, Words
 ID_BITS = 20
 BOUNDARY, FIRST_WORD = 1, 2
 SHORT_IDS = 2**ID_BITS - FIRST_WORD
-CHUNK_BYTES = 3 * 2**20
-SHARD_NGRAMS = 2_000_000
+CHUNK_BYTES = 2_200_000
+SHARD_NGRAMS = 1_000_000
 
 _CHUNK = "doc_ids array<bigint>, in_target array<boolean>, tokens binary, sizes array<bigint>"
 _QUESTION = "shard bigint, chunk bigint, keys binary, target binary, corpus binary"

@@ -26,9 +26,9 @@ T = TypeVar("T")
 Arrays = Sequence[pa.Array | np.ndarray | Sequence]
 
 # Tasks work on so much text at a time, or on one text if that is longer.
-CHUNK_BYTES = 2**20
+CHUNK_BYTES = 2**19
 CHUNK_ROWS = 4096
-BATCH_BYTES = 8 * 2**20
+BATCH_BYTES = 4 * 2**20
 MAX_BROADCAST_ROWS = 1_000_000
 
 _supplied_contexts = weakref.WeakSet()
@@ -74,11 +74,7 @@ def join_narrow(wide: DataFrame, narrow: DataFrame, on: str, how: str = "left")
 
 
 def annotate(
-    rows: DataFrame,
-    text: Column,
-    function: Callable[[pa.Array], Arrays],
-    schema: str,
-    chunk_bytes: int = CHUNK_BYTES,
+    rows: DataFrame, text: Column, function: Callable[[pa.Array], Arrays], schema: str
 ) -> DataFrame:
     """Add the columns that the function makes from each chunk of texts. Nothing is shuffled.
 
@@ -89,7 +85,7 @@ def annotate(
 
     def annotations(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for chunk in chunks(texts, chunk_bytes):
+            for chunk in chunks(texts):
                 yield conform(shared.value(texts[chunk])).to_struct_array()
 
     # Filters cannot be pushed through inline, where they would run the function a second time.

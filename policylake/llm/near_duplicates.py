@@ -17,7 +17,7 @@ from policylake.operators.components import connected_components
 from policylake.operators.joins import lookup
 
 BLOCK_SIGNATURES = 4096
-BLOCK_TEXT_BYTES = 2 * 2**20
+BLOCK_TEXT_BYTES = 2**20
 # Added to the size of each text, so that a block of short ones has a bounded number of members.
 MEMBER_BYTES = 512
 

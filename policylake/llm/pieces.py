@@ -121,7 +121,7 @@ def _safe_cuts(data: bytes) -> np.ndarray:
 
 
 class PieceCache:
-    """Remembers a short list of numbers for each of about two million pieces, in 100 MB.
+    """Remembers a short list of numbers for each of up to a million pieces, in 60 MB.
 
     It is a table with one place for each hash value. A piece's own bytes are the key, so a hit is
     never wrong. Pieces too long for the key are computed each time.
@@ -133,14 +133,14 @@ class PieceCache:
     def __init__(
         self,
         compute: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
-        slots: int = 2**21,
-        capacity: int = 2**23,
+        slots: int = 2**20,
+        capacity: int = 6 * 2**20,
     ) -> None:
         """`compute` returns the numbers of some pieces end to end, and how many each has."""
         self.compute, self.capacity = compute, capacity
         self.keys = np.zeros((slots, self.KEY_WORDS), np.uint64)
         self.places = np.zeros((slots, 2), np.int32)
-        self.values, self.used = np.empty(capacity, np.uint32), 0
+        self.values, self.used = np.empty(2 * capacity, np.uint32), 0
 
     def lookup(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Where each piece's numbers start in `values`, and how many they are; valid until next."""

@@ -15,8 +15,6 @@ from policylake.llm.arrays import row_sums
 from policylake.llm.frames import annotate, column, valid_text
 from policylake.llm.pieces import PieceCache, allows_cuts, distinct_pieces, load_tokenizer
 
-CHUNK_BYTES = 2 * 2**20
-
 
 class WholeTokens(NamedTuple):
     """The vocabulary strings that encode alone as one token, as text and as pre-tokens."""
@@ -93,6 +91,6 @@ def count_tokens(
     """
     texts = documents.select(column(id_col).alias("doc_id"), valid_text(text_col).alias("text"))
     count = TokenCounter(tokenizer_path).count
-    return annotate(texts, F.col("text"), count, "n_tokens bigint", CHUNK_BYTES).select(
+    return annotate(texts, F.col("text"), count, "n_tokens bigint").select(
         "doc_id", F.octet_length("text").cast("bigint").alias("n_bytes"), "n_tokens"
     )

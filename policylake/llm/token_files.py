@@ -39,7 +39,6 @@ from policylake.session import small_frame
 from policylake.storage import Location
 
 MAGIC = b"S8BTOKS1"
-SEGMENT_TEXT_BYTES = 2 * 2**20
 MANIFEST = {"file": "string", "start": "bigint", "n_tokens": "bigint"}
 
 _HEADER = struct.Struct("<8sQQQ")
@@ -97,9 +96,7 @@ def write_token_files(
     encoder = broadcast(spark, Encoder(tokenizer_path, end_id))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        parts = (
-            batch[chunk] for batch in batches for chunk in chunks(batch["text"], SEGMENT_TEXT_BYTES)
-        )
+        parts = (batch[chunk] for batch in batches for chunk in chunks(batch["text"]))
         if (first := next(parts, None)) is None:
             return
         name, total = f"{task_name()}.s8b", 0
