@@ -10,6 +10,14 @@ from policylake.queries.catalog import entry_points
 from policylake.queries.sql import stated_queries, statement
 from tests.support import assert_same_rows, run_sql
 
+# These take a minute or so for their many deliveries, whatever the size of the tables.
+LONG_REHEARSALS = (
+    "analyst_views_stream",
+    "layout_upkeep_stream",
+    "purchase_change_log_stream",
+    "rollup_with_large_dimension",
+    "topic_watch_stream",
+)
 # A refresh refuses to run without an export; test_loading covers that.
 CASES = [
     (name, data)
@@ -52,6 +60,7 @@ def outcomes(request, spark, folders, scalable_plans_only):
         for item in request.session.items
         if item.module is request.module and "outcomes" in item.fixturenames
     ]
+    selected.sort(key=lambda case: case[0] not in LONG_REHEARSALS)
     pool = ThreadPoolExecutor(max_workers=6)
     yield {case: pool.submit(run, *case) for case in selected}
     pool.shutdown(cancel_futures=True)
