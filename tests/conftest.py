@@ -16,7 +16,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "policylake-tests",
         {
-            "spark.master": "local[*]",
+            # Two attempts per task, so that a test can make the first one fail.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
