@@ -18,7 +18,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import accumulate
+from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 import pandas as pd
@@ -260,20 +260,40 @@ def _questions(table: DataFrame, order: int, shards: int) -> DataFrame:
 
 
 def _answers(questions: DataFrame) -> DataFrame:
-    """For each question, how often its n-grams occur in all other chunks. That is mostly 0."""
-    conform = batch_maker(_ANSWER)
+    """For each question, how often its n-grams occur in all other chunks. That is mostly 0.
 
-    def answer(shard: pa.Table) -> pa.Table:
-        (shard,) = shard.combine_chunks().to_batches()
-        steps, bounds = varints.unpack(shard["keys"])
+    The shard of a frequent n-gram has a question from every chunk, so a task keeps only the totals.
+    It is handed the questions twice after their shuffle: to add them up, then to answer them.
+    """
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        parts = (
+            batch[start:end]
+            for batch in batches
+            for start, end in pairwise(
+                run_bounds(2 * batch["shard"].to_numpy() + np.asarray(batch["again"]))
+            )
+        )
+        for _, own in groupby(parts, lambda part: part["shard"][0]):
+            yield from _shard_answers(own)
+
+    again = F.expr("explode(array(false, true))")
+    twice = questions.repartition("shard").withColumn("again", again)
+    return map_batches(twice.sortWithinPartitions("shard", "again"), answer, _ANSWER)
+
+
+def _shard_answers(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    known, totals = pd.Index([], np.int64), np.empty((2, 0), np.int64)
+    for part in parts:
+        steps, bounds = varints.unpack(part["keys"])
         # The sums may wrap around; their differences are right all the same.
         sums = np.cumsum(steps)
-        numbers, _ = pd.factorize(sums - np.repeat((sums - steps)[bounds[:-1]], np.diff(bounds)))
-        elsewhere = []
-        for name in ("target", "corpus"):
-            counts, _ = varints.unpack(shard[name])
-            totals = np.bincount(numbers, counts).astype(np.int64)
-            elsewhere.append(varints.pack(totals[numbers] - counts, bounds))
-        return pa.table(conform((shard["chunk"], shard["shard"], *elsewhere)))
-
-    return questions.groupBy("shard").applyInArrow(answer, _ANSWER)
+        keys = sums - np.repeat((sums - steps)[bounds[:-1]], np.diff(bounds))
+        counts = np.stack([varints.unpack(part[name])[0] for name in ("target", "corpus")])
+        if part["again"][0].as_py():
+            elsewhere = totals.take(known.get_indexer(keys), axis=1) - counts
+            yield part["chunk"], part["shard"], *(varints.pack(own, bounds) for own in elsewhere)
+        else:
+            numbers, known = known.append(pd.Index(keys)).factorize()
+            totals = [np.bincount(numbers, own) for own in np.hstack([totals, counts])]
+            totals = np.array(totals, np.int64)

@@ -8,6 +8,7 @@ import pytest
 
 from policylake.llm import cross_entropy
 from policylake.llm.cross_entropy import cross_entropy_difference
+from policylake.session import session_settings
 from tests.llm.support import (
     document,
     odd_documents,
@@ -59,6 +60,15 @@ def test_scores_across_many_chunks_and_shards_are_exact(spark, monkeypatch, orde
     assert tuples(scores) == [pytest.approx(row) for row in expected]
 
 
+def test_a_shard_that_every_chunk_asks_is_answered_batch_by_batch(spark, monkeypatch):
+    monkeypatch.setattr(cross_entropy, "SHARD_NGRAMS", 500)
+    texts = [f"the same {prose(n, 20)}" for n in range(40)]
+    documents = table(spark, "documents", (document(n, text) for n, text in enumerate(texts)))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        scores = tuples(cross_entropy_difference(documents, documents.where("doc_id < 9"), 2, 5.0))
+    assert scores == [pytest.approx(row) for row in plain_scores(texts, set(range(9)), 2, 5.0)]
+
+
 def test_held_out_documents_like_the_target_score_lowest(spark):
     rows = [document(n, prose(n, 80, "south" if n < 100 else "north")) for n in range(300)]
     documents = table(spark, "documents", rows)
