@@ -54,6 +54,12 @@ def uniform_draw(*values: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(2**53)
 
 
+def wide_hash(*values: Column) -> Column:
+    """128 bits that can stand for the values among any number of rows."""
+    halves = (F.xxhash64(F.lit(seed), *values) for seed in (1, 2))
+    return F.concat(*(F.unhex(F.lpad(F.hex(half), 16, "0")) for half in halves))
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Compute rows once into a table in shared storage. Unlike a checkpoint, it can be pruned."""
     path = (work_folder(rows.sparkSession) / "rows").path

@@ -10,7 +10,7 @@ Both comparisons run in bounded tiles, see `tiles`. Nothing is capped, and no pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from policylake.llm.frames import annotate, column, join_narrow, stored, whole_row
+from policylake.llm.frames import annotate, column, join_narrow, stored, whole_row, wide_hash
 from policylake.llm.minhash import SKETCH, MinHash
 from policylake.llm.tiles import spanning_links
 from policylake.operators.components import connected_components
@@ -69,8 +69,7 @@ def drop_near_duplicates(
 
 def _row_key(doc_id: Column, text: Column) -> Column:
     """128 bits that name a row even where ids are missing or repeated."""
-    halves = (F.xxhash64(F.lit(seed), doc_id.isNull(), doc_id, text) for seed in (1, 2))
-    return F.concat(*(F.unhex(F.lpad(F.hex(half), 16, "0")) for half in halves)).alias("row_key")
+    return wide_hash(doc_id.isNull(), doc_id, text).alias("row_key")
 
 
 def _with_leaders(documents: DataFrame, minhash: MinHash, id_col: str, text_col: str) -> DataFrame:
