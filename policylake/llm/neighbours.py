@@ -3,7 +3,7 @@
 The tree is fitted on a bounded sample and broadcast. Every vector is stored with its leaf, and
 every query lists the leaves that it visits. Neighbouring leaves are packed into cells, where the
 two meet in tiles of bounded size: a crowded cell is cut into parts of its vectors, and a popular
-one into lanes of its queries.
+one into lanes of its queries. Of many equal vectors, only those that win the tie are compared.
 """
 
 import math
@@ -17,7 +17,16 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from policylake.llm.arrays import as_lists, ranges, run_bounds
-from policylake.llm.frames import batch_maker, broadcast, column, map_batches, stored, uniform_draw
+from policylake.llm.frames import (
+    batch_maker,
+    broadcast,
+    column,
+    join_narrow,
+    map_batches,
+    stored,
+    uniform_draw,
+    wide_hash,
+)
 from policylake.llm.kmeans_tree import KMeansTree, unit
 from policylake.session import small_frame
 
@@ -72,10 +81,24 @@ class TreeIndex:
                 yield *batch.columns, tree.value.leaves_of(_matrix(batch, length)[1])
 
         self.rows = stored(map_batches(_one_per_id(usable), place, f"{_ddl(usable)}, leaf int"))
-        # By node of the tree, which has fewer than twice the sample's rows.
-        self.sizes = np.zeros(len(self.tree.children), np.int64)
-        for leaf, size in self.rows.groupBy("leaf").count().collect():
-            self.sizes[leaf] = size
+        self.sizes = self._leaf_sizes(self.rows)
+        self._contenders: dict[int, DataFrame] = {}
+
+    def contenders(self, k: int) -> DataFrame:
+        """The indexed rows that can be among a query's k nearest.
+
+        Equal vectors tie, and ties go to the smaller id. So of those in one leaf, no query finds
+        any but the first k, or the next if it is one of them itself.
+        """
+        if k not in self._contenders:
+            rows = self.rows.withColumn("copies", wide_hash(F.col("leaf"), F.col("vector")))
+            place = F.row_number().over(Window.partitionBy("copies").orderBy("id"))
+            # Spark applies this limit within each task too, before the rows are shuffled.
+            lasts = rows.withColumn("place", place).where(F.col("place") == k + 1)
+            marked = join_narrow(rows, lasts.selectExpr("copies", "id AS last_id"), "copies")
+            leading = marked.where("last_id IS NULL OR id <= last_id")
+            self._contenders[k] = leading.select(self.rows.columns)
+        return self._contenders[k]
 
     def search(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
         """Return query_id, rank, vec_id and score for the k nearest vectors that each query finds.
@@ -84,9 +107,11 @@ class TreeIndex:
         leaves, and more until it has seen k candidates. The score is the exact cosine in double
         precision, and ties go to the smaller vec_id.
         """
-        cells = _cells(self.sizes)
+        contenders = self.contenders(k)
+        sizes = self._leaf_sizes(contenders)
+        cells = _cells(sizes)
         probes = stored(self._probes(_one_per_id(self._usable(queries)), cells, k, visits))
-        cell_sizes = np.bincount(cells, self.sizes)
+        cell_sizes = np.bincount(cells, sizes)
         layout = [
             {
                 "cell": cell,
@@ -104,7 +129,7 @@ class TreeIndex:
 
         leaves = [{"leaf": leaf, "cell": cell} for leaf, cell in enumerate(cells.tolist())]
         leaves = small_frame(self.spark, leaves, {"leaf": "int", "cell": "int"})
-        vectors = self.rows.join(F.broadcast(leaves), "leaf")
+        vectors = contenders.join(F.broadcast(leaves), "leaf")
         tiles = in_tiles(probes, _each_of("parts"), _one_of("lanes")).cogroup(
             in_tiles(vectors, _one_of("parts"), _each_of("lanes"))
         )
@@ -141,6 +166,13 @@ class TreeIndex:
                 return Calibration(visits, found)
             visits = math.ceil(visits * 1.05)
 
+    def _leaf_sizes(self, rows: DataFrame) -> np.ndarray:
+        """By node of the tree, which has fewer than twice the sample's rows."""
+        sizes = np.zeros(len(self.tree.children), np.int64)
+        for leaf, size in rows.groupBy("leaf").count().collect():
+            sizes[leaf] = size
+        return sizes
+
     def _usable(self, vectors: DataFrame) -> DataFrame:
         return _sound(vectors, *self.columns).where(F.size("vector") == self.length)
 
@@ -164,7 +196,7 @@ class TreeIndex:
                 best = _best([best, found], k)
             yield _columns(best)
 
-        return _ranked(map_batches(self.rows, scan, _MATCHES), k)
+        return _ranked(map_batches(self.contenders(k), scan, _MATCHES), k)
 
     def _probes(self, queries: DataFrame, cells: np.ndarray, k: int, visits: int) -> DataFrame:
         """One row for each query and cell, with the leaves that it visits there."""

@@ -68,6 +68,22 @@ def test_ties_in_a_leaf_of_many_tiles_go_to_the_smaller_ids(spark, monkeypatch):
     ]
 
 
+def test_a_large_group_of_copies_costs_no_more_than_its_first_members(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "TILE_VECTORS", 50)
+    vectors = clustered(900, 1.0)
+    vectors[::3] = vectors[0]
+    # These lie so close to the copies that they crowd their leaf, and all must still be compared.
+    vectors[1::3] = vectors[0] + 0.001 * vectors[1::3]
+    rows = embeddings(spark, enumerate(vectors.tolist()))
+    index = TreeIndex(rows, leaf_rows=900)
+    contenders = [vec_id for (vec_id,) in tuples(index.contenders(3), "id")]
+    assert contenders == [n for n in range(900) if n % 3 or n <= 9]
+
+    found = tuples(index.search(rows, 3, visits=900), "query_id", "rank", "vec_id")
+    nearest = np.argsort(-cosines(vectors).round(13), axis=1, kind="stable")[:, :3]
+    assert [vec_id for _, _, vec_id in found] == nearest.ravel().tolist()
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0, 0], [1, None], [math.nan, 1], [math.inf, 1], [1, 1, 1]]
     usable = [(1, [1, 0]), (2, [3e38, 3e38]), (3, [-1e-40, 0]), (3, [-1e-40, 0]), (None, [1, 0])]
