@@ -44,5 +44,5 @@ def deliveries(
         for name in tables:
             piece = waiting / name / f"delivery={number}"
             if piece.exists():
-                piece.move_to(inbox.location(name) / f"delivery={number}")
+                piece.move_to(inbox.location(name).numbered("delivery", number))
         yield number
