@@ -8,13 +8,18 @@ import pytest
 from policylake.schemas import EVENT_TOPIC
 from policylake.sources.broker import MessageArchive
 from policylake.sources.tables import Relay
+from policylake.streaming import convergence
+from policylake.streaming.convergence import PurchaseParts, start_purchase_convergence
 from policylake.streaming.rollup import start_purchase_locator
 from policylake.streaming.runtime import run_service
 from tests.support import (
     add_rows,
+    event,
     event_json,
     final_plan,
+    financial,
     message,
+    third_order,
     tuples,
     user,
 )
@@ -61,3 +66,15 @@ def test_the_rollup_finds_cities_without_a_broadcast(inbox, warehouse, many_user
     run_service([start_purchase_locator(messages, many_users, warehouse)])
     assert tuples(counted.read(), "city") == [(None,), ("Town 7",), ("Town 7",), ("Town 99999",)]
     assert len(plans) == 1 and not BROADCAST_LOOKUP.search(plans[0])
+
+
+def test_wide_rows_need_no_broadcast_of_orders_or_users(inbox, warehouse, many_users, monkeypatch):
+    add_rows(inbox.folder.path, "user_events", [event("10:00"), event("10:05")])
+    add_rows(inbox.folder.path, "financial_order", [financial(3, "10:00")])
+    add_rows(inbox.folder.path, "third_order", [third_order(3, "10:00")])
+    plans = noted_plans(monkeypatch, convergence, "snapshot")
+    parts = PurchaseParts.in_dataset(inbox, many_users)
+    run_service([start_purchase_convergence(parts, warehouse)])
+    wide = tuples(warehouse.purchases.current(), "city", "financial_id", "insurer")
+    assert wide == [("Town 1", 3, "Example Mutual")] * 2
+    assert "LeftOuter" in plans[-1] and not any(map(BROADCAST_LOOKUP.search, plans))
