@@ -10,6 +10,7 @@ from policylake.sources.broker import MessageArchive
 from policylake.sources.tables import Relay
 from policylake.streaming import convergence
 from policylake.streaming.convergence import PurchaseParts, start_purchase_convergence
+from policylake.streaming.event_log import start_event_log
 from policylake.streaming.rollup import start_purchase_locator
 from policylake.streaming.runtime import run_service
 from tests.support import (
@@ -78,3 +79,14 @@ def test_wide_rows_need_no_broadcast_of_orders_or_users(inbox, warehouse, many_u
     wide = tuples(warehouse.purchases.current(), "city", "financial_id", "insurer")
     assert wide == [("Town 1", 3, "Example Mutual")] * 2
     assert "LeftOuter" in plans[-1] and not any(map(BROADCAST_LOOKUP.search, plans))
+
+
+def test_the_log_is_enriched_without_a_broadcast(inbox, warehouse, many_users, monkeypatch):
+    visitors = [7] * 5000 + [100_000]
+    payloads = (event_json("10:00", user_id=u, session_id=str(n)) for n, u in enumerate(visitors))
+    add_rows(inbox.folder.path, "topic_messages", map(message, range(len(visitors)), payloads))
+    plans = noted_plans(monkeypatch, warehouse.event_log, "upsert")
+    messages = MessageArchive.of(inbox).stream([EVENT_TOPIC])
+    run_service([start_event_log(messages, many_users, warehouse)])
+    assert tuples(warehouse.event_log.read(), "city") == [(None,)] + [("Town 7",)] * 5000
+    assert len(plans) == 1 and not BROADCAST_LOOKUP.search(plans[0])
