@@ -6,9 +6,10 @@ import re
 import pytest
 
 from policylake.schemas import EVENT_TOPIC
-from policylake.sources.broker import MessageArchive
+from policylake.sources.broker import Intake, MessageArchive
 from policylake.sources.tables import Relay
 from policylake.streaming import convergence
+from policylake.streaming.backlog import Backlog
 from policylake.streaming.convergence import PurchaseParts, start_purchase_convergence
 from policylake.streaming.event_log import start_event_log
 from policylake.streaming.rollup import start_purchase_locator
@@ -90,3 +91,15 @@ def test_the_log_is_enriched_without_a_broadcast(inbox, warehouse, many_users, m
     run_service([start_event_log(messages, many_users, warehouse)])
     assert tuples(warehouse.event_log.read(), "city") == [(None,)] + [("Town 7",)] * 5000
     assert len(plans) == 1 and not BROADCAST_LOOKUP.search(plans[0])
+
+
+def test_a_backlog_broadcasts_only_distinct_user_ids(inbox, warehouse, many_users, monkeypatch):
+    sent = [message(n, event_json("10:00", user_id=n // 3, session_id=str(n))) for n in range(6)]
+    add_rows(inbox.folder.path, "topic_messages", sent)
+    plans = noted_plans(monkeypatch, warehouse.event_log, "upsert")
+    Backlog(MessageArchive.of(inbox), many_users, warehouse).work_off(Intake(limit=3))
+    assert tuples(warehouse.event_log.read(), "city") == [("Town 0",)] * 3 + [("Town 1",)] * 3
+    assert len(plans) == 2
+    for plan in plans:
+        (broadcast,) = re.findall(r"BroadcastExchange .*\n(.*)", plan)
+        assert re.search(r"HashAggregate\(keys=\[user_id#\d+L\], functions=\[\]", broadcast)
