@@ -11,6 +11,7 @@ from policylake.functions.times import at
 from policylake.schemas import ORDER_TABLES
 from policylake.session import concurrently
 from policylake.sources.dataset import Dataset
+from policylake.storage import COMPRESSION
 
 # The column that says when a row of each table arrived.
 ARRIVAL_COLUMNS = {
@@ -36,7 +37,8 @@ def deliveries(
         arrival = F.col(ARRIVAL_COLUMNS[name])
         before = (F.when(arrival < at(time), number) for number, time in enumerate(cuts, start=1))
         numbered = tables[name].withColumn("delivery", F.coalesce(*before, F.lit(len(cuts) + 1)))
-        numbered.write.partitionBy("delivery").parquet((waiting / name).path)
+        writer = numbered.write.option("compression", COMPRESSION).partitionBy("delivery")
+        writer.parquet((waiting / name).path)
         inbox.location(name).make_folder()
 
     concurrently(inbox.spark, (partial(cut, name) for name in tables))

@@ -3,10 +3,13 @@
 import os
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from policylake.schemas import EVENT_TOPIC
+from policylake.session import session_settings
 from policylake.sources.broker import Intake, MessageArchive
+from policylake.sources.keyed_history import KeyedHistory
 from policylake.sources.tables import Relay
 from policylake.streaming import convergence
 from policylake.streaming.backlog import Backlog
@@ -16,6 +19,7 @@ from policylake.streaming.rollup import start_purchase_locator
 from policylake.streaming.runtime import run_service
 from tests.support import (
     add_rows,
+    data_files,
     event,
     event_json,
     final_plan,
@@ -103,3 +107,30 @@ def test_a_backlog_broadcasts_only_distinct_user_ids(inbox, warehouse, many_user
     for plan in plans:
         (broadcast,) = re.findall(r"BroadcastExchange .*\n(.*)", plan)
         assert re.search(r"HashAggregate\(keys=\[user_id#\d+L\], functions=\[\]", broadcast)
+
+
+@pytest.mark.parametrize("returning, shuffled", [(0, False), (5, False), (900, True)])
+def test_history_is_shuffled_only_if_many_keys_return(spark, warehouse, returning, shuffled):
+    history = KeyedHistory(warehouse.root / "history", ["id"])
+    history.add(spark.range(2000).selectExpr("id div 2 AS id", "'old' AS value"), 0)
+    news = spark.range(1000 - returning, 3000).selectExpr("id", "'new' AS value")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
+        rows = history.recall(news, 1).rows
+        assert ("Exchange hashpartitioning" in final_plan(rows)) == shuffled
+    earlier = [(n, "old") for n in range(1000 - returning, 1000)]
+    assert tuples(rows) == sorted(tuples(news) + 2 * earlier)
+
+
+def test_histories_hold_only_needed_fields_and_are_compressed(inbox, warehouse):
+    add_rows(inbox.folder.path, "user_events", [event("10:00")])
+    add_rows(inbox.folder.path, "financial_order", [financial(3, "10:00")])
+    add_rows(inbox.folder.path, "third_order", [third_order(3, "10:00")])
+    parts = PurchaseParts.in_dataset(inbox, lambda: inbox["users"])
+    run_service([start_purchase_convergence(parts, warehouse)])
+    assert tuples(warehouse.purchases.current(), "third_vehicle_type") == [("van",)]
+    (file,) = data_files((warehouse.progress("purchase_reviser") / "by_session").path)
+    stored = {column.path for column in pq.read_metadata(file).schema}
+    assert "product.insurer" in stored
+    assert not stored & {"purchase.session_id", "product.session_id", "product.created_at"}
+    groups = [pq.read_metadata(file).row_group(0) for file in data_files(warehouse.root.path)]
+    assert {group.column(0).compression for group in groups} == {"ZSTD"}
